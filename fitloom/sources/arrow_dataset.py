@@ -1,0 +1,153 @@
+"""Dataset folders of Arrow stream files with JSON metadata, the common exchange format of ML datasets.
+
+The folder names its splits in one JSON file. Each split's subfolder lists its Arrow files in a
+second one and describes their columns in a third. Tasks stream the files in and out; only file
+names and counts are gathered.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Sequence
+from contextlib import ExitStack
+from typing import Any
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+from fitloom.sources.folders import Folder, Location
+from fitloom.sources.tables import local_table
+
+# The metadata files of the format.
+SPLITS_FILE = "dataset_dict.json"
+STATE_FILE = "state.json"
+INFO_FILE = "dataset_info.json"
+
+# Spark has no unsigned integers, so these are read as the next wider signed type.
+SIGNED = {pa.uint8(): pa.int16(), pa.uint16(): pa.int32(), pa.uint32(): pa.int64(), pa.uint64(): pa.int64()}
+
+
+def write_dataset(rows: DataFrame, path: Location, split: str = "split") -> dict[str, int]:
+    """Store rows with a subfolder per value of ``split``, and give each split's row count.
+
+    Files have unique names and count only once the metadata lists them, so the leftovers of a lost
+    task or of an earlier write are never read.
+    """
+    folder = Folder(rows.sparkSession, path)
+    uri, schema = folder.uri, to_arrow_schema(rows.drop(split).schema.toNullable())
+    features = {field.name: _feature(field.type) for field in schema}
+
+    def write_files(batches):
+        file_system, root = _open_uri(uri)
+        name, writers, counts = f"data-{uuid.uuid4().hex}.arrow", {}, {}
+        with ExitStack() as stack:
+            for batch in batches:
+                for value in pc.unique(batch[split]).to_pylist():
+                    if value not in writers:
+                        file_system.create_dir(f"{root}/{_subfolder(value)}")
+                        sink = stack.enter_context(file_system.open_output_stream(f"{root}/{_subfolder(value)}/{name}"))
+                        writers[value] = stack.enter_context(pa.ipc.new_stream(sink, schema))
+                    part = batch.filter(pc.equal(batch[split], value)).drop_columns(split).cast(schema)
+                    writers[value].write_batch(part)
+                    counts[value] = counts.get(value, 0) + len(part)
+        for value, count in counts.items():
+            yield pa.record_batch({"split": [value], "file": [name], "n": [count]})
+
+    files: dict[str, dict[str, int]] = {}
+    for value, name, count in sorted(rows.mapInArrow(write_files, "split string, file string, n bigint").collect()):
+        files.setdefault(value, {})[name] = count
+    counts = {value: sum(listed.values()) for value, listed in files.items()}
+    splits = {value: {"name": value, "num_examples": count} for value, count in counts.items()}
+    for value, listed in files.items():
+        subfolder = folder / _subfolder(value)
+        subfolder.write_json(INFO_FILE, {"features": features, "splits": splits})
+        subfolder.write_json(STATE_FILE, {"_data_files": [{"filename": name} for name in listed], "_split": value})
+    folder.write_json(SPLITS_FILE, {"splits": list(files)})
+    return counts
+
+
+def read_dataset(
+    spark: SparkSession, path: Location, split: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the files listed for one split, a task per file.
+
+    Refuses an unknown split or column, a missing file, and a file that differs from the stored schema.
+    """
+    folder = Folder(spark, path)
+    if split not in (splits := folder.read_json(SPLITS_FILE)["splits"]):
+        raise ValueError(f"the dataset has no split '{split}', only {splits}")
+    folder = folder / _subfolder(split)
+    stored = pa.schema({name: _arrow_type(kind) for name, kind in folder.read_json(INFO_FILE)["features"].items()})
+    columns = list(columns or stored.names)
+    if unknown := [name for name in columns if name not in stored.names]:
+        raise ValueError(f"the dataset has no columns {unknown}, only {stored.names}")
+    uri, names = folder.uri, [entry["filename"] for entry in folder.read_json(STATE_FILE)["_data_files"]]
+    file_system, root = _open_uri(uri)
+    for file in file_system.get_file_info([f"{root}/{name}" for name in names]):
+        if file.type != FileType.File:
+            raise FileNotFoundError(f"the dataset lists {file.path}, which is missing")
+    schema = from_arrow_schema(pa.schema({name: _signed(stored.field(name).type) for name in columns}))
+    wanted = to_arrow_schema(schema)
+
+    def read_files(batches):
+        file_system, root = _open_uri(uri)
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with file_system.open_input_stream(f"{root}/{name}") as source, pa.ipc.open_stream(source) as reader:
+                if {field.name: field.type for field in reader.schema} != dict(zip(stored.names, stored.types)):
+                    raise ValueError(f"{root}/{name} differs from the stored schema")
+                for batch in reader:
+                    yield batch.select(columns).cast(wanted)
+
+    files = local_table(spark, enumerate(names), "place int, file string")
+    return files.repartitionById(max(1, len(names)), "place").mapInArrow(read_files, schema)
+
+
+def _open_uri(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _subfolder(split: str | None) -> str:
+    """A name that stays inside the dataset's folder, whatever the split is called."""
+    if split is None:
+        raise ValueError("every row needs a split")
+    return quote(split, safe="").replace(".", "%2E") or "%"
+
+
+def _feature(kind: pa.DataType) -> dict[str, Any]:
+    if pa.types.is_list(kind):
+        return {"feature": _feature(kind.value_type), "_type": "Sequence"}
+    if pa.types.is_struct(kind):
+        return {field.name: _feature(field.type) for field in kind}
+    feature = {"dtype": f"float{kind.bit_width}" if pa.types.is_floating(kind) else str(kind), "_type": "Value"}
+    if _arrow_type(feature) != kind:
+        raise ValueError(f"the type {kind} can't be stored in a dataset")
+    return feature
+
+
+def _arrow_type(feature: dict[str, Any]) -> pa.DataType:
+    match feature:
+        case {"_type": "Value", "dtype": dtype}:
+            zoned = re.fullmatch(r"timestamp\[(\w+), tz=(.+)\]", dtype)
+            return pa.timestamp(*zoned.groups()) if zoned else pa.type_for_alias(dtype)
+        case {"_type": "Sequence" | "List", "feature": element}:
+            return pa.list_(_arrow_type(element))
+        case {"_type": "ClassLabel"}:
+            return pa.int64()
+        case {"_type": "Image"}:
+            return pa.struct({"bytes": pa.binary(), "path": pa.string()})
+        case {"_type": str(other)}:
+            raise ValueError(f"the feature type {other} is not supported")
+    return pa.struct({name: _arrow_type(field) for name, field in feature.items()})
+
+
+def _signed(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(_signed(kind.value_type))
+    if pa.types.is_struct(kind):
+        return pa.struct({field.name: _signed(field.type) for field in kind})
+    return SIGNED.get(kind, kind)
