@@ -9,6 +9,7 @@ leave Catalyst nothing to optimise, and planning each of them as a query takes l
 
 from __future__ import annotations
 
+import copy
 import math
 import operator
 import pickle
@@ -22,11 +23,15 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 
 from fitloom.operators.arrow import to_matrix
+from fitloom.sources.folders import shared_folder
 
 T = TypeVar("T")
 
 FAN_IN = 32
 
+# A task with fewer multiplications than this takes longer to start than to run.
+MIN_TASK_WORK = 1_000_000
+
 
 def summarize(
     rows: DataFrame,
@@ -41,16 +46,17 @@ def summarize(
 class Blocks:
     """Columns of a table, cached as matrices for repeated passes. Use it as a context manager.
 
-    The cache keeps its lineage, so the blocks of a lost executor are rebuilt.
+    The blocks are also checkpointed in the shared folder, from where those of a lost executor are read.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[Column | str]):
         # Blocks are tall and narrow; column order lets NumPy run along the long axis.
         self._blocks = _map_blocks(rows, columns, lambda blocks: map(np.asfortranarray, blocks))
         self.count = 0
+        shared_folder(rows.sparkSession)
 
     def __enter__(self) -> Self:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         try:
             self.count = self.summarize(len) or 0
             if not self.count:
@@ -67,6 +73,21 @@ class Blocks:
         """Merge ``summary(block)`` over all blocks, as one Spark job."""
         return _merge_tree(self._blocks.mapPartitions(_partition_summary(summary, merge)), merge)
 
+    def sized_for(self, work_per_row: int) -> Blocks:
+        """The same blocks, in fewer tasks if a pass of this many multiplications per row is too light for all."""
+        sized = copy.copy(self)
+        sized._blocks = self._blocks.coalesce(min(self.partitions, 2 + self.count * work_per_row // MIN_TASK_WORK))
+        return sized
+
+    def sample(self, size: int) -> np.ndarray:
+        """At most ``size`` rows, taken at even strides."""
+        stride = math.ceil(self.count / size)
+        return np.asfortranarray(self.summarize(lambda block: block[::stride], lambda a, b: np.vstack([a, b])[:size]))
+
+    @property
+    def partitions(self) -> int:
+        return self._blocks.getNumPartitions()
+
 
 def add_each(left: Sequence[T], right: Sequence[T]) -> list[T]:
     """Merge two lists of sums, for passes that serve several models at once."""

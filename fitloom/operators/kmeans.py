@@ -67,7 +67,7 @@ def fit_kmeans(
     Stops when moving the centres would shrink the best restart's sum of squares by less than the
     share ``tolerance``. Fewer distinct points than clusters is an error.
     """
-    centres = np.empty((restarts, 0, dimensions))
+    blocks, centres = blocks.sized_for(restarts * clusters * dimensions), np.empty((restarts, 0, dimensions))
     for turn in range(clusters):
         centres = np.concatenate([centres, _draw_far_points(blocks, centres, turn)[:, None]], axis=1)
     for iteration in range(1, max_iterations + 1):

@@ -110,6 +110,7 @@ def refine(blocks: Blocks, mixtures: Sequence[Mixture], iterations: int) -> list
 
     All mixtures share each pass. Both steps are fused, so responsibilities are never stored.
     """
+    blocks = blocks.sized_for(sum(mixture.covs.size for mixture in mixtures))
     for _ in range(iterations):
         totals = blocks.summarize(_expectation(mixtures), add_each)
         mixtures = [_maximisation(mixture, sums, blocks.count) for mixture, sums in zip(mixtures, totals)]

@@ -17,6 +17,9 @@ from fitloom.functions.tensors import assemble
 from fitloom.model import Model, split_parameters
 from fitloom.operators.descent import Objective
 
+# L-BFGS compares losses 20 iterations apart, so this ends training at about 1e-4 gained per iteration.
+STALLED_IMPROVEMENT = 2e-3
+
 
 def numbered(prefix: str, count: int) -> list[str]:
     return [f"{prefix}{place}" for place in range(count)]
@@ -132,8 +135,9 @@ class SoftmaxClassifier:
     ) -> SoftmaxClassifier:
         if rows.isEmpty():
             raise ValueError("there are no training rows")
+        layers = [len(features), *hidden, classes]
         trainer = MultilayerPerceptronClassifier(
-            layers=[len(features), *hidden, classes], maxIter=max_iterations, tol=1e-4, seed=seed, labelCol=label
+            layers=layers, maxIter=max_iterations, tol=STALLED_IMPROVEMENT, seed=seed, labelCol=label
         )
         return cls(trainer.fit(rows.select(array_to_vector(assemble(features)).alias("features"), label)), features)
 
