@@ -23,19 +23,21 @@ def grid_edges(low: Sequence[float], high: Sequence[float], counts: int | Sequen
         raise ValueError(
             f"bounds and edge counts differ in length: {len(low)} low, {len(high)} high, {len(counts)} counts"
         )
-    if any(count < 1 or start > stop for start, stop, count in zip(low, high, counts)):
-        raise ValueError("every feature needs at least one edge and a low bound at or below its high bound")
+    if any(count < 2 or start >= stop for start, stop, count in zip(low, high, counts)):
+        raise ValueError("every feature needs at least two edges and a low bound below its high bound")
     return [np.linspace(*feature).tolist() for feature in zip(low, high, counts)]
 
 
-def bin_of(column: str, edges: Sequence[float]) -> Column:
-    """How many edges lie at or below the value, or null unless it is finite.
+def bin_of(value: Column | str, edges: Sequence[float]) -> Column:
+    """How many of the evenly spaced edges lie at or below the value, or null unless it is finite.
 
-    The edges are compared one by one because dividing by the bin width misplaces values that lie
-    on or next to an edge.
+    Dividing by the bin width misplaces values on or next to an edge, so it only finds the nearest
+    edge, and a comparison with that edge decides.
     """
-    passed = " + ".join(f"int(double(`{column}`) >= {float(edge)!r}D)" for edge in edges)
-    return F.when(is_finite(column), F.expr(passed))
+    value, last = as_column(value).cast("double"), len(edges) - 1
+    place = (value - edges[0]) * (last / (edges[-1] - edges[0]))
+    nearest = F.least(F.greatest(place + 0.5, F.lit(0.0)), F.lit(last)).cast("int")
+    return F.when(is_finite(value), nearest + (value >= F.get(F.lit(list(edges)), nearest)).cast("int"))
 
 
 def shaped_reward(position: Column | str, velocity: Column | str, goal: float, top_speed: float) -> Column:

@@ -28,6 +28,7 @@ from fitloom.sources.folders import shared_folder
 T = TypeVar("T")
 
 FAN_IN = 32
+BLOCK_ROWS = 2560
 
 # A task with fewer multiplications than this takes longer to start than to run.
 MIN_TASK_WORK = 1_000_000
@@ -50,8 +51,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[Column | str]):
-        # Blocks are tall and narrow; column order lets NumPy run along the long axis.
-        self._blocks = _map_blocks(rows, columns, lambda blocks: map(np.asfortranarray, blocks))
+        self._blocks = _map_blocks(rows, columns, _for_repeated_passes)
         self.count = 0
         shared_folder(rows.sparkSession)
 
@@ -94,6 +94,12 @@ def add_each(left: Sequence[T], right: Sequence[T]) -> list[T]:
     return [a + b for a, b in zip(left, right)]
 
 
+def _for_repeated_passes(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Blocks that fit the processor's cache, in column order so that NumPy runs along the long axis."""
+    for batch in batches:
+        yield from map(np.asfortranarray, np.array_split(batch, math.ceil(len(batch) / BLOCK_ROWS)))
+
+
 def _partition_summary(summary: Callable[[np.ndarray], T], merge: Callable[[T, T], T]):
     def summarize_partition(blocks):
         summaries = map(summary, blocks)

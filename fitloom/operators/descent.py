@@ -110,7 +110,8 @@ def _steps(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield each step's mean loss and the parameters after its update."""
     lookahead = _lookahead(blocks, start.size)
-    pilot = blocks.sample(min(PILOT_ROWS, blocks.count // 4)) if lookahead > 1 else None
+    blocks = blocks.sized_for(2 * lookahead * start.size)
+    pilot = blocks.sample(min(PILOT_ROWS, blocks.count // 2)) if lookahead > 1 else None
 
     def estimate(point: np.ndarray) -> list[np.ndarray | float]:
         if pilot is None:
@@ -140,4 +141,4 @@ def _steps(
 
 def _lookahead(blocks: Blocks, parameters: int) -> int:
     affordable = WORK_PER_PASS * blocks.partitions // (blocks.count * parameters)
-    return int(np.clip(affordable, *LOOKAHEAD_STEPS)) if affordable >= 5 and blocks.count >= 4 else 1
+    return int(np.clip(affordable, *LOOKAHEAD_STEPS)) if affordable >= 5 and blocks.count > 1 else 1

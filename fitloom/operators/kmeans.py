@@ -65,11 +65,13 @@ def fit_kmeans(
     """Cluster the leading ``dimensions`` coordinates of ``point_blocks``; no cluster is left empty.
 
     Stops when moving the centres would shrink the best restart's sum of squares by less than the
-    share ``tolerance``. Fewer distinct points than clusters is an error.
+    share ``tolerance``. With fewer distinct points than ``clusters``, each gets a cluster of its own.
     """
     blocks, centres = blocks.sized_for(restarts * clusters * dimensions), np.empty((restarts, 0, dimensions))
     for turn in range(clusters):
-        centres = np.concatenate([centres, _draw_far_points(blocks, centres, turn)[:, None]], axis=1)
+        if (fresh := _draw_far_points(blocks, centres, turn)) is None:
+            break
+        centres = np.concatenate([centres, fresh[:, None]], axis=1)
     for iteration in range(1, max_iterations + 1):
         counts, sums, squares = blocks.summarize(_cluster_sums(centres), add_each)
         means = sums / np.maximum(counts, 1)[..., None]
@@ -103,10 +105,11 @@ def _cluster_sums(centres: np.ndarray):
     return summary
 
 
-def _draw_far_points(blocks: Blocks, centres: np.ndarray, turn: int) -> np.ndarray:
+def _draw_far_points(blocks: Blocks, centres: np.ndarray, turn: int) -> np.ndarray | None:
     """One point per restart, drawn in proportion to its squared distance from the restart's centres.
 
-    Every point bids its weight over an exponential draw, and the highest bid wins.
+    Every point bids its weight over an exponential draw, and the highest bid wins. Gives None if all
+    points already are centres.
     """
 
     def highest_bids(block: np.ndarray) -> list[tuple[float, list[float]]]:
@@ -125,6 +128,4 @@ def _draw_far_points(blocks: Blocks, centres: np.ndarray, turn: int) -> np.ndarr
         return bids
 
     bids, points = zip(*blocks.summarize(highest_bids, lambda left, right: list(map(max, left, right))))
-    if not all(bids):
-        raise ValueError("there are fewer distinct points than clusters")
-    return np.array(points)
+    return np.array(points) if all(bids) else None

@@ -9,24 +9,29 @@ applied in sequence. The result is that of taking the steps one by one.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.arrow import group_starts, map_sorted_groups, to_arrow, to_matrix
 from fitloom.operators.descent import Schedule
 from fitloom.operators.linear import LinearModel
+from fitloom.operators.ordered import running_total
 from fitloom.operators.partitioning import checkpointed
-from fitloom.operators.splitting import assign_batches
 
 # Epochs share a shuffle until it holds this many rows; a larger table takes one epoch at a time.
 ROWS_PER_SHUFFLE = 50_000_000
 
+# An epoch's order is cut into buckets of at most about 2**BUCKET_BITS rows, each sorted by one task.
+BUCKET_BITS = 15
+
 # The most span matrices that are collected per shuffle, and the fewest steps worth a span.
 MAX_SPANS = 8192
 MIN_SPAN_STEPS = 64
@@ -55,61 +60,85 @@ def fit_minibatch(
     l2: float,
     seed: int,
 ) -> MiniBatchFit:
-    """Descend on ``mean(error**2) + l2 * sum(weight**2)``, in the batches of ``assign_batches``."""
-    if epochs < 1:
-        raise ValueError("training needs at least one epoch")
+    """Descend on ``mean(error**2) + l2 * sum(weight**2)``, in the batches of ``splitting.assign_batches``."""
+    if epochs < 1 or batch_size < 1:
+        raise ValueError("training needs at least one epoch and one row per batch")
     start.require(features=len(features))
+    text_key = F.col(key).cast("string").cast("binary").alias("key")
+    rows = checkpointed(rows.select(text_key, *features, F.lit(1.0).alias("_one"), target))
+    if not (n := rows.count()):
+        raise ValueError("there are no training rows")
     state, losses = np.append(start.flatten(), -1.0), []
-    packed = _pack(rows, key, features, target).persist()
-    try:
-        n = packed.count()
-        if not n:
-            raise ValueError("there are no training rows")
-        together = max(1, ROWS_PER_SHUFFLE // n)
-        for first in range(0, epochs, together):
-            shared = range(first, min(first + together, epochs))
-            batches = assign_batches(packed, "key", shared, batch_size, seed, n)
-            per_epoch = math.ceil(n / batch_size)
-            step = F.col("epoch").cast("bigint") * per_epoch + F.col("batch_id")
-            span_steps = max(MIN_SPAN_STEPS, math.ceil(len(shared) * per_epoch / MAX_SPANS))
-            grams = _partial_grams(batches.select(step.alias("step"), "row"), len(state))
-            grams = checkpointed(grams.withColumn("span", F.expr(f"step div {span_steps}")))
-            entering = {}
-            for span, matrix in sorted(_span_maps(grams, schedule, l2).collect()):
-                entering[span], state = state, np.reshape(matrix, (len(state), -1)) @ state
-            losses.append(_step_losses(grams, entering, schedule, l2))
-    finally:
-        packed.unpersist()
+    together, per_epoch = max(1, ROWS_PER_SHUFFLE // n), math.ceil(n / batch_size)
+    span_steps = max(MIN_SPAN_STEPS, math.ceil(min(together, epochs) * per_epoch / MAX_SPANS))
+    for first in range(0, epochs, together):
+        order = _Shuffle(seed, range(first, min(first + together, epochs)), max(2, n.bit_length() - BUCKET_BITS))
+        grams = _partial_grams(rows, order, batch_size, per_epoch)
+        grams = checkpointed(grams.withColumn("span", F.expr(f"step div {span_steps}")))
+        entering = {}
+        for span, matrix in sorted(_span_maps(grams, schedule, l2).collect()):
+            entering[span], state = state, np.reshape(matrix, (len(state), -1)) @ state
+        losses.append(_step_losses(grams, entering, schedule, l2))
     if not np.isfinite(state).all():
         raise ArithmeticError("the descent diverged; lower the rate or scale the features")
     return MiniBatchFit(start.with_parameters(state[:-1]), reduce(DataFrame.union, losses), n, epochs * per_epoch)
 
 
-def _pack(rows: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
-    """Each ``(x, 1, y)`` as one binary value, which every epoch's shuffle then only has to copy."""
-
-    def pack(batches):
+@dataclass(frozen=True)
+class _Shuffle:
+    """The row orders of some epochs. Digests are uniform, so their leading ``bits`` name even buckets."""
+
+    seed: int
+    epochs: range
+    bits: int
+
+    def bucketed(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+        """Per epoch: each row's digest as two words, the rows' order by bucket, and the buckets' sizes."""
+        keys = batch["key"].to_pylist()
+        for epoch in self.epochs:
+            prefix = f"{self.seed}:{epoch}:".encode()
+            digests = b"".join([md5(prefix + key, usedforsecurity=False).digest() for key in keys])
+            words = np.frombuffer(digests, ">u8").astype(np.uint64).reshape(-1, 2)
+            bucket = (words[:, 0] >> (64 - self.bits)).astype(np.int64)
+            buckets, sizes = np.unique(bucket, return_counts=True)
+            counted = {"epoch": np.full(len(buckets), epoch), "bucket": buckets, "n": sizes}
+            yield words, bucket.argsort(), pa.record_batch(counted)
+
+
+def _partial_grams(rows: DataFrame, order: _Shuffle, batch_size: int, per_epoch: int) -> DataFrame:
+    """One Gram matrix per step and bucket.
+
+    Rows travel to their bucket in binary packets, which the shuffle only has to copy. A pass over the
+    keys alone tells each bucket how many rows of its epoch lie up to its end.
+    """
+    width = len(rows.columns) + 1
+
+    def count(batches):
         for batch in batches:
-            matrix = np.ascontiguousarray(to_matrix(batch.columns[1:]))
-            packed = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
-            yield pa.record_batch({"key": batch.column(0), "row": packed.cast(pa.binary())})
-
-    selected = rows.select(F.col(key).cast("string"), *features, F.lit(1.0).alias("_one"), target)
-    return selected.mapInArrow(pack, "key string, row binary")
+            yield pa.concat_batches([buckets for _, _, buckets in order.bucketed(batch)])
 
-
-def _partial_grams(steps: DataFrame, width: int) -> DataFrame:
-    """Rows arrive sorted by place, so each stretch of one step collapses into one matrix."""
-
-    def collapse(batches):
+    def pack(batches):
         for batch in batches:
-            packed = batch["row"].cast(pa.binary(8 * width))
-            matrix = np.frombuffer(packed.buffers()[1], count=len(packed) * width).reshape(-1, width)
-            starts = group_starts(batch, ["step"])
-            grams = np.array([(part.T @ part).ravel() for part in np.split(matrix, starts[1:])])
-            yield pa.record_batch({"step": batch["step"].take(starts), "gram": to_arrow(grams)})
-
-    return steps.mapInArrow(collapse, "step bigint, gram array<double>")
+            values = to_matrix(batch.columns[1:]).view(np.uint64)
+            for words, by_bucket, buckets in order.bucketed(batch):
+                records = np.hstack([words, values]).take(by_bucket, axis=0)
+                offsets = np.int32(np.append(0, np.cumsum(buckets["n"])) * records[0].nbytes)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records)]
+                yield buckets.append_column("packet", pa.Array.from_buffers(pa.binary(), len(buckets), buffers))
+
+    def collapse(bucket):
+        records = np.frombuffer(b"".join(bucket["packet"].drop_null().to_pylist()), np.uint64).reshape(-1, width)
+        values = records[np.lexsort([records[:, 1], records[:, 0]]), 2:].view(np.float64)
+        end = pc.max(bucket["n"]).as_py()
+        batch_ids, starts = np.unique(np.arange(end - len(values), end) // batch_size, return_index=True)
+        grams = np.array([(part.T @ part).ravel() for part in np.split(values, starts[1:])])
+        return pa.table({"step": bucket["epoch"][0].as_py() * per_epoch + batch_ids, "gram": to_arrow(grams)})
+
+    counted = "epoch bigint, bucket bigint, n bigint"
+    sizes = rows.select("key").mapInArrow(count, counted).groupBy("epoch", "bucket").agg(F.sum("n").alias("n"))
+    ends = running_total(checkpointed(sizes), ["epoch"], ["bucket"], "n")
+    buckets = rows.mapInArrow(pack, f"{counted}, packet binary").unionByName(ends, allowMissingColumns=True)
+    return buckets.groupBy("epoch", "bucket").applyInArrow(collapse, "step bigint, gram array<double>")
 
 
 def _steps(table: pa.Table, schedule: Schedule, l2: float):

@@ -96,6 +96,8 @@ class Mixture(Model):
 def start_from_kmeans(blocks: Blocks, dimensions: int, clusters: int) -> Mixture:
     """A mixture of the k-means clusters of the leading coordinates of ``point_blocks``."""
     seeds = fit_kmeans(blocks, dimensions, clusters, tolerance=1e-3).seeds
+    if len(seeds) < clusters:
+        raise ValueError(f"there are fewer distinct points than the {clusters} clusters")
 
     def summary(block: np.ndarray) -> list[Moments]:
         points = block[:, :dimensions]

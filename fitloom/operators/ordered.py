@@ -10,10 +10,12 @@ Keys and order columns must not be null, and together they must identify a row.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.numeric import all_of
 from fitloom.operators.partitioning import shuffle_width
 
 # Levels of ranges from coarse to fine. Each level's columns sort like the rows that they cover.
@@ -44,10 +46,13 @@ def integer_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def with_ranges(rows: DataFrame, ranges: Ranges) -> tuple[DataFrame, list[list[str]]]:
     """Add the ranges as columns. Also gives, per level, the names that identify one of its ranges."""
+    # Ranges may be built on earlier ranges, whose columns they must not replace.
+    taken = set(rows.columns)
+    free_names = (name for number in count() if (name := f"_range{number}") not in taken)
     columns: dict[str, Column] = {}
     levels = []
-    for depth, level in enumerate(ranges):
-        columns.update({f"_range{depth}_{place}": column for place, column in enumerate(level)})
+    for level in ranges:
+        columns.update({next(free_names): column for column in level})
         levels.append(list(columns))
     return rows.withColumns(columns), levels
 
@@ -56,13 +61,19 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, ranges: Ranges | None = None
 ) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each series from 1."""
-    ranges = integer_ranges(rows, keys, order) if ranges is None else ranges
-    ranged, levels = with_ranges(rows.withColumn(name, F.lit(1)), ranges)
+    return running_total(rows.withColumn(name, F.lit(1)), keys, order, name, ranges)
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, ranges: Ranges | None = None
+) -> DataFrame:
+    """Replace ``column`` with its sum from the start of the series up to and including each row."""
+    ranged, levels = with_ranges(rows, integer_ranges(rows, keys, order) if ranges is None else ranges)
 
     def add(before: Column, within: Column) -> Column:
         return F.coalesce(before + within, before, within)
 
-    return _running(ranged, keys, order, levels, [name], F.sum, add).select(*rows.columns, name)
+    return _running(ranged, keys, order, levels, [column], F.sum, add).select(*rows.columns)
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -124,6 +135,9 @@ def _running(
 ) -> DataFrame:
     """Replace ``columns`` with their aggregate from the start of the series up to ``frame_end``."""
     group = [*keys, *(levels[-1] if levels else ())]
+    if levels:
+        # Left to the join, this filter would reach only one of its sides, and they would share no shuffle.
+        rows = rows.where(all_of(F.col(name).isNotNull() for name in [*group, *order]))
     window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     within = rows.withColumns({name: aggregate(name).over(window) for name in columns})
     if not levels:
@@ -131,6 +145,7 @@ def _running(
     totals = rows.groupBy(*group).agg(*[aggregate(name).alias(name) for name in columns])
     before = _running(totals, keys, levels[-1], levels[:-1], columns, aggregate, merge, frame_end=-1)
     earlier = {name: f"_before_{name}" for name in columns}
-    joined = within.join(before.withColumnsRenamed(earlier), group)
+    # The summaries travel to the rows, which the window has already placed by range.
+    joined = within.join(before.withColumnsRenamed(earlier).hint("shuffle_hash"), group)
     merged = joined.withColumns({name: merge(F.col(earlier[name]), F.col(name)) for name in columns})
     return merged.drop(*earlier.values())

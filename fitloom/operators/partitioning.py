@@ -41,7 +41,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     The table is broadcast if a count shows that it is small. Otherwise hot keys are salted.
     """
-    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if table.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(table), list(keys), how)
     salting = Salting(facts, keys)
     return salting.scatter(facts).join(salting.replicate(table), salting.join_keys, how).drop("_salt")
@@ -56,8 +56,11 @@ class Salting:
         salts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         heavy = salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS)
         self._heavy = checkpointed(heavy.select(F.struct(*keys).alias("_key"), "_salts"))
+        self._is_needed = not self._heavy.isEmpty()
 
     def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        if not self._is_needed:
+            return rows.withColumn("_salts", F.lit(1).cast("bigint"))
         # Null is a key like any other here: it never matches, but its rows must be spread too.
         same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
         return rows.join(F.broadcast(self._heavy), same_key, "left").drop("_key").fillna({"_salts": 1})

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.arrow import dense_codes, extend_schema, group_starts, map_sorted_groups
-from fitloom.operators.partitioning import Salting, checkpointed, lookup
+from fitloom.operators.partitioning import Salting, checkpointed, lookup, shuffle_width
 from fitloom.operators.transitions import edge_columns, next_of
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
 
-# A process with more edges than this (about 200 MB of working memory) is swept by joins.
-MAX_TASK_EDGES = 2_000_000
+# A process with more edges than this (about 100 MB of working memory) is swept by joins.
+MAX_TASK_EDGES = 1_000_000
 
 
 def value_iteration(
@@ -89,7 +89,7 @@ def batch_q_learning(
             for _ in range(sweeps):
                 targets = backup(q.groupBy(*keys, *state).agg(best)).withColumnRenamed("q", "target")
                 moved = F.col("q") + step_size * (F.col("target") - F.col("q"))
-                q = checkpointed(q.join(targets, pair).select(*pair, moved.alias("q")))
+                q = checkpointed(_side_by_side(q, targets, pair).select(*pair, moved.alias("q")))
         return q
 
     return _solve(edges, keys, state, discount, in_task, by_joins, "q double")
@@ -213,10 +213,10 @@ def _join_backup(
     rewards = checkpointed(edges.groupBy(*pair).agg(F.sum(F.col("prob") * F.col("reward")).alias("q")))
     onward = edges.dropna(subset=next_of(state)).drop("reward")
     salting = Salting(onward, ahead)
-    placed = salting.scatter(onward).repartition(*salting.join_keys).sortWithinPartitions(*salting.join_keys)
+    placed = salting.scatter(onward).repartition(shuffle_width(edges.sparkSession), *salting.join_keys)
 
     def backup(values: DataFrame) -> DataFrame:
-        spread = salting.replicate(values.select(*keys, *state, "value").toDF(*ahead, "value"))
+        spread = salting.replicate(values.select(*keys, *state, "value").toDF(*ahead, "value")).hint("shuffle_hash")
         future = placed.join(spread, salting.join_keys).select(*pair, discount * F.col("prob") * F.col("value"))
         return rewards.union(future).groupBy(*pair).agg(F.sum("q").alias("q"))
 
@@ -227,6 +227,16 @@ def _join_backup(
         placed.unpersist()
 
 
+def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the highest value of each other column of both frames.
+
+    A join would square the size estimate that checkpoints hand from sweep to sweep, and after some
+    twenty sweeps Spark would spend its time multiplying that number.
+    """
+    both = old.unionByName(new, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns if name not in keys])
+
+
 def _settle_by_joins(
     edges: DataFrame, keys: Sequence[str], state: Sequence[str], discount: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
@@ -235,8 +245,9 @@ def _settle_by_joins(
     values = edges.select(*own).distinct().withColumn("value", F.lit(0.0))
     with _join_backup(edges, keys, state, discount) as backup:
         for sweep in range(max_sweeps):
-            best = backup(values).groupBy(*own).agg(F.max("q").alias("swept"))
-            both = checkpointed(values.join(best, own))
+            swept = backup(values).select(*own, F.col("q").alias("swept"))
+            # Processes that have ended still have edges, but no values any more.
+            both = checkpointed(_side_by_side(values, swept, own).where(F.col("value").isNotNull()))
             changes = both.groupBy(*keys).agg(F.max(F.abs(F.col("swept") - F.col("value"))).alias("change"))
             settled = F.col("change") < tolerance
             ends = settled | ~is_finite("change") | F.lit(sweep == max_sweeps - 1)

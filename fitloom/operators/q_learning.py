@@ -29,11 +29,13 @@ def replay(
     """Per ``run_id``, state and action that was known or updated: the final ``q`` and ``n_updates``.
 
     Steps have an ``action`` below ``actions``, a ``reward``, a next state, ``terminal``, and their
-    run's ``discount`` and ``initial_q``. ``known`` holds entries to go on from, in the result's columns.
+    run's ``discount`` and ``initial_q``. ``known`` holds entries to go on from. ``last_step`` is the
+    last order column of the step that last updated an entry here, and null if none did.
     """
     entry = ["run_id", *state, "action"]
     schema = extend_schema(steps, entry, "q double, n_updates bigint")
     known = local_table(steps.sparkSession, [], schema) if known is None else known.select(*schema.names)
+    known = known.withColumn("last_step", F.lit(None).cast("bigint"))
     needed = [*entry, *order, *next_of(state), "reward", "terminal", "discount", "initial_q"]
 
     def advance(segment: pa.Table, entries: pa.Table, is_last: bool) -> pa.Table:
@@ -41,7 +43,7 @@ def replay(
             entries = _learn(segment, entries, state, actions, step_size)
         return entries.append_column("carry", pa.repeat(not is_last, entries.num_rows))
 
-    return fold(steps.select(*needed), known, "run_id", order, advance)
+    return fold(steps.select(*needed, F.col(order[-1]).cast("bigint").alias("_step")), known, "run_id", order, advance)
 
 
 def continue_replay(
@@ -53,15 +55,12 @@ def continue_replay(
     Entries carry their run's ``initial_q``, and as ``last_seq`` the last step that updated them.
     Since progress and values are the same rows, no step is applied twice.
     """
-    entry = ["run_id", *state, "action"]
     reached = stored.groupBy("run_id").agg(F.max("last_seq").alias("last_seq"))
     runs = checkpointed(learners.select("run_id", "discount", "initial_q").join(reached, "run_id", "left"))
     unseen = lookup(steps, runs, ["run_id"]).where(F.coalesce(F.col("seq") > F.col("last_seq"), F.lit(True)))
-    touched = checkpointed(
-        unseen.groupBy(*entry).agg(F.max("initial_q").alias("initial_q"), F.max("seq").alias("last_seq"))
-    )
-    known = stored.join(touched.select("run_id").distinct(), "run_id")
-    return replay(unseen, state, ["seq"], actions, known).join(touched, entry)
+    entries = replay(unseen, state, ["seq"], actions, stored.join(runs, "run_id", "left_semi"))
+    changed = entries.where(F.col("last_step").isNotNull()).withColumnRenamed("last_step", "last_seq")
+    return changed.join(runs.select("run_id", "initial_q"), "run_id")
 
 
 def _learn(steps: pa.Table, entries: pa.Table, state: Sequence[str], actions: int, step_size: float) -> pa.Table:
@@ -87,6 +86,9 @@ def _learn(steps: pa.Table, entries: pa.Table, state: Sequence[str], actions: in
     updates[old] = entries["n_updates"].to_numpy()
     np.add.at(updates, new, 1)
     present[old] = present[new] = True
+    writer = np.zeros(start.shape, dtype=np.int64)
+    writer[old] = np.arange(len(entries))
+    np.maximum.at(writer, new, len(entries) + np.arange(len(steps)))
     code, action = np.nonzero(present)
     example = np.unique(codes, return_index=True)[1][code]
     return pa.table(
@@ -96,5 +98,6 @@ def _learn(steps: pa.Table, entries: pa.Table, state: Sequence[str], actions: in
             "action": action,
             "q": np.array(q)[present],
             "n_updates": updates[present],
+            "last_step": pa.chunked_array(entries["last_step"].chunks + steps["_step"].chunks).take(writer[present]),
         }
     )

@@ -2,7 +2,7 @@
 
 Each pass builds a histogram of the interval that is known to hold a wanted rank and keeps the one
 bucket that holds it. Only histograms are shuffled, and a bucket of equal values ends the search at
-once, so heavy ties make it faster. A trillion distinct values need about three passes.
+once, so heavy ties make it faster. A trillion distinct values need about four passes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.sources.tables import local_table
 
-BUCKETS = 2**15
+BUCKETS = 2**13
 
 
 class Bracket(NamedTuple):
@@ -38,7 +38,7 @@ def select_ranks(values: DataFrame, brackets: Iterable[Bracket]) -> dict[tuple[s
 
 
 def _narrow(values: DataFrame, brackets: list[Bracket]) -> list[Bracket]:
-    # Ranks that share an interval share its histogram.
+    # Ranks that share an interval share its histogram. What is broadcast is one row per interval.
     ranks: dict[Bracket, list[int]] = {}
     for bracket in brackets:
         ranks.setdefault(bracket._replace(rank=0), []).append(bracket.rank)

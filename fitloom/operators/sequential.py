@@ -7,20 +7,22 @@ and a lost executor costs one segment's work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fitloom.operators.arrow import extend_schema, group_starts
-from fitloom.operators.ordered import number_rows
+from fitloom.operators.arrow import extend_schema, group_starts, map_sorted_groups
+from fitloom.operators.ordered import integer_ranges, running_total, with_ranges
 from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
 
-SEGMENT_ROWS = 1_000_000
+SEGMENT_ROWS = 500_000
 
 # From (sorted segment, state rows, whether the segment is the key's last) to rows in the state's
 # schema plus a boolean ``carry``. Carried rows are the next segment's state; the others are results.
@@ -31,29 +33,26 @@ def fold_waves(
     rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance
 ) -> Iterator[DataFrame]:
     """Yield the results of each wave. Rows equal in key and integer order are copies and count once."""
-    long_keys = checkpointed(rows.groupBy(key).count().where(F.col("count") >= SEGMENT_ROWS))
+    long_keys = rows.groupBy(key).count().where(F.col("count") > SEGMENT_ROWS).select(key)
+
+    def whole(segment: pa.Table) -> tuple[pa.Table, bool]:
+        segment = segment.sort_by([(name, "ascending") for name in order])
+        return segment.take(group_starts(segment, order)), True
+
     if long_keys.isEmpty():
-        yield _wave(rows, state, key, order, advance).drop("carry")
+        yield _wave(rows, state, key, whole, advance).drop("carry")
         return
+    long_keys = checkpointed(long_keys)
 
-    def with_keys(how: str) -> list[DataFrame]:
-        return [lookup(frame, long_keys.select(key), [key], how).select(*frame.columns) for frame in (rows, state)]
+    def side(how: str) -> list[DataFrame]:
+        return [lookup(frame, long_keys, [key], how).select(*frame.columns) for frame in (rows, state)]
 
-    yield _wave(*with_keys("left_anti"), key, order, advance).drop("carry")
-
-    long_rows, carried = with_keys("left_semi")
-    numbered = number_rows(long_rows.distinct(), [key], order, "_wave")
-    folder = (shared_folder(rows.sparkSession) / "segments").dated()
-    numbered.withColumn("_wave", F.expr(f"(_wave - 1) div {SEGMENT_ROWS}")).write.partitionBy("_wave").parquet(
-        folder.path
-    )
-    reader, wave = rows.sparkSession.read.schema(rows.schema), 0
-    while not wave or not carried.isEmpty():
-        stored = folder / f"_wave={wave}"
-        segments = reader.parquet(stored.path) if stored.exists() else rows.where(F.lit(False))
-        outcome = checkpointed(_wave(segments, carried, key, order, advance))
+    yield _wave(*side("left_anti"), key, whole, advance).drop("carry")
+    long_rows, carried = side("left_semi")
+    for packs in _packs_by_wave(long_rows, key, order):
+        outcome = checkpointed(_wave(packs, carried, key, _unpack, advance))
         yield outcome.where(~F.col("carry")).drop("carry")
-        carried, wave = outcome.where("carry").drop("carry"), wave + 1
+        carried = outcome.where("carry").drop("carry")
 
 
 def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance) -> DataFrame:
@@ -67,16 +66,58 @@ def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], adva
     return first.union(later.read()) if later.exists else first
 
 
-def _wave(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance) -> DataFrame:
+def _wave(
+    rows: DataFrame,
+    state: DataFrame,
+    key: str,
+    open_segment: Callable[[pa.Table], tuple[pa.Table, bool]],
+    advance: Advance,
+) -> DataFrame:
     schema = extend_schema(state, state.columns, "carry boolean")
-    arrow_schema, full_segment = to_arrow_schema(schema), SEGMENT_ROWS
+    arrow_schema = to_arrow_schema(schema)
 
-    def step(segment, carried):
-        segment = segment.sort_by([(name, "ascending") for name in order])
-        segment = segment.take(group_starts(segment, order))
-        outcome = advance(segment, carried, segment.num_rows < full_segment)
-        return outcome.select(arrow_schema.names).cast(arrow_schema)
+    def step(group, carried):
+        segment, is_last = open_segment(group)
+        return advance(segment, carried, is_last).select(arrow_schema.names).cast(arrow_schema)
 
     width = shuffle_width(rows.sparkSession)
     left, right = (frame.repartition(width, key).groupBy(key) for frame in (rows, state))
     return left.cogroup(right).applyInArrow(step, schema)
+
+
+def _packs_by_wave(rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
+    """Sort and encode all ranges of the long keys in parallel, so that waves are left with the learning alone."""
+    ranged, levels = with_ranges(rows.distinct(), integer_ranges(rows, [key], order) or [[F.lit(0)]])
+    group, columns = [key, *levels[-1]], rows.columns
+
+    def pack(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        sizes = np.diff(starts, append=len(table))
+        payloads = [_encode(table.select(columns).slice(start, size)) for start, size in zip(starts, sizes)]
+        ranges = table.select(group).take(starts)
+        return ranges.append_column("through", pa.array(sizes)).append_column("payload", pa.array(payloads))
+
+    schema = extend_schema(ranged, group, "through bigint, payload binary")
+    packs = checkpointed(map_sorted_groups(ranged, group, order, pack, schema))
+    totals = checkpointed(packs.groupBy(key).agg(F.sum("through").alias("total")))
+    placed = lookup(running_total(packs, [key], levels[-1], "through"), totals, [key])
+    folder = (shared_folder(rows.sparkSession) / "segments").dated()
+    wave_of_pack = F.expr(f"(through - 1) div {SEGMENT_ROWS}")
+    placed.withColumn("wave", wave_of_pack).write.partitionBy("wave").parquet(folder.path)
+    for wave in range(math.ceil(totals.agg(F.max("total")).first()[0] / SEGMENT_ROWS)):
+        if (stored := folder / f"wave={wave}").exists():
+            yield rows.sparkSession.read.schema(placed.schema).parquet(stored.path)
+
+
+def _encode(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packs: pa.Table) -> tuple[pa.Table, bool]:
+    if not packs.num_rows:
+        return packs, False
+    packs = packs.sort_by("through")
+    parts = [pa.ipc.open_stream(payload.as_buffer()).read_all() for payload in packs["payload"]]
+    return pa.concat_tables(parts).combine_chunks(), packs["through"][-1] == packs["total"][-1]

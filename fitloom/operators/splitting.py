@@ -69,21 +69,17 @@ def merge_splits(*splits: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, splits)
 
 
-def assign_batches(
-    rows: DataFrame, key: str, epochs: Sequence[int], batch_size: int, seed: int, count: int | None = None
-) -> DataFrame:
+def assign_batches(rows: DataFrame, key: str, epochs: Sequence[int], batch_size: int, seed: int) -> DataFrame:
     """Repeat the rows for each ``epoch`` with a new zero-based ``place`` and its ``batch_id``.
 
-    An epoch's order is that of the hex MD5 of ``'<seed>:<epoch>:<key>'``. The short last batch is
-    kept. Pass the row ``count`` if it is known, to save a job.
+    An epoch's order is that of the hex MD5 of ``'<seed>:<epoch>:<key>'``. The short last batch is kept.
     """
     if batch_size < 1:
         raise ValueError("a batch must hold at least one row")
-    count = rows.count() if count is None else count
     shuffled = rows.withColumn("epoch", F.explode(F.lit(list(epochs))))
     shuffled = shuffled.withColumn("_digest", md5_key(seed, ["epoch", key]))
     # Digests are uniform, so their leading bits cut an epoch into even ranges.
-    bits = max(3, count.bit_length() - ordered.ROW_BITS)
+    bits = max(3, rows.count().bit_length() - ordered.ROW_BITS)
     depths = [*range(ordered.RANGE_BITS, bits, ordered.RANGE_BITS), bits]
     ranges = [[F.shiftright(hex_prefix("_digest", 10), 40 - depth)] for depth in depths]
     return (

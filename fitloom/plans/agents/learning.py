@@ -59,7 +59,8 @@ def train_car_agents(
     config = {"data_dir": data_dir, "agent": agent, "actions": list(range(ACTIONS)), "discount": discount}
     if agent == "tabular":
         config |= {"initial_q": initial_q, "step_size": STEP_SIZE}
-        learned = replay(_with_settings(steps, discount, initial_q), STATE, ["episode_id", "t"], ACTIONS)
+        steps = _with_settings(steps, discount, initial_q)
+        learned = replay(steps, STATE, ["episode_id", "t"], ACTIONS).drop("last_step")
     else:
         learned = plan_policies(count_transitions(steps.distinct(), ["run_id"], STATE), ["run_id"], discount)
     learned, folder = checkpointed(learned), results / AGENT_TABLES[agent]
@@ -86,7 +87,7 @@ def q_learning_replay(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Rebuild every run's Q table from its transitions alone, with its own discount and initial Q."""
     runs = read_table(spark, data_dir, "agent_runs")
     steps = with_run_settings(read_learnable(spark, data_dir), runs, "discount", "initial_q")
-    return replay(steps, STATE, ["seq"], ACTIONS)
+    return replay(steps, STATE, ["seq"], ACTIONS).drop("last_step")
 
 
 def q_learning_resume(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:

@@ -91,15 +91,16 @@ def lookahead_policy(
 def merge_load(model: StoredTable, name: str, counts: DataFrame) -> None:
     """Add one load's ``count_transitions`` to a stored model, unless a load of that name is already in.
 
-    The rows and the list of merged loads change in one commit.
+    Known outcomes add up and new ones are inserted. A load touches most of the pooled model, so the
+    model is rewritten, in one commit with the list of merged loads.
     """
     merged = model.notes.get("loads", [])
     if name in merged:
         return
     edge, load = edge_columns([], STATE), counts.withColumn("n_loads", F.lit(1))
-    affected = model.read(load.schema).join(load, edge, "left_semi").unionByName(load)
-    totals = [F.sum(column).cast(load.schema[column].dataType).alias(column) for column in load.drop(*edge).columns]
-    model.add(affected.groupBy(*edge).agg(*totals), loads=[*merged, name])
+    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in load.drop(*edge).schema]
+    upserted = model.read(load.schema).unionByName(load).groupBy(*edge).agg(*totals)
+    model.replace(upserted, loads=[*merged, name])
 
 
 def transition_model_merge(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:

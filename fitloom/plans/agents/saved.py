@@ -29,7 +29,8 @@ def parse_entries(entries: DataFrame, top_bin: int | None = EDGES) -> DataFrame:
     """Type each entry as kind 'policy', 'q' or 'invalid'. Bins must lie in ``0..top_bin`` unless that is None."""
     key, value = F.col("entry_key"), F.col("entry_value")
     parts = F.split(F.btrim(key, F.lit("()")), ", ").try_cast("array<int>")
-    parsed = entries.withColumn("parts", F.when(key.rlike(f"{POLICY_KEY}|{Q_KEY}"), parts))
+    # Coming out of a generator, the parse runs once per row and isn't copied into every later filter.
+    parsed = entries.withColumn("parts", F.explode(F.array(F.when(key.rlike(f"{POLICY_KEY}|{Q_KEY}"), parts))))
     *bins, q_action = (F.get("parts", place) for place in range(3))
     on_grid = all_of(part.isNotNull() if top_bin is None else part.between(0, top_bin) for part in bins)
     is_policy = on_grid & (F.size("parts") == 2) & value.isin(*range(ACTIONS))

@@ -14,8 +14,11 @@ from fitloom.operators.encoder import ConvEncoder
 from fitloom.operators.mixture import Mixture
 from fitloom.operators.partitioning import spread
 from fitloom.operators.pca import Projection
-from fitloom.sources.folders import Location
+from fitloom.operators.splitting import merge_splits
+from fitloom.sources.arrow_dataset import SPLITS_FILE, read_dataset
+from fitloom.sources.folders import Folder, Location
 from fitloom.sources.models import ModelStore
+from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table
 
 SIDE = 28
@@ -62,8 +65,22 @@ def load_clusterer(spark: SparkSession, data_dir: Location, models: Location | N
 
 
 def read_images(spark: SparkSession, data_dir: Location, split: str | None = None) -> DataFrame:
-    """All images, or those of one split."""
-    images = read_table(spark, data_dir, "digit_images")
+    """All images, or those of one split.
+
+    ``data_dir`` may be a data folder, the results of ``digit_ingest``, or an Arrow dataset folder.
+    """
+    folder = Folder(spark, data_dir)
+    if (ingested := StoredTable(folder / "images")).exists:
+        images = ingested.read().select(F.col("scan_id").alias("image_id"), "split", "label", "pixels")
+    elif (folder / SPLITS_FILE).exists():
+        images = merge_splits(
+            *[
+                read_dataset(spark, folder, name, ["image_id", "label", "pixels"]).withColumn("split", F.lit(name))
+                for name in folder.read_json(SPLITS_FILE)["splits"]
+            ]
+        )
+    else:
+        images = read_table(spark, data_dir, "digit_images")
     return images.where(F.col("split") == split) if split else images
 
 

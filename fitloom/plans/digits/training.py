@@ -165,6 +165,8 @@ def kmeans_fit(
 ) -> DataFrame:
     """Group the training images' codes by k-means, save the centres, and give each image's distance to its own."""
     projection, images = load_reducer(spark, data_dir, models), usable_images(spark, data_dir, "train")
+    if images.isEmpty():
+        return local_table(spark, [], "image_id bigint, cluster int, distance double")
     with point_blocks(images, "image_id", projection.code("pixels"), seed) as blocks:
         fit = fit_kmeans(blocks, projection.sizes["dimensions"], clusters)
     store = ModelStore.in_results(results_folder(spark, results_dir, "kmeans_fit"))

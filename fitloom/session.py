@@ -11,8 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Loops checkpoint every sweep; let Spark drop the checkpoints that nothing uses any more.
+    # Loops leave checkpoints and shuffle files behind; let Spark soon drop those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "2min",
     # Over TCP, the small messages between the JVM and Python workers stall each task by 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows down building wide plans.

@@ -80,14 +80,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a local session may leave the setting out; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not path:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="fitloom-")
-    if context.getCheckpointDir() is None:
+    folder = Folder(spark, path)
+    if not (current and f"{Folder(spark, current).uri}/".startswith(f"{folder.uri}/")):
         context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return folder
 
 
 def results_folder(spark: SparkSession, path: Location | None, job: str) -> Folder:

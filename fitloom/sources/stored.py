@@ -53,10 +53,13 @@ class StoredTable:
         """The Parquet folders of the current version. Other subfolders are superseded."""
         return [(self.folder / part["name"]).path for part in self._record["parts"]]
 
-    def read(self, schema_if_new: str | StructType | None = None) -> DataFrame:
-        """The current rows. A table that was never written is empty if given a schema, else an error."""
+    def read(self, schema_if_new: str | StructType | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a frame of some key columns.
+
+        A table that was never written is empty if given a schema, else an error.
+        """
         if self.exists:
-            return self._merged(self._record["parts"], self._schema)
+            return self._merged(self._record["parts"], self._schema, matching)
         if schema_if_new is None:
             raise FileNotFoundError(f"no table has been committed in {self.folder.path}")
         return local_table(self.folder.spark, [], schema_if_new)
@@ -99,14 +102,18 @@ class StoredTable:
         rows.write.partitionBy(*partition_by).parquet((self.folder / name).path)
         return {"name": name, "generation": generation}
 
-    def _merged(self, parts: list[dict[str, Any]], schema: StructType) -> DataFrame:
+    def _merged(self, parts: list[dict[str, Any]], schema: StructType, matching: DataFrame | None = None) -> DataFrame:
         reader, keys = self.folder.spark.read.schema(schema), self._record["keys"]
-        frames = [reader.parquet((self.folder / part["name"]).path) for part in parts]
-        if len(frames) == 1 or not keys:
-            return reduce(DataFrame.union, frames).select(*schema.names)
-        rows = reduce(DataFrame.union, [frame.withColumn("_part", F.lit(n)) for n, frame in enumerate(frames)])
-        newest = rows.groupBy(*keys).agg(F.max("_part").alias("_part"))
-        return rows.join(newest, [*keys, "_part"], "left_semi").select(*schema.names)
+        frames = [
+            reader.parquet((self.folder / part["name"]).path).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
+        ]
+        rows = reduce(DataFrame.union, frames)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if keys and len(parts) > 1:
+            rows = rows.join(rows.groupBy(*keys).agg(F.max("_part").alias("_part")), [*keys, "_part"], "left_semi")
+        return rows.select(*schema.names)
 
     def _commit(self, parts: list[dict[str, Any]], schema: StructType, notes: dict[str, Any]) -> StoredTable:
         record = {**self._record, "parts": parts, "schema": schema.jsonValue(), "notes": notes}

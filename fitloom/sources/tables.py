@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.sources.folders import Location
+from fitloom.sources.folders import Folder, Location
 
 SCHEMAS = {
     "kernel_timings": (
@@ -73,11 +73,13 @@ def stream_table(
     spark: SparkSession, data_dir: Location, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    path, reader = table_path(data_dir, name), spark.readStream.schema(SCHEMAS[name])
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(data_dir, name))
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 

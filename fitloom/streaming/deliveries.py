@@ -7,40 +7,64 @@ long run are spread over all tasks.
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fitloom.operators.arrow import dense_codes
 
-BITMAP_BITS = 14
+WORD_BITS = 62
 
 
-def first_deliveries(steps: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Each step once. A step is identified by ``keys`` and its integer ``number``; NaN values become null."""
-    schema, size = steps.schema.toNullable(), 2**BITMAP_BITS
+def first_deliveries(steps: DataFrame, keys: Sequence[str], counters: Mapping[str, int]) -> DataFrame:
+    """Each step once; NaN values become null.
+
+    A step is identified by ``keys`` and the integer ``counters``. Each counter names how many of its
+    low bits one bitmap covers.
+    """
+    schema, shape = steps.schema.toNullable(), [2**bits for bits in counters.values()]
 
     def thin(batches):
         # A flood of copies of one step shrinks here, before the shuffle brings them together.
         for batch in batches:
-            codes = dense_codes(pa.table(batch).select([*keys, number]).columns)
+            codes = dense_codes(pa.table(batch).select([*keys, *counters]).columns)
             yield batch.take(np.unique(codes, return_index=True)[1])
 
     def unseen(_, frames, state):
-        seen = np.zeros(size, dtype=bool)
+        seen = np.zeros(math.prod(shape), dtype=bool)
         if state.exists:
             seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8)).astype(bool)
         for frame in frames:
-            bits, places = np.unique(frame[number].to_numpy() % size, return_index=True)
+            numbers = np.ravel_multi_index([frame[name] for name in counters], shape, mode="wrap")
+            bits, places = np.unique(numbers, return_index=True)
             yield frame.iloc[places[~seen[bits]], : len(schema)]
             seen[bits] = True
         state.update((zlib.compress(np.packbits(seen).tobytes()),))
 
-    ranged = steps.mapInArrow(thin, schema).withColumn("_range", F.shiftright(number, BITMAP_BITS))
-    grouped = ranged.groupBy(*keys, "_range")
+    ranges = {f"_range_{name}": F.shiftright(name, bits) for name, bits in counters.items()}
+    grouped = steps.mapInArrow(thin, schema).withColumns(ranges).groupBy(*keys, *ranges)
     return grouped.applyInPandasWithState(unseen, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def unbroken_lengths(steps: DataFrame, key: str, offset: Column) -> DataFrame:
+    """Per key, as ``unbroken``: how many of the offsets 0, 1, 2, ... are present before one is missing.
+
+    Offsets are folded into bit words within each task, so copies and long runs shrink before any shuffle.
+    """
+    bit = F.expr(f"shiftleft(1L, int(offset % {WORD_BITS}))")
+    words = (
+        steps.select(key, offset.alias("offset"))
+        .groupBy(key, F.expr(f"offset div {WORD_BITS}").alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    # The first gap lies in a word that occurs, in the one after such a word, or in the very first.
+    candidates = words.selectExpr(key, "stack(3, word, bits, word + 1, 0L, 0L, 0L) AS (word, bits)")
+    gapped = candidates.groupBy(key, "word").agg(F.bit_or("bits").alias("bits")).where(f"bit_count(bits) < {WORD_BITS}")
+    first_gap = F.expr(f"word * {WORD_BITS} + bit_count(bits ^ (bits + 1)) - 1")
+    return gapped.groupBy(key).agg(F.min(first_gap).alias("unbroken"))

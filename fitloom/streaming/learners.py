@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.ordered import number_rows
 from fitloom.operators.partitioning import checkpointed, lookup
 from fitloom.operators.q_learning import continue_replay
 from fitloom.operators.transitions import count_transitions, edge_columns
@@ -16,14 +15,14 @@ from fitloom.sources.folders import Folder, Location, results_folder
 from fitloom.sources.reports import log
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.deliveries import first_deliveries
+from fitloom.streaming.deliveries import first_deliveries, unbroken_lengths
 from fitloom.streaming.runner import run_into
 
 POLICY_SCHEMA = "run_id bigint, pos_bin int, vel_bin int, as_of_seq bigint, action int, value double"
 PROGRESS_SCHEMA = "run_id bigint, next_seq bigint, highest_seq bigint"
 Q_SCHEMA = (
-    "run_id bigint, pos_bin int, vel_bin int, action int, q double, n_updates bigint, initial_q double, "
-    "last_seq bigint"
+    "run_id bigint, pos_bin int, vel_bin int, action int, q double, n_updates bigint, last_seq bigint, "
+    "initial_q double"
 )
 
 # Steps that have stopped waiting are cleared from the waiting table once in this many batches.
@@ -61,25 +60,19 @@ def stream_policy_refresh(
     A policy uses exactly the steps up to that multiple, so a late step before it causes a new plan too.
     """
     results = results_folder(spark, results_dir, "stream_policy_refresh")
-    period = ["run_id", "due_seq"]
+    period, plan = ["run_id", "due_seq"], ["run_id", "as_of_seq"]
     stored_counts = StoredTable(results / "period_counts", keys=edge_columns(period, STATE))
     policies = StoredTable(results / "policies", keys=["run_id"])
 
     def replan(changed: DataFrame) -> DataFrame:
         changed = checkpointed(changed)
-        counts = stored_counts.add(changed).read()
-        passed = F.max("last_seq") - F.pmod(F.max("last_seq"), F.lit(refresh_every))
-        due = (
-            changed.groupBy("run_id")
-            .agg(F.min("due_seq").alias("earliest_change"))
-            .join(counts.groupBy("run_id").agg(passed.alias("as_of_seq")), "run_id")
-            .join(policies.read(POLICY_SCHEMA).groupBy("run_id").agg(F.max("as_of_seq").alias("planned")), "run_id", "left")
-            .where("earliest_change <= as_of_seq OR planned IS DISTINCT FROM as_of_seq")
-        )
-        used = lookup(counts, checkpointed(due.select("run_id", "as_of_seq")), ["run_id"]).where("due_seq <= as_of_seq")
-        plan = ["run_id", "as_of_seq"]
-        totals = used.groupBy(*edge_columns(plan, STATE)).agg(*[F.sum(name).alias(name) for name in ("n", "reward_total")])
-        return plan_policies(totals, plan, discount).select("run_id", *STATE, "as_of_seq", "action", "value")
+        touched = checkpointed(changed.groupBy("run_id").agg(F.min("due_seq").alias("earliest_change")))
+        counts = stored_counts.add(changed).read(matching=touched.select("run_id"))
+        due = _due_runs(touched, counts, policies.read(POLICY_SCHEMA, touched.select("run_id")), refresh_every)
+        used = lookup(counts, checkpointed(due), ["run_id"]).where("due_seq <= as_of_seq")
+        sums = [F.sum(name).alias(name) for name in ("n", "reward_total")]
+        planned = plan_policies(used.groupBy(*edge_columns(plan, STATE)).agg(*sums), plan, discount)
+        return planned.select("run_id", *STATE, "as_of_seq", "action", "value")
 
     due_seq = F.col("seq") + F.pmod(-F.col("seq"), F.lit(refresh_every))
     steps = _learnable_stream(spark, data_dir, files_per_batch).withColumn("due_seq", due_seq)
@@ -87,8 +80,20 @@ def stream_policy_refresh(
     return run_into(running, policies, "update", interval, replan).read(POLICY_SCHEMA)
 
 
+def _due_runs(touched: DataFrame, counts: DataFrame, policies: DataFrame, refresh_every: int) -> DataFrame:
+    """The touched runs whose stored policy is out of date, with the ``as_of_seq`` that they have reached."""
+    passed = F.max("last_seq") - F.pmod(F.max("last_seq"), F.lit(refresh_every))
+    return (
+        touched.join(counts.groupBy("run_id").agg(passed.alias("as_of_seq")), "run_id")
+        .join(policies.groupBy("run_id").agg(F.max("as_of_seq").alias("planned")), "run_id", "left")
+        .where("earliest_change <= as_of_seq OR planned IS DISTINCT FROM as_of_seq")
+        .select("run_id", "as_of_seq")
+    )
+
+
 def _learnable_stream(spark: SparkSession, data_dir: Location, files_per_batch: int | None) -> DataFrame:
-    return first_deliveries(learnable(stream_table(spark, data_dir, "transitions", files_per_batch)), ["run_id"], "seq")
+    arriving = learnable(stream_table(spark, data_dir, "transitions", files_per_batch))
+    return first_deliveries(arriving, ["run_id"], {"seq": 14})
 
 
 class OnlineQLearning:
@@ -114,25 +119,25 @@ class OnlineQLearning:
         runs = arrived.join(learners.select("run_id", "first_seq"), "run_id").join(stored, "run_id", "left")
         runs = checkpointed(runs.withColumn("next_seq", F.coalesce("next_seq", "first_seq")))
 
-        ready = self._ready(steps, runs.where("lowest_new <= next_seq").select("run_id", "next_seq"))
-        self.q_table.add(continue_replay(learnable(ready), learners, self.q_table.read(Q_SCHEMA), STATE, ACTIONS))
+        movable = runs.where("lowest_new <= next_seq")
+        pending = _not_taken(steps.unionByName(self.waiting.read(steps.schema)), movable)
+        unbroken = unbroken_lengths(pending, "run_id", F.col("seq") - F.col("next_seq"))
+        runs = checkpointed(runs.join(unbroken, "run_id", "left").fillna({"unbroken": 0}))
 
-        progress = runs.join(ready.groupBy("run_id").agg(F.max("seq").alias("taken")), "run_id", "left").select(
-            "run_id",
-            F.coalesce(F.col("taken") + 1, "next_seq").alias("next_seq"),
-            F.greatest("highest_before", "highest_new").alias("highest_seq"),
+        moving = runs.where("unbroken > 0").select("run_id", "unbroken")
+        ready = learnable(lookup(pending, moving, ["run_id"]).where("seq - next_seq < unbroken"))
+        active = learners.join(moving, "run_id", "left_semi")
+        entries = self.q_table.read(Q_SCHEMA, moving.select("run_id"))
+        self.q_table.add(continue_replay(ready, active, entries, STATE, ACTIONS))
+
+        progress = runs.selectExpr(
+            "run_id", "next_seq + unbroken AS next_seq", "greatest(highest_before, highest_new) AS highest_seq"
         )
-        progress = checkpointed(progress)
         self._put_aside(steps, progress)
         if blocked := progress.where("highest_seq > next_seq").count():
             log.info("%d runs of this batch wait for a missing step; see %s", blocked, self.progress.folder.path)
         return progress
 
-    def _ready(self, steps: DataFrame, movable: DataFrame) -> DataFrame:
-        """A step is ready if its place among the pending steps equals its distance from the awaited one."""
-        pending = _not_taken(steps.unionByName(self.waiting.read(steps.schema)), movable).distinct()
-        return checkpointed(number_rows(pending, ["run_id"], ["seq"], "place").where("seq - next_seq = place - 1"))
-
     def _put_aside(self, steps: DataFrame, progress: DataFrame) -> None:
         fresh, batches = _not_taken(steps, progress).drop("next_seq"), self.waiting.notes.get("batches", 0) + 1
         if batches < BATCHES_PER_CLEARING:

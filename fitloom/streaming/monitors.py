@@ -53,7 +53,7 @@ def stream_episode_returns(
 ) -> DataFrame:
     """Keep each pole episode's length and returns current in ``episodes``, and tell when none of it is missing."""
     arriving = stream_table(spark, data_dir, "pole_steps", files_per_batch).where(F.col("t") >= 0)
-    steps = first_deliveries(arriving.select(*STEP, "reward", "terminal"), EPISODE, "t")
+    steps = first_deliveries(arriving.select(*STEP, "reward", "terminal"), ["run_id"], {"episode_id": 7, "t": 9})
     last_ending = F.max(F.when(F.col("terminal") | (F.col("t") == LAST_POLE_STEP), F.col("t")))
     episodes = steps.groupBy(*EPISODE).agg(
         F.count("*").alias("n_steps"),
@@ -82,7 +82,7 @@ def stream_tracked_metrics(
     statuses = StoredTable(results_folder(spark, results_dir, "stream_tracked_metrics") / "statuses", keys=SERIES)
 
     def refresh(batch: DataFrame) -> DataFrame:
-        stored = statuses.read(STATUS_SCHEMA).join(batch.select(*SERIES).distinct(), SERIES)
+        stored = statuses.read(STATUS_SCHEMA, batch.select(*SERIES).distinct())
         readings = latest_readings(batch.unionByName(stored.select(*SERIES, F.inline("readings"))))
         return (
             last_readings(readings, window)

@@ -10,7 +10,8 @@ from tests.helpers import Data, is_finite
 
 
 def is_learnable(row) -> bool:
-    return row.phase == "train" and row.action in (0, 1, 2) and is_finite(row.reward, row.next_pos_bin, row.next_vel_bin)
+    is_whole = is_finite(row.reward, row.next_pos_bin, row.next_vel_bin)
+    return row.phase == "train" and row.action in (0, 1, 2) and is_whole
 
 
 def as_step(row) -> tuple:

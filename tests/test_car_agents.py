@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from fitloom.operators import sequential
+from fitloom.operators import ordered, sequential
 from fitloom.plans import agents
 from fitloom.plans.agents.saved import AgentStore
 from fitloom.plans.agents.sql import POOLED_TRANSITION_TOTALS
@@ -56,6 +56,7 @@ def test_unknown_agent_kinds_and_uneven_grids_are_refused(spark, made_up):
 def test_replay_uses_each_runs_settings(spark, data, monkeypatch, is_segmented):
     runs, by_run = logs.runs(data), logs.steps_by_run(logs.transitions(data))
     if is_segmented:
+        monkeypatch.setattr(ordered, "ROW_BITS", 4)
         monkeypatch.setattr(sequential, "SEGMENT_ROWS", max(map(len, by_run.values())) // 3)
     tables = {run: q_learning(by_run[run], row.discount, row.initial_q) for run, row in runs.items()}
     assert_rows(agents.q_learning_replay(spark, data), q_rows(tables))
@@ -64,7 +65,8 @@ def test_replay_uses_each_runs_settings(spark, data, monkeypatch, is_segmented):
 def test_resuming_applies_each_step_once(spark, data, tmp_path):
     saves, by_run, expected = logs.last_saves(data), logs.steps_by_run(logs.transitions(data)), []
     for run, row in logs.runs(data).items():
-        saved = {entry: saves[run].get("{}, {}, {}".format(*entry)) for entry in product(range(21), range(21), range(3))}
+        grid = product(range(21), range(21), range(3))
+        saved = {entry: saves[run].get("{}, {}, {}".format(*entry)) for entry in grid}
         start = {entry: q for entry, q in saved.items() if is_finite(q)}
         table = q_learning(by_run[run], row.discount, row.initial_q, start) if row.agent == "tabular" else {}
         expected += [(run, *entry, *learned, entry in start) for entry, learned in table.items()]
@@ -145,7 +147,8 @@ def test_acting_from_a_policy(spark, data):
     (_, steps, epsilons), saves = logged_states(data, "value-iteration"), logs.last_saves(data)
     saved = [saves[step.run_id].get(f"({step.pos_bin}, {step.vel_bin})") for step in steps]
     rows = sorted(agents.act_from_policy(spark, data).collect())
-    expected = [(step.run_id, step.seq, int(value) if value in (0, 1, 2) else None) for step, value in zip(steps, saved)]
+    actions = [int(value) if value in (0, 1, 2) else None for value in saved]
+    expected = [(step.run_id, step.seq, action) for step, action in zip(steps, actions)]
     assert [row[:3] for row in rows] == expected
     assert_epsilon_greedy(rows, "policy_action", epsilons)
 
@@ -166,7 +169,8 @@ def test_acting_from_a_q_table(spark, data, tmp_path):
 def test_a_newer_save_replaces_its_run_whole_and_an_older_one_does_not(spark, made_up, tmp_path):
     before = agents.saved_agents_import(spark, made_up, tmp_path).collect()
     schema = made_up.table("saved_entries").schema
-    saves = [{"run_id": run, "trial": trial, "entry_key": "(1, 2)", "entry_value": 0} for run, trial in [(1, 4), (2, 1)]]
+    entry = {"entry_key": "(1, 2)", "entry_value": 0}
+    saves = [{"run_id": 1, "trial": 4, **entry}, {"run_id": 2, "trial": 1, **entry}]
     later = made_up.changed(tmp_path / "later", saved_entries=pa.Table.from_pylist(saves, schema))
     agents.saved_agents_import(spark, later, tmp_path)
     store, kept = AgentStore(Folder(spark, tmp_path)), [row for row in before if row.run_id != 1]

@@ -48,7 +48,8 @@ def used(data):
 def label_map(used):
     """Per label: its cluster, its image count and the count of those in the cluster."""
     chosen = used.train & used.labelled
-    counts = {label: np.bincount(used.clusters["pca"][chosen & (used.labels == label)]) for label in used.labels[chosen]}
+    clusters = used.clusters["pca"]
+    counts = {label: np.bincount(clusters[chosen & (used.labels == label)]) for label in used.labels[chosen]}
     return {label: (count.argmax(), count.sum(), count.max()) for label, count in counts.items()}
 
 
@@ -144,7 +145,7 @@ def test_kmeans_is_settled_and_tight(spark, data, used, tmp_path):
 
 def test_davies_bouldin_of_saved_clusterings(spark, data, used):
     pixels, clusters = used.pixels[used.test], {route: found[used.test] for route, found in used.clusters.items()}
-    expected = [(route, len(pixels), len(set(found)), davies_bouldin(pixels, found)) for route, found in clusters.items()]
+    expected = [(route, len(pixels), len(set(own)), davies_bouldin(pixels, own)) for route, own in clusters.items()]
     assert_rows(digits.digit_cluster_evaluate(spark, data), expected)
     assert_rows(digits.separation_by_cluster(spark, data), brute_force.separation(pixels, clusters["pca"]))
 
@@ -171,7 +172,8 @@ def test_dimension_sweep(spark, data, used, length, tmp_path):
     variances, pixels = principal_axes(used.pixels[used.train], 1)[1], used.pixels[used.test]
     for size in (6, 10, 50):
         rows = [row for row in result if row.dim == size]
-        reloaded = dict(row[:2] for row in digits.gmm_predict(spark, data, models=tmp_path / f"dimensions_{size}/models").collect())
+        scored = digits.gmm_predict(spark, data, models=tmp_path / f"dimensions_{size}/models")
+        reloaded = dict(scored.select("image_id", "cluster").collect())
         clusters = [reloaded[image] for image in used.ids[used.test]]
         figures = variances[:size].sum() / variances.sum(), davies_bouldin(pixels, clusters)
         assert_rows(rows, [(size, *row, *figures) for row in zip(used.ids[used.test], clusters)])
@@ -187,7 +189,8 @@ def test_projection_table(spark, data, used, tmp_path):
 
     def expected(route):
         clusters = used.clusters[route][used.train]
-        return [row for name, plane in planes.items() for row in zip(ids, [name] * len(ids), *plane.T, labels, clusters)]
+        tables = [zip(ids, [name] * len(ids), *plane.T, labels, clusters) for name, plane in planes.items()]
+        return [row for table in tables for row in table]
 
     assert_rows(digits.encoder_projection_table(spark, data), expected("encoder"), abs=1e-7)
     rows = sorted(digits.digit_projection_table(spark, data, tmp_path).collect())
@@ -269,12 +272,22 @@ def test_ingest_reads_a_folder_of_files(spark, tmp_path):
     assert_rows(result, [("train", 3, "ok", picture.ravel()), ("test", None, "unreadable", None)])
 
 
+def test_jobs_run_on_ingested_and_exported_images(spark, made_up, tmp_path):
+    models = made_up.path / "model_tensors.parquet"
+    digits.digit_ingest(spark, made_up, tmp_path / "ingested")
+    assert digits.gmm_predict(spark, tmp_path / "ingested", models=models).dropna().count() == 30
+    digits.write_splits(spark, made_up, tmp_path / "exported")
+    from_dataset = digits.cluster_label_map(spark, tmp_path / "exported/dataset", models=models)
+    assert_rows(from_dataset, digits.cluster_label_map(spark, made_up).collect())
+
+
 def test_too_few_distinct_images(spark, made_up, tmp_path):
     images = made_up.table("digit_images").filter(pc.field("split") == "train")
     copies = images.set_column(3, "pixels", images["pixels"].take(np.arange(len(images)) % 9))
     data = made_up.changed(tmp_path / "copies", digit_images=copies)
     with pytest.raises(ValueError, match="fewer distinct points"):
         digits.digit_cluster_train_encoder(spark, data)
+    assert digits.kmeans_fit(spark, data).where("distance > 1e-6").isEmpty()
     assert digits.scan_dataset(spark, data).count() == 0
     assert_rows(digits.digit_cluster_evaluate(spark, data), [("pca", 0, 0, None), ("encoder", 0, 0, None)])
     single = made_up.changed(tmp_path / "single", digit_images=images[:1])

@@ -17,6 +17,8 @@ from fitloom.sources.tables import local_table
 from tests import brute_force
 from tests.helpers import assert_rows
 
+EDGE_SCHEMA = "state int, action int, next_state int, prob double, reward double"
+
 
 @pytest.fixture
 def narrow_ranges(monkeypatch):
@@ -109,7 +111,7 @@ def edges(spark):
         for action in range(1 + state % 3)
         for outcome in range(3)
     ]
-    return local_table(spark, rows, "process int, state int, action int, next_state int, prob double, reward double")
+    return local_table(spark, rows, f"process int, {EDGE_SCHEMA}")
 
 
 def test_sweeps_by_joins_equal_sweeps_in_a_task(edges, monkeypatch):
@@ -126,6 +128,13 @@ def test_sweeps_by_joins_equal_sweeps_in_a_task(edges, monkeypatch):
         assert_rows(by_joins, expected)
 
 
+def test_many_sweeps_by_joins_stay_quick_to_plan(spark, monkeypatch):
+    monkeypatch.setattr(planning, "MAX_TASK_EDGES", 0)
+    loop = local_table(spark, [(1, 0, 1, 1.0, 1.0)], EDGE_SCHEMA)
+    value = (1 - 0.8**31) / 0.2
+    assert_rows(planning.value_iteration(loop, [], ["state"], 0.8), [(1, 0, 1 + 0.8 * value, value, 31)])
+
+
 def test_summaries_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     summary = moments(spark.range(0, 1000, 1, 7).selectExpr("id + 1e9 AS x", "0.1D AS constant"), ["x", "constant"])
@@ -137,7 +146,8 @@ def test_many_clusters_are_scored_in_slabs(spark, monkeypatch):
     monkeypatch.setattr(cluster_quality, "SLAB_NUMBERS", 30)
     rng = np.random.default_rng(3)
     points, clusters = rng.normal(size=(400, 3)), rng.integers(25, size=400)
-    members = local_table(spark, zip(["a"] * 400, clusters, points), "variant string, cluster int, vector array<double>")
+    rows = zip(["a"] * 400, clusters, points)
+    members = local_table(spark, rows, "variant string, cluster int, vector array<double>")
     expected = [("a", *row[:-1]) for row in brute_force.separation(points, clusters)]
     assert_rows(cluster_quality.cluster_separation(members), expected)
 
@@ -152,7 +162,8 @@ def test_exact_quartiles_of_awkward_distributions(spark):
     rows = local_table(spark, zip(*columns.values()), "crowded double, tied double, vast double")
     found = describe(rows.withColumn("empty", F.lit(math.nan)), [*columns, "empty"])
     expected = [(name, 502, *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in columns.items()]
-    assert_rows(found.select("column_name", "n", "q25", "q50", "q75"), [*expected, ("empty", 0, None, None, None)], 1e-15)
+    expected.append(("empty", 0, None, None, None))
+    assert_rows(found.select("column_name", "n", "q25", "q50", "q75"), expected, rel=1e-15)
 
 
 def test_split_sizes_stay_exact_when_draws_collide(spark, monkeypatch):

@@ -62,7 +62,8 @@ def test_ridge_takes_the_smallest_of_equal_solutions(two_points):
 
 def test_one_logistic_step_by_hand(two_points):
     for average, weight in [(True, 2.5), (False, 5.0)]:
-        fit = descend(two_points, ["x"], "label", cross_entropy_objective, np.zeros(2), Schedule(10), 1, average=average)
+        start, schedule = np.zeros(2), Schedule(10)
+        fit = descend(two_points, ["x"], "label", cross_entropy_objective, start, schedule, 1, average=average)
         assert [*fit.parameters, *fit.losses] == pytest.approx([weight, 0.0, np.log(2)])
 
 
@@ -102,7 +103,8 @@ def test_fits_refuse_incomplete_features(spark, vectors):
 
 def test_first_confident_class_differs_from_the_strongest(spark):
     outputs = [(0.2, 0.4, 0.3), (0.1, 0.6, 0.9), (0.1, 0.5, 0.9), (0.4, 0.4, 0.1), (None, None, None)]
-    rows, network = local_table(spark, outputs, "out_0 double, out_1 double, out_2 double"), SigmoidNetwork.random(1, 1, 3, 0)
+    rows = local_table(spark, outputs, "out_0 double, out_1 double, out_2 double")
+    network = SigmoidNetwork.random(1, 1, 3, seed=0)
     classes = rows.select(network.first_confident(), argmax(rows.columns)).collect()
     assert classes == [(0, 1), (1, 2), (2, 2), (0, 0), (None, None)]
 
@@ -139,9 +141,14 @@ def test_kmeans_finds_rare_points_among_copies_in_any_layout(spark):
 
 
 def test_davies_bouldin_by_hand(spark):
-    clusterings = {"apart": [(0, 0), (0, 2), (1, 10), (1, 12)], "same centre": [(0, 0), (0, 2), (1, 1)], "one": [(0, 5)]}
+    clusterings = {
+        "apart": [(0, 0), (0, 2), (1, 10), (1, 12)],
+        "same centre": [(0, 0), (0, 2), (1, 1)],
+        "one": [(0, 5)],
+    }
     rows = [(name, cluster, [value]) for name, members in clusterings.items() for cluster, value in members]
-    indexes = davies_bouldin(cluster_separation(local_table(spark, rows, "variant string, cluster int, vector array<int>")))
+    members = local_table(spark, rows, "variant string, cluster int, vector array<int>")
+    indexes = davies_bouldin(cluster_separation(members))
     assert_rows(indexes, [("apart", 4, 2, 0.2), ("same centre", 3, 2, 0.0), ("one", 1, 1, None)])
 
 

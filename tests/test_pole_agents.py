@@ -7,7 +7,7 @@ from itertools import batched
 import numpy as np
 import pytest
 
-from fitloom.operators import sequential
+from fitloom.operators import ordered, sequential
 from fitloom.plans import agents
 from fitloom.plans.agents.pole import TrainingStore
 from fitloom.sources.folders import Folder
@@ -54,7 +54,8 @@ def trained(data, episodes):
             rows.append((run, update, len(batch), loss(tensors)))
             for name, tensor in tensors.items():
                 nudges = 1e-20j * np.eye(tensor.size).reshape(-1, *tensor.shape)
-                slope = np.reshape([loss({**tensors, name: tensor + nudge}).imag for nudge in nudges], tensor.shape) * 1e20
+                responses = [loss({**tensors, name: tensor + nudge}).imag for nudge in nudges]
+                slope = np.reshape(responses, tensor.shape) * 1e20
                 first[name], second[name] = 0.9 * first[name] + 0.1 * slope, 0.999 * second[name] + 0.001 * slope**2
                 scale = np.sqrt(second[name] / (1 - 0.999**update)) + 1e-8
                 moved[name] = tensor - 0.02 * first[name] / (1 - 0.9**update) / scale
@@ -110,6 +111,7 @@ def test_training_equals_adam_on_numerical_gradients(spark, data, trained, tmp_p
 
 def test_stopped_training_resumes_with_the_same_result(spark, data, episodes, trained, tmp_path, monkeypatch):
     longest = max(sum(map(len, own.values())) for own in episodes.values())
+    monkeypatch.setattr(ordered, "ROW_BITS", 3)
     monkeypatch.setattr(sequential, "SEGMENT_ROWS", longest // 2 - 3)
     add, waves = TrainingStore.add, []
 

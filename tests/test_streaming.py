@@ -10,7 +10,9 @@ from fitloom import streaming
 from fitloom.plans import digits
 from fitloom.sources.folders import Folder
 from fitloom.sources.stored import StoredTable
+from fitloom.sources.tables import local_table
 from fitloom.streaming import learners, sql
+from fitloom.streaming.deliveries import unbroken_lengths
 from tests import logs
 from tests.brute_force import best_actions, plan, posterior, q_learning
 from tests.helpers import assert_rows, stored
@@ -101,3 +103,17 @@ def test_each_scan_is_clustered_once(spark, data, interrupted, tmp_path):
     assert_rows(interrupted(streaming.stream_digit_clusters, "digit_scans"), expected)
     statuses = stored(spark, tmp_path / "results/scans").select("scan_id", "status")
     assert_rows(statuses, [(scan.scan_id, scan.status) for scan in scans])
+
+
+def test_unbroken_lengths_around_word_boundaries(spark):
+    lengths = [0, 1, 61, 62, 63, 124, 200]
+    rows = [(length, offset) for length in lengths for offset in [*range(length), *range(length), length + 70, 10**15]]
+    steps = local_table(spark, rows, "key int, offset bigint")
+    assert_rows(unbroken_lengths(steps, "key", steps["offset"]), zip(lengths, lengths))
+
+
+def test_a_missing_table_is_refused_and_an_empty_one_is_not(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streaming.stream_transition_model(spark, tmp_path)
+    (tmp_path / "transitions.parquet").mkdir()
+    assert streaming.stream_transition_model(spark, tmp_path).count() == 0

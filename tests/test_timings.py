@@ -183,7 +183,8 @@ def test_regression_sets_the_classifiers_threshold(spark, data, used, tmp_path):
     slow = used.y > threshold
     assert np.abs((sigmoid(design[train] @ model.beta) - slow[train]) @ design[train]).max() < 1e-8 * train.sum()
     right = np.mean((design[test] @ model.beta > 0) == slow[test])
-    assert_rows(result, [(test.sum(), threshold, measures(used.x[test], used.y[test], fit)[0], slow[test].sum(), right)])
+    mse, _, _ = measures(used.x[test], used.y[test], fit)
+    assert_rows(result, [(test.sum(), threshold, mse, slow[test].sum(), right)])
     assert config["threshold"] == pytest.approx(threshold)
 
 
