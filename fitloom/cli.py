@@ -53,7 +53,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output, master = JOBS[options.pop("job")], options.pop("output"), options.pop("master")
+    job = JOBS[options.pop("job")]
+    output = options.pop("output")
+    master = options.pop("master")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
     result = job(build_session(master), **options)

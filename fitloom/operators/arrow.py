@@ -114,7 +114,8 @@ def map_sorted_groups(
     have bounded the size of a group.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema, rows_per_call = to_arrow_schema(schema), ROWS_PER_CALL
+    arrow_schema = to_arrow_schema(schema)
+    rows_per_call = ROWS_PER_CALL
 
     def call(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()

@@ -118,22 +118,26 @@ def _steps(
             return [0.0, 0.0]
         return [np.divide(total, len(pilot)) for total in objective(point, pilot[:, :-1], pilot[:, -1])]
 
-    taken, forecast = 0, [(start, *estimate(start))]
+    # A forecast lists the parameters expected before the coming steps, each with the pilot's estimates.
+    # Its first point is always exact, so every pass takes at least one step.
+    forecast = [(start, *estimate(start))]
+    taken = 0
     while forecast:
-        path = np.array([point for point, _, _ in forecast])
+        tried, forecast = forecast, []
+        path = np.array([point for point, _, _ in tried])
         n, losses, gradients = blocks.summarize(_evaluator(objective, path), add_each)
-        tried, forecast, point = forecast, [], path[0]
+        point = path[0]
         for ahead, rate in enumerate(rates[taken : taken + 2 * lookahead]):
             # Beyond the path, its last two points serve in turn, because large rates make a descent zigzag.
             nearest = min(ahead, max(0, len(path) - 1 - (ahead - len(path) + 1) % 2))
-            loss, gradient = estimate(point)
-            _, loss_there, gradient_there = tried[nearest]
-            moved = point - rate * (gradients[nearest] / n + (gradient - gradient_there))
-            if not forecast and np.abs(point - path[nearest]).max() <= FORECAST_TOLERANCE:
+            there, loss_there, gradient_there = tried[nearest]
+            loss_here, gradient_here = estimate(point)
+            moved = point - rate * (gradients[nearest] / n + (gradient_here - gradient_there))
+            if not forecast and np.abs(point - there).max() <= FORECAST_TOLERANCE:
                 taken += 1
-                yield losses[nearest] / n + (loss - loss_there), moved
+                yield losses[nearest] / n + (loss_here - loss_there), moved
             else:
-                forecast.append((point, loss, gradient))
+                forecast.append((point, loss_here, gradient_here))
             if len(forecast) == lookahead or not np.isfinite(moved).all():
                 break
             point = moved

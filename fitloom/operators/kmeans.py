@@ -67,7 +67,8 @@ def fit_kmeans(
     Stops when moving the centres would shrink the best restart's sum of squares by less than the
     share ``tolerance``. With fewer distinct points than ``clusters``, each gets a cluster of its own.
     """
-    blocks, centres = blocks.sized_for(restarts * clusters * dimensions), np.empty((restarts, 0, dimensions))
+    blocks = blocks.sized_for(restarts * clusters * dimensions)
+    centres = np.empty((restarts, 0, dimensions))
     for turn in range(clusters):
         if (fresh := _draw_far_points(blocks, centres, turn)) is None:
             break

@@ -62,7 +62,8 @@ def measure_fit(model: LinearModel | None, moments: Moments) -> Fit:
     """Measure a model on the rows behind ``moments``, so that a search needs no further pass over them."""
     if model is None or not moments.n:
         return Fit()
-    covariance, mean_target = moments.covariance(), float(moments.mean[-1])
+    covariance = moments.covariance()
+    mean_target = float(moments.mean[-1])
     mean_prediction = float(moments.mean[:-1] @ model.weight + model.bias[0])
     contrast = np.append(model.weight, -1.0)
     mse = max(0.0, float(contrast @ covariance @ contrast)) + (mean_prediction - mean_target) ** 2
@@ -79,7 +80,8 @@ def linear_objective(loss: RowFunction, gradient: RowFunction) -> Objective:
 
     def objective(parameters: np.ndarray, x: np.ndarray, y: np.ndarray):
         predictions = x @ parameters[:-1] + parameters[-1]
-        losses, slopes = np.asarray(loss(predictions, y)), np.asarray(gradient(predictions, y))
+        losses = np.asarray(loss(predictions, y))
+        slopes = np.asarray(gradient(predictions, y))
         if not losses.shape == slopes.shape == y.shape:
             raise ValueError("the loss and its gradient must each give one number per row")
         return losses.sum(), np.append(slopes @ x, slopes.sum())

@@ -68,7 +68,8 @@ def _newton(blocks: Blocks, beta: np.ndarray, l2: float, tolerance: float, max_p
     for _ in range(max_passes):
         trial = beta - move
         loss, gradient, hessian = (total / blocks.count for total in blocks.summarize(_curvature(trial), add_each))
-        objective, gradient = loss + l2 * trial @ trial, gradient + 2 * l2 * trial
+        objective = loss + l2 * trial @ trial
+        gradient = gradient + 2 * l2 * trial
         if np.abs(gradient).max() <= tolerance:
             return Optimum(LogisticModel(trial), float(objective), blocks.count)
         if objective > lowest + 1e-13:
@@ -81,10 +82,12 @@ def _newton(blocks: Blocks, beta: np.ndarray, l2: float, tolerance: float, max_p
 
 def _curvature(beta: np.ndarray):
     def summary(block: np.ndarray):
-        x, y = np.column_stack([block[:, :-1], np.ones(len(block))]), block[:, -1]
+        x = np.column_stack([block[:, :-1], np.ones(len(block))])
+        y = block[:, -1]
         log_odds = x @ beta
         softplus = np.logaddexp(0.0, log_odds)
-        probability, complement = np.exp(log_odds - softplus), np.exp(-softplus)
+        probability = np.exp(log_odds - softplus)
+        complement = np.exp(-softplus)
         return (softplus - y * log_odds).sum(), (probability - y) @ x, (x.T * (probability * complement)) @ x
 
     return summary

@@ -170,7 +170,8 @@ def _maximisation(mixture: Mixture, sums: np.ndarray, n: int) -> Mixture:
     """A component that no point belongs to keeps its mean and covariance."""
     dimensions, mass = mixture.means.shape[1], sums[:, 0]
     averages = sums / np.where(mass > 0, mass, 1.0)[:, None]
-    shift, products = averages[:, 1 : dimensions + 1], averages[:, dimensions + 1 :].reshape(mixture.covs.shape)
+    shift = averages[:, 1 : dimensions + 1]
+    products = averages[:, dimensions + 1 :].reshape(mixture.covs.shape)
     covs = (products + products.transpose(0, 2, 1)) / 2 - shift[:, :, None] * shift[:, None, :]
     covs += VARIANCE_FLOOR * np.eye(dimensions)
     return Mixture(mass / n, mixture.means + shift, np.where(mass[:, None, None] > 0, covs, mixture.covs))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import add_each, summarize
+from fitloom.operators.partitioning import checkpointed
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,5 +80,6 @@ def group_covariances(rows: DataFrame, group: str, columns: Sequence[str]) -> Da
         for j in range(len(columns))
     ]
     groups = rows.groupBy(group).agg(F.count("*").alias("n"), F.expr(f"array({', '.join(cells)}) AS cells"))
-    share = F.col("n") / rows.agg(F.count("*")).scalar()
+    groups = checkpointed(groups)
+    share = F.col("n") / groups.agg(F.sum("n")).scalar()
     return groups.withColumn("share", share).select(group, "n", "share", F.inline("cells"))

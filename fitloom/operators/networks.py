@@ -103,7 +103,8 @@ class PolicyNetwork(TwoLayerNetwork):
 
     def forward(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add one ``prob_<action>`` column per action, and their logarithms as the array ``log_probs``."""
-        hidden, scores = numbered("_hidden", len(self.b1)), numbered("_score", len(self.b2))
+        hidden = numbered("_hidden", len(self.b1))
+        scores = numbered("_score", len(self.b2))
         rows = dense_layer(rows, features, hidden, self.w1, self.b1, relu)
         rows = dense_layer(rows, hidden, scores, self.w2, self.b2)
         # Scores are measured from the highest one, so no observation is large enough to overflow.
@@ -147,7 +148,8 @@ class SoftmaxClassifier:
         return scored.select(*rows.columns, F.col("prediction").cast("int").alias("predicted"))
 
     def report(self) -> dict[str, Any]:
-        summary, layers = self.network.summary(), self.network.getLayers()
+        summary = self.network.summary()
+        layers = self.network.getLayers()
         return {
             "layers": layers,
             "n_layers": len(layers),

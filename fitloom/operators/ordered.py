@@ -115,12 +115,12 @@ def trailing(
 
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Repeat each row ``times`` times, numbered from 1, with large counts spread over many tasks."""
-    length = 1024
-    firsts = F.sequence(F.lit(1).cast("bigint"), F.col(times), F.lit(length))
-    stretches = rows.where(F.col(times) > 0).withColumn("_first", F.explode(firsts))
-    numbers = F.sequence("_first", F.least(F.col("_first") + (length - 1), F.col(times)))
-    placed = stretches.repartition(shuffle_width(rows.sparkSession))
-    return placed.withColumn(name, F.explode(numbers)).drop("_first")
+    repeated = rows.where(F.col(times) > 0).withColumns({name: F.lit(1).cast("bigint"), "_last": F.col(times)})
+    for stride in (2**20, 2**10):
+        repeated = repeated.withColumn(name, F.explode(F.sequence(name, "_last", F.lit(stride))))
+        repeated = repeated.withColumn("_last", F.least(F.col(name) + (stride - 1), F.col("_last")))
+        repeated = repeated.repartition(shuffle_width(rows.sparkSession))
+    return repeated.withColumn(name, F.explode(F.sequence(name, "_last"))).drop("_last")
 
 
 def _running(

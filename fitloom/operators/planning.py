@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.arrow import dense_codes, extend_schema, group_starts, map_sorted_groups
-from fitloom.operators.partitioning import Salting, checkpointed, lookup, shuffle_width
+from fitloom.operators.partitioning import Salting, cached, checkpointed, lookup, shuffle_width
 from fitloom.operators.transitions import edge_columns, next_of
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
@@ -170,7 +170,8 @@ class _Graph:
         """The graph of the whole processes whose states are marked."""
         pairs = states[self.state_of_pair]
         edges = pairs[self.pair_of_edge]
-        state_number, pair_number = np.cumsum(states) - 1, np.cumsum(pairs) - 1
+        state_number = np.cumsum(states) - 1
+        pair_number = np.cumsum(pairs) - 1
         return type(self)(
             self.process_of_state[states],
             state_number[self.state_of_pair[pairs]],
@@ -184,18 +185,24 @@ class _Graph:
 def _settle(graph: _Graph, tolerance: float, max_sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """Each state's value and sweep count, the latter -1 if unsettled. Finished processes drop out."""
     active = np.arange(len(graph.process_of_state))
-    kept, sweeps, values = np.zeros(len(active)), np.full(len(active), -1), np.zeros(len(active))
+    kept = np.zeros(len(active))
+    sweeps = np.full(len(active), -1)
+    values = np.zeros(len(active))
     _, starts, sizes = np.unique(graph.process_of_state, return_index=True, return_counts=True)
     for sweep in range(max_sweeps):
         swept = graph.best(graph.action_values(values))
         change = np.maximum.reduceat(np.abs(swept - values), starts)
         goes_on = (change >= tolerance) & (change < np.inf)
         if not goes_on.all():
-            settled, remains = np.repeat(change < tolerance, sizes), np.repeat(goes_on, sizes)
+            settled = np.repeat(change < tolerance, sizes)
+            remains = np.repeat(goes_on, sizes)
             kept[active[settled]], sweeps[active[settled]] = values[settled], sweep
             if not remains.any():
                 break
-            graph, active, swept, sizes = graph.restricted(remains), active[remains], swept[remains], sizes[goes_on]
+            graph = graph.restricted(remains)
+            active = active[remains]
+            swept = swept[remains]
+            sizes = sizes[goes_on]
             starts = np.cumsum(sizes) - sizes
         values = swept
     return kept, sweeps
@@ -220,11 +227,8 @@ def _join_backup(
         future = placed.join(spread, salting.join_keys).select(*pair, discount * F.col("prob") * F.col("value"))
         return rewards.union(future).groupBy(*pair).agg(F.sum("q").alias("q"))
 
-    placed.persist()
-    try:
+    with cached(placed):
         yield backup
-    finally:
-        placed.unpersist()
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

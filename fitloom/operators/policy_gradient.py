@@ -113,7 +113,9 @@ class _Progress:
         self.parameters = self.parameters - adam.rate * direction / scale
         closed = {name: getattr(self, name) for name in ("run_id", "update_no", "n_episodes", "loss")}
         self.records.append(closed | {"kind": "update"})
-        self.gradient, self.n_episodes, self.loss = np.zeros_like(self.gradient), 0, 0.0
+        self.gradient = np.zeros_like(self.gradient)
+        self.n_episodes = 0
+        self.loss = 0.0
         if self.update_no % checkpoint_every == 0:
             self.records.append(self.snapshot("checkpoint"))
 
@@ -122,8 +124,10 @@ def _train_segment(
     progress: _Progress, steps: pa.Table, layout: list[tuple[int, ...]], adam: Adam, checkpoint_every: int
 ) -> None:
     """A segment may begin and end anywhere, even inside an episode."""
-    batch_size, episodes = steps["batch_size"][0].as_py(), steps["episode_id"].to_numpy()
-    observations, actions = to_matrix([steps["obs"].combine_chunks()]), steps["action"].to_numpy()
+    batch_size = steps["batch_size"][0].as_py()
+    episodes = steps["episode_id"].to_numpy()
+    observations = to_matrix([steps["obs"].combine_chunks()])
+    actions = steps["action"].to_numpy()
     weights = steps["standardised"].to_numpy() / batch_size
     begins = np.append(episodes[0] != progress.last_episode_id, episodes[1:] != episodes[:-1])
     batch = (progress.n_episodes + np.cumsum(begins) - 1) // batch_size
@@ -132,7 +136,8 @@ def _train_segment(
             progress.update(adam, checkpoint_every)
         tensors = split_parameters(progress.parameters, layout)
         loss, gradient = _weighted_log_loss(tensors, observations[rows], actions[rows], weights[rows])
-        progress.loss, progress.gradient = progress.loss + loss, progress.gradient + gradient
+        progress.loss = progress.loss + loss
+        progress.gradient = progress.gradient + gradient
         progress.n_episodes += int(begins[rows].sum())
         progress.last_episode_id = int(episodes[rows[-1]])
 

@@ -25,7 +25,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = _finite_values(rows, columns)
     summaries = values.agg(*map(_summary, columns)).first()
     brackets = select_ranks(
-        values.unpivot([], list(columns), "series", "value"),
+        values,
         [
             Bracket(column.column_name, neighbour((column.n - 1) * level), column.min_value, column.max_value)
             for column in summaries
@@ -39,7 +39,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         if not n:
             return None
         place = (n - 1) * level
-        lower, upper = brackets[name, math.floor(place)].low, brackets[name, math.ceil(place)].low
+        lower = brackets[name, math.floor(place)].low
+        upper = brackets[name, math.ceil(place)].low
         return lower if lower == upper else lower * (1 - place % 1) + upper * (place % 1)
 
     profile = [

@@ -70,7 +70,8 @@ def _learn(steps: pa.Table, entries: pa.Table, state: Sequence[str], actions: in
     }
     codes = dense_codes(states.values())
     stored, here, after = np.split(codes, [len(entries), len(entries) + len(steps)])
-    old, new = (stored, entries["action"].to_numpy()), (here, steps["action"].to_numpy())
+    old = (stored, entries["action"].to_numpy())
+    new = (here, steps["action"].to_numpy())
 
     start = np.full((codes.max() + 1, actions), steps["initial_q"][0].as_py(), dtype=np.float64)
     start[old] = entries["q"].to_numpy()
@@ -82,7 +83,8 @@ def _learn(steps: pa.Table, entries: pa.Table, state: Sequence[str], actions: in
         row = q[source]
         row[action] += step_size * (reward + discount * max(q[destination]) - row[action])
 
-    updates, present = np.zeros(start.shape, dtype=np.int64), np.zeros(start.shape, dtype=bool)
+    updates = np.zeros(start.shape, dtype=np.int64)
+    present = np.zeros(start.shape, dtype=bool)
     updates[old] = entries["n_updates"].to_numpy()
     np.add.at(updates, new, 1)
     present[old] = present[new] = True

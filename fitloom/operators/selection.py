@@ -20,9 +20,9 @@ BUCKETS = 2**13
 
 
 class Bracket(NamedTuple):
-    """The value at zero-based ``rank`` of a series lies in ``low..high``; ``below`` values are smaller."""
+    """The value at zero-based ``rank`` of a column lies in ``low..high``; ``below`` values are smaller."""
 
-    series: str
+    column: str
     rank: int
     low: float
     high: float
@@ -30,10 +30,10 @@ class Bracket(NamedTuple):
 
 
 def select_ranks(values: DataFrame, brackets: Iterable[Bracket]) -> dict[tuple[str, int], Bracket]:
-    """Narrow brackets until each is one value. ``values`` has a ``series`` name and a finite ``value``."""
-    found = {(bracket.series, bracket.rank): bracket for bracket in brackets}
+    """Narrow brackets until each is one value. Their columns hold finite doubles; nulls are skipped."""
+    found = {(bracket.column, bracket.rank): bracket for bracket in brackets}
     while unresolved := [bracket for bracket in found.values() if bracket.low < bracket.high]:
-        found.update({(bracket.series, bracket.rank): bracket for bracket in _narrow(values, unresolved)})
+        found.update({(bracket.column, bracket.rank): bracket for bracket in _narrow(values, unresolved)})
     return found
 
 
@@ -45,14 +45,15 @@ def _narrow(values: DataFrame, brackets: list[Bracket]) -> list[Bracket]:
     intervals = local_table(
         values.sparkSession,
         [
-            (place, series, low, high, 0.5 if math.isinf(high - low) else 1.0, below, wanted)
-            for place, ((series, _, low, high, below), wanted) in enumerate(ranks.items())
+            (place, column, low, high, 0.5 if math.isinf(high - low) else 1.0, below, wanted)
+            for place, ((column, _, low, high, below), wanted) in enumerate(ranks.items())
         ],
-        "interval int, series string, low double, high double, shrink double, below bigint, ranks array<bigint>",
+        "interval int, name string, low double, high double, shrink double, below bigint, ranks array<bigint>",
     )
     bucket = F.expr(f"floor((value * shrink - low * shrink) / (high * shrink - low * shrink) * {BUCKETS})")
     histogram = (
-        values.join(F.broadcast(intervals), "series")
+        values.unpivot([], sorted({bracket.column for bracket in brackets}), "name", "value")
+        .join(F.broadcast(intervals), "name")
         .where(F.col("value").between(F.col("low"), F.col("high")))
         .groupBy("interval", bucket.alias("bucket"))
         .agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
@@ -64,7 +65,7 @@ def _narrow(values: DataFrame, brackets: list[Bracket]) -> list[Bracket]:
         .withColumn("rank", F.explode("ranks"))
         .where((F.col("rank") - F.col("below")).between(0, F.col("n") - 1))
     )
-    narrowed = [Bracket(*row) for row in holding.select("series", "rank", "least", "most", "below").collect()]
+    narrowed = [Bracket(*row) for row in holding.select("name", "rank", "least", "most", "below").collect()]
     if len(narrowed) != len(brackets):
-        raise ValueError("a rank lies outside its series, or the values changed between passes")
+        raise ValueError("a rank lies outside its column, or the values changed between passes")
     return narrowed

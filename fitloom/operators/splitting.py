@@ -39,7 +39,7 @@ def random_split(rows: DataFrame, key: str, sizes: Sizes, seed: int) -> DataFram
     draw = uniform(seed, "split", [key])
     n = rows.count()
     ends = _ends(sizes(n))
-    draws = rows.select(F.lit("draw").alias("series"), draw.alias("value"))
+    draws = rows.select(draw.alias("draw"))
     cuts = select_ranks(draws, [Bracket("draw", end, 0.0, 1.0) for end in ends.values() if end < n])
 
     def comes_before(end: int) -> Column:

@@ -30,14 +30,16 @@ def exploration_rate(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def act_from_policy(spark: SparkSession, data_dir: Location, *, seed: int = SEED) -> DataFrame:
     """Choose an epsilon-greedy action for each logged state of a planning agent, from its last saved policy."""
-    states, policy = _logged_states(spark, data_dir, "value-iteration"), read_saved(spark, data_dir, "policy", None)
+    states = _logged_states(spark, data_dir, "value-iteration")
+    policy = read_saved(spark, data_dir, "policy", None)
     acted = acting.act_from_policy(states, policy, ["run_id", *STATE], ["run_id", "seq"], ACTIONS, seed)
     return acted.select("run_id", "seq", "policy_action", "explored", "chosen_action")
 
 
 def act_from_q(spark: SparkSession, data_dir: Location, *, seed: int = SEED) -> DataFrame:
     """Choose an epsilon-greedy action for each logged state of a tabular agent, from its last saved Q table."""
-    states, q_table = _logged_states(spark, data_dir, "tabular"), read_saved(spark, data_dir, "q", None)
+    states = _logged_states(spark, data_dir, "tabular")
+    q_table = read_saved(spark, data_dir, "q", None)
     acted = acting.act_from_q(states, q_table, ["run_id", *STATE], ["run_id", "seq"], ACTIONS, seed)
     return acted.select("run_id", "seq", "best_q", "greedy_action", "explored", "chosen_action")
 

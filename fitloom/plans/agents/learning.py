@@ -52,7 +52,8 @@ def train_car_agents(
     """
     if agent not in AGENT_TABLES:
         raise ValueError(f"unknown agent kind '{agent}'; choose from {list(AGENT_TABLES)}")
-    results, log = results_folder(spark, results_dir, "train_car_agents"), read_table(spark, data_dir, "car_steps")
+    results = results_folder(spark, results_dir, "train_car_agents")
+    log = read_table(spark, data_dir, "car_steps")
     is_usable = is_training_action() & all_of(map(is_finite, OBSERVATIONS))
     report_left_out(results, log, is_usable)
     steps = bin_and_shape(log.where(is_usable)).select(*STEP, *TRANSITION)
@@ -63,7 +64,8 @@ def train_car_agents(
         learned = replay(steps, STATE, ["episode_id", "t"], ACTIONS).drop("last_step")
     else:
         learned = plan_policies(count_transitions(steps.distinct(), ["run_id"], STATE), ["run_id"], discount)
-    learned, folder = checkpointed(learned), results / AGENT_TABLES[agent]
+    learned = checkpointed(learned)
+    folder = results / AGENT_TABLES[agent]
     StoredTable(folder, keys=["run_id"]).add(learned)
     folder.write_json("config.json", config)
     return learned

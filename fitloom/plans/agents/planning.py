@@ -97,7 +97,8 @@ def merge_load(model: StoredTable, name: str, counts: DataFrame) -> None:
     merged = model.notes.get("loads", [])
     if name in merged:
         return
-    edge, load = edge_columns([], STATE), counts.withColumn("n_loads", F.lit(1))
+    edge = edge_columns([], STATE)
+    load = counts.withColumn("n_loads", F.lit(1))
     totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in load.drop(*edge).schema]
     upserted = model.read(load.schema).unionByName(load).groupBy(*edge).agg(*totals)
     model.replace(upserted, loads=[*merged, name])

@@ -119,11 +119,13 @@ def policy_gradient_train(
 
     Keeps a ``TrainingStore``. Run again on the same folder, it resumes from each run's last checkpoint.
     """
-    policy, adam = load_policy(spark, data_dir, models, start), Adam(rate)
+    policy = load_policy(spark, data_dir, models, start)
+    adam = Adam(rate)
     store = TrainingStore(results_folder(spark, results_dir, "policy_gradient_train"))
     config = {"start": start, "layout": [list(shape) for shape in policy.layout], "discount": discount}
     config |= {"checkpoint_every": checkpoint_every, **asdict(adam)}
-    steps, resumed = _training_steps(spark, data_dir, discount), store.latest_checkpoints()
+    steps = _training_steps(spark, data_dir, discount)
+    resumed = store.latest_checkpoints()
     if store.checkpoints.exists:
         if store.results.read_json("config.json") != config:
             raise ValueError(f"{store.results.path} holds checkpoints that were made with other settings")

@@ -39,11 +39,13 @@ def digit_ingest(
     """
     scans = read_image_folder(spark, files) if files else read_table(spark, data_dir, "digit_scans")
     results = results_folder(spark, results_dir, "digit_ingest")
-    images, rejected = StoredTable(results / "images", partition_by=["split"]), StoredTable(results / "rejected")
+    images = StoredTable(results / "images", partition_by=["split"])
+    rejected = StoredTable(results / "rejected")
     scans = scans.dropDuplicates(["scan_id"])
     if images.exists:
         scans = scans.join(images.read(), "scan_id", "left_anti")
-    decoded, is_good = checkpointed(decode_scans(scans)), F.col("status") == "ok"
+    decoded = checkpointed(decode_scans(scans))
+    is_good = F.col("status") == "ok"
     rejected.replace(decoded.where(~is_good).drop("pixels"))
     images.add(decoded.where(is_good).drop("status").withColumn("grid", reshape("pixels", (1, SIDE, SIDE))))
 
@@ -76,7 +78,8 @@ def scan_dataset(
     columns: Sequence[str] = ("image_id", "label", "pixels"),
 ) -> DataFrame:
     """Export all images as the Arrow dataset folder ``dataset``, and read one split's columns back."""
-    images, folder = read_images(spark, data_dir), results_folder(spark, results_dir, "scan_dataset") / "dataset"
+    images = read_images(spark, data_dir)
+    folder = results_folder(spark, results_dir, "scan_dataset") / "dataset"
     if split not in write_dataset(images, folder):
         return local_table(spark, [], images.select(*columns).schema)
     return read_dataset(spark, folder, split, columns)

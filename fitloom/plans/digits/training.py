@@ -93,7 +93,8 @@ def _train(
     iterations: int,
     seed: int,
 ) -> DataFrame:
-    results, dimensions = results_folder(spark, results_dir, "digit_clusters").dated(), reducer.sizes["dimensions"]
+    results = results_folder(spark, results_dir, "digit_clusters").dated()
+    dimensions = reducer.sizes["dimensions"]
     config = {"data_dir": data_dir, "route": route, "dimensions": dimensions, "clusters": clusters}
     config |= {"iterations": iterations, "seed": seed}
     results.write_json("config.json", config)
@@ -134,7 +135,8 @@ def embedding_dim_sweep(
         mixtures = refine(blocks, [start_from_kmeans(blocks, size, clusters) for size in dimensions], iterations)
     assignments = {}
     for size, mixture in zip(dimensions, mixtures):
-        candidate, folder = Clusterer(pca.projection.leading(size), mixture), results / f"dimensions_{size}"
+        candidate = Clusterer(pca.projection.leading(size), mixture)
+        folder = results / f"dimensions_{size}"
         config = {"data_dir": data_dir, "route": "pca", "dimensions": size, "clusters": clusters}
         config |= {"iterations": iterations, "seed": seed}
         folder.write_json("config.json", config)
@@ -164,7 +166,8 @@ def kmeans_fit(
     seed: int = SEED,
 ) -> DataFrame:
     """Group the training images' codes by k-means, save the centres, and give each image's distance to its own."""
-    projection, images = load_reducer(spark, data_dir, models), usable_images(spark, data_dir, "train")
+    projection = load_reducer(spark, data_dir, models)
+    images = usable_images(spark, data_dir, "train")
     if images.isEmpty():
         return local_table(spark, [], "image_id bigint, cluster int, distance double")
     with point_blocks(images, "image_id", projection.code("pixels"), seed) as blocks:

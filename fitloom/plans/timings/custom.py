@@ -60,7 +60,8 @@ def fit_custom(
 ) -> DataFrame:
     """Fit a linear model of log run time from zeros, under any row loss and its derivative by the prediction."""
     timings = spread(usable_timings(spark, data_dir).rows)
-    objective, schedule = linear_objective(loss, gradient), Schedule(rate, decay, decay_every)
+    objective = linear_objective(loss, gradient)
+    schedule = Schedule(rate, decay, decay_every)
     fit = descend(timings, SETTINGS, "log_run_time", objective, np.zeros(len(PARAMETERS)), schedule, steps)
     write_losses(results_folder(spark, results_dir, "fit_custom"), fit.losses)
     rows = [(name, value, fit.losses[-1]) for name, value in zip(PARAMETERS, fit.parameters)]

@@ -39,7 +39,8 @@ def split_moments(rows: DataFrame) -> tuple[Moments, Moments, Moments]:
 
 def ridge_fit(spark: SparkSession, data_dir: Location, *, penalties: Sequence[int] = (0, 10)) -> DataFrame:
     """Find the exact coefficients over all usable timings for each penalty, with that fit's error."""
-    summary, rows = moments(usable_timings(spark, data_dir).rows, COLUMNS), []
+    summary = moments(usable_timings(spark, data_dir).rows, COLUMNS)
+    rows = []
     for l2 in penalties if summary else ():
         model = solve_ridge(summary, l2)
         mse = measure_fit(model, summary).mse
@@ -60,7 +61,8 @@ def ridge_penalty_search(
     train, validation, test = split_moments(timings.rows)
     tried = [measure_fit(solve_ridge(train, l2), validation) for l2 in penalties]
     measured = [place for place, fit in enumerate(tried) if fit.relative_error is not None]
-    chosen, final = min(measured, key=lambda place: tried[place].relative_error, default=None), None
+    chosen = min(measured, key=lambda place: tried[place].relative_error, default=None)
+    final = None
     if chosen is not None:
         final = solve_ridge(train + validation, penalties[chosen])
         config = {"task": TASK, "data_dir": data_dir, "seed": seed, "l2": penalties[chosen]}

@@ -39,7 +39,8 @@ def write_dataset(rows: DataFrame, path: Location, split: str = "split") -> dict
     task or of an earlier write are never read.
     """
     folder = Folder(rows.sparkSession, path)
-    uri, schema = folder.uri, to_arrow_schema(rows.drop(split).schema.toNullable())
+    uri = folder.uri
+    schema = to_arrow_schema(rows.drop(split).schema.toNullable())
     features = {field.name: _feature(field.type) for field in schema}
 
     def write_files(batches):
@@ -86,7 +87,8 @@ def read_dataset(
     columns = list(columns or stored.names)
     if unknown := [name for name in columns if name not in stored.names]:
         raise ValueError(f"the dataset has no columns {unknown}, only {stored.names}")
-    uri, names = folder.uri, [entry["filename"] for entry in folder.read_json(STATE_FILE)["_data_files"]]
+    uri = folder.uri
+    names = [entry["filename"] for entry in folder.read_json(STATE_FILE)["_data_files"]]
     file_system, root = _open_uri(uri)
     for file in file_system.get_file_info([f"{root}/{name}" for name in names]):
         if file.type != FileType.File:

@@ -110,7 +110,8 @@ def _chunks(data: bytes) -> dict[bytes, bytearray]:
 
 
 def _inflate(compressed: bytearray, passes: list[tuple[int, int]]) -> bytes:
-    inflater, expected = zlib.decompressobj(), sum(rows * length for rows, length in passes)
+    inflater = zlib.decompressobj()
+    expected = sum(rows * length for rows, length in passes)
     lines, start = inflater.decompress(compressed, expected + 1), 0
     if len(lines) != expected or not inflater.eof:
         raise ValueError("wrong amount of pixel data")
@@ -122,7 +123,8 @@ def _inflate(compressed: bytearray, passes: list[tuple[int, int]]) -> bytes:
 
 
 def _assemble(lines: np.ndarray, side: int, interlace: int) -> np.ndarray:
-    images, start = np.zeros((len(lines), side, side), dtype=np.int16), 0
+    images = np.zeros((len(lines), side, side), dtype=np.int16)
+    start = 0
     for top, left, down, across in PASSES[interlace]:
         part = images[:, top::down, left::across]
         if part.size:
@@ -140,7 +142,9 @@ def _unfilter(lines: np.ndarray) -> np.ndarray:
     for diagonal in range(rows + length - 2):
         row = np.arange(max(0, diagonal - length + 2), min(rows, diagonal + 1))
         column = diagonal - row
-        left, above, corner = pixels[row + 1, column], pixels[row, column + 1], pixels[row, column]
+        left = pixels[row + 1, column]
+        above = pixels[row, column + 1]
+        corner = pixels[row, column]
         to_left, to_above, to_corner = np.abs([above - corner, left - corner, left + above - 2 * corner])
         paeth = np.select([to_left <= np.minimum(to_above, to_corner), to_above <= to_corner], [left, above], corner)
         uses = [lines[row, 0] == kind for kind in (1, 2, 3, 4)]

@@ -95,7 +95,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, generation: int) -> dict[str, Any]:
         name = f"v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        keys, partition_by = self._record["keys"], self._record["partition_by"]
+        keys = self._record["keys"]
+        partition_by = self._record["partition_by"]
         if keys:
             # Sorted files let Parquet statistics skip most of the table when one key is read.
             rows = rows.sortWithinPartitions(*partition_by, *keys)
@@ -103,7 +104,8 @@ class StoredTable:
         return {"name": name, "generation": generation}
 
     def _merged(self, parts: list[dict[str, Any]], schema: StructType, matching: DataFrame | None = None) -> DataFrame:
-        reader, keys = self.folder.spark.read.schema(schema), self._record["keys"]
+        reader = self.folder.spark.read.schema(schema)
+        keys = self._record["keys"]
         frames = [
             reader.parquet((self.folder / part["name"]).path).withColumn("_part", F.lit(number))
             for number, part in enumerate(parts)

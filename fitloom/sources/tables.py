@@ -73,7 +73,8 @@ def stream_table(
     spark: SparkSession, data_dir: Location, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
-    path, reader = table_path(data_dir, name), spark.readStream.schema(SCHEMAS[name])
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if not Folder(spark, path).exists():
         raise FileNotFoundError(path)
     if files_per_batch:

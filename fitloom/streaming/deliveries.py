@@ -28,7 +28,8 @@ def first_deliveries(steps: DataFrame, keys: Sequence[str], counters: Mapping[st
     A step is identified by ``keys`` and the integer ``counters``. Each counter names how many of its
     low bits one bitmap covers.
     """
-    schema, shape = steps.schema.toNullable(), [2**bits for bits in counters.values()]
+    schema = steps.schema.toNullable()
+    shape = [2**bits for bits in counters.values()]
 
     def thin(batches):
         # A flood of copies of one step shrinks here, before the shuffle brings them together.

@@ -139,7 +139,8 @@ class OnlineQLearning:
         return progress
 
     def _put_aside(self, steps: DataFrame, progress: DataFrame) -> None:
-        fresh, batches = _not_taken(steps, progress).drop("next_seq"), self.waiting.notes.get("batches", 0) + 1
+        fresh = _not_taken(steps, progress).drop("next_seq")
+        batches = self.waiting.notes.get("batches", 0) + 1
         if batches < BATCHES_PER_CLEARING:
             self.waiting.add(fresh, batches=batches)
         else:

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
         # Small batches make even these tables span several of them.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

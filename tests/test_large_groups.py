@@ -85,6 +85,9 @@ def test_repeating_rows(spark):
     counts = [("none", 0), ("one", 1), ("exact", 1024), ("many", 2500)]
     repeated = ordered.repeat_rows(local_table(spark, counts, "key string, n bigint"), "n", "number")
     assert_rows(repeated, [(key, n, number + 1) for key, n in counts for number in range(n)])
+    n = 2**20 + 5
+    numbers = ordered.repeat_rows(local_table(spark, [(n,)], "n bigint"), "n", "number")
+    assert numbers.selectExpr("count(*)", "max(number)", "sum(number)").first() == (n, n, n * (n + 1) // 2)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import argmax
@@ -88,6 +89,18 @@ def test_looking_ahead_saves_passes_without_changing_the_descent(spark, monkeypa
     assert [*ahead.parameters, *ahead.losses] == pytest.approx([*plain.parameters, *plain.losses], abs=1e-9)
 
 
+def test_passes_survive_lost_blocks_and_failed_tasks(spark):
+    def flaky_sum(block):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up task failure")
+        return block.sum()
+
+    with Blocks(spark.range(0, 1000, 1, 3), ["id"]) as points:
+        for kept in spark.sparkContext._jsc.getPersistentRDDs().values():
+            kept.unpersist(True)
+        assert points.summarize(flaky_sum) == 499_500
+
+
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
 def test_divergence_is_reported(spark):
     squared = linear_objective(lambda p, y: (p - y) ** 2, lambda p, y: 2 * (p - y))

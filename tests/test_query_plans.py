@@ -36,7 +36,13 @@ def test_reducing_and_clustering_share_one_trip_to_python(plan_of):
 
 @pytest.mark.parametrize(
     "job",
-    [agents.act_from_q, agents.returns_to_go, agents.moving_average, digits.cluster_moments, timings.assign_batches],
+    [
+        agents.act_from_q,
+        agents.returns_to_go,
+        agents.moving_average,
+        digits.cluster_moments,
+        timings.assign_batches,
+    ],
 )
 def test_no_products_of_tables_and_no_row_by_row_python(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job))
