@@ -22,6 +22,7 @@ from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
 
+# About a second of learning, and tens of MB.
 SEGMENT_ROWS = 500_000
 
 # From (sorted segment, state rows, whether the segment is the key's last) to rows in the state's

@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Jobs give the same results on any other session."""
+    """Start or reuse a session. The jobs run on any other session too."""
     builder = SparkSession.builder.appName("fitloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -43,6 +43,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
     def dated(self) -> Folder:
         """A new subfolder named for the current time; runs in the same second don't collide."""
         return self / f"{datetime.now(UTC):%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"

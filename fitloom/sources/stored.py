@@ -88,6 +88,8 @@ class StoredTable:
         def is_free(version: int) -> bool:
             return not (self.folder / "_commits" / _record_name(version)).exists()
 
+        if not self.folder.is_folder():
+            return 0
         free = 1
         while not is_free(free):
             free *= 2

@@ -1,4 +1,4 @@
-"""Dropping repeated deliveries from a stream of numbered steps, however far apart they arrive.
+"""Repeats and gaps in a stream of numbered steps, however far apart its deliveries arrive.
 
 ``dropDuplicates`` without a watermark would keep one state row for every step ever seen. Step
 numbers are dense, so here one compressed bitmap remembers thousands of them, and the ranges of a
@@ -22,6 +22,17 @@ from fitloom.operators.arrow import dense_codes
 WORD_BITS = 62
 
 
+def drop_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of them shrinks before a shuffle gathers it."""
+
+    def thin(batches):
+        for batch in batches:
+            codes = dense_codes(pa.table(batch).select(identity).columns)
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema.toNullable())
+
+
 def first_deliveries(steps: DataFrame, keys: Sequence[str], counters: Mapping[str, int]) -> DataFrame:
     """Each step once; NaN values become null.
 
@@ -31,12 +42,6 @@ def first_deliveries(steps: DataFrame, keys: Sequence[str], counters: Mapping[st
     schema = steps.schema.toNullable()
     shape = [2**bits for bits in counters.values()]
 
-    def thin(batches):
-        # A flood of copies of one step shrinks here, before the shuffle brings them together.
-        for batch in batches:
-            codes = dense_codes(pa.table(batch).select([*keys, *counters]).columns)
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
     def unseen(_, frames, state):
         seen = np.zeros(math.prod(shape), dtype=bool)
         if state.exists:
@@ -49,7 +54,7 @@ def first_deliveries(steps: DataFrame, keys: Sequence[str], counters: Mapping[st
         state.update((zlib.compress(np.packbits(seen).tobytes()),))
 
     ranges = {f"_range_{name}": F.shiftright(name, bits) for name, bits in counters.items()}
-    grouped = steps.mapInArrow(thin, schema).withColumns(ranges).groupBy(*keys, *ranges)
+    grouped = drop_nearby_copies(steps, [*keys, *counters]).withColumns(ranges).groupBy(*keys, *ranges)
     return grouped.applyInPandasWithState(unseen, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 

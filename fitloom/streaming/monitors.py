@@ -20,7 +20,7 @@ from fitloom.plans.timings.regression import load_regression
 from fitloom.sources.folders import Location, results_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table, stream_table
-from fitloom.streaming.deliveries import first_deliveries
+from fitloom.streaming.deliveries import drop_nearby_copies, first_deliveries
 from fitloom.streaming.runner import run_into
 
 # A pole episode is cut off after this step.
@@ -114,9 +114,9 @@ def stream_digit_clusters(
     That table has a folder per status, which sets the unusable scans aside.
     """
     prediction = load_clusterer(spark, data_dir, models).prediction().alias("prediction")
-    decoded = decode_scans(stream_table(spark, data_dir, "digit_scans", files_per_batch))
-    scored = decoded.select("scan_id", "status", prediction)
-    # Copies are dropped after scoring, so that a few numbers are shuffled instead of the files.
+    scans = drop_nearby_copies(stream_table(spark, data_dir, "digit_scans", files_per_batch), ["scan_id"])
+    scored = decode_scans(scans).select("scan_id", "status", prediction)
+    # The remaining copies are dropped after scoring, so that a few numbers are shuffled instead of the files.
     once = scored.select("scan_id", "status", "prediction.cluster", "prediction.confidence").dropDuplicates(["scan_id"])
     table = StoredTable(results_folder(spark, results_dir, "stream_digit_clusters") / "scans", partition_by=["status"])
     return run_into(once, table, "append", interval).read(once.schema).where("status = 'ok'").drop("status")

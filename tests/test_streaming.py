@@ -1,6 +1,8 @@
 """Streams must end like the batch computation, across micro-batches, restarts and repeated batches."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +107,19 @@ def test_each_scan_is_clustered_once(spark, data, interrupted, tmp_path):
     assert_rows(statuses, [(scan.scan_id, scan.status) for scan in scans])
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, made_up, tmp_path):
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(streaming.stream_runtime_metrics, spark, made_up, tmp_path, interval="1 second")
+        while not (running.done() or StoredTable(Folder(spark, tmp_path / "measures")).exists):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        assert not running.done()
+        query.stop()
+    expected = made_up.sql(sql.RUNNING_REGRESSION_MEASURES).to_pylist()
+    assert_rows(running.result(), [list(row.values()) for row in expected])
+
+
 def test_unbroken_lengths_around_word_boundaries(spark):
     lengths = [0, 1, 61, 62, 63, 124, 200]
     rows = [(length, offset) for length in lengths for offset in [*range(length), *range(length), length + 70, 10**15]]
