@@ -21,6 +21,11 @@ def is_finite_vector(vector: Column | str, length: int) -> Column:
     return all_of([F.size(vector) == length, *[is_finite(F.get(vector, place)) for place in range(length)]])
 
 
+def numbered(prefix: str, count: int) -> list[str]:
+    """Column names for the entries of a vector."""
+    return [f"{prefix}{place}" for place in range(count)]
+
+
 def elements(vector: Column | str, names: Sequence[str]) -> list[Column]:
     """The leading elements of an array as named double columns."""
     return [F.get(vector, place).cast("double").alias(name) for place, name in enumerate(names)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import affine, first_true, relu, sigmoid
-from fitloom.functions.tensors import assemble
+from fitloom.functions.tensors import assemble, numbered
 from fitloom.model import Model, split_parameters
 from fitloom.operators.descent import Objective
 
@@ -21,10 +21,6 @@ from fitloom.operators.descent import Objective
 STALLED_IMPROVEMENT = 2e-3
 
 
-def numbered(prefix: str, count: int) -> list[str]:
-    return [f"{prefix}{place}" for place in range(count)]
-
-
 def dense_layer(
     rows: DataFrame,
     inputs: Sequence[str],

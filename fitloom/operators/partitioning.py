@@ -14,7 +14,7 @@ from fitloom.sources.folders import shared_folder
 BROADCAST_ROWS = 500_000
 
 # A join key gets one more salt for each of this many rows.
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 200_000
 
 # Only the heaviest keys are salted. Any other key holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 100_000

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.tensors import elements
+from fitloom.functions.tensors import elements, numbered
 from fitloom.model import split_parameters
 from fitloom.operators.arrow import to_matrix
-from fitloom.operators.networks import PolicyNetwork, numbered
+from fitloom.operators.networks import PolicyNetwork
 from fitloom.operators.sequential import fold_waves
 
 # A training record is of kind 'update' (a loss), 'checkpoint' (all that resuming needs) or 'final'.

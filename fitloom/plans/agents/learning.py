@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_of, first_true, is_finite
+from fitloom.functions.tensors import numbered
 from fitloom.operators.acting import q_by_state
-from fitloom.operators.networks import numbered
 from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.planning import batch_q_learning
 from fitloom.operators.q_learning import STEP_SIZE, continue_replay, replay

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,15 +105,20 @@ def merge_load(model: StoredTable, name: str, counts: DataFrame) -> None:
     model.replace(upserted, loads=[*merged, name])
 
 
-def transition_model_merge(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:
+def transition_model_merge(
+    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, before: str | None = None
+) -> DataFrame:
     """Merge each calendar week (Monday, UTC) of all runs' steps into the stored ``transition_model``.
 
-    Weeks that were merged before are skipped, so run it on weeks that are complete.
+    A week is merged once, so steps that reach it later are not counted. While steps are still
+    arriving, pass a date as ``before`` to merge only the weeks that ended before that day.
     """
     results = results_folder(spark, results_dir, "transition_model_merge")
     model = StoredTable(results / "transition_model", keys=edge_columns([], STATE))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86_400).cast("int"))
     steps = read_learnable(spark, data_dir, "logged_at").withColumn("week", F.trunc(day, "week").cast("string"))
+    if before:
+        steps = steps.where(F.date_add("week", 7) <= F.lit(date.fromisoformat(before)))
     pending = steps.where(~F.col("week").isin(model.notes.get("loads", []))).drop("logged_at").distinct()
     loads = checkpointed(count_transitions(pending, ["week"], STATE))
     for (week,) in sorted(loads.select("week").distinct().collect()):

@@ -8,13 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.tensors import elements
+from fitloom.functions.tensors import elements, numbered
 from fitloom.operators.blocks import Blocks
 from fitloom.operators.encoder import ConvEncoder
 from fitloom.operators.kmeans import Centres, fit_kmeans, point_blocks
 from fitloom.operators.mixture import assess, refine, start_from_kmeans
 from fitloom.operators.moments import group_covariances
-from fitloom.operators.networks import numbered
 from fitloom.operators.pca import PcaFit, Projection, fit_pca
 from fitloom.plans.digits.data import (
     SEED,

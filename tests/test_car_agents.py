@@ -14,6 +14,7 @@ from fitloom.plans import agents
 from fitloom.plans.agents.saved import AgentStore
 from fitloom.plans.agents.sql import POOLED_TRANSITION_TOTALS
 from fitloom.sources.folders import Folder
+from fitloom.sources.stored import StoredTable
 from tests import logs
 from tests.brute_force import best_actions, plan, q_learning, value_iteration
 from tests.helpers import assert_rows, document, is_finite, stored
@@ -182,6 +183,9 @@ def test_a_newer_save_replaces_its_run_whole_and_an_older_one_does_not(spark, ma
 def test_merging_a_week_again_changes_nothing(spark, made_up, tmp_path):
     last_week = made_up.table("transitions").filter(pc.day(pc.field("logged_at")) >= 11)
     agents.transition_model_merge(spark, made_up.changed(tmp_path / "part", transitions=last_week), tmp_path)
+    agents.transition_model_merge(spark, made_up, tmp_path, before="2030-03-10")
+    merged = StoredTable(Folder(spark, tmp_path / "transition_model")).notes["loads"]
+    assert merged == ["2030-03-11", "2030-02-25"]
     expected = [list(row.values()) for row in made_up.sql(POOLED_TRANSITION_TOTALS).to_pylist()]
     assert_rows(agents.transition_model_merge(spark, made_up, tmp_path), expected)
     assert_rows(agents.transition_model_merge(spark, made_up, tmp_path), expected)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from fitloom import cli
@@ -18,6 +20,11 @@ def test_every_job_has_help(capsys):
         assert stop.value.code == 0 and capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [job for job in cli.JOBS if f"- `{job}`: " not in readme] == []
+
+
 def test_running_a_job(spark, made_up, tmp_path):
     options = ["--results-dir", str(tmp_path), "--penalties", "0.5", "--output", str(tmp_path / "out")]
     cli.main(["ridge_penalty_search", str(made_up.path), *options])
