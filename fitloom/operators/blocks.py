@@ -1,7 +1,7 @@
 """Model-sized summaries of a table, computed from dense blocks of its rows.
 
 Rows stay on the executors. Each task reduces its blocks to one summary, and summaries are merged
-in a tree, so no process ever receives more than ``FAN_IN`` of them.
+in a tree, so no process receives many more than ``FAN_IN`` of them.
 
 This is the library's only use of RDDs. An iterative fit makes hundreds of identical passes that
 leave Catalyst nothing to optimise, and planning each of them as a query takes longer than the pass.
@@ -41,7 +41,7 @@ def summarize(
     merge: Callable[[T, T], T] = operator.add,
 ) -> T | None:
     """Merge ``summary(block)`` over all blocks in a single pass. Gives None without rows."""
-    return _merge_tree(_map_blocks(rows, columns, _partition_summary(summary, merge)), merge)
+    return merge_all(_map_blocks(rows, columns, _partition_summary(summary, merge)), merge)
 
 
 class Blocks:
@@ -71,7 +71,7 @@ class Blocks:
 
     def summarize(self, summary: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = operator.add) -> T:
         """Merge ``summary(block)`` over all blocks, as one Spark job."""
-        return _merge_tree(self._blocks.mapPartitions(_partition_summary(summary, merge)), merge)
+        return merge_all(self._blocks.mapPartitions(_partition_summary(summary, merge)), merge)
 
     def sized_for(self, work_per_row: int) -> Blocks:
         """The same blocks, in fewer tasks if a pass of this many multiplications per row is too light for all."""
@@ -89,6 +89,16 @@ class Blocks:
         return self._blocks.getNumPartitions()
 
 
+def merge_all(summaries: RDD[T], merge: Callable[[T, T], T] = operator.add) -> T | None:
+    """Spark's tree aggregation, as deep as the number of tasks calls for. Gives None without summaries."""
+
+    def merge_present(left: T | None, right: T | None) -> T | None:
+        return right if left is None else left if right is None else merge(left, right)
+
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), FAN_IN))
+    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+
+
 def add_each(left: Sequence[T], right: Sequence[T]) -> list[T]:
     """Merge two lists of sums, for passes that serve several models at once."""
     return [a + b for a, b in zip(left, right)]
@@ -120,11 +130,3 @@ def _map_blocks(
 
     selected = rows.select(*columns).toDF(*[f"c{place}" for place in range(len(columns))])
     return selected.mapInArrow(pack, "item binary").rdd.map(lambda row: pickle.loads(row.item))
-
-
-def _merge_tree(summaries: RDD[T], merge: Callable[[T, T], T]) -> T | None:
-    while (width := summaries.getNumPartitions()) > FAN_IN:
-        keyed = summaries.mapPartitionsWithIndex(lambda at, items: ((at // FAN_IN, item) for item in items))
-        summaries = keyed.reduceByKey(merge, math.ceil(width / FAN_IN), partitionFunc=int).values()
-    collected = summaries.collect()
-    return reduce(merge, collected) if collected else None

@@ -37,6 +37,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table: smaller, and later reads skip what they don't need."""
+    path = (shared_folder(rows.sparkSession) / "staged").dated().path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the passes inside the block. Lost parts are computed again."""
