@@ -9,7 +9,7 @@ from fitloom.llm.language_id import PROBES, SLOT_BITS, Grams, LanguageFilters, f
 from fitloom.llm.quality import fit_quality_classifier, text_statistics
 from fitloom.llm.rules import _lasso_logistic, fit_rule_ensemble
 from fitloom.sources.tables import local_table
-from tests.llm.corpus import documents, given, physical_plan, prose, read, remainder, table, write_corpus
+from tests.llm.corpus import documents, given, physical_plan, read, remainder, table, write_corpus
 
 
 def test_languages_of_held_out_documents(spark):
@@ -58,7 +58,8 @@ def test_quality_of_held_out_documents(spark):
     labels = {row["doc_id"]: row["quality"] for row in read(given("sf0.01"), "labels")}
     found = jobs.quality_scores(spark, given("sf0.01")).collect()
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95
 
 
 def test_held_out_labels_are_never_learned_and_odd_texts_get_scores(spark, corpus, tmp_path):
@@ -90,7 +91,7 @@ def test_rules_recover_a_conjunction_and_compile_to_columns(spark):
     labels = (values[:, 0] > 0.6) & (values[:, 1] <= 0.4)
     rules = fit_rule_ensemble(["x", "y", "z"], values[:1500], labels[:1500].astype(float))
     assert 0 < len(rules.weights) < 15 and "x > 0.6" in str(rules)
-    rows = local_table(spark, [(dict(zip("xyz", row)),) for row in values[1500:]], "v struct<x:double,y:double,z:double>")
+    rows = local_table(spark, values[1500:], "x double, y double, z double").selectExpr("struct(*) AS v")
     scores = np.array(rows.select(rules.probability(rows["v"])).collect()).ravel()
     assert np.mean((scores > 0.5) == labels[1500:]) > 0.99
 
