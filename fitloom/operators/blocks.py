@@ -79,11 +79,6 @@ class Blocks:
         sized._blocks = self._blocks.coalesce(min(self.partitions, 2 + self.count * work_per_row // MIN_TASK_WORK))
         return sized
 
-    def sample(self, size: int) -> np.ndarray:
-        """At most ``size`` rows, taken at even strides."""
-        stride = math.ceil(self.count / size)
-        return np.asfortranarray(self.summarize(lambda block: block[::stride], lambda a, b: np.vstack([a, b])[:size]))
-
     @property
     def partitions(self) -> int:
         return self._blocks.getNumPartitions()

@@ -1,14 +1,8 @@
-"""Full-batch gradient descent for any loss. Every step's gradient is a distributed sum over all rows.
-
-Where starting a pass costs more than its arithmetic, one pass serves many steps. It sums the
-gradient at a whole forecast path of parameters, and a step is taken only if the true parameters turn
-out to lie on that path; the rest of the path is corrected and tried again. A small pilot sample
-makes the forecasts. It decides how many passes are needed, not where the descent goes.
-"""
+"""Full-batch gradient descent for any loss. Every step is one distributed pass over all cached rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +13,6 @@ from fitloom.operators.blocks import Blocks, add_each, summarize
 # From (parameters, features, targets) of a block of rows to its summed loss and summed gradient.
 Objective = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float | np.ndarray, np.ndarray]]
 
-# A forecast holds if no parameter is further off than this; the pilot corrects for the remainder.
-FORECAST_TOLERANCE = 1e-9
-PILOT_ROWS = 2048
-
-# Work is counted as rows per task times parameters. A pass looks as many steps ahead as fit this
-# much work, within the two limits, and not at all if a single step takes over a fifth of it.
-WORK_PER_PASS = 10_000_000
-LOOKAHEAD_STEPS = (24, 64)
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -68,14 +53,16 @@ def descend(
     """
     if steps < 1:
         raise ValueError("a descent needs at least one step")
-    losses = []
-    with Blocks(rows, [*features, target]) as blocks:
-        rates = [schedule.at(step) * (1 if average else blocks.count) for step in range(steps)]
-        for loss, parameters in _steps(blocks, objective, np.asarray(start, dtype=np.float64), rates):
+    parameters, losses = np.asarray(start, dtype=np.float64), []
+    with Blocks(rows, [*features, target]) as cached:
+        blocks = cached.sized_for(2 * parameters.size)
+        for step in range(steps):
+            n, loss, gradient = blocks.summarize(_evaluator(objective, parameters), add_each)
+            parameters = parameters - schedule.at(step) * (gradient / n if average else gradient)
             if not np.isfinite(parameters).all():
-                raise ArithmeticError(f"step {len(losses)} diverged; lower the rate or scale the features")
-            losses.append(loss)
-            if np.all(np.abs(loss) < stop_below):
+                raise ArithmeticError(f"step {step} diverged; lower the rate or scale the features")
+            losses.append(loss / n)
+            if np.all(np.abs(losses[-1]) < stop_below):
                 break
     return Descent(parameters, np.array(losses), blocks.count)
 
@@ -88,61 +75,17 @@ def total_gradient(
     parameters: np.ndarray,
 ) -> tuple[int, float, np.ndarray]:
     """The row count, the summed loss and the summed gradient at one point, in one pass."""
-    totals = summarize(rows, [*features, target], _evaluator(objective, parameters[None]), add_each)
-    n, (loss,), (gradient,) = totals or (0, [0.0], [np.zeros_like(parameters)])
-    return n, loss, gradient
+    totals = summarize(rows, [*features, target], _evaluator(objective, parameters), add_each)
+    return tuple(totals or (0, 0.0, np.zeros_like(parameters)))
 
 
-def _evaluator(objective: Objective, path: np.ndarray):
-    """From a block to its row count, and its summed loss and gradient at each point of ``path``."""
+def _evaluator(objective: Objective, parameters: np.ndarray):
+    """From a block to its row count, its summed loss and its summed gradient."""
 
     def evaluate(block: np.ndarray):
-        losses, gradients = map(np.array, zip(*[objective(point, block[:, :-1], block[:, -1]) for point in path]))
-        if gradients.shape != path.shape:
-            raise ValueError(f"the gradient has shape {gradients.shape[1:]}, expected {path.shape[1:]}")
-        return len(block), losses, gradients
+        loss, gradient = objective(parameters, block[:, :-1], block[:, -1])
+        if np.shape(gradient) != parameters.shape:
+            raise ValueError(f"the gradient has shape {np.shape(gradient)}, expected {parameters.shape}")
+        return len(block), loss, gradient
 
     return evaluate
-
-
-def _steps(
-    blocks: Blocks, objective: Objective, start: np.ndarray, rates: Sequence[float | np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield each step's mean loss and the parameters after its update."""
-    lookahead = _lookahead(blocks, start.size)
-    blocks = blocks.sized_for(2 * lookahead * start.size)
-    pilot = blocks.sample(min(PILOT_ROWS, blocks.count // 2)) if lookahead > 1 else None
-
-    def estimate(point: np.ndarray) -> list[np.ndarray | float]:
-        if pilot is None:
-            return [0.0, 0.0]
-        return [np.divide(total, len(pilot)) for total in objective(point, pilot[:, :-1], pilot[:, -1])]
-
-    # A forecast lists the parameters expected before the coming steps, each with the pilot's estimates.
-    # Its first point is always exact, so every pass takes at least one step.
-    forecast = [(start, *estimate(start))]
-    taken = 0
-    while forecast:
-        tried, forecast = forecast, []
-        path = np.array([point for point, _, _ in tried])
-        n, losses, gradients = blocks.summarize(_evaluator(objective, path), add_each)
-        point = path[0]
-        for ahead, rate in enumerate(rates[taken : taken + 2 * lookahead]):
-            # Beyond the path, its last two points serve in turn, because large rates make a descent zigzag.
-            nearest = min(ahead, max(0, len(path) - 1 - (ahead - len(path) + 1) % 2))
-            there, loss_there, gradient_there = tried[nearest]
-            loss_here, gradient_here = estimate(point)
-            moved = point - rate * (gradients[nearest] / n + (gradient_here - gradient_there))
-            if not forecast and np.abs(point - there).max() <= FORECAST_TOLERANCE:
-                taken += 1
-                yield losses[nearest] / n + (loss_here - loss_there), moved
-            else:
-                forecast.append((point, loss_here, gradient_here))
-            if len(forecast) == lookahead or not np.isfinite(moved).all():
-                break
-            point = moved
-
-
-def _lookahead(blocks: Blocks, parameters: int) -> int:
-    affordable = WORK_PER_PASS * blocks.partitions // (blocks.count * parameters)
-    return int(np.clip(affordable, *LOOKAHEAD_STEPS)) if affordable >= 5 and blocks.count > 1 else 1
