@@ -36,6 +36,19 @@ class LinearModel(Model):
         return affine(features, self.weight, self.bias[0])
 
 
+@dataclass(frozen=True, eq=False)
+class MultiLinearModel(Model):
+    """Predicts several outputs at once as ``x @ weight + bias``."""
+
+    weight: np.ndarray
+    bias: np.ndarray
+
+    SHAPES = {"weight": ("features", "outputs"), "bias": ("outputs",)}
+
+    def predictions(self, features: Sequence[str]) -> list[Column]:
+        return [affine(features, weights, bias) for weights, bias in zip(self.weight.T, self.bias)]
+
+
 class Fit(NamedTuple):
     """How well a model fits some rows. A measure is None without rows or a divisor."""
 

@@ -3,28 +3,29 @@
 Under squared error a step depends on its batch only through the batch's Gram matrix, and it is a
 linear map of the vector ``(weight, bias, -1)``. So all Gram matrices are computed in parallel, the
 maps of consecutive steps are multiplied together in parallel spans, and only one matrix per span is
-applied in sequence. The result is that of taking the steps one by one.
+applied in sequence. The result is that of taking the steps one by one. Several targets each have such a
+vector, and share the maps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import hex_prefix, md5_key
+from fitloom.functions.tensors import numbered
 from fitloom.operators.arrow import group_starts, map_sorted_groups, to_arrow, to_matrix
 from fitloom.operators.descent import Schedule
-from fitloom.operators.linear import LinearModel
+from fitloom.operators.linear import LinearModel, MultiLinearModel
 from fitloom.operators.ordered import running_total
-from fitloom.operators.partitioning import checkpointed
+from fitloom.operators.partitioning import checkpointed, staged
 
 # Epochs share a shuffle until it holds this many rows; a larger table takes one epoch at a time.
 ROWS_PER_SHUFFLE = 50_000_000
@@ -41,7 +42,7 @@ MIN_SPAN_STEPS = 64
 class MiniBatchFit:
     """``losses`` has each zero-based ``step`` and its batch's mean squared error before the update."""
 
-    model: LinearModel
+    model: LinearModel | MultiLinearModel
     losses: DataFrame
     rows: int
     steps: int
@@ -51,8 +52,8 @@ def fit_minibatch(
     rows: DataFrame,
     key: str,
     features: Sequence[str],
-    target: str,
-    start: LinearModel,
+    targets: str | Sequence[str],
+    start: LinearModel | MultiLinearModel,
     schedule: Schedule,
     *,
     epochs: int,
@@ -64,114 +65,88 @@ def fit_minibatch(
     if epochs < 1 or batch_size < 1:
         raise ValueError("training needs at least one epoch and one row per batch")
     start.require(features=len(features))
-    text_key = F.col(key).cast("string").cast("binary").alias("key")
-    rows = checkpointed(rows.select(text_key, *features, F.lit(1.0).alias("_one"), target))
+    targets = [targets] if isinstance(targets, str) else targets
+    rows = rows.select(key, *features, F.lit(1.0), *targets)
+    rows = checkpointed(rows.toDF("key", *numbered("value", len(rows.columns) - 1)))
     if not (n := rows.count()):
         raise ValueError("there are no training rows")
-    state, losses = np.append(start.flatten(), -1.0), []
+    state, losses = np.vstack([start.flatten().reshape(len(features) + 1, -1), -np.eye(len(targets))]), []
+    rule = _StepRule(schedule, l2, len(features))
     together = max(1, ROWS_PER_SHUFFLE // n)
     per_epoch = math.ceil(n / batch_size)
     span_steps = max(MIN_SPAN_STEPS, math.ceil(min(together, epochs) * per_epoch / MAX_SPANS))
     for first in range(0, epochs, together):
-        order = _Shuffle(seed, range(first, min(first + together, epochs)), max(2, n.bit_length() - BUCKET_BITS))
-        grams = _partial_grams(rows, order, batch_size, per_epoch)
+        grams = _partial_grams(rows, n, range(first, min(first + together, epochs)), batch_size, seed)
         grams = checkpointed(grams.withColumn("span", F.expr(f"step div {span_steps}")))
         entering = {}
-        for span, matrix in sorted(_span_maps(grams, schedule, l2).collect()):
+        for span, matrix in sorted(_span_maps(grams, rule).collect()):
             entering[span], state = state, np.reshape(matrix, (len(state), -1)) @ state
-        losses.append(_step_losses(grams, entering, schedule, l2))
+        losses.append(_step_losses(grams, entering, rule))
     if not np.isfinite(state).all():
         raise ArithmeticError("the descent diverged; lower the rate or scale the features")
-    return MiniBatchFit(start.with_parameters(state[:-1]), reduce(DataFrame.union, losses), n, epochs * per_epoch)
+    model = start.with_parameters(state[: -len(targets)].ravel())
+    return MiniBatchFit(model, reduce(DataFrame.union, losses), n, epochs * per_epoch)
 
 
-@dataclass(frozen=True)
-class _Shuffle:
-    """The row orders of some epochs. Digests are uniform, so their leading ``bits`` name even buckets."""
-
-    seed: int
-    epochs: range
-    bits: int
-
-    def bucketed(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
-        """Per epoch: each row's digest as two words, the rows' order by bucket, and the buckets' sizes."""
-        keys = batch["key"].to_pylist()
-        for epoch in self.epochs:
-            prefix = f"{self.seed}:{epoch}:".encode()
-            digests = b"".join([md5(prefix + key, usedforsecurity=False).digest() for key in keys])
-            words = np.frombuffer(digests, ">u8").astype(np.uint64).reshape(-1, 2)
-            bucket = (words[:, 0] >> (64 - self.bits)).astype(np.int64)
-            buckets, sizes = np.unique(bucket, return_counts=True)
-            counted = {"epoch": np.full(len(buckets), epoch), "bucket": buckets, "n": sizes}
-            yield words, bucket.argsort(), pa.record_batch(counted)
-
-
-def _partial_grams(rows: DataFrame, order: _Shuffle, batch_size: int, per_epoch: int) -> DataFrame:
+def _partial_grams(rows: DataFrame, n: int, epochs: range, batch_size: int, seed: int) -> DataFrame:
     """One Gram matrix per step and bucket.
 
-    Rows travel to their bucket in binary packets, which the shuffle only has to copy. A pass over the
-    keys alone tells each bucket how many rows of its epoch lie up to its end.
+    Digests are uniform, so their leading bits cut an epoch's order into even buckets. A count of the keys
+    tells each bucket how many rows of its epoch lie up to its end.
     """
-    width = len(rows.columns) + 1
-
-    def count(batches):
-        for batch in batches:
-            yield pa.concat_batches([buckets for _, _, buckets in order.bucketed(batch)])
-
-    def pack(batches):
-        for batch in batches:
-            values = to_matrix(batch.columns[1:]).view(np.uint64)
-            for words, by_bucket, buckets in order.bucketed(batch):
-                records = np.hstack([words, values]).take(by_bucket, axis=0)
-                offsets = np.int32(np.append(0, np.cumsum(buckets["n"])) * records[0].nbytes)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records)]
-                yield buckets.append_column("packet", pa.Array.from_buffers(pa.binary(), len(buckets), buffers))
-
-    def collapse(bucket):
-        records = np.frombuffer(b"".join(bucket["packet"].drop_null().to_pylist()), np.uint64).reshape(-1, width)
-        values = records[np.lexsort([records[:, 1], records[:, 0]]), 2:].view(np.float64)
-        end = pc.max(bucket["n"]).as_py()
-        batch_ids, starts = np.unique(np.arange(end - len(values), end) // batch_size, return_index=True)
-        grams = np.array([(part.T @ part).ravel() for part in np.split(values, starts[1:])])
+    bits, per_epoch, values = max(2, n.bit_length() - BUCKET_BITS), math.ceil(n / batch_size), rows.columns[1:]
+    shuffled = rows.withColumn("epoch", F.explode(F.lit(list(epochs))))
+    shuffled = shuffled.withColumn("digest", md5_key(seed, ["epoch", "key"])).drop("key")
+    shuffled = shuffled.withColumn("bucket", F.shiftright(hex_prefix("digest", 8), 32 - bits))
+    ends = running_total(staged(shuffled.groupBy("epoch", "bucket").count()), ["epoch"], ["bucket"], "count")
+
+    def collapse(bucket, counted):
+        matrix = to_matrix(column.combine_chunks() for column in bucket.sort_by("digest").select(values).columns)
+        end = counted["count"][0].as_py()
+        batch_ids, starts = np.unique(np.arange(end - len(matrix), end) // batch_size, return_index=True)
+        grams = np.array([(part.T @ part).ravel() for part in np.split(matrix, starts[1:])])
         return pa.table({"step": bucket["epoch"][0].as_py() * per_epoch + batch_ids, "gram": to_arrow(grams)})
 
-    counted = "epoch bigint, bucket bigint, n bigint"
-    sizes = rows.select("key").mapInArrow(count, counted).groupBy("epoch", "bucket").agg(F.sum("n").alias("n"))
-    ends = running_total(checkpointed(sizes), ["epoch"], ["bucket"], "n")
-    buckets = rows.mapInArrow(pack, f"{counted}, packet binary").unionByName(ends, allowMissingColumns=True)
-    return buckets.groupBy("epoch", "bucket").applyInArrow(collapse, "step bigint, gram array<double>")
-
-
-def _steps(table: pa.Table, schedule: Schedule, l2: float):
-    """Per step, in order: its span, its number, its batch's mean Gram matrix and its linear map."""
-    starts = group_starts(table, ["step"])
-    sums = np.add.reduceat(to_matrix([table["gram"].combine_chunks()]), starts)
-    width = math.isqrt(sums.shape[1])
-    sums = sums.reshape(-1, width, width)
-    # The product of the constant 1 with itself counts the batch's rows.
-    grams = sums / sums[:, -2:-1, -2:-1]
-    gradients = 2 * (grams + np.diag([l2] * (width - 2) + [0.0, 0.0]))
-    gradients[:, -1] = 0.0
-    numbers = table["step"].to_numpy()[starts]
-    maps = np.eye(width) - schedule.at(numbers)[:, None, None] * gradients
-    return zip(table["span"].to_numpy()[starts].tolist(), numbers.tolist(), grams, maps)
-
-
-def _span_maps(grams: DataFrame, schedule: Schedule, l2: float) -> DataFrame:
+    buckets = shuffled.groupBy("epoch", "bucket").cogroup(ends.groupBy("epoch", "bucket"))
+    return buckets.applyInArrow(collapse, "step bigint, gram array<double>")
+
+
+@dataclass(frozen=True)
+class _StepRule:
+    schedule: Schedule
+    l2: float
+    features: int
+
+    def steps(self, table: pa.Table):
+        """Per step, in order: its span, its number, its batch's mean Gram matrix and its linear map."""
+        starts = group_starts(table, ["step"])
+        sums = np.add.reduceat(to_matrix([table["gram"].combine_chunks()]), starts)
+        width = math.isqrt(sums.shape[1])
+        sums = sums.reshape(-1, width, width)
+        # The product of the constant 1 with itself counts the batch's rows.
+        grams = sums / sums[:, self.features, self.features, None, None]
+        gradients = 2 * (grams + np.diag(self.l2 * (np.arange(width) < self.features)))
+        gradients[:, self.features + 1 :] = 0.0
+        numbers = table["step"].to_numpy()[starts]
+        maps = np.eye(width) - self.schedule.at(numbers)[:, None, None] * gradients
+        return zip(table["span"].to_numpy()[starts].tolist(), numbers.tolist(), grams, maps)
+
+
+def _span_maps(grams: DataFrame, rule: _StepRule) -> DataFrame:
     def compose(table: pa.Table, _: np.ndarray) -> pa.Table:
         products: dict[int, np.ndarray] = {}
-        for span, _, _, step_map in _steps(table, schedule, l2):
+        for span, _, _, step_map in rule.steps(table):
             products[span] = step_map @ products[span] if span in products else step_map
         return pa.table({"span": list(products), "matrix": [product.ravel() for product in products.values()]})
 
     return map_sorted_groups(grams, ["span"], ["step"], compose, "span bigint, matrix array<double>")
 
 
-def _step_losses(grams: DataFrame, entering: dict[int, np.ndarray], schedule: Schedule, l2: float) -> DataFrame:
+def _step_losses(grams: DataFrame, entering: dict[int, np.ndarray], rule: _StepRule) -> DataFrame:
     def replay(table: pa.Table, _: np.ndarray) -> pa.Table:
         states, losses = dict(entering), {}
-        for span, step, gram, step_map in _steps(table, schedule, l2):
-            losses[step] = states[span] @ gram @ states[span]
+        for span, step, gram, step_map in rule.steps(table):
+            losses[step] = (states[span].T @ gram @ states[span]).diagonal().mean()
             states[span] = step_map @ states[span]
         return pa.table({"step": list(losses), "loss": list(losses.values())})
 

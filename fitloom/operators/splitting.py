@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +64,15 @@ def ordered_split(rows: DataFrame, key: str, sizes: Sizes) -> DataFrame:
     )
 
 
+def hold_out(rows: DataFrame, key: str, share: float, shuffle: bool, seed: int) -> DataFrame:
+    """Add a ``split`` that tests on an exact share of the rows: random ones, or else those with the highest keys."""
+    sizes = partial(two_way_sizes, held_out=share)
+    if shuffle:
+        return random_split(rows, key, sizes, seed)
+    assigned = ordered_split(rows.withColumnRenamed(key, "_key"), "_key", sizes)
+    return assigned.drop("place").withColumnRenamed("_key", key)
+
+
 def merge_splits(*splits: DataFrame) -> DataFrame:
     """All rows of the splits, copies included."""
     return reduce(DataFrame.unionByName, splits)

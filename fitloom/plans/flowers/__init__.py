@@ -11,6 +11,7 @@ from fitloom.plans.flowers.networks import (
     network_outputs,
 )
 from fitloom.plans.flowers.preparation import count_classes, one_hot, standard_scale, train_test_split
+from fitloom.plans.flowers.regression import multi_target_regression_train
 
 __all__ = [
     "classifier_confusion",
@@ -19,6 +20,7 @@ __all__ = [
     "flower_network_train_evaluate",
     "mlp_gradient",
     "mlp_predict",
+    "multi_target_regression_train",
     "network_error_by_class",
     "network_loss_curve",
     "network_outputs",
