@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import as_column, finite
 from fitloom.operators.arrow import extend_schema, map_sorted_groups
-from fitloom.operators.ordered import integer_ranges, with_ranges
+from fitloom.operators.ordered import Ranges, integer_ranges, with_ranges
 from fitloom.operators.partitioning import checkpointed, lookup
 
 # Single-precision epsilon, added to an episode's deviation so that standardising never divides by zero.
@@ -42,14 +42,15 @@ def summarize_outcomes(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def returns_to_go(
-    steps: DataFrame, episode: Sequence[str], order: str, discount: Column | str | float
+    steps: DataFrame, episode: Sequence[str], order: str, discount: Column | str | float, ranges: Ranges | None = None
 ) -> DataFrame:
     """Add each step's discounted ``return_to_go``, and the same ``standardised`` within its episode.
 
     The recurrence is run backwards and never divides by a power of the discount, so it stays precise
-    at any episode length. Episodes too long for one task are worked in ranges.
+    at any episode length. Episodes too long for one task are worked in ranges. Pass the ``integer_ranges``
+    of the raw log if the steps are costly to compute.
     """
-    ranges = integer_ranges(steps, episode, [order])
+    ranges = integer_ranges(steps, episode, [order]) if ranges is None else ranges
     terms = {"return_to_go": F.col("reward"), "_decay": as_column(discount)}
     ranged, levels = with_ranges(steps.withColumns(terms), ranges)
     if levels:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -19,12 +20,15 @@ from fitloom.functions.tensors import elements, numbered
 from fitloom.model import split_parameters
 from fitloom.operators.arrow import to_matrix
 from fitloom.operators.networks import PolicyNetwork
-from fitloom.operators.sequential import fold_waves
+from fitloom.operators.ordered import integer_ranges, number_rows, running_total
+from fitloom.operators.partitioning import checkpointed, lookup
+from fitloom.operators.sequential import fold, split_waves
 
 # A training record is of kind 'update' (a loss), 'checkpoint' (all that resuming needs) or 'final'.
 RECORD_SCHEMA = (
     "run_id bigint, kind string, update_no bigint, n_episodes int, loss double, last_episode_id bigint, "
-    "parameters array<double>, first_moment array<double>, second_moment array<double>, gradient array<double>"
+    "n_steps bigint, parameters array<double>, first_moment array<double>, second_moment array<double>, "
+    "gradient array<double>"
 )
 
 
@@ -57,9 +61,10 @@ def episode_losses(steps: DataFrame, policy: PolicyNetwork) -> DataFrame:
 def train_policies(
     steps: DataFrame, start: PolicyNetwork, checkpoints: DataFrame, adam: Adam, checkpoint_every: int
 ) -> Iterator[DataFrame]:
-    """Train one policy per run, with one update per batch of episodes; yields records wave by wave.
+    """Train one policy per run, with one update per batch of episodes. ``steps`` is read more than once.
 
-    A run with a row in ``checkpoints`` goes on from there, and its steps must be the later ones only.
+    Yields the records of all runs up to their next checkpoint, and goes on only when the caller has taken them.
+    A run resumes from the latest of its ``checkpoints`` that ends a full batch and has seen all steps up to there.
     """
     layout, initial = start.layout, start.flatten()
 
@@ -72,12 +77,42 @@ def train_policies(
             _train_segment(progress, segment, layout, adam, checkpoint_every)
         if is_last and progress.n_episodes:
             progress.update(adam, checkpoint_every)
-        records = [*progress.records, progress.snapshot("final" if is_last else "open")]
+        records = progress.records
+        if not is_last:
+            records.append(progress.snapshot("open"))
+        elif not segment.num_rows or segment["is_last_episode"][-1].as_py():
+            records.append(progress.snapshot("final"))
         table = pa.Table.from_pylist(records, carried.schema)
         return table.append_column("carry", pa.array([record["kind"] == "open" for record in records]))
 
+    episodes = _numbered_episodes(steps)
+    ends_batch = F.col("episode_no") % F.col("batch_size") == 0
+    reached = episodes.where(ends_batch).select("run_id", F.col("episode_id").alias("last_episode_id"), "n_steps")
+    sound = checkpoints.join(reached, reached.columns, "left_semi").groupBy("run_id")
+    latest = F.max_by(F.struct(*checkpoints.columns), "update_no").alias("latest")
+    state = checkpointed(sound.agg(latest).select("latest.*"))
+
+    runs = episodes.groupBy("run_id").agg(F.max("episode_no").alias("episodes"))
+    runs = checkpointed(runs.join(state.select("run_id", "update_no"), "run_id", "left").fillna({"update_no": 0}))
+    ahead = F.expr("(episode_no - 1) div batch_size - update_no AS updates_ahead")
+    is_last = F.expr("episode_no = episodes AS is_last_episode")
+    pending = lookup(episodes, runs, ["run_id"]).select("run_id", "episode_id", ahead, is_last)
     needed = steps.select("run_id", "episode_id", "t", "obs", "action", "standardised", "batch_size")
-    return fold_waves(needed, checkpoints, "run_id", ["episode_id", "t"], advance)
+    needed = lookup(needed, pending.where("updates_ahead >= 0"), ["run_id", "episode_id"])
+    # Runs with nothing left to learn still need their final record.
+    waves = split_waves(needed, "run_id", F.expr(f"updates_ahead div {checkpoint_every}"))
+    for wave, _ in chain([next(waves, (needed, 0))], waves):
+        records = checkpointed(fold(wave, state, "run_id", ["episode_id", "t"], advance))
+        yield records
+        state = records.where("kind = 'checkpoint'")
+
+
+def _numbered_episodes(steps: DataFrame) -> DataFrame:
+    """Each episode's ``episode_no`` in its run, and the run's ``n_steps`` up to its end."""
+    episodes = checkpointed(steps.groupBy("run_id", "episode_id", "batch_size").agg(F.count("*").alias("n_steps")))
+    series = ["run_id"], ["episode_id"]
+    ranges = integer_ranges(episodes, *series)
+    return checkpointed(number_rows(running_total(episodes, *series, "n_steps", ranges), *series, "episode_no", ranges))
 
 
 @dataclass
@@ -93,6 +128,7 @@ class _Progress:
     n_episodes: int = 0
     loss: float = 0.0
     last_episode_id: int | None = None
+    n_steps: int = 0
     records: list[dict[str, Any]] = field(default_factory=list)
 
     @classmethod
@@ -139,6 +175,7 @@ def _train_segment(
         progress.loss = progress.loss + loss
         progress.gradient = progress.gradient + gradient
         progress.n_episodes += int(begins[rows].sum())
+        progress.n_steps += len(rows)
         progress.last_episode_id = int(episodes[rows[-1]])
 
 

@@ -2,123 +2,83 @@
 
 Keys advance in parallel. A key with too many rows for one task is cut into segments that run in
 successive waves, and its state is checkpointed in between. So no task holds more than a segment,
-and a lost executor costs one segment's work.
+and a lost executor costs one segment's work. A wave starts no more tasks than it has keys.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fitloom.operators.arrow import extend_schema, group_starts, map_sorted_groups
-from fitloom.operators.ordered import integer_ranges, running_total, with_ranges
-from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width
+from fitloom.operators.arrow import extend_schema, group_starts
+from fitloom.operators.ordered import number_rows
+from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width, staged
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
 
-# About a second of learning, and tens of MB.
-SEGMENT_ROWS = 500_000
+# About two seconds of learning, and 100 MB.
+SEGMENT_ROWS = 1_000_000
 
 # From (sorted segment, state rows, whether the segment is the key's last) to rows in the state's
 # schema plus a boolean ``carry``. Carried rows are the next segment's state; the others are results.
 Advance = Callable[[pa.Table, pa.Table, bool], pa.Table]
 
 
-def fold_waves(
-    rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance
-) -> Iterator[DataFrame]:
-    """Yield the results of each wave. Rows equal in key and integer order are copies and count once."""
-    long_keys = rows.groupBy(key).count().where(F.col("count") > SEGMENT_ROWS).select(key)
+def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance) -> DataFrame:
+    """The results of advancing every key. Rows equal in key and integer order are copies and count once."""
+    sizes = rows.groupBy(key).count()
+    keys, longest = sizes.agg(F.count("*"), F.max("count")).first()
 
-    def whole(segment: pa.Table) -> tuple[pa.Table, bool]:
-        segment = segment.sort_by([(name, "ascending") for name in order])
-        return segment.take(group_starts(segment, order)), True
+    def at_once(short_rows: DataFrame, their_state: DataFrame) -> DataFrame:
+        whole = short_rows.withColumn("_is_last", F.lit(True))
+        return _wave(whole, their_state, key, order, advance, keys).drop("carry")
 
-    if long_keys.isEmpty():
-        yield _wave(rows, state, key, whole, advance).drop("carry")
-        return
-    long_keys = checkpointed(long_keys)
+    if not keys or longest <= SEGMENT_ROWS:
+        return at_once(rows, state)
+    long_keys = checkpointed(sizes.where(F.col("count") > SEGMENT_ROWS).select(key))
 
     def side(how: str) -> list[DataFrame]:
         return [lookup(frame, long_keys, [key], how).select(*frame.columns) for frame in (rows, state)]
 
-    yield _wave(*side("left_anti"), key, whole, advance).drop("carry")
     long_rows, carried = side("left_semi")
-    for packs in _packs_by_wave(long_rows, key, order):
-        outcome = checkpointed(_wave(packs, carried, key, _unpack, advance))
-        yield outcome.where(~F.col("carry")).drop("carry")
+    long_rows = staged(long_rows.distinct())
+    totals = checkpointed(long_rows.groupBy(key).agg(F.count("*").alias("_total")))
+    numbered = lookup(number_rows(long_rows, [key], order, "_place"), totals, [key])
+    results = StoredTable((shared_folder(rows.sparkSession) / "folded").dated())
+    for segments, live_keys in split_waves(numbered, key, F.expr(f"(_place - 1) div {SEGMENT_ROWS}")):
+        segments = segments.select(*rows.columns, F.expr("_place = _total AS _is_last"))
+        outcome = checkpointed(_wave(segments, carried, key, order, advance, live_keys))
+        results.add(outcome.where(~F.col("carry")).drop("carry"))
         carried = outcome.where("carry").drop("carry")
+    return at_once(*side("left_anti")).union(results.read())
 
 
-def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance) -> DataFrame:
-    """The results of all waves of ``fold_waves`` together."""
-    waves = fold_waves(rows, state, key, order, advance)
-    first = next(waves)
-    later = StoredTable((shared_folder(rows.sparkSession) / "folded").dated())
-    for results in waves:
-        if not results.isEmpty():
-            later.add(results)
-    return first.union(later.read()) if later.exists else first
-
-
-def _wave(
-    rows: DataFrame,
-    state: DataFrame,
-    key: str,
-    open_segment: Callable[[pa.Table], tuple[pa.Table, bool]],
-    advance: Advance,
-) -> DataFrame:
+def split_waves(rows: DataFrame, key: str, wave: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the rows of each wave in order, from a folder of their own, and the number of keys among them."""
+    spark = rows.sparkSession
+    folder = (shared_folder(spark) / "waves").dated()
+    marked = rows.withColumn("wave", wave)
+    marked.write.partitionBy("wave").parquet(folder.path)
+    live_keys = spark.read.schema(marked.schema).parquet(folder.path).groupBy("wave").agg(F.count_distinct(key))
+    for number, keys in sorted(live_keys.collect()):
+        yield spark.read.schema(rows.schema).parquet((folder / f"wave={number}").path), keys
+
+
+def _wave(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], advance: Advance, keys: int) -> DataFrame:
     schema = extend_schema(state, state.columns, "carry boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def step(group, carried):
-        segment, is_last = open_segment(group)
-        return advance(segment, carried, is_last).select(arrow_schema.names).cast(arrow_schema)
+        is_last = not group.num_rows or pc.any(group["_is_last"]).as_py()
+        segment = group.sort_by([(name, "ascending") for name in order])
+        advanced = advance(segment.take(group_starts(segment, order)), carried, is_last)
+        return advanced.select(arrow_schema.names).cast(arrow_schema)
 
-    width = shuffle_width(rows.sparkSession)
+    width = min(shuffle_width(rows.sparkSession), max(keys, 1))
     left, right = (frame.repartition(width, key).groupBy(key) for frame in (rows, state))
     return left.cogroup(right).applyInArrow(step, schema)
-
-
-def _packs_by_wave(rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
-    """Sort and encode all ranges of the long keys in parallel, so that waves are left with the learning alone."""
-    ranged, levels = with_ranges(rows.distinct(), integer_ranges(rows, [key], order) or [[F.lit(0)]])
-    group, columns = [key, *levels[-1]], rows.columns
-
-    def pack(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        sizes = np.diff(starts, append=len(table))
-        payloads = [_encode(table.select(columns).slice(start, size)) for start, size in zip(starts, sizes)]
-        ranges = table.select(group).take(starts)
-        return ranges.append_column("through", pa.array(sizes)).append_column("payload", pa.array(payloads))
-
-    schema = extend_schema(ranged, group, "through bigint, payload binary")
-    packs = checkpointed(map_sorted_groups(ranged, group, order, pack, schema))
-    totals = checkpointed(packs.groupBy(key).agg(F.sum("through").alias("total")))
-    placed = lookup(running_total(packs, [key], levels[-1], "through"), totals, [key])
-    folder = (shared_folder(rows.sparkSession) / "segments").dated()
-    wave_of_pack = F.expr(f"(through - 1) div {SEGMENT_ROWS}")
-    placed.withColumn("wave", wave_of_pack).write.partitionBy("wave").parquet(folder.path)
-    for wave in range(math.ceil(totals.agg(F.max("total")).first()[0] / SEGMENT_ROWS)):
-        if (stored := folder / f"wave={wave}").exists():
-            yield rows.sparkSession.read.schema(placed.schema).parquet(stored.path)
-
-
-def _encode(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(packs: pa.Table) -> tuple[pa.Table, bool]:
-    if not packs.num_rows:
-        return packs, False
-    packs = packs.sort_by("through")
-    parts = [pa.ipc.open_stream(payload.as_buffer()).read_all() for payload in packs["payload"]]
-    return pa.concat_tables(parts).combine_chunks(), packs["through"][-1] == packs["total"][-1]

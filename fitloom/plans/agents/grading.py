@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import is_finite, snap_to_zero
 from fitloom.operators import episodes
 from fitloom.operators.episodes import episode_outcomes, episode_return, summarize_outcomes
+from fitloom.operators.ordered import integer_ranges
 from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.tracking import moving_average
 from fitloom.plans.agents.logs import EPISODE, STEP, bin_and_shape, with_run_settings
@@ -87,4 +88,5 @@ def returns_to_go(spark: SparkSession, data_dir: Location) -> DataFrame:
     steps = log.select(*EPISODE, "seq", "reward").distinct()
     steps = with_run_settings(steps, read_table(spark, data_dir, "agent_runs"), "discount")
     returns = [snap_to_zero(name).alias(name) for name in ("return_to_go", "standardised")]
-    return episodes.returns_to_go(steps, EPISODE, "seq", "discount").select("run_id", "seq", "episode_id", *returns)
+    steps = episodes.returns_to_go(steps, EPISODE, "seq", "discount", integer_ranges(log, EPISODE, ["seq"]))
+    return steps.select("run_id", "seq", "episode_id", *returns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import all_of, first_true, is_finite
 from fitloom.functions.tensors import numbered
 from fitloom.operators.acting import q_by_state
-from fitloom.operators.partitioning import checkpointed
+from fitloom.operators.partitioning import checkpointed, lookup
 from fitloom.operators.planning import batch_q_learning
 from fitloom.operators.q_learning import STEP_SIZE, continue_replay, replay
 from fitloom.operators.transitions import TIE_TOLERANCE, count_transitions, next_of, transition_model
@@ -95,21 +95,32 @@ def q_learning_replay(spark: SparkSession, data_dir: Location) -> DataFrame:
 def q_learning_resume(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:
     """Go on learning from each tabular agent's newer transitions, upserting into the stored ``q_table``.
 
-    A run that isn't stored yet starts from its last save. Steps that are already in are skipped.
+    A run that isn't stored yet starts from its last save. Steps that are already in are skipped. If a
+    step has arrived late, behind others that are in, its run is learned again from its save.
     """
     table = StoredTable(results_folder(spark, results_dir, "q_learning_resume") / "q_table", keys=Q_ENTRY)
     learners = read_table(spark, data_dir, "agent_runs").where(F.col("agent") == "tabular")
     loaded = with_run_settings(read_saved(spark, data_dir, "q"), learners, "initial_q").withColumns(
         {"n_updates": F.lit(0).cast("bigint"), "last_seq": F.lit(None).cast("bigint"), "was_loaded": F.lit(True)}
     )
-    stored_runs = table.read(loaded.schema).select("run_id").distinct()
-    stored = table.add(loaded.join(stored_runs, "run_id", "left_anti")).read()
+    steps, earlier = read_learnable(spark, data_dir), table.read(loaded.schema)
+    fresh = loaded.join(earlier.select("run_id").distinct(), "run_id", "left_anti")
+    overtaken = checkpointed(_runs_with_late_steps(steps, earlier))
+    stored = table.add(fresh).read().join(overtaken, "run_id", "left_anti")
+    stored = checkpointed(stored.unionByName(loaded.join(overtaken, "run_id", "left_semi")))
 
-    changed = continue_replay(read_learnable(spark, data_dir), learners, stored, STATE, ACTIONS)
+    changed = continue_replay(steps, learners, stored, STATE, ACTIONS)
     marked = changed.join(stored.select(*Q_ENTRY, "was_loaded"), Q_ENTRY, "left").fillna({"was_loaded": False})
     return table.add(marked.select(*stored.columns)).read().select(*Q_ENTRY, "q", "n_updates", "was_loaded")
 
 
+def _runs_with_late_steps(steps: DataFrame, q_table: DataFrame) -> DataFrame:
+    """The runs whose log holds more steps up to the last applied one than have been applied."""
+    applied = q_table.groupBy("run_id").agg(F.max("last_seq").alias("last_seq"), F.sum("n_updates").alias("applied"))
+    passed = lookup(steps.select("run_id", "seq"), checkpointed(applied), ["run_id"]).where("seq <= last_seq")
+    return passed.distinct().groupBy("run_id", "applied").count().where("count > applied").select("run_id")
+
+
 def q_learning_batch(
     spark: SparkSession, data_dir: Location, *, sweeps: int = 100, discount: float = DISCOUNT
 ) -> DataFrame:

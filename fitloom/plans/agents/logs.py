@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.control import bin_of, grid_edges, shaped_reward
 from fitloom.functions.numeric import all_of, is_finite
-from fitloom.operators.ordered import number_rows
+from fitloom.operators.ordered import integer_ranges, number_rows
 from fitloom.operators.partitioning import lookup
 from fitloom.operators.profile import describe_approx
 from fitloom.operators.transitions import next_of
@@ -37,7 +37,13 @@ def is_training_action() -> Column:
 
 def is_learnable() -> Column:
     """A transition teaches something if it is a training step with an action, a reward and a next state."""
-    return all_of([is_training_action(), is_finite("reward"), *[F.col(name).isNotNull() for name in next_of(STATE)]])
+    return (F.col("phase") == "train") & is_whole()
+
+
+def is_whole() -> Column:
+    """True for a transition of any phase that has an action, a reward and a next state."""
+    has_next_state = all_of(F.col(name).isNotNull() for name in next_of(STATE))
+    return F.col("action").between(0, ACTIONS - 1) & is_finite("reward") & has_next_state
 
 
 def learnable(transitions: DataFrame, *extra: str) -> DataFrame:
@@ -74,7 +80,9 @@ def bin_and_shape_steps(
     """Convert raw car steps into a transition log, numbered per run, with binned states and shaped rewards."""
     shaped = bin_and_shape(read_table(spark, data_dir, "car_steps"), low, high, edges)
     steps = shaped.select(*STEP, "phase", *TRANSITION).distinct()
-    return number_rows(steps, ["run_id"], ["episode_id", "t"], "seq").select(*STEP, "seq", "phase", *TRANSITION)
+    series = ["run_id"], ["episode_id", "t"]
+    numbered = number_rows(steps, *series, "seq", integer_ranges(shaped, *series))
+    return numbered.select(*STEP, "seq", "phase", *TRANSITION)
 
 
 def state_visits(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,15 @@ PROCESS = ["process_id"]
 PROCESS_STATE = ["state_id"]
 
 
+def solve_counts(counts: DataFrame, keys: Sequence[str], discount: float) -> DataFrame:
+    """``value_iteration`` on ``count_transitions``. Values that don't settle are an error."""
+    solved = value_iteration(transition_model(counts, keys, STATE), keys, STATE, discount)
+    return solved.withColumn("q", F.coalesce("q", F.raise_error("the state values don't settle; lower the discount")))
+
+
 def plan_policies(counts: DataFrame, keys: Sequence[str], discount: float) -> DataFrame:
     """From ``count_transitions`` to each state's best ``action`` and its ``value``."""
-    solved = value_iteration(transition_model(counts, keys, STATE), keys, STATE, discount)
-    return greedy_policy(solved, keys, STATE).select(*keys, *STATE, "action", "value")
+    return greedy_policy(solve_counts(counts, keys, discount), keys, STATE).select(*keys, *STATE, "action", "value")
 
 
 def count_by_run(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -47,7 +51,7 @@ def estimate_transitions(spark: SparkSession, data_dir: Location) -> DataFrame:
 def pooled_action_values(spark: SparkSession, data_dir: Location, *, discount: float = DISCOUNT) -> DataFrame:
     """Plan from all runs' experience together: the value of each observed action, and the best per state."""
     counts = checkpointed(count_transitions(read_learnable(spark, data_dir).distinct(), [], STATE))
-    solved = value_iteration(transition_model(counts, [], STATE), [], STATE, discount)
+    solved = solve_counts(counts, [], discount)
     tries = counts.groupBy(*STATE, "action").agg(F.sum("n").alias("n"))
     return mark_best(tries.join(solved, [*STATE, "action"]).drop("value", "sweeps"), [], STATE)
 
@@ -89,38 +93,21 @@ def lookahead_policy(
     return greedy_policy(lookahead_values(spark, data_dir, horizon=horizon, discount=discount), PROCESS, PROCESS_STATE)
 
 
-def merge_load(model: StoredTable, name: str, counts: DataFrame) -> None:
-    """Add one load's ``count_transitions`` to a stored model, unless a load of that name is already in.
-
-    Known outcomes add up and new ones are inserted. A load touches most of the pooled model, so the
-    model is rewritten, in one commit with the list of merged loads.
-    """
-    merged = model.notes.get("loads", [])
-    if name in merged:
-        return
-    edge = edge_columns([], STATE)
-    load = counts.withColumn("n_loads", F.lit(1))
-    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in load.drop(*edge).schema]
-    upserted = model.read(load.schema).unionByName(load).groupBy(*edge).agg(*totals)
-    model.replace(upserted, loads=[*merged, name])
-
-
-def transition_model_merge(
-    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, before: str | None = None
-) -> DataFrame:
+def transition_model_merge(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:
     """Merge each calendar week (Monday, UTC) of all runs' steps into the stored ``transition_model``.
 
-    A week is merged once, so steps that reach it later are not counted. While steps are still
-    arriving, pass a date as ``before`` to merge only the weeks that ended before that day.
+    Every week is upserted into ``weekly_counts`` in a commit of its own, and the model is their sum. A week is
+    merged again once the log holds more of its steps than were stored, so late steps count, and count once.
     """
     results = results_folder(spark, results_dir, "transition_model_merge")
-    model = StoredTable(results / "transition_model", keys=edge_columns([], STATE))
+    weeks = StoredTable(results / "weekly_counts", keys=["week"])
     day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86_400).cast("int"))
     steps = read_learnable(spark, data_dir, "logged_at").withColumn("week", F.trunc(day, "week").cast("string"))
-    if before:
-        steps = steps.where(F.date_add("week", 7) <= F.lit(date.fromisoformat(before)))
-    pending = steps.where(~F.col("week").isin(model.notes.get("loads", []))).drop("logged_at").distinct()
-    loads = checkpointed(count_transitions(pending, ["week"], STATE))
-    for (week,) in sorted(loads.select("week").distinct().collect()):
-        merge_load(model, week, loads.where(F.col("week") == week).drop("week"))
-    return model.read(loads.drop("week").withColumn("n_loads", F.lit(1)).schema)
+    loads = checkpointed(count_transitions(steps.drop("logged_at").distinct(), ["week"], STATE))
+    for week, n in sorted(loads.groupBy("week").agg(F.sum("n")).collect()):
+        if n > (merged := weeks.notes.get("steps", {})).get(week, 0):
+            weeks.add(loads.where(F.col("week") == week), steps={**merged, week: n})
+    edge = edge_columns([], STATE)
+    totals = [F.sum(name).alias(name) for name in ("n", "reward_total")]
+    summed = weeks.read(loads.schema).groupBy(*edge).agg(*totals, F.count("*").cast("int").alias("n_loads"))
+    return StoredTable(results / "transition_model", keys=edge).replace(summed).read()

@@ -14,7 +14,8 @@ from fitloom.functions.tensors import is_finite_vector
 from fitloom.model import ModelError, split_parameters
 from fitloom.operators.episodes import returns_to_go
 from fitloom.operators.networks import PolicyNetwork
-from fitloom.operators.partitioning import checkpointed, lookup
+from fitloom.operators.ordered import integer_ranges
+from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.policy_gradient import (
     RECORD_SCHEMA,
     Adam,
@@ -65,7 +66,8 @@ def _training_steps(spark: SparkSession, data_dir: Location, discount: float) ->
     log = read_table(spark, data_dir, "pole_steps").where((F.col("phase") == "train") & is_usable)
     steps = log.select(*STEP, "obs", "action", "reward").distinct()
     runs = read_table(spark, data_dir, "agent_runs").where(F.col("batch_size") > 0)
-    return returns_to_go(with_run_settings(steps, runs, "batch_size"), EPISODE, "t", discount)
+    ranges = integer_ranges(log, EPISODE, ["t"])
+    return returns_to_go(with_run_settings(steps, runs, "batch_size"), EPISODE, "t", discount, ranges)
 
 
 def policy_gradient_loss(
@@ -87,15 +89,10 @@ class TrainingStore:
 
     def add(self, records: DataFrame) -> None:
         """Checkpoints go last, so a stop in between only repeats work whose upserts change nothing."""
-        records = checkpointed(records)
         self.losses.add(records.where("kind = 'update'").select("run_id", "update_no", "n_episodes", "loss"))
         self.policies.add(records.where("kind = 'final'").select("run_id", "update_no", "parameters"))
         self.checkpoints.add(records.where("kind = 'checkpoint'"))
 
-    def latest_checkpoints(self) -> DataFrame:
-        stored = self.checkpoints.read(RECORD_SCHEMA)
-        return stored.groupBy("run_id").agg(F.max_by(F.struct("*"), "update_no").alias("latest")).select("latest.*")
-
     def final_policy(self, run_id: int) -> PolicyNetwork:
         stored = self.policies.read().where(F.col("run_id") == run_id).first()
         if stored is None:
@@ -117,7 +114,8 @@ def policy_gradient_train(
 ) -> DataFrame:
     """Train each run's policy on its logged episodes with Adam, and give the loss before each update.
 
-    Keeps a ``TrainingStore``. Run again on the same folder, it resumes from each run's last checkpoint.
+    Keeps a ``TrainingStore``. All runs are saved every ``checkpoint_every`` updates. Run again on the same
+    folder, each resumes from its last checkpoint, or from the last one before a step that has arrived late.
     """
     policy = load_policy(spark, data_dir, models, start)
     adam = Adam(rate)
@@ -125,13 +123,10 @@ def policy_gradient_train(
     config = {"start": start, "layout": [list(shape) for shape in policy.layout], "discount": discount}
     config |= {"checkpoint_every": checkpoint_every, **asdict(adam)}
     steps = _training_steps(spark, data_dir, discount)
-    resumed = store.latest_checkpoints()
-    if store.checkpoints.exists:
-        if store.results.read_json("config.json") != config:
-            raise ValueError(f"{store.results.path} holds checkpoints that were made with other settings")
-        steps = lookup(steps, resumed.select("run_id", "last_episode_id"), ["run_id"], "left")
-        steps = steps.where(F.coalesce(F.col("episode_id") > F.col("last_episode_id"), F.lit(True)))
+    if store.checkpoints.exists and store.results.read_json("config.json") != config:
+        raise ValueError(f"{store.results.path} holds checkpoints that were made with other settings")
     store.results.write_json("config.json", config)
-    for records in train_policies(checkpointed(steps), policy, resumed, adam, checkpoint_every):
+    checkpoints = store.checkpoints.read(RECORD_SCHEMA)
+    for records in train_policies(checkpointed(steps), policy, checkpoints, adam, checkpoint_every):
         store.add(records)
     return store.losses.read()

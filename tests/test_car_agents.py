@@ -14,7 +14,6 @@ from fitloom.plans import agents
 from fitloom.plans.agents.saved import AgentStore
 from fitloom.plans.agents.sql import POOLED_TRANSITION_TOTALS
 from fitloom.sources.folders import Folder
-from fitloom.sources.stored import StoredTable
 from tests import logs
 from tests.brute_force import best_actions, plan, q_learning, value_iteration
 from tests.helpers import assert_rows, document, is_finite, stored
@@ -63,7 +62,7 @@ def test_replay_uses_each_runs_settings(spark, data, monkeypatch, is_segmented):
     assert_rows(agents.q_learning_replay(spark, data), q_rows(tables))
 
 
-def test_resuming_applies_each_step_once(spark, data, tmp_path):
+def test_resuming_applies_each_step_once_even_if_it_comes_late(spark, data, tmp_path):
     saves, by_run, expected = logs.last_saves(data), logs.steps_by_run(logs.transitions(data)), []
     for run, row in logs.runs(data).items():
         grid = product(range(21), range(21), range(3))
@@ -72,6 +71,8 @@ def test_resuming_applies_each_step_once(spark, data, tmp_path):
         table = q_learning(by_run[run], row.discount, row.initial_q, start) if row.agent == "tabular" else {}
         expected += [(run, *entry, *learned, entry in start) for entry, learned in table.items()]
     early = data.changed(tmp_path / "early", transitions=data.table("transitions").filter(pc.field("episode_id") < 9))
+    arrived_first = data.changed(tmp_path / "first", transitions=early.table("transitions")[::2])
+    agents.q_learning_resume(spark, arrived_first, tmp_path)
     agents.q_learning_resume(spark, early, tmp_path)
     assert_rows(agents.q_learning_resume(spark, data, tmp_path), expected)
     assert_rows(agents.q_learning_resume(spark, data, tmp_path), expected)
@@ -180,15 +181,13 @@ def test_a_newer_save_replaces_its_run_whole_and_an_older_one_does_not(spark, ma
     assert store.invalid_entries().count() == sum(row.kind == "invalid" for row in kept)
 
 
-def test_merging_a_week_again_changes_nothing(spark, made_up, tmp_path):
-    last_week = made_up.table("transitions").filter(pc.day(pc.field("logged_at")) >= 11)
-    agents.transition_model_merge(spark, made_up.changed(tmp_path / "part", transitions=last_week), tmp_path)
-    agents.transition_model_merge(spark, made_up, tmp_path, before="2030-03-10")
-    merged = StoredTable(Folder(spark, tmp_path / "transition_model")).notes["loads"]
-    assert merged == ["2030-03-11", "2030-02-25"]
+def test_late_steps_are_merged_and_merging_again_changes_nothing(spark, made_up, tmp_path):
+    log = made_up.table("transitions")
+    agents.transition_model_merge(spark, made_up.changed(tmp_path / "part", transitions=log[: len(log) // 2]), tmp_path)
     expected = [list(row.values()) for row in made_up.sql(POOLED_TRANSITION_TOTALS).to_pylist()]
     assert_rows(agents.transition_model_merge(spark, made_up, tmp_path), expected)
-    assert_rows(agents.transition_model_merge(spark, made_up, tmp_path), expected)
+    last_days = made_up.changed(tmp_path / "last", transitions=log.filter(pc.day(pc.field("logged_at")) >= 9))
+    assert_rows(agents.transition_model_merge(spark, last_days, tmp_path), expected)
 
 
 def test_approximate_profile(spark, data):

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import batched
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from fitloom.operators import ordered, sequential
@@ -101,27 +102,39 @@ def test_episode_losses(spark, data, episodes):
 
 def test_training_equals_adam_on_numerical_gradients(spark, data, trained, tmp_path):
     losses, finals = trained
-    assert_rows(agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=4), losses, rel=1e-7)
+    assert_rows(agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=8), losses, rel=1e-7)
     store = TrainingStore(Folder(spark, tmp_path))
-    assert_rows(store.checkpoints.read().select("run_id", "update_no"), [row[:2] for row in losses if row[1] % 4 == 0])
+    assert_rows(store.checkpoints.read().select("run_id", "update_no"), [row[:2] for row in losses if row[1] % 8 == 0])
     assert store.final_policy(min(finals)).w1 == pytest.approx(finals[min(finals)]["w1"])
     with pytest.raises(ValueError, match="other settings"):
-        agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=4, rate=0.5)
+        agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=8, rate=0.5)
 
 
-def test_stopped_training_resumes_with_the_same_result(spark, data, episodes, trained, tmp_path, monkeypatch):
+def test_long_runs_train_in_segments(spark, data, episodes, trained, monkeypatch):
     longest = max(sum(map(len, own.values())) for own in episodes.values())
     monkeypatch.setattr(ordered, "ROW_BITS", 3)
     monkeypatch.setattr(sequential, "SEGMENT_ROWS", longest // 2 - 3)
-    add, waves = TrainingStore.add, []
+    assert_rows(agents.policy_gradient_train(spark, data), trained[0], rel=1e-7)
 
-    def add_then_stop(store, records):
-        waves.append(add(store, records))
-        if len(waves) == 2:
+
+def test_stopped_training_resumes_from_its_first_checkpoint(spark, data, trained, tmp_path, monkeypatch):
+    add, updates = TrainingStore.add, []
+
+    def add_then_stop_once(store, records):
+        add(store, records)
+        updates.append({row.update_no for row in records.where("kind = 'update' AND run_id = 1").collect()})
+        if len(updates) == 1:
             raise InterruptedError
 
-    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
-        stopping.setattr(TrainingStore, "add", add_then_stop)
-        agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=2)
-    assert 0 < TrainingStore(Folder(spark, tmp_path)).losses.read().count() < len(trained[0])
-    assert_rows(agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=2), trained[0], rel=1e-7)
+    monkeypatch.setattr(TrainingStore, "add", add_then_stop_once)
+    with pytest.raises(InterruptedError):
+        agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=12)
+    assert_rows(agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=12), trained[0], rel=1e-7)
+    assert (max(updates[0]), min(updates[1])) == (12, 13)
+
+
+def test_a_late_step_sends_training_back_before_it(spark, data, trained, tmp_path):
+    arrived = data.table("pole_steps").filter((pc.field("episode_id") != 48) & (pc.field("episode_id") < 80))
+    early = data.changed(tmp_path / "early", pole_steps=arrived)
+    agents.policy_gradient_train(spark, early, tmp_path, checkpoint_every=8)
+    assert_rows(agents.policy_gradient_train(spark, data, tmp_path, checkpoint_every=8), trained[0], rel=1e-7)
