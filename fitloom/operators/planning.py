@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import is_finite
+from fitloom.functions.numeric import first_true, is_finite
+from fitloom.functions.tensors import numbered
 from fitloom.operators.arrow import dense_codes, extend_schema, group_starts, map_sorted_groups
-from fitloom.operators.partitioning import Salting, cached, checkpointed, lookup, shuffle_width
+from fitloom.operators.partitioning import Salting, cached, checkpointed, lookup, shuffle_width, staged
 from fitloom.operators.transitions import edge_columns, next_of
 from fitloom.sources.folders import shared_folder
 from fitloom.sources.stored import StoredTable
@@ -26,6 +28,9 @@ from fitloom.sources.stored import StoredTable
 # A process with more edges than this (about 100 MB of working memory) is swept by joins.
 MAX_TASK_EDGES = 1_000_000
 
+# This many sweeps by joins make one query, with one checkpoint and one test for their end.
+SWEEPS_PER_CHECKPOINT = 8
+
 
 def value_iteration(
     edges: DataFrame,
@@ -87,7 +92,7 @@ def batch_q_learning(
         q = large.select(*pair).distinct().withColumn("q", F.lit(0.0))
         with _join_backup(large, keys, state, discount) as backup:
             for _ in range(sweeps):
-                targets = backup(q.groupBy(*keys, *state).agg(best)).withColumnRenamed("q", "target")
+                targets = backup(q.groupBy(*keys, *state).agg(best)).select(*pair, F.col("q").alias("target"))
                 moved = F.col("q") + step_size * (F.col("target") - F.col("q"))
                 q = checkpointed(_side_by_side(q, targets, pair).select(*pair, moved.alias("q")))
         return q
@@ -212,20 +217,26 @@ def _settle(graph: _Graph, tolerance: float, max_sweeps: int) -> tuple[np.ndarra
 def _join_backup(
     edges: DataFrame, keys: Sequence[str], state: Sequence[str], discount: float
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from state values to action values.
+    """A function from states, with their value in the last column, to ``q`` per state and action.
 
-    Edges are salted and placed by next state once, so a sweep moves only values and partial sums.
+    Edges are salted and placed by next state once, so a sweep moves only values and partial sums. Each action
+    also has a link to its own state, which brings its expected reward and hands that state's columns on. So a
+    sweep reads its input once, and sweeps can be chained.
     """
-    pair, ahead = [*keys, *state, "action"], [*keys, *next_of(state)]
-    rewards = checkpointed(edges.groupBy(*pair).agg(F.sum(F.col("prob") * F.col("reward")).alias("q")))
+    pair, ahead = [*keys, *state, "action"], dict(zip(state, next_of(state)))
+    rewards = edges.groupBy(*pair).agg(F.sum(F.col("prob") * F.col("reward")).alias("reward"))
+    own_links = rewards.withColumns({following: F.col(name) for name, following in ahead.items()})
     onward = edges.dropna(subset=next_of(state)).drop("reward")
-    salting = Salting(onward, ahead)
-    placed = salting.scatter(onward).repartition(shuffle_width(edges.sparkSession), *salting.join_keys)
+    links = checkpointed(onward.unionByName(own_links, allowMissingColumns=True))
+    salting = Salting(links, [*keys, *next_of(state)])
+    placed = salting.scatter(links).repartition(shuffle_width(edges.sparkSession), *salting.join_keys)
 
     def backup(values: DataFrame) -> DataFrame:
-        spread = salting.replicate(values.select(*keys, *state, "value").toDF(*ahead, "value")).hint("shuffle_hash")
-        future = placed.join(spread, salting.join_keys).select(*pair, discount * F.col("prob") * F.col("value"))
-        return rewards.union(future).groupBy(*pair).agg(F.sum("q").alias("q"))
+        columns = values.drop(*keys, *state).columns
+        q = F.sum(F.coalesce("reward", discount * F.col("prob") * F.col(columns[-1]))).alias("q")
+        handed_on = [F.max(F.when(F.col("prob").isNull(), F.col(name))).alias(name) for name in columns]
+        spread = salting.replicate(values.withColumnsRenamed(ahead)).hint("shuffle_hash")
+        return placed.join(spread, salting.join_keys).groupBy(*pair).agg(q, *handed_on)
 
     with cached(placed):
         yield backup
@@ -246,24 +257,29 @@ def _settle_by_joins(
 ) -> DataFrame:
     own = [*keys, *state]
     finished = StoredTable((shared_folder(edges.sparkSession) / "settled").dated())
-    values = edges.select(*own).distinct().withColumn("value", F.lit(0.0))
+    values = edges.select(*own).distinct().withColumn("value0", F.lit(0.0))
     with _join_backup(edges, keys, state, discount) as backup:
-        for sweep in range(max_sweeps):
-            swept = backup(values).select(*own, F.col("q").alias("swept"))
-            # Processes that have ended still have edges, but no values any more.
-            both = checkpointed(_side_by_side(values, swept, own).where(F.col("value").isNotNull()))
-            changes = both.groupBy(*keys).agg(F.max(F.abs(F.col("swept") - F.col("value"))).alias("change"))
-            settled = F.col("change") < tolerance
-            ends = settled | ~is_finite("change") | F.lit(sweep == max_sweeps - 1)
-            running, ending = changes.agg(F.count("*"), F.count_if(ends)).first()
+        for done in range(0, max_sweeps, SWEEPS_PER_CHECKPOINT):
+            names = numbered("value", min(SWEEPS_PER_CHECKPOINT, max_sweeps - done) + 1)
+            for count in range(1, len(names)):
+                highest = [F.max(name) for name in [*names[:count], "q"]]
+                values = backup(values).groupBy(*own).agg(*highest).toDF(*own, *names[: count + 1])
+            # Unlike a checkpoint, a table forgets the size estimate that the joins have multiplied up.
+            history = staged(values)
+
+            changes = [F.max(F.abs(F.col(new) - F.col(old))) for old, new in pairwise(names)]
+            last = first_true([(change < tolerance) | ~is_finite(change) for change in changes])
+            is_settled = F.get(F.array(*changes), last) < tolerance
+            endings = history.groupBy(*keys).agg(last.alias("last"), is_settled.alias("is_settled"))
+            ends = F.col("last").isNotNull() | F.lit(done + SWEEPS_PER_CHECKPOINT >= max_sweeps)
+            running, ending = endings.agg(F.count("*"), F.count_if(ends)).first()
             if ending:
-                both = lookup(both, checkpointed(changes), keys)
-                results = {"value": F.when(settled, F.col("value")), "sweeps": F.when(settled, sweep)}
-                finished.add(both.where(ends).withColumns(results).select(*own, *results))
-                both = both.where(~ends)
+                history = lookup(history, checkpointed(endings), keys)
+                kept = F.when(F.col("is_settled"), F.col("last"))
+                results = (done + kept).alias("sweeps"), F.get(F.array(*names), kept).alias("value")
+                finished.add(history.where(ends).select(*own, *results))
+                history = history.where(~ends)
             if ending == running:
                 break
-            values = both.select(*own, F.col("swept").alias("value"))
-        values = finished.read()
-        solved = backup(values).join(values, own)
-        return checkpointed(solved.withColumn("q", F.when(F.col("sweeps").isNotNull(), F.col("q"))))
+            values = history.select(*own, F.col(names[-1]).alias(names[0]))
+        return checkpointed(backup(finished.read()).withColumn("q", F.when(F.col("sweeps").isNotNull(), F.col("q"))))

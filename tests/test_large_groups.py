@@ -133,9 +133,12 @@ def test_sweeps_by_joins_equal_sweeps_in_a_task(edges, monkeypatch):
 
 def test_many_sweeps_by_joins_stay_quick_to_plan(spark, monkeypatch):
     monkeypatch.setattr(planning, "MAX_TASK_EDGES", 0)
+    saves = []
+    monkeypatch.setattr(planning, "staged", lambda rows: saves.append(1) or partitioning.staged(rows))
     loop = local_table(spark, [(1, 0, 1, 1.0, 1.0)], EDGE_SCHEMA)
     value = (1 - 0.8**31) / 0.2
     assert_rows(planning.value_iteration(loop, [], ["state"], 0.8), [(1, 0, 1 + 0.8 * value, value, 31)])
+    assert len(saves) == 32 / planning.SWEEPS_PER_CHECKPOINT
 
 
 def test_summaries_merge_in_a_tree(spark, monkeypatch):
@@ -175,6 +178,17 @@ def test_split_sizes_stay_exact_when_draws_collide(spark, monkeypatch):
     assert Counter(row.split for row in assigned.collect()) == {"train": 80, "validation": 10, "test": 11}
 
 
+def test_neighbour_search_does_not_follow_the_shuffle_width(spark):
+    points = np.random.default_rng(6).normal(size=(1500, 10))
+    rows = local_table(spark, enumerate(points), "id bigint, vector array<double>")
+    rows = rows.withColumn("curves", neighbours.curve_positions("vector", np.ones(10), seed=0))
+    nearest = np.argsort((points**2).sum(axis=1) - 2 * points @ points.T, axis=1)[:, 1:11]
+    for width in (200, 4):
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+        found, _ = neighbours.merge_candidates(neighbours.candidate_lists(rows, 1500, 10).toArrow(), 10)
+        assert np.mean(np.sort(found) == np.sort(nearest)) > 0.999
+
+
 def test_layout_with_many_blocks_and_a_mass_of_copies(spark, monkeypatch):
     monkeypatch.setattr(layout, "BLOCK_POINTS", 90)
     monkeypatch.setattr(neighbours, "STRETCH_POINTS", 64)
