@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ PASSES = {
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
 
-# A file of another format is inflated to see whether it is whole, unless it claims to be this large.
-MAX_INFLATED_BYTES = 2**28
+# Pixel data is inflated and checked this much at a time, so a file may be of any size.
+PIECE_BYTES = 2**20
 
 
 def read_image_folder(spark: SparkSession, path: Location) -> DataFrame:
@@ -87,8 +88,7 @@ def _open(data: bytes | None, side: int) -> tuple[str, int | None, bytes | None]
             if top < height and left < width
         ]
         is_usable = (width, height, depth, colour) == (side, side, 8, 0)
-        if is_usable or sum(rows * length for rows, length in passes) <= MAX_INFLATED_BYTES:
-            lines = _inflate(chunks[b"IDAT"], passes)
+        lines = b"".join(piece for piece in _inflate(chunks[b"IDAT"], passes) if is_usable)
     except (KeyError, ValueError, struct.error, zlib.error):
         return "unreadable", None, None
     return ("ok", interlace, lines) if is_usable else ("wrong_format", None, None)
@@ -109,17 +109,21 @@ def _chunks(data: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _inflate(compressed: bytearray, passes: list[tuple[int, int]]) -> bytes:
+def _inflate(compressed: bytes, passes: list[tuple[int, int]]) -> Iterator[bytes]:
+    """Yield the scanlines in pieces, checking their amount and the filter that each line names."""
     inflater = zlib.decompressobj()
-    expected = sum(rows * length for rows, length in passes)
-    lines, start = inflater.decompress(compressed, expected + 1), 0
-    if len(lines) != expected or not inflater.eof:
-        raise ValueError("wrong amount of pixel data")
     for rows, length in passes:
-        if max(lines[start : start + rows * length : length]) > 4:
-            raise ValueError("unknown filter")
-        start += rows * length
-    return lines
+        missing = rows * length
+        while missing:
+            piece = inflater.decompress(compressed, min(missing, PIECE_BYTES))
+            if not piece:
+                raise ValueError("too little pixel data")
+            if max(piece[missing % length :: length], default=0) > 4:
+                raise ValueError("unknown filter")
+            compressed, missing = inflater.unconsumed_tail, missing - len(piece)
+            yield piece
+    if inflater.decompress(compressed, 1) or not inflater.eof:
+        raise ValueError("too much pixel data, or no proper end")
 
 
 def _assemble(lines: np.ndarray, side: int, interlace: int) -> np.ndarray:

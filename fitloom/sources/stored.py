@@ -112,7 +112,7 @@ class StoredTable:
             reader.parquet((self.folder / part["name"]).path).withColumn("_part", F.lit(number))
             for number, part in enumerate(parts)
         ]
-        rows = reduce(DataFrame.union, frames)
+        rows = reduce(DataFrame.unionByName, frames)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if keys and len(parts) > 1:

@@ -129,17 +129,20 @@ def test_png_decoding(spark):
     good = [png_file(picture, [kind], interlace) for kind in range(5) for interlace in (False, True)]
     good.append(png_file(picture, extra=png_chunk(b"tEXt", b"Comment\0" + b"x" * 40_000)))
 
-    def with_lines(lines: bytes, depth: int = 8) -> bytes:
-        header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 28, 28, depth, 0, 0, 0, 0))
+    def with_lines(lines: bytes, depth: int = 8, side: int = 28) -> bytes:
+        header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, depth, 0, 0, 0, 0))
         return good[0][:8] + header + png_chunk(b"IDAT", zlib.compress(lines)) + png_chunk(b"IEND", b"")
 
     # Deliberately damaged files, made up for this test.
     broken = [good[0][:-1], good[0][:60], good[0][:70] + b"??" + good[0][72:], with_lines(bytes(29 * 28), depth=3)]
     broken += [with_lines(bytes(29 * 27)), with_lines(bytes(10**6)), with_lines(b"\x09" * 29 * 28)]
-    files = local_table(spark, zip([*good, *broken, with_lines(bytes(57 * 28), depth=16)]), "png binary")
+    large = (b"\x01" + b"\x09" * 3000) * 3000
+    broken += [with_lines(b"", side=20_000), with_lines(large[:-3001] + b"\x09" * 3001, side=3000)]
+    others = [with_lines(bytes(57 * 28), depth=16), with_lines(large, side=3000)]
+    files = local_table(spark, zip([*good, *broken, *others]), "png binary")
     decoded = [tuple(row[0]) for row in files.select(decode_grey_png("png", 28)).collect()]
     expected = [("ok", picture.ravel().tolist())] * len(good) + [("unreadable", None)] * len(broken)
-    assert decoded == [*expected, ("wrong_format", None)]
+    assert decoded == expected + [("wrong_format", None)] * 2
 
 
 def test_the_shared_folder_comes_from_the_session_and_is_required_on_a_cluster(spark):
