@@ -5,6 +5,7 @@ A job takes what has arrived and returns the table; call it again with the same
 on, or pass an ``interval`` to keep it running. ``files_per_batch`` sets the size of a micro-batch.
 """
 
+from fitloom.streaming.gaps import stream_waiting_runs
 from fitloom.streaming.learners import stream_policy_refresh, stream_q_learning, stream_transition_model
 from fitloom.streaming.monitors import (
     stream_digit_clusters,
@@ -21,4 +22,5 @@ __all__ = [
     "stream_runtime_metrics",
     "stream_tracked_metrics",
     "stream_transition_model",
+    "stream_waiting_runs",
 ]

@@ -28,6 +28,9 @@ Q_SCHEMA = (
 # Steps that have stopped waiting are cleared from the waiting table once in this many batches.
 BATCHES_PER_CLEARING = 32
 
+# Waiting steps are stored in this many folders, by a hash of their run.
+WAITING_BUCKETS = 64
+
 
 def stream_transition_model(
     spark: SparkSession,
@@ -101,11 +104,12 @@ class OnlineQLearning:
 
     Steps beyond a missing one may wait for ever and in any number, so they are kept in a table and
     not in stream state. ``progress`` is committed last, and the two writes before it can be repeated.
+    A batch opens only the buckets of runs whose awaited step it brings, and reads them from that step on.
     """
 
     def __init__(self, results: Folder):
         self.q_table = StoredTable(results / "q_table", keys=Q_ENTRY)
-        self.waiting = StoredTable(results / "waiting_steps")
+        self.waiting = StoredTable(results / "waiting_steps", partition_by=["bucket"])
         self.progress = StoredTable(results / "progress", keys=["run_id"])
 
     def waiting_runs(self) -> DataFrame:
@@ -120,7 +124,7 @@ class OnlineQLearning:
         runs = checkpointed(runs.withColumn("next_seq", F.coalesce("next_seq", "first_seq")))
 
         movable = runs.where("lowest_new <= next_seq")
-        pending = _not_taken(steps.unionByName(self.waiting.read(steps.schema)), movable)
+        pending = checkpointed(_not_taken(self._with_released(steps, movable), movable))
         unbroken = unbroken_lengths(pending, "run_id", F.col("seq") - F.col("next_seq"))
         runs = checkpointed(runs.join(unbroken, "run_id", "left").fillna({"unbroken": 0}))
 
@@ -138,14 +142,29 @@ class OnlineQLearning:
             log.info("%d runs of this batch wait for a missing step; see %s", blocked, self.progress.folder.path)
         return progress
 
+    def _with_released(self, steps: DataFrame, movable: DataFrame) -> DataFrame:
+        released = _bucketed(movable.where("highest_before > next_seq"))
+        buckets, lowest = released.agg(F.collect_set("bucket"), F.min("next_seq")).first()
+        if not buckets:
+            return steps
+        waiting = self.waiting.read().where(F.col("bucket").isin(buckets) & (F.col("seq") > lowest))
+        return steps.unionByName(waiting.drop("bucket"))
+
     def _put_aside(self, steps: DataFrame, progress: DataFrame) -> None:
-        fresh = _not_taken(steps, progress).drop("next_seq")
+        def laid_out(waiting: DataFrame) -> DataFrame:
+            return waiting.hint("rebalance", "bucket").sortWithinPartitions("bucket", "run_id", "seq")
+
+        fresh = _bucketed(_not_taken(steps, progress).drop("next_seq"))
         batches = self.waiting.notes.get("batches", 0) + 1
         if batches < BATCHES_PER_CLEARING:
-            self.waiting.add(fresh, batches=batches)
+            self.waiting.add(laid_out(fresh), batches=batches)
         else:
-            older = _not_taken(self.waiting.read(steps.schema), self.progress.read(PROGRESS_SCHEMA))
-            self.waiting.replace(fresh.unionByName(older.drop("next_seq")).distinct())
+            older = _not_taken(self.waiting.read(fresh.schema), self.progress.read(PROGRESS_SCHEMA))
+            self.waiting.replace(laid_out(fresh.unionByName(older.drop("next_seq")).distinct()))
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("run_id"), WAITING_BUCKETS))
 
 
 def _not_taken(steps: DataFrame, progress: DataFrame) -> DataFrame:

@@ -7,6 +7,14 @@ TRANSITION_TOTALS = f"""
     SELECT run_id, {EDGE}, count(*) AS n, sum(reward) AS reward_total, max(seq) AS last_seq
     FROM {LEARNABLE_STEPS} GROUP BY run_id, {EDGE}"""
 
+WAITING_RUNS = """
+    WITH arrived AS (
+        SELECT run_id, seq, first_seq + row_number() OVER (PARTITION BY run_id ORDER BY seq) - 1 AS unbroken_seq
+        FROM (SELECT DISTINCT run_id, seq FROM transitions) JOIN agent_runs USING (run_id) WHERE seq >= first_seq
+    )
+    SELECT run_id, min(unbroken_seq) AS awaited_seq, count(*) AS n_waiting
+    FROM arrived WHERE seq > unbroken_seq GROUP BY run_id"""
+
 POLE_EPISODES = f"""
     SELECT run_id, episode_id, count(*) AS n_steps, coalesce(sum({finite("reward")}), 0) AS total_reward,
         coalesce(sum(pow(0.9, t) * {finite("reward")}), 0) AS discounted_return,

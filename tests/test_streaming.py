@@ -63,8 +63,9 @@ def interrupted(spark, data, tmp_path, monkeypatch):
         (streaming.stream_episode_returns, "pole_steps", sql.POLE_EPISODES),
         (streaming.stream_tracked_metrics, "run_metrics", sql.METRIC_STATUSES),
         (streaming.stream_runtime_metrics, "kernel_timings", sql.RUNNING_REGRESSION_MEASURES),
+        (streaming.stream_waiting_runs, "transitions", sql.WAITING_RUNS),
     ],
-    ids=["transition model", "episodes", "tracked metrics", "regression error"],
+    ids=["transition model", "episodes", "tracked metrics", "regression error", "waiting runs"],
 )
 def test_interrupted_stream_equals_its_sql(data, interrupted, job, table, statement):
     assert_rows(interrupted(job, table), [list(row.values()) for row in data.sql(statement).to_pylist()])
