@@ -29,7 +29,7 @@ from fitloom.plans.agents.planning import (
     transition_model_merge,
 )
 from fitloom.plans.agents.pole import policy_gradient_loss, policy_gradient_train, policy_probs, sample_action
-from fitloom.plans.agents.saved import deployable_policies, saved_agents_import
+from fitloom.plans.agents.saved import deployable_policies, saved_agents_evaluate, saved_agents_import
 from fitloom.plans.agents.tracking import moving_average, rolling_metrics, tracked_metrics_report
 
 __all__ = [
@@ -62,6 +62,7 @@ __all__ = [
     "reward_curves",
     "rolling_metrics",
     "sample_action",
+    "saved_agents_evaluate",
     "saved_agents_import",
     "shape_reward",
     "solve_processes",

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import all_of, is_finite
+from fitloom.functions.numeric import all_of, argmax, is_finite, snap_to_zero
+from fitloom.functions.tensors import numbered, one_hot
+from fitloom.operators.acting import q_by_state
 from fitloom.operators.partitioning import checkpointed, lookup
+from fitloom.operators.policy_evaluation import evaluate_policies
 from fitloom.operators.transitions import greedy_policy
-from fitloom.plans.agents.logs import ACTIONS, EDGES, STATE
+from fitloom.plans.agents.grading import MAX_STEPS
+from fitloom.plans.agents.logs import ACTIONS, EDGES, STATE, TRANSITION, is_whole, with_run_settings
 from fitloom.sources.folders import Folder, Location, results_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table
@@ -21,8 +25,11 @@ Q_KEY = rf"\A{NUMBER}, {NUMBER}, {NUMBER}\z"
 
 def last_saves(entries: DataFrame) -> DataFrame:
     """The distinct entries of each run's highest trial; a save replaces all earlier ones whole."""
-    latest = entries.groupBy("run_id").agg(F.max("trial").alias("trial"))
-    return lookup(entries.drop("saved_at"), latest, ["run_id", "trial"], "left_semi").distinct()
+    return lookup(entries.drop("saved_at"), _last_trials(entries), ["run_id", "trial"], "left_semi").distinct()
+
+
+def _last_trials(entries: DataFrame) -> DataFrame:
+    return checkpointed(entries.groupBy("run_id").agg(F.max("trial").alias("trial")))
 
 
 def parse_entries(entries: DataFrame, top_bin: int | None = EDGES) -> DataFrame:
@@ -84,6 +91,31 @@ def saved_agents_import(spark: SparkSession, data_dir: Location, results_dir: Lo
     return parsed
 
 
+def saved_agents_evaluate(spark: SparkSession, data_dir: Location, *, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Grade each run's last save on the pooled log's dynamics: expected reward, its spread and the chance to win.
+
+    A policy acts at random where it has no entry. A Q table takes the smallest of its best actions.
+    """
+    entries, is_tabular = read_table(spark, data_dir, "saved_entries"), F.col("agent") == "tabular"
+    runs = read_table(spark, data_dir, "agent_runs").where(F.col("agent").isin("value-iteration", "tabular"))
+    runs = checkpointed(runs.select("run_id", "agent", "initial_q").join(_last_trials(entries), "run_id"))
+    saved = checkpointed(with_run_settings(parse_entries(last_saves(entries), None), runs, "agent", "initial_q"))
+
+    names = numbered("q", ACTIONS)
+    values = q_by_state(saved.where(is_tabular & (F.col("kind") == "q")), ["run_id", "initial_q", *STATE], names)
+    values = values.withColumns({name: F.coalesce(name, "initial_q") for name in names})
+    planned = saved.where(~is_tabular & (F.col("kind") == "policy")).select("run_id", *STATE, "action")
+    chosen = planned.union(values.select("run_id", *STATE, argmax(names)))
+    choices = chosen.withColumn("chances", one_hot("action", ACTIONS).cast("array<double>"))
+    unsaved = F.when(is_tabular, one_hot(F.lit(0), ACTIONS)).otherwise(F.lit([1 / ACTIONS] * ACTIONS))
+
+    log = read_table(spark, data_dir, "transitions").where(is_whole())
+    steps = log.select("run_id", "seq", *TRANSITION, F.expr("phase = 'eval' AND t = 0 AS is_start")).distinct()
+    agents = runs.withColumn("chances", unsaved)
+    grades = evaluate_policies(steps, F.col("is_start"), agents, choices, STATE, ACTIONS, max_steps)
+    return runs.drop("initial_q").join(grades, "run_id").withColumn("win_rate", snap_to_zero("win_rate"))
+
+
 def deployable_policies(spark: SparkSession, data_dir: Location, results_dir: Location | None = None) -> DataFrame:
     """Import the saves and read back one action per run and state: the saved one, or the best saved Q's."""
     results = results_folder(spark, results_dir, "deployable_policies")
