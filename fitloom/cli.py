@@ -42,8 +42,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     """Arguments that are functions can only be passed from Python."""
     if typing.get_origin(hint) is Callable:
         return
+    option = f"--{parameter.name.replace('_', '-')}"
+    if hint is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=(*typing.get_args(hint), hint)[0],
         nargs="+" if typing.get_origin(hint) is Sequence else None,
         default=parameter.default,

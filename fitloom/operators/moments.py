@@ -49,6 +49,10 @@ class Moments:
         """The population or sample covariance; all zeros where there are too few rows for it."""
         return self.scatter / max(1, self.n - sample)
 
+    def of_columns(self, places: Sequence[int]) -> Moments:
+        """The moments of some of the columns."""
+        return type(self)(self.n, self.mean[list(places)], self.scatter[np.ix_(places, places)])
+
     def rescaled(self, offset: np.ndarray, factor: np.ndarray) -> Moments:
         """The moments that the rows would have after ``(row - offset) * factor``."""
         return type(self)(self.n, (self.mean - offset) * factor, self.scatter * np.outer(factor, factor))

@@ -129,12 +129,13 @@ class SoftmaxClassifier:
         hidden: Sequence[int],
         max_iterations: int,
         seed: int,
+        tolerance: float = STALLED_IMPROVEMENT,
     ) -> SoftmaxClassifier:
         if rows.isEmpty():
             raise ValueError("there are no training rows")
         layers = [len(features), *hidden, classes]
         trainer = MultilayerPerceptronClassifier(
-            layers=layers, maxIter=max_iterations, tol=STALLED_IMPROVEMENT, seed=seed, labelCol=label
+            layers=layers, maxIter=max_iterations, tol=tolerance, seed=seed, labelCol=label
         )
         return cls(trainer.fit(rows.select(array_to_vector(assemble(features)).alias("features"), label)), features)
 

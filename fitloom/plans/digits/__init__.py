@@ -7,6 +7,7 @@ from fitloom.plans.digits.evaluation import (
     digit_cluster_evaluate,
     separation_by_cluster,
 )
+from fitloom.plans.digits.folders import digit_folder_train_grade
 from fitloom.plans.digits.generation import digit_generate, digit_generate_diffusion, synthetic_test_set
 from fitloom.plans.digits.reduction import (
     digit_projection_table,
@@ -48,6 +49,7 @@ __all__ = [
     "digit_cluster_evaluate",
     "digit_cluster_train_encoder",
     "digit_cluster_train_pca",
+    "digit_folder_train_grade",
     "digit_generate",
     "digit_generate_diffusion",
     "digit_ingest",

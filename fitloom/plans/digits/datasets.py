@@ -34,26 +34,27 @@ def digit_ingest(
     """Decode delivered scans into the dataset ``images``, a folder per split, and set the rest aside.
 
     Reads the folder ``files`` (``<split>/<label>/<name>``) if given, else the scans table. Scans that
-    are already stored are skipped, so a rerun stores nothing twice. Returns all stored images and
-    this delivery's rejected scans.
+    are already stored are skipped, so a rerun stores nothing twice. Returns the images and the rejected
+    scans of all deliveries so far. A scan that is delivered again in good order counts as an image.
     """
     scans = read_image_folder(spark, files) if files else read_table(spark, data_dir, "digit_scans")
     results = results_folder(spark, results_dir, "digit_ingest")
     images = StoredTable(results / "images", partition_by=["split"])
-    rejected = StoredTable(results / "rejected")
+    rejected = StoredTable(results / "rejected", keys=["scan_id"])
     scans = scans.dropDuplicates(["scan_id"])
     if images.exists:
         scans = scans.join(images.read(), "scan_id", "left_anti")
     decoded = checkpointed(decode_scans(scans))
     is_good = F.col("status") == "ok"
-    rejected.replace(decoded.where(~is_good).drop("pixels"))
+    rejected.add(decoded.where(~is_good).drop("pixels"))
     images.add(decoded.where(is_good).drop("status").withColumn("grid", reshape("pixels", (1, SIDE, SIDE))))
 
     # An empty split name is read back from its folder as null.
     stored = images.read().fillna({"split": ""})
     counts = dict(stored.groupBy("split").count().collect())
     results.write_json("dataset.json", {"schema": stored.schema.jsonValue(), "splits": counts})
-    everything = stored.withColumn("status", F.lit("ok")).unionByName(rejected.read(), allowMissingColumns=True)
+    unmended = rejected.read().join(stored, "scan_id", "left_anti")
+    everything = stored.withColumn("status", F.lit("ok")).unionByName(unmended, allowMissingColumns=True)
     return everything.select(*decoded.columns, "grid")
 
 
@@ -72,14 +73,9 @@ def write_splits(spark: SparkSession, data_dir: Location, results_dir: Location
 def scan_dataset(
     spark: SparkSession,
     data_dir: Location,
-    results_dir: Location | None = None,
     *,
     split: str = "test",
     columns: Sequence[str] = ("image_id", "label", "pixels"),
 ) -> DataFrame:
-    """Export all images as the Arrow dataset folder ``dataset``, and read one split's columns back."""
-    images = read_images(spark, data_dir)
-    folder = results_folder(spark, results_dir, "scan_dataset") / "dataset"
-    if split not in write_dataset(images, folder):
-        return local_table(spark, [], images.select(*columns).schema)
-    return read_dataset(spark, folder, split, columns)
+    """Read some columns of one split of an Arrow dataset folder."""
+    return read_dataset(spark, data_dir, split, columns)

@@ -28,8 +28,6 @@ _REBUILT = f"""{_CODES}, rebuilt AS (
         ) USING (image_id, pixel)
     )"""
 
-TEST_IMAGES = "SELECT image_id, label, pixels FROM digit_images WHERE split = 'test'"
-
 SPLIT_SIZES = "SELECT split, count(*) AS n FROM digit_images GROUP BY split"
 
 NESTED_IMAGES = f"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from fitloom.operators.encoder import ConvEncoder
 from fitloom.operators.kmeans import Centres, fit_kmeans, point_blocks
 from fitloom.operators.mixture import assess, refine, start_from_kmeans
 from fitloom.operators.moments import group_covariances
+from fitloom.operators.partitioning import spread
 from fitloom.operators.pca import PcaFit, Projection, fit_pca
 from fitloom.plans.digits.data import (
     SEED,
@@ -25,9 +27,9 @@ from fitloom.plans.digits.data import (
     usable_images,
 )
 from fitloom.plans.digits.evaluation import pixel_space_scores
-from fitloom.sources.folders import Location, results_folder
+from fitloom.sources.folders import Folder, Location, results_folder
 from fitloom.sources.models import ModelStore
-from fitloom.sources.reports import report_left_out
+from fitloom.sources.reports import report_counts
 from fitloom.sources.tables import local_table
 
 
@@ -42,7 +44,7 @@ def digit_cluster_train_pca(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit principal components and a Gaussian mixture on them; save both to a new dated folder."""
-    projection = _training_pca(spark, data_dir, dimensions).projection
+    projection = require_pca(usable_images(spark, data_dir, "train"), dimensions).projection
     return _train(spark, data_dir, results_dir, "pca", projection, clusters, iterations, seed)
 
 
@@ -76,8 +78,8 @@ def mixture_on_saved_projection(
     return _train(spark, data_dir, results_dir, "pca", projection, clusters, iterations, seed)
 
 
-def _training_pca(spark: SparkSession, data_dir: Location, dimensions: int) -> PcaFit:
-    if fit := fit_pca(usable_images(spark, data_dir, "train"), "pixels", dimensions):
+def require_pca(images: DataFrame, dimensions: int) -> PcaFit:
+    if fit := fit_pca(images, "pixels", dimensions):
         return fit
     raise ValueError("there are no training rows")
 
@@ -93,15 +95,25 @@ def _train(
     seed: int,
 ) -> DataFrame:
     results = results_folder(spark, results_dir, "digit_clusters").dated()
+    config = {"data_dir": data_dir, "route": route, "clusters": clusters, "iterations": iterations, "seed": seed}
+    return train_clusterer(read_images(spark, data_dir, "train"), results, reducer, config)
+
+
+def train_clusterer(
+    images: DataFrame, results: Folder, reducer: Projection | ConvEncoder, config: Mapping[str, Any]
+) -> DataFrame:
+    """Fit a mixture to the complete images' codes and save it with the reducer; one row per cluster.
+
+    ``config`` holds the ``route``, ``clusters``, ``iterations`` and ``seed``, and is saved too.
+    """
     dimensions = reducer.sizes["dimensions"]
-    config = {"data_dir": data_dir, "route": route, "dimensions": dimensions, "clusters": clusters}
-    config |= {"iterations": iterations, "seed": seed}
+    config = {**config, "dimensions": dimensions}
     results.write_json("config.json", config)
-    report_left_out(results, read_images(spark, data_dir, "train"), is_usable())
-    with point_blocks(usable_images(spark, data_dir, "train"), "image_id", reducer.code("pixels"), seed) as blocks:
-        (mixture,) = refine(blocks, [start_from_kmeans(blocks, dimensions, clusters)], iterations)
+    with point_blocks(spread(images.where(is_usable())), "image_id", reducer.code("pixels"), config["seed"]) as blocks:
+        report_counts(results, images.count(), blocks.count)
+        (mixture,) = refine(blocks, [start_from_kmeans(blocks, dimensions, config["clusters"])], config["iterations"])
         counts, log_likelihood = assess(blocks, mixture)
-    Clusterer(reducer, mixture).save(ModelStore.in_results(results), route, config)
+    Clusterer(reducer, mixture).save(ModelStore.in_results(results), config["route"], config)
     rows = [
         (cluster, weight, mean, cov.ravel(), count, blocks.count, log_likelihood)
         for cluster, (weight, mean, cov, count) in enumerate(zip(mixture.pi, mixture.means, mixture.covs, counts))
@@ -110,7 +122,7 @@ def _train(
         "cluster int, weight double, mean array<double>, cov array<double>, n_images bigint, "
         "train_rows bigint, log_likelihood double"
     )
-    return local_table(spark, rows, schema)
+    return local_table(results.spark, rows, schema)
 
 
 def embedding_dim_sweep(
@@ -128,8 +140,8 @@ def embedding_dim_sweep(
     A shorter code is the start of a longer one, so all candidates share one PCA and every EM pass.
     """
     results = results_folder(spark, results_dir, "embedding_dim_sweep")
-    pca = _training_pca(spark, data_dir, max(dimensions))
     train, test = (usable_images(spark, data_dir, split) for split in ("train", "test"))
+    pca = require_pca(train, max(dimensions))
     with point_blocks(train, "image_id", pca.projection.code("pixels"), seed) as blocks:
         mixtures = refine(blocks, [start_from_kmeans(blocks, size, clusters) for size in dimensions], iterations)
     assignments = {}

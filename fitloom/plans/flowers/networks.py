@@ -11,9 +11,9 @@ from fitloom.functions.numeric import argmax
 from fitloom.functions.tensors import assemble, mean_squared_difference, one_hot
 from fitloom.operators.descent import Schedule, descend, total_gradient
 from fitloom.operators.metrics import accuracy
-from fitloom.operators.networks import SigmoidNetwork, SoftmaxClassifier
+from fitloom.operators.networks import STALLED_IMPROVEMENT, SigmoidNetwork, SoftmaxClassifier
 from fitloom.operators.partitioning import spread
-from fitloom.operators.scaling import fit_standard
+from fitloom.operators.scaling import Scaler, fit_standard
 from fitloom.plans.flowers.preparation import CLASSES, MEASUREMENTS, SEED, is_usable, usable_samples
 from fitloom.sources.folders import Folder, Location, results_folder
 from fitloom.sources.models import ModelStore
@@ -29,6 +29,12 @@ def load_network(spark: SparkSession, data_dir: Location, models: Location | Non
     return store.load(name, SigmoidNetwork, inputs=len(MEASUREMENTS), outputs=CLASSES)
 
 
+def saved_scaler(spark: SparkSession, data_dir: Location, models: Location | None) -> Scaler | None:
+    """The scaling that a network was trained with. One from elsewhere has none, and takes the scored table's."""
+    store = ModelStore.for_input(spark, data_dir, models)
+    return store.load_if_saved("flower_scaler", Scaler, features=len(MEASUREMENTS))
+
+
 def flower_network_train_evaluate(
     spark: SparkSession,
     data_dir: Location,
@@ -67,9 +73,9 @@ def flower_network_train_evaluate(
 
 
 def network_loss_curve(
-    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, epochs: int = 50
+    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, epochs: int = 1000
 ) -> DataFrame:
-    """Make a short trial of the sigmoid network's training and return each epoch's loss."""
+    """Train and save the sigmoid network, and return each epoch's loss, to judge how the training went."""
     results = results_folder(spark, results_dir, "network_loss_curve")
     flower_network_train_evaluate(spark, data_dir, results, epochs=epochs)
     return StoredTable(results / "losses").read()
@@ -82,6 +88,7 @@ def flower_classifier_train_evaluate(
     *,
     hidden: Sequence[int] = (10, 10),
     max_iterations: int = 1000,
+    tolerance: float = STALLED_IMPROVEMENT,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a softmax network with two hidden layers, report on its training, and predict the test samples."""
@@ -89,9 +96,8 @@ def flower_classifier_train_evaluate(
     report_left_out(results, read_table(spark, data_dir, "flower_samples"), is_usable())
     samples, _ = usable_samples(spark, data_dir, seed)
     training = spread(samples.where(~F.col("is_test")))
-    classifier = SoftmaxClassifier.fit(
-        training, MEASUREMENTS, "target", classes=CLASSES, hidden=hidden, max_iterations=max_iterations, seed=seed
-    )
+    settings = {"hidden": hidden, "max_iterations": max_iterations, "tolerance": tolerance, "seed": seed}
+    classifier = SoftmaxClassifier.fit(training, MEASUREMENTS, "target", classes=CLASSES, **settings)
     results.write_json("training.json", classifier.report())
     scored = classifier.predict(samples.where("is_test"))
     return _with_accuracy(results, scored.select("sample_id", "target", "predicted"))
@@ -112,7 +118,8 @@ def mlp_predict(spark: SparkSession, data_dir: Location, *, models: Location | N
     """Classify every flower with the saved network, by its first confident output and by its strongest."""
     network = load_network(spark, data_dir, models)
     samples = read_table(spark, data_dir, "flower_samples")
-    scored = network.forward(fit_standard(samples, MEASUREMENTS).transform(samples, MEASUREMENTS), MEASUREMENTS)
+    scaler = saved_scaler(spark, data_dir, models) or fit_standard(samples, MEASUREMENTS)
+    scored = network.forward(scaler.transform(samples, MEASUREMENTS), MEASUREMENTS)
     classes = {"predicted": network.first_confident(), "strongest": argmax(network.output_columns)}
     return scored.select("sample_id", *network.output_columns).withColumns(classes)
 
@@ -120,14 +127,16 @@ def mlp_predict(spark: SparkSession, data_dir: Location, *, models: Location | N
 def network_error_by_class(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
     """Give the mean squared error between the saved network's outputs and the one-hot target, per class."""
     network = load_network(spark, data_dir, models)
-    scored = network.forward(usable_samples(spark, data_dir)[0], MEASUREMENTS)
+    samples, _ = usable_samples(spark, data_dir, scaler=saved_scaler(spark, data_dir, models))
+    scored = network.forward(samples, MEASUREMENTS)
     error = mean_squared_difference(assemble(network.output_columns), one_hot("target", CLASSES))
     return scored.groupBy("target").agg(F.count("*").alias("n"), F.avg(error).alias("mse"))
 
 
 def mlp_gradient(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
     """Give the saved network's loss on all usable flowers and the summed gradient of each parameter."""
-    network, (samples, _) = load_network(spark, data_dir, models), usable_samples(spark, data_dir)
+    network = load_network(spark, data_dir, models)
+    samples, _ = usable_samples(spark, data_dir, scaler=saved_scaler(spark, data_dir, models))
     n, error, gradient = total_gradient(samples, MEASUREMENTS, "target", network.objective(), network.flatten())
     rows = [
         (name, place, slope, n, error / (CLASSES * n) if n else None)

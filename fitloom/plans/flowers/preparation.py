@@ -26,10 +26,12 @@ def is_usable() -> Column:
     return all_of(map(is_finite, MEASUREMENTS)) & F.col("target").between(0, CLASSES - 1)
 
 
-def usable_samples(spark: SparkSession, data_dir: Location, seed: int = SEED) -> tuple[DataFrame, Scaler]:
-    """The usable samples, standardised among themselves and marked ``is_test``, and their scaler."""
+def usable_samples(
+    spark: SparkSession, data_dir: Location, seed: int = SEED, scaler: Scaler | None = None
+) -> tuple[DataFrame, Scaler]:
+    """The usable samples marked ``is_test``, standardised by ``scaler`` or else among themselves, and that scaler."""
     usable = read_table(spark, data_dir, "flower_samples").where(is_usable())
-    scaler = fit_standard(usable, MEASUREMENTS)
+    scaler = scaler or fit_standard(usable, MEASUREMENTS)
     is_test = fold_of(seed, ["sample_id"]) >= FIRST_TEST_FOLD
     return scaler.transform(usable, MEASUREMENTS).withColumn("is_test", is_test), scaler
 

@@ -14,6 +14,7 @@ from fitloom.plans.timings.classifier import (
     threshold_label,
 )
 from fitloom.plans.timings.custom import fit_custom, score_custom
+from fitloom.plans.timings.folders import timing_folder_train_evaluate
 from fitloom.plans.timings.preparation import (
     assemble_features,
     assign_batches,
@@ -34,7 +35,13 @@ from fitloom.plans.timings.regression import (
     runtime_regression_evaluate,
     runtime_regression_train,
 )
-from fitloom.plans.timings.ridge import final_model_publish, ridge_fit, ridge_penalty_search, scaling_comparison
+from fitloom.plans.timings.ridge import (
+    feature_elimination,
+    final_model_publish,
+    ridge_fit,
+    ridge_penalty_search,
+    scaling_comparison,
+)
 
 __all__ = [
     "assemble_features",
@@ -43,6 +50,7 @@ __all__ = [
     "classifier_loss_by_fold",
     "classifier_loss_curve",
     "describe_columns",
+    "feature_elimination",
     "final_model_publish",
     "fit_custom",
     "learning_rate_sweep",
@@ -69,5 +77,6 @@ __all__ = [
     "slow_kernel_classifier_evaluate",
     "slow_kernel_classifier_train",
     "threshold_label",
+    "timing_folder_train_evaluate",
     "train_val_test_split",
 ]

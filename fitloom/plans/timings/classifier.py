@@ -24,6 +24,7 @@ from fitloom.plans.timings.data import (
     VALIDATION_FOLD,
     Timings,
     read_timings,
+    saved_scaler,
     timings_for_training,
     usable_timings,
 )
@@ -99,9 +100,9 @@ def slow_kernel_classifier_train(
 
 
 def classifier_loss_curve(
-    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, steps: int = 50
+    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, steps: int = 1000
 ) -> DataFrame:
-    """Make a short trial of the classifier's training and return each step's loss, to judge its settings."""
+    """Train and save the classifier, and return each step's loss, to judge how the training went."""
     results = results_folder(spark, results_dir, "classifier_loss_curve")
     slow_kernel_classifier_train(spark, data_dir, results, steps=steps)
     return StoredTable(results / "losses").read()
@@ -122,7 +123,8 @@ def slow_kernel_classifier_evaluate(
     config |= {"data_dir": data_dir, "models": store.folder, "model": model}
     results = results_folder(spark, results_dir, "slow_kernel_classifier_evaluate").dated()
     results.write_json("config.json", config)
-    test = labelled(usable_timings(spark, data_dir, config["seed"]).test, config["threshold"])
+    timings = usable_timings(spark, data_dir, config["seed"], saved_scaler(spark, data_dir, models))
+    test = labelled(timings.test, config["threshold"])
     measures = binary_metrics(test.withColumn("probability", classifier.probability(SETTINGS)), "probability", "label")
     return write_measures(results, measures.withColumnRenamed("n_positive", "n_slow"))
 
@@ -130,13 +132,15 @@ def slow_kernel_classifier_evaluate(
 def logistic_predict(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
     """Give every setup its probability of being slow under the saved classifier, and the class it implies."""
     probability = load_classifier(spark, data_dir, models).probability(SETTINGS)
-    scored = Timings.scale(read_timings(spark, data_dir)).rows.select("timing_id", probability.alias("probability"))
+    timings = Timings.scale(read_timings(spark, data_dir), saved_scaler(spark, data_dir, models))
+    scored = timings.rows.select("timing_id", probability.alias("probability"))
     return scored.withColumn("predicted", exceeds("probability", 0.5))
 
 
 def _measures_by(spark: SparkSession, data_dir: Location, models: Location | None, group: str) -> DataFrame:
     probability = load_classifier(spark, data_dir, models).probability(SETTINGS)
-    scored = labelled(usable_timings(spark, data_dir).rows, SLOW_THRESHOLD).withColumn("probability", probability)
+    timings = usable_timings(spark, data_dir, scaler=saved_scaler(spark, data_dir, models))
+    scored = labelled(timings.rows, SLOW_THRESHOLD).withColumn("probability", probability)
     return binary_metrics(scored, "probability", "label", [group])
 
 
@@ -155,7 +159,8 @@ def classifier_accuracy_by_class(
 def logistic_gradient(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
     """Show how far the saved classifier is from its optimum, by the mean loss's gradient per parameter."""
     beta = load_classifier(spark, data_dir, models).beta
-    timings = labelled(usable_timings(spark, data_dir).rows, SLOW_THRESHOLD)
+    scaler = saved_scaler(spark, data_dir, models)
+    timings = labelled(usable_timings(spark, data_dir, scaler=scaler).rows, SLOW_THRESHOLD)
     n, loss, gradient = total_gradient(timings, SETTINGS, "label", cross_entropy_objective, beta)
     rows = [(name, slope / n, n, loss / n) for name, slope in zip(PARAMETERS, gradient) if n]
     return local_table(spark, rows, "name string, gradient double, n bigint, log_loss double")

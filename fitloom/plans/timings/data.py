@@ -11,6 +11,7 @@ from fitloom.functions.draws import fold_of
 from fitloom.functions.numeric import all_of, is_positive, log_positive
 from fitloom.operators.scaling import Scaler, fit_minmax
 from fitloom.sources.folders import Folder, Location
+from fitloom.sources.models import ModelStore
 from fitloom.sources.reports import report_left_out
 from fitloom.sources.tables import read_table, require_columns
 
@@ -34,8 +35,8 @@ class Timings:
     scaler: Scaler
 
     @classmethod
-    def scale(cls, rows: DataFrame) -> Timings:
-        scaler = fit_minmax(rows, SETTINGS)
+    def scale(cls, rows: DataFrame, scaler: Scaler | None = None) -> Timings:
+        scaler = scaler or fit_minmax(rows, SETTINGS)
         return cls(scaler.transform(rows, SETTINGS), scaler)
 
     @property
@@ -63,9 +64,15 @@ def read_timings(spark: SparkSession, data_dir: Location, seed: int = SEED) -> D
     return read_table(spark, data_dir, "kernel_timings").withColumns(derived)
 
 
-def usable_timings(spark: SparkSession, data_dir: Location, seed: int = SEED) -> Timings:
-    """The usable timings, scaled by their own ranges."""
-    return Timings.scale(read_timings(spark, data_dir, seed).where(is_usable()))
+def usable_timings(spark: SparkSession, data_dir: Location, seed: int = SEED, scaler: Scaler | None = None) -> Timings:
+    """The usable timings, scaled by ``scaler`` or else by their own ranges."""
+    return Timings.scale(read_timings(spark, data_dir, seed).where(is_usable()), scaler)
+
+
+def saved_scaler(spark: SparkSession, data_dir: Location, models: Location | None) -> Scaler | None:
+    """The scaling that models were trained with. Those from elsewhere have none, and take the scored table's."""
+    store = ModelStore.for_input(spark, data_dir, models)
+    return store.load_if_saved("settings_scaler", Scaler, features=len(SETTINGS))
 
 
 def timings_for_training(results: Folder, data_dir: Location, seed: int) -> Timings:

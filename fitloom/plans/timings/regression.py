@@ -18,6 +18,7 @@ from fitloom.plans.timings.data import (
     Timings,
     is_usable,
     read_timings,
+    saved_scaler,
     timings_for_training,
     usable_timings,
 )
@@ -73,9 +74,9 @@ def runtime_regression_train(
 
 
 def regression_loss_curve(
-    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, epochs: int = 10
+    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, epochs: int = 100
 ) -> DataFrame:
-    """Make a short trial of the mini-batch training and return each step's loss, to judge its settings."""
+    """Train and save the regression, and return each step's loss, to judge how the training went."""
     results = results_folder(spark, results_dir, "regression_loss_curve")
     runtime_regression_train(spark, data_dir, results, epochs=epochs)
     return StoredTable(results / "losses").read()
@@ -95,7 +96,7 @@ def runtime_regression_evaluate(
     config = {"task": TASK, "seed": SEED, **config, "data_dir": data_dir, "models": store.folder, "model": model}
     results = results_folder(spark, results_dir, "runtime_regression_evaluate").dated()
     results.write_json("config.json", config)
-    test = usable_timings(spark, data_dir, config["seed"]).test
+    test = usable_timings(spark, data_dir, config["seed"], saved_scaler(spark, data_dir, models)).test
     scored = test.withColumn("prediction", regression.prediction(SETTINGS))
     return write_measures(results, metrics.regression_metrics(scored, "prediction", "log_run_time"))
 
@@ -103,7 +104,8 @@ def runtime_regression_evaluate(
 def linear_predict(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
     """Predict the log run time of every setup with the saved regression, with the residual where measured."""
     prediction = load_regression(spark, data_dir, models).prediction(SETTINGS)
-    scored = Timings.scale(read_timings(spark, data_dir)).rows.withColumn("prediction", prediction)
+    timings = Timings.scale(read_timings(spark, data_dir), saved_scaler(spark, data_dir, models))
+    scored = timings.rows.withColumn("prediction", prediction)
     return scored.select("timing_id", "prediction", (F.col("log_run_time") - F.col("prediction")).alias("residual"))
 
 
@@ -111,7 +113,7 @@ def scored_timings(spark: SparkSession, data_dir: Location, models: Location | N
     """The usable timings with the saved regression's ``prediction``, and their raw settings as ``raw``."""
     prediction = load_regression(spark, data_dir, models).prediction(SETTINGS)
     usable = read_timings(spark, data_dir).where(is_usable()).withColumn("raw", F.struct(*SETTINGS))
-    return Timings.scale(usable).rows.withColumn("prediction", prediction)
+    return Timings.scale(usable, saved_scaler(spark, data_dir, models)).rows.withColumn("prediction", prediction)
 
 
 def regression_metrics_by_fold(spark: SparkSession, data_dir: Location, *, models: Location | None = None) -> DataFrame:
@@ -133,6 +135,7 @@ def linear_gradient(
 ) -> DataFrame:
     """Show how far the saved regression is from the ridge optimum, by the gradient of each parameter."""
     model = load_regression(spark, data_dir, models)
-    n, mse, gradient = ridge_gradient(usable_timings(spark, data_dir).rows, SETTINGS, "log_run_time", model, l2)
+    timings = usable_timings(spark, data_dir, scaler=saved_scaler(spark, data_dir, models))
+    n, mse, gradient = ridge_gradient(timings.rows, SETTINGS, "log_run_time", model, l2)
     rows = [(name, slope, n, mse) for name, slope in zip(PARAMETERS, gradient)]
     return local_table(spark, rows, "name string, gradient double, n bigint, mse double")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.linear import Fit, measure_fit, solve_ridge
+from fitloom.operators.linear import Fit, LinearModel, measure_fit, solve_ridge
 from fitloom.operators.moments import Moments, moments, moments_by
 from fitloom.operators.scaling import Scaler, fit_minmax
 from fitloom.plans.timings.data import (
@@ -30,6 +30,9 @@ from fitloom.sources.tables import local_table
 
 COLUMNS = (*SETTINGS, "log_run_time")
 
+# Errors this close together are tied.
+SAME_ERROR = 1e-12
+
 
 def split_moments(rows: DataFrame) -> tuple[Moments, Moments, Moments]:
     """The moments of the training, validation and test rows."""
@@ -97,6 +100,28 @@ def scaling_comparison(spark: SparkSession, data_dir: Location, *, l2: float = 1
     return local_table(spark, rows, "scaling string, n_test bigint, mse double, relative_error double, r2 double")
 
 
+def feature_elimination(spark: SparkSession, data_dir: Location, *, l2: float = 10.0, seed: int = SEED) -> DataFrame:
+    """Drop the setting that the validation error misses least, one after another, and measure each smaller model."""
+    train, validation, test = split_moments(usable_timings(spark, data_dir, seed).rows)
+
+    def errors(settings: Sequence[str]) -> list[float | None]:
+        places, weight = [SETTINGS.index(name) for name in settings], np.zeros(len(SETTINGS))
+        if places:
+            weight[places] = solve_ridge(train.of_columns([*places, -1]), l2).weight
+        model = LinearModel(weight, [train.mean[-1] - train.mean[:-1] @ weight])
+        return [measure_fit(model, held_out).mse for held_out in (validation, test)]
+
+    kept = list(SETTINGS) if train.n and validation.n else []
+    rows = [(len(kept), None, *errors(kept))] if kept else []
+    while kept:
+        trials = {name: errors([other for other in kept if other != name]) for name in kept}
+        lowest = min(error for error, _ in trials.values())
+        dropped = next(name for name in kept if trials[name][0] <= lowest + SAME_ERROR)
+        kept.remove(dropped)
+        rows.append((len(kept), dropped, *trials[dropped]))
+    return local_table(spark, rows, "n_features int, dropped string, val_mse double, test_mse double")
+
+
 def final_model_publish(
     spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, l2: float = 10.0
 ) -> DataFrame:

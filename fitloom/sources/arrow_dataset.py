@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
+from itertools import accumulate
 from typing import Any
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -36,7 +39,7 @@ def write_dataset(rows: DataFrame, path: Location, split: str = "split") -> dict
     """Store rows with a subfolder per value of ``split``, and give each split's row count.
 
     Files have unique names and count only once the metadata lists them, so the leftovers of a lost
-    task or of an earlier write are never read.
+    task or of an earlier write are never read. They are listed in the order of the rows.
     """
     folder = Folder(rows.sparkSession, path)
     uri = folder.uri
@@ -45,7 +48,7 @@ def write_dataset(rows: DataFrame, path: Location, split: str = "split") -> dict
 
     def write_files(batches):
         file_system, root = _open_uri(uri)
-        name, writers, counts = f"data-{uuid.uuid4().hex}.arrow", {}, {}
+        name, writers, counts = f"data-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.arrow", {}, {}
         with ExitStack() as stack:
             for batch in batches:
                 for value in pc.unique(batch[split]).to_pylist():
@@ -73,10 +76,11 @@ def write_dataset(rows: DataFrame, path: Location, split: str = "split") -> dict
 
 
 def read_dataset(
-    spark: SparkSession, path: Location, split: str, columns: Sequence[str] | None = None
+    spark: SparkSession, path: Location, split: str, columns: Sequence[str] | None = None, place: str | None = None
 ) -> DataFrame:
     """Read the files listed for one split, a task per file.
 
+    ``place`` names a last column that numbers the rows from 0 across the files, at the cost of a counting pass.
     Refuses an unknown split or column, a missing file, and a file that differs from the stored schema.
     """
     folder = Folder(spark, path)
@@ -96,17 +100,34 @@ def read_dataset(
     schema = from_arrow_schema(pa.schema({name: _signed(stored.field(name).type) for name in columns}))
     wanted = to_arrow_schema(schema)
 
-    def read_files(batches):
+    def stored_batches(name: str) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_uri(uri)
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with file_system.open_input_stream(f"{root}/{name}") as source, pa.ipc.open_stream(source) as reader:
-                if {field.name: field.type for field in reader.schema} != dict(zip(stored.names, stored.types)):
-                    raise ValueError(f"{root}/{name} differs from the stored schema")
-                for batch in reader:
-                    yield batch.select(columns).cast(wanted)
-
-    files = local_table(spark, enumerate(names), "place int, file string")
-    return files.repartitionById(max(1, len(names)), "place").mapInArrow(read_files, schema)
+        with file_system.open_input_stream(f"{root}/{name}") as source, pa.ipc.open_stream(source) as reader:
+            if {field.name: field.type for field in reader.schema} != dict(zip(stored.names, stored.types)):
+                raise ValueError(f"{root}/{name} differs from the stored schema")
+            yield from reader
+
+    def count_rows(batches):
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield pa.record_batch({"number": [file["number"]], "n": [sum(map(len, stored_batches(file["name"])))]})
+
+    def read_files(batches):
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            end = file["first_place"]
+            for batch in stored_batches(file["name"]):
+                batch, end = batch.select(columns).cast(wanted), end + len(batch)
+                yield batch.append_column(place, pa.array(np.arange(end - len(batch), end))) if place else batch
+
+    def task_per_file(first_places: Sequence[int]) -> DataFrame:
+        files = zip(range(len(names)), names, first_places)
+        listed = local_table(spark, files, "number int, name string, first_place bigint")
+        return listed.repartitionById(max(1, len(names)), "number")
+
+    files = task_per_file([0] * len(names))
+    if not place:
+        return files.mapInArrow(read_files, schema)
+    sizes = [n for _, n in sorted(files.mapInArrow(count_rows, "number bigint, n bigint").collect())]
+    return task_per_file([0, *accumulate(sizes)]).mapInArrow(read_files, schema.add(place, "long"))
 
 
 def _open_uri(uri: str) -> tuple[FileSystem, str]:

@@ -62,6 +62,10 @@ class ModelStore:
         """Load a model, refusing one that is missing, misshapen or not of the given sizes."""
         return self.load_with_config(name, kind, **sizes)[0]
 
+    def load_if_saved(self, name: str, kind: type[M], **sizes: int) -> M | None:
+        """Like ``load``, but gives None if the store has no model of that name."""
+        return None if self.tensors().where(F.col("model_name") == name).isEmpty() else self.load(name, kind, **sizes)
+
     def load_with_config(
         self, name: str, kind: type[M], task: str | None = None, **sizes: int
     ) -> tuple[M, dict[str, Any]]:

@@ -17,7 +17,11 @@ log = logging.getLogger("fitloom")
 
 def report_left_out(results: Folder, rows: DataFrame, is_used: Column) -> None:
     """Log how many input rows a job can't use, and keep the counts in ``input_rows.json``."""
-    total, used = rows.agg(F.count("*"), F.count_if(is_used)).first()
+    report_counts(results, *rows.agg(F.count("*"), F.count_if(is_used)).first())
+
+
+def report_counts(results: Folder, total: int, used: int) -> None:
+    """Like ``report_left_out``, for a job that knows both counts."""
     results.write_json("input_rows.json", {"read": total, "used": used, "left_out": total - used})
     log.info("left out %d of %d input rows; results go to %s", total - used, total, results.path)
 

@@ -1,7 +1,9 @@
 """The digit jobs against NumPy versions, exact round trips and the properties that a good fit has."""
 
 import math
+import os
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,7 +17,7 @@ from fitloom.plans import digits
 from fitloom.sources.models import ModelStore
 from tests import brute_force
 from tests.brute_force import davies_bouldin, em_step, log_densities, neighbours_kept, posterior, principal_axes
-from tests.helpers import assert_rows, document, stored
+from tests.helpers import Data, assert_rows, document, stored
 from tests.made_up import png_file
 
 
@@ -233,25 +235,26 @@ def test_synthetic_test_set(spark, data, used):
     assert_drawn_from_the_mixture(rows, used)
 
 
-def test_diffusion_draws_recognisable_and_varied_digits(spark, data, used, tmp_path):
-    real = [used.pixels[used.train & (used.labels == label)] for label in range(10)]
-    means = np.array([group.mean(axis=0) for group in real])
-    rows = sorted(digits.digit_generate_diffusion(spark, data, tmp_path).collect())
-    drawn = [np.reshape([row.pixels for row in rows if row.label == label], (-1, 784)) for label in range(10)]
-
-    def recognised(groups):
-        guesses = [np.linalg.norm(group[:, None] - means, axis=2).argmin(axis=1) for group in groups]
-        return np.concatenate([guess == label for label, guess in enumerate(guesses)]).mean()
-
-    assert [len(group) for group in drawn] == [len(group) for group in real]
-    assert recognised(drawn) >= recognised(real) - 0.1
-    assert 0.4 < sum(group.var(axis=0).sum() for group in drawn) / sum(group.var(axis=0).sum() for group in real) < 1.2
-    assert sorted(digits.digit_generate_diffusion(spark, data, models=tmp_path / "models").collect()) == rows
+def test_diffusion_draws_recognisable_and_varied_digits(spark, tmp_path):
+    data = Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    whole = [row for row in data.rows("digit_images") if len(row.pixels or ()) == 784 and None not in row.pixels]
+    means = np.array([np.mean([row.pixels for row in whole if row.label == label], axis=0) for label in range(10)])
+    rows = sorted(digits.digit_generate_diffusion(spark, data, tmp_path, labels=range(10), counts=[8] * 10).collect())
+    drawn = np.reshape([row.pixels for row in rows], (-1, 784))
+    assert [row[:2] for row in rows] == [(label, number + 1) for label in range(10) for number in range(8)]
+    assert len(np.unique(drawn, axis=0)) == 80
+    assert np.mean(np.linalg.norm(drawn[:, None] - means, axis=2).argmin(axis=1) == np.arange(80) // 8) >= 0.85
+    assert sorted(digits.digit_generate_diffusion(spark, data, labels=[0], counts=[2]).collect()) == rows[:2]
+    with pytest.raises(ValueError, match="distinct labels from 0 to 9"):
+        digits.digit_generate_diffusion(spark, data, labels=[10], counts=[1])
 
 
 def test_ingest_stores_good_scans_once_and_sets_the_rest_aside(spark, made_up, tmp_path):
     scans = made_up.table("digit_scans")
-    digits.digit_ingest(spark, made_up.changed(tmp_path / "early", digit_scans=scans[:20]), tmp_path)
+    for parity in (0, 1):
+        delivery = scans.filter(pc.bit_wise_and(pc.field("scan_id"), 1) == parity)
+        so_far = digits.digit_ingest(spark, made_up.changed(tmp_path / f"part{parity}", digit_scans=delivery), tmp_path)
+    assert so_far.where("status != 'ok'").count() == 6
     rows = sorted(digits.digit_ingest(spark, made_up, tmp_path).collect())
     assert [row.status for row in rows] == ["ok"] * 30 + ["missing"] * 2 + ["unreadable"] * 2 + ["wrong_format"] * 2
     for row, scan in zip(rows[:30], made_up.rows("digit_scans", unique_by=["scan_id"])):
@@ -277,6 +280,8 @@ def test_jobs_run_on_ingested_and_exported_images(spark, made_up, tmp_path):
     digits.digit_ingest(spark, made_up, tmp_path / "ingested")
     assert digits.gmm_predict(spark, tmp_path / "ingested", models=models).dropna().count() == 30
     digits.write_splits(spark, made_up, tmp_path / "exported")
+    test_ids = [(row.image_id,) for row in made_up.rows("digit_images") if row.split == "test"]
+    assert_rows(digits.scan_dataset(spark, tmp_path / "exported/dataset", columns=["image_id"]), test_ids)
     from_dataset = digits.cluster_label_map(spark, tmp_path / "exported/dataset", models=models)
     assert_rows(from_dataset, digits.cluster_label_map(spark, made_up).collect())
 
@@ -288,7 +293,6 @@ def test_too_few_distinct_images(spark, made_up, tmp_path):
     with pytest.raises(ValueError, match="fewer distinct points"):
         digits.digit_cluster_train_encoder(spark, data)
     assert digits.kmeans_fit(spark, data).where("distance > 1e-6").isEmpty()
-    assert digits.scan_dataset(spark, data).count() == 0
     assert_rows(digits.digit_cluster_evaluate(spark, data), [("pca", 0, 0, None), ("encoder", 0, 0, None)])
     single = made_up.changed(tmp_path / "single", digit_images=images[:1])
     assert digits.pca_fit(spark, single).count() == 0

@@ -5,12 +5,13 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from fitloom.plans import flowers
 from fitloom.plans.flowers.preparation import MEASUREMENTS
-from tests.brute_force import network_gradient, network_outputs
-from tests.helpers import assert_rows, document, folds, is_finite, stored
+from tests.brute_force import network_gradient, network_outputs, with_ones
+from tests.helpers import assert_rows, document, folds, is_finite, md5, stored
 
 TENSORS = ("w1", "b1", "w2", "b2")
 
@@ -42,6 +43,31 @@ def test_network_training_equals_plain_descent(spark, data, used, length, tmp_pa
     assert document(tmp_path / "measures.json")["accuracy"] == pytest.approx(right)
     assert_rows(flowers.network_loss_curve(spark, data, epochs=3), enumerate(losses[:3]))
 
+    first = data.table("flower_samples").filter(pc.field("sample_id") == expected[0][0])
+    alone = data.changed(tmp_path / "alone", flower_samples=first)
+    scored = flowers.network_outputs(spark, alone, models=tmp_path / "models")
+    assert_rows(scored, [(expected[0][0], *outputs[0])], rel=1e-7)
+
+
+def test_several_targets_equal_taking_the_steps_one_by_one(spark, data, length, tmp_path):
+    samples = data.rows("flower_samples", unique_by=["sample_id"])
+    table = [(row.sample_id, *[getattr(row, name) for name in MEASUREMENTS]) for row in samples]
+    ids, raw, y = np.hsplit(np.array([row for row in table if is_finite(*row)]), [1, 3])
+    x, n = with_ones((raw - raw.mean(axis=0)) / raw.std(axis=0)), len(ids) * 9 // 10
+    epochs, size, parameters, losses = length(6, 100), length(300, 4096), np.zeros((3, 2)), []
+    for epoch in range(epochs):
+        order = np.argsort([md5(123, epoch, int(key)) for key in ids[:n, 0]])
+        for batch in np.split(order, range(size, n, size)):
+            error, rate = x[batch] @ parameters - y[batch], max(0.0001, 0.01 * 0.99 ** (len(losses) // 10))
+            losses.append(np.mean(error**2))
+            parameters = parameters - rate * (2 * x[batch].T @ error / len(batch) + [[20], [20], [0]] * parameters)
+    errors = np.mean((x[n:] @ parameters - y[n:]) ** 2, axis=0)
+    names, targets = [*MEASUREMENTS[:2], "bias"], MEASUREMENTS[2:]
+    expected = [(targets[out], names[at], value, errors[out]) for (at, out), value in np.ndenumerate(parameters)]
+    assert_rows(flowers.multi_target_regression_train(spark, data, tmp_path, epochs=epochs, batch_size=size), expected)
+    assert_rows(stored(spark, tmp_path / "losses"), enumerate(losses))
+    assert flowers.multi_target_regression_train(spark, data, targets=["target"], shuffle=True, epochs=1).count() == 3
+
 
 def test_gradient_equals_the_numerical_derivative(spark, data, used):
     saved = {name: getattr(data.model("flower_net"), name) for name in TENSORS}

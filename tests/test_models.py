@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import argmax
 from fitloom.model import ModelError
-from fitloom.operators import descent
 from fitloom.operators.blocks import Blocks
 from fitloom.operators.cluster_quality import cluster_separation, davies_bouldin
 from fitloom.operators.descent import Schedule, descend
-from fitloom.operators.diffusion import GaussianDenoiser, diffusion_sample
+from fitloom.operators.diffusion import Denoiser, cosine_betas
 from fitloom.operators.kmeans import fit_kmeans, point_blocks
 from fitloom.operators.linear import LinearModel, linear_objective, solve_ridge
 from fitloom.operators.logistic import cross_entropy_objective, fit_optimum
 from fitloom.operators.metrics import regression_metrics
 from fitloom.operators.minibatch import fit_minibatch
 from fitloom.operators.mixture import Mixture, refine
-from fitloom.operators.moments import Moments, moments
+from fitloom.operators.moments import moments
 from fitloom.operators.networks import SigmoidNetwork
 from fitloom.operators.pca import fit_pca
 from fitloom.operators.scaling import fit_minmax, fit_standard
@@ -73,20 +72,12 @@ def test_newton_copes_with_separable_classes(two_points):
     assert optimum.objective < 1e-8
 
 
-def test_looking_ahead_saves_passes_without_changing_the_descent(spark, monkeypatch):
+def test_every_step_is_one_pass_whose_result_does_not_grow_with_the_rows(spark, monkeypatch):
     rows = spark.range(0, 2000, 1, 2).selectExpr("sin(id) AS a", "cos(3 * id) AS b", "int(sin(id) > cos(7 * id)) AS y")
-    passes, summarize = [], Blocks.summarize
-    monkeypatch.setattr(Blocks, "summarize", lambda *arguments: passes.append(1) or summarize(*arguments))
-
-    def fit():
-        passes.clear()
-        return descend(rows, ["a", "b"], "y", cross_entropy_objective, np.ones(3), Schedule(4.0), 60), len(passes)
-
-    ahead, few = fit()
-    monkeypatch.setattr(descent, "WORK_PER_PASS", 0)
-    plain, many = fit()
-    assert few < many / 3 and many > 60
-    assert [*ahead.parameters, *ahead.losses] == pytest.approx([*plain.parameters, *plain.losses], abs=1e-9)
+    results, summarize = [], Blocks.summarize
+    monkeypatch.setattr(Blocks, "summarize", lambda *arguments: results.append(summarize(*arguments)) or results[-1])
+    descend(rows, ["a", "b"], "y", cross_entropy_objective, np.ones(3), Schedule(4.0), 5)
+    assert [(n, np.size(loss), gradient.shape) for n, loss, gradient in results[1:]] == [(2000, 1, (3,))] * 5
 
 
 def test_passes_survive_lost_blocks_and_failed_tasks(spark):
@@ -165,13 +156,15 @@ def test_davies_bouldin_by_hand(spark):
     assert_rows(indexes, [("apart", 4, 2, 0.2), ("same centre", 3, 2, 0.0), ("one", 1, 1, None)])
 
 
-def test_diffusion_reproduces_the_denoisers_distribution(spark):
-    covariance = np.array([[1.0, 0.6], [0.6, 0.5]])
-    denoiser = GaussianDenoiser.from_classes([Moments(1, np.array([2.0, -1.0]), covariance)])
-    sample = diffusion_sample("label", ["id"], denoiser.predict_noise, 2, seed=1)
-    drawn = np.array(spark.range(3000).withColumn("label", F.lit(0)).select(sample).collect())[:, 0]
-    assert drawn.mean(axis=0) == pytest.approx([2.0, -1.0], abs=0.07)
-    assert np.cov(drawn.T) == pytest.approx(covariance, abs=0.08)
+def test_diffusion_reproduces_the_distribution_that_a_denoiser_is_exact_for(spark):
+    kept, mean, variance = np.cumprod(1 - cosine_betas(1000)), [0.4, -0.2], 0.01
+    skip = np.sqrt(1 - kept) / (kept * variance + 1 - kept)
+    silent_network = [np.zeros(shape) for shape in [(1000, 1), (1, 1), (3, 1), 1, (1, 1), 1, (1, 1), 1]]
+    denoiser = Denoiser(mean, np.zeros((1, 2)), np.sqrt(kept), skip, *silent_network)
+    requests = spark.range(500).withColumn("label", F.lit(0))
+    drawn = np.array(requests.select(denoiser.sample("label", ["id"], seed=1)).collect())[:, 0]
+    assert drawn.mean(axis=0) == pytest.approx(mean, abs=0.02)
+    assert np.cov(drawn.T) == pytest.approx(variance * np.eye(2), abs=0.002)
 
 
 @pytest.mark.parametrize("include_first, second", [(False, None), (True, 1.5)])

@@ -75,8 +75,8 @@ def test_regression_training_equals_taking_the_steps_one_by_one(
 
 
 def test_evaluation_loads_the_latest_trained_regression(spark, data, used, tmp_path):
-    curve = timings.regression_loss_curve(spark, data, tmp_path, epochs=2)
-    assert curve.count() == 2 * math.ceil((used.fold < 9).sum() / 4096)
+    curve = timings.regression_loss_curve(spark, data, tmp_path)
+    assert curve.count() == 100 * math.ceil((used.fold < 9).sum() / 4096)
     retrained = timings.runtime_regression_train(spark, data, tmp_path, start="", epochs=1, seed=5).collect()
     report = timings.runtime_regression_evaluate(spark, data, tmp_path / "tests", models=tmp_path / "models").first()
     test = folds(5, used.ids) == 9
@@ -92,13 +92,14 @@ def test_evaluation_loads_the_latest_trained_regression(spark, data, used, tmp_p
 def test_classifier_training_equals_plain_descent(spark, data, used, tmp_path):
     train, test = used.fold < 9, used.fold == 9
     beta, losses = logistic_descent(used.x[train], used.slow[train], data.model("slow_logistic_start").beta, 10, 1000)
-    result = timings.slow_kernel_classifier_train(spark, data, tmp_path)
-    expected = [(name, value, 1000, losses[-1]) for name, value in zip([*SETTINGS, "intercept"], beta)]
-    assert_rows(result, expected, abs=1e-8)
-    assert_rows(stored(spark, tmp_path / "losses"), enumerate(losses), abs=1e-8)
+    assert_rows(timings.classifier_loss_curve(spark, data, tmp_path), enumerate(losses), abs=1e-8)
+    saved = ModelStore(spark, tmp_path / "models").load("slow_logistic", LogisticModel)
+    assert len(losses) == 1000 and saved.beta == pytest.approx(beta, abs=1e-8)
     report = timings.slow_kernel_classifier_evaluate(spark, data, models=tmp_path / "models").first()
     assert report.log_loss == pytest.approx(log_loss(used.x[test], used.slow[test], beta))
-    assert_rows(timings.classifier_loss_curve(spark, data, steps=4), enumerate(losses[:4]))
+    beta, losses = logistic_descent(used.x[train], used.slow[train], data.model("slow_logistic_start").beta, 10, 4)
+    expected = [(name, value, 4, losses[-1]) for name, value in zip([*SETTINGS, "intercept"], beta)]
+    assert_rows(timings.slow_kernel_classifier_train(spark, data, steps=4), expected)
 
 
 def test_classifier_training_stops_after_a_negligible_loss(spark, data, used):
@@ -187,6 +188,32 @@ def test_regression_sets_the_classifiers_threshold(spark, data, used, tmp_path):
     assert_rows(result, [(test.sum(), threshold, mse, slow[test].sum(), right)])
     assert config["threshold"] == pytest.approx(threshold)
 
+    first = data.table("kernel_timings").filter(pc.field("timing_id") == used.ids[0])
+    alone, models = data.changed(tmp_path / "alone", kernel_timings=first), tmp_path / "models"
+    assert timings.linear_predict(spark, alone, models=models).first()[1] == pytest.approx(design[0] @ fit)
+    chance = sigmoid(design[0] @ model.beta)
+    assert timings.logistic_predict(spark, alone, models=models).first()[1] == pytest.approx(chance)
+
+
+def test_feature_elimination_equals_refitting_every_subset(spark, data, used):
+    def errors(columns):
+        x, train = used.x[:, columns], used.fold < 8
+        fit = ridge(x[train], used.y[train], 10)
+        return [measures(x[used.fold == fold], used.y[used.fold == fold], fit)[0] for fold in (8, 9)]
+
+    kept = list(range(14))
+    expected = [(14, None, *errors(kept))]
+    while kept:
+        kept.remove(dropped := min(kept, key=lambda out: errors([at for at in kept if at != out])[0]))
+        expected.append((len(kept), SETTINGS[dropped], *errors(kept)))
+    assert_rows(timings.feature_elimination(spark, data), expected)
+
+
+def test_batch_orders_are_unrelated_to_each_other_and_to_the_ids(spark, data):
+    rows = timings.assign_batches(spark, data).orderBy("epoch", "timing_id").select("place").collect()
+    orders = np.vstack([np.reshape(rows, (3, -1)), np.arange(len(rows) // 3)])
+    assert np.abs(np.corrcoef(orders) - np.eye(4)).max() < 5 / math.sqrt(orders.shape[1])
+
 
 def test_custom_loss_equals_plain_descent(spark, data, used, tmp_path):
     parameters, design, losses = np.zeros(15), with_ones(used.x), []
