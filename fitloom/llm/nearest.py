@@ -129,9 +129,8 @@ class CollisionIndex:
             is_unseen[fresh] = False
             places = np.append(places, fresh)
             # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-            scores = np.append(scores, np.einsum("ij,j->i", self.vectors[fresh], query))
-            best = np.lexsort((places, -scores))[:k]
-            places, scores = places[best], scores[best]
+            scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query))
+            places, scores = _best(places, scores, k)
             needed = np.linalg.norm(self.lifted[places[-1]] - point) if len(places) == k else math.inf
             if needed <= radius:
                 break
@@ -147,6 +146,13 @@ class CollisionIndex:
         return _count_rows(self.pages - first[:, None] <= (last - first)[:, None])
 
 
+def _best(places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only the scores that reach the k-th highest are sorted."""
+    leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    best = leading[np.lexsort((places[leading], -scores[leading]))[:k]]
+    return places[best], scores[best]
+
+
 def _count_rows(flags: np.ndarray) -> np.ndarray:
     """The number of true values in each column, in the narrowest type that holds it."""
     return flags.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(flags)))
