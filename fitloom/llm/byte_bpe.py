@@ -6,7 +6,6 @@ import base64
 import re
 import sys
 from collections.abc import Mapping
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +25,6 @@ END = 0xFF
 SPLIT_PATTERN = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9\xff]+|\s+(?![^\s\xff])|\s+")
 
 
-@cache
 def ascii_stand_ins() -> np.ndarray:
     """For each code point, an ASCII character that the split pattern treats alike.
 

@@ -24,6 +24,19 @@ from fitloom.llm.vocabularies import vocabulary_path
 from fitloom.operators.partitioning import checkpointed, spread
 from fitloom.sources.folders import Location
 
+__all__ = [
+    "bpe_round_trip",
+    "embedding_dedup",
+    "language_model_scores",
+    "language_predictions",
+    "licence_scan",
+    "neighbour_search",
+    "quality_scores",
+    "simhash_dedup",
+    "source_mix",
+    "token_counts",
+]
+
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import random
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ import sentencepiece
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from fitloom.llm import jobs
 from fitloom.llm.byte_bpe import ByteBpe
@@ -107,6 +110,11 @@ def test_ids_that_are_no_tokens_decode_to_null(codec):
     assert codec.decode_array(lists[1:]).to_pylist() == [None, None, None, None, b"", b"!!!"]
 
 
+def test_tasks_need_no_installed_copy_of_the_library(counter, codec, tmp_path):
+    script = "import pickle, sys; sys.modules['fitloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps([counter, codec]), cwd=tmp_path, check=True)
+
+
 def test_unsuitable_vocabularies_are_refused():
     single_bytes = {bytes([value]): value for value in range(256)}
     with pytest.raises(ValueError, match="single bytes"):
