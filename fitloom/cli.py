@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +21,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Machine-learning jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -55,9 +55,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     output = options.pop("output")
     master = options.pop("master")
     logging.basicConfig(format="%(name)s: %(message)s")
