@@ -93,11 +93,12 @@ def trailing(
     size: int,
     aggregates: Mapping[str, Column],
     position: str = "position",
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Add aggregates over each row and the ``size - 1`` before it, and the row's position from 1."""
     if size < 1:
         raise ValueError("a window must hold at least one row")
-    ranges = integer_ranges(rows, keys, order)
+    ranges = integer_ranges(rows, keys, order) if ranges is None else ranges
     numbered = number_rows(rows, keys, order, position, ranges)
 
     def windowed(frame: DataFrame, *extra_keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite, snap_to_zero
-from fitloom.operators.ordered import fill_forward, trailing
+from fitloom.operators.ordered import Ranges, fill_forward, integer_ranges, trailing
 from fitloom.operators.partitioning import checkpointed
 
 SERIES = ["run_id", "metric"]
@@ -22,27 +22,34 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def moving_average(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, window: int, include_first: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    window: int,
+    include_first: bool = False,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` from 1 and the ``moving_average`` of the full window that ends there.
 
     The average is null for short windows, and for the first full one unless ``include_first``.
     """
-    averaged = trailing(rows, keys, [order], window, {"moving_average": F.avg(value)})
+    averaged = trailing(rows, keys, [order], window, {"moving_average": F.avg(value)}, ranges=ranges)
     is_reported = F.col("position") > window - int(include_first)
     return averaged.withColumn("moving_average", F.when(is_reported, F.col("moving_average")))
 
 
 def rolling_means(readings: DataFrame, window: int) -> DataFrame:
-    """Add ``rolling_mean`` to ``latest_readings``: the mean of the last ``window``, or of as many as exist."""
-    averaged = trailing(readings, SERIES, ["step"], window, {"rolling_mean": F.avg("reading")})
+    """The ``latest_readings`` with their ``rolling_mean``: that of the last ``window``, or of as many as exist."""
+    mean, ranges = {"rolling_mean": F.avg("reading")}, integer_ranges(readings, SERIES, ["step"])
+    averaged = trailing(latest_readings(readings), SERIES, ["step"], window, mean, ranges=ranges)
     return averaged.withColumn("rolling_mean", snap_to_zero("rolling_mean")).drop("position")
 
 
 def step_report(readings: DataFrame, smoothed: Sequence[str], latest: Sequence[str], window: int) -> DataFrame:
     """One row per run and step, with a column per metric: its rolling mean or its latest reading so far."""
     metrics = [*smoothed, *latest]
-    means = rolling_means(latest_readings(readings.where(F.col("metric").isin(metrics))), window)
+    means = rolling_means(readings.where(F.col("metric").isin(metrics)), window)
     columns = [
         F.max(F.when(F.col("metric") == name, F.col("reading" if name in latest else "rolling_mean"))).alias(name)
         for name in metrics

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import snap_to_zero
 from fitloom.operators import tracking
+from fitloom.operators.ordered import integer_ranges
 from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.tracking import SERIES, latest_readings
 from fitloom.sources.folders import Location, results_folder
@@ -16,15 +17,16 @@ from fitloom.sources.tables import read_table
 
 def moving_average(spark: SparkSession, data_dir: Location, *, window: int = 30) -> DataFrame:
     """Smooth every series over full windows of readings, beginning with the second full window."""
-    readings = latest_readings(read_table(spark, data_dir, "run_metrics")).drop("logged_at")
-    smoothed = tracking.moving_average(readings, SERIES, "step", "reading", window).where(F.col("position") > window)
+    sent = read_table(spark, data_dir, "run_metrics")
+    readings, ranges = latest_readings(sent).drop("logged_at"), integer_ranges(sent, SERIES, ["step"])
+    smoothed = tracking.moving_average(readings, SERIES, "step", "reading", window, ranges=ranges)
+    smoothed = smoothed.where(F.col("position") > window)
     return smoothed.select(*SERIES, "step", "reading", snap_to_zero("moving_average").alias("moving_average"))
 
 
 def rolling_metrics(spark: SparkSession, data_dir: Location, *, window: int = 100) -> DataFrame:
     """Give every reading of every metric the mean of the readings up to it, short windows included."""
-    readings = latest_readings(read_table(spark, data_dir, "run_metrics")).drop("logged_at")
-    return tracking.rolling_means(readings, window)
+    return tracking.rolling_means(read_table(spark, data_dir, "run_metrics"), window).drop("logged_at")
 
 
 def tracked_metrics_report(
