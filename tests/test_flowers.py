@@ -25,13 +25,22 @@ def used(data):
     return SimpleNamespace(x=x, ids=ids, targets=targets, test=folds(42, ids) >= 8, left_out=len(samples) - len(rows))
 
 
-def test_network_training_equals_plain_descent(spark, data, used, length, tmp_path):
-    epochs, x, targets, losses = length(120, 1000), used.x[~used.test], used.targets[~used.test], []
+def plain_descent(data, used, epochs: int):
+    x, targets, losses = used.x[~used.test], used.targets[~used.test], []
     tensors = [getattr(data.model("flower_net_start"), name) for name in TENSORS]
     for _ in range(epochs):
         error, gradients = network_gradient(x, targets, *tensors)
         losses.append(error / (3 * len(x)))
         tensors = [tensor - 12 * gradient / len(x) for tensor, gradient in zip(tensors, gradients)]
+    return tensors, losses
+
+
+def test_the_whole_loss_curve_equals_plain_descent(spark, data, used):
+    assert_rows(flowers.network_loss_curve(spark, data), enumerate(plain_descent(data, used, 1000)[1]), rel=1e-7)
+
+
+def test_network_training_equals_plain_descent(spark, data, used, length, tmp_path):
+    tensors, losses = plain_descent(data, used, epochs := length(120, 1000))
     outputs = network_outputs(used.x[used.test], *tensors)
     predicted = (outputs > 0.5).argmax(axis=1)
     right = np.mean(predicted == used.targets[used.test])
@@ -41,7 +50,6 @@ def test_network_training_equals_plain_descent(spark, data, used, length, tmp_pa
     assert_rows(stored(spark, tmp_path / "losses"), enumerate(losses), rel=1e-7)
     assert document(tmp_path / "input_rows.json")["left_out"] == used.left_out
     assert document(tmp_path / "measures.json")["accuracy"] == pytest.approx(right)
-    assert_rows(flowers.network_loss_curve(spark, data, epochs=3), enumerate(losses[:3]))
 
     first = data.table("flower_samples").filter(pc.field("sample_id") == expected[0][0])
     alone = data.changed(tmp_path / "alone", flower_samples=first)

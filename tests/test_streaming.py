@@ -97,6 +97,15 @@ def test_q_learning_takes_steps_in_unbroken_order(spark, data, interrupted, tmp_
     assert_rows(learners.OnlineQLearning(Folder(spark, tmp_path / "results")).waiting_runs(), waiting)
 
 
+def test_waiting_steps_are_read_only_when_their_run_can_move(spark, tmp_path):
+    learner = learners.OnlineQLearning(Folder(spark, tmp_path))
+    steps = local_table(spark, [(1, 7), (2, 7)], "run_id bigint, seq bigint")
+    runs = steps.selectExpr("run_id", "5L AS next_seq", "seq AS highest_before")
+    learner._put_aside(steps, runs)
+    assert not learner._with_released(steps, runs.limit(0)).inputFiles()
+    assert learner._with_released(steps.limit(0), runs.where("run_id = 2")).collect() == [(2, 7)]
+
+
 def test_each_scan_is_clustered_once(spark, data, interrupted, tmp_path):
     scans, pca = digits.decode_images(spark, data).collect(), data.model("digit_pca")
     good = [scan for scan in scans if scan.status == "ok"]

@@ -50,14 +50,8 @@ def measures(x, y, parameters):
     return mse, abs(predictions.mean() - y.mean()) / y.mean(), 1 - mse / y.var()
 
 
-@pytest.mark.parametrize("epochs_per_shuffle", [None, 3])
-def test_regression_training_equals_taking_the_steps_one_by_one(
-    spark, data, used, length, tmp_path, monkeypatch, epochs_per_shuffle
-):
-    epochs, size = length(7, 100), length(50, 4096)
+def plain_minibatches(data, used, epochs: int, size: int):
     x, y, ids = (values[used.fold < 9] for values in (with_ones(used.x), used.y, used.ids))
-    if epochs_per_shuffle:
-        monkeypatch.setattr(minibatch, "ROWS_PER_SHUFFLE", len(x) * length(epochs_per_shuffle, 40))
     start, losses = data.model("runtime_linear_start"), []
     parameters = np.append(start.weight, start.bias)
     for epoch in range(epochs):
@@ -66,9 +60,19 @@ def test_regression_training_equals_taking_the_steps_one_by_one(
             error, rate = x[batch] @ parameters - y[batch], max(0.0001, 0.01 * 0.99 ** (len(losses) // 10))
             losses.append(np.mean(error**2))
             parameters = parameters - rate * (2 * error @ x[batch] / len(batch) + 20 * np.append(parameters[:-1], 0))
+    return parameters, losses
+
 
+@pytest.mark.parametrize("epochs_per_shuffle", [None, 3])
+def test_regression_training_equals_taking_the_steps_one_by_one(
+    spark, data, used, length, tmp_path, monkeypatch, epochs_per_shuffle
+):
+    epochs, size, n = length(7, 100), length(50, 4096), int((used.fold < 9).sum())
+    if epochs_per_shuffle:
+        monkeypatch.setattr(minibatch, "ROWS_PER_SHUFFLE", n * length(epochs_per_shuffle, 40))
+    parameters, losses = plain_minibatches(data, used, epochs, size)
     result = timings.runtime_regression_train(spark, data, tmp_path, epochs=epochs, batch_size=size)
-    assert_rows(result, [(name, value, len(x), len(losses)) for name, value in zip(LINEAR_NAMES, parameters)])
+    assert_rows(result, [(name, value, n, len(losses)) for name, value in zip(LINEAR_NAMES, parameters)])
     assert_rows(stored(spark, tmp_path / "losses"), enumerate(losses))
     assert document(tmp_path / "config.json")["batch_size"] == size
     assert document(tmp_path / "input_rows.json")["left_out"] == len(data.table("kernel_timings")) - len(used.y)
@@ -76,7 +80,7 @@ def test_regression_training_equals_taking_the_steps_one_by_one(
 
 def test_evaluation_loads_the_latest_trained_regression(spark, data, used, tmp_path):
     curve = timings.regression_loss_curve(spark, data, tmp_path)
-    assert curve.count() == 100 * math.ceil((used.fold < 9).sum() / 4096)
+    assert_rows(curve, enumerate(plain_minibatches(data, used, 100, 4096)[1]))
     retrained = timings.runtime_regression_train(spark, data, tmp_path, start="", epochs=1, seed=5).collect()
     report = timings.runtime_regression_evaluate(spark, data, tmp_path / "tests", models=tmp_path / "models").first()
     test = folds(5, used.ids) == 9
