@@ -39,6 +39,9 @@ CONTEXT_WORDS = 512
 # Longer words never travel with the tasks, which bounds the bytes of those that do.
 LONGEST_CARRIED_WORD = 64
 
+# Copies of the weights take a megabyte each, so only a few are merged in one place.
+COPIES_PER_MERGE = 4
+
 PARTIAL_SCORES = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_rest: double, rare: array<string>>"
 
 
@@ -215,7 +218,8 @@ def _train(texts: DataFrame, network: Bilinear, lexicon: Lexicon, seed: list[int
             yield pa.record_batch({"tokens": [seen], "weighted": [(seen * trainer.weights.astype(float)).tobytes()]})
 
     copies = texts.mapInArrow(train_copy, "tokens bigint, weighted binary")
-    if totals := merge_all(copies.rdd.map(lambda row: [row.tokens, np.frombuffer(row.weighted)]), add_each):
+    sums = copies.rdd.map(lambda row: [row.tokens, np.frombuffer(row.weighted)])
+    if totals := merge_all(sums, add_each, COPIES_PER_MERGE):
         seen, weighted = totals
         return replace(network, weights=(weighted / seen).astype(np.float32).reshape(network.weights.shape))
     return network
