@@ -4,11 +4,17 @@ This follows query-aware locality-sensitive hashing (Huang et al., VLDB 2015). E
 projection, kept as a sorted array. A vector collides with a query where it falls into a window centred on the
 query. Widening the windows rehashes virtually, at a larger radius, without touching the arrays. Vectors that
 collide in enough arrays are verified exactly.
+
+The arrays are sharded, and the shards are searched in growing waves. A query carries its k-th best score from
+wave to wave. That score fixes the radius for later shards, which report only what reaches it, so the rows that
+are shuffled back per query grow with the logarithm of the corpus.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +25,17 @@ from pyspark.sql.types import StructType
 
 from fitloom.llm.vectors import commonest_width, is_comparable, random_rotation, rescaled, unit
 from fitloom.operators.arrow import to_matrix
+from fitloom.operators.partitioning import checkpointed
+from fitloom.sources.tables import local_table
+
+# Windows cover whole pages of a sorted array.
+PAGES = 128
 
-# Windows cover whole pages of a sorted array, so that a vector's place in it fits a byte.
-PAGES = 256
+# Collisions are counted for this many queries at a time, whose windows then stay in the processor's cache.
+QUERIES_AT_ONCE = 32
+
+# Each wave multiplies the number of shards searched so far by this.
+WAVE_GROWTH = 16
 
 # A window reaches this many standard deviations of a difference as long as the radius, to either side.
 WINDOW_REACH = 1.5
@@ -30,6 +44,9 @@ WINDOW_REACH = 1.5
 FIRST_RADIUS = 0.5
 RADIUS_GROWTH = 1.3
 
+# The places of a query's neighbours in a shard, and their scores.
+Found = tuple[np.ndarray, np.ndarray]
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -62,21 +79,36 @@ def nearest_neighbours(
     queries, corpus = (
         rows.where(F.col(id_column).isNotNull() & is_comparable(vector, width)) for rows in (queries, corpus)
     )
-    parts = {"shard": math.ceil(corpus_rows / shard_rows) or 1, "block": math.ceil(queries.count() / block_rows) or 1}
+    shards, blocks = math.ceil(corpus_rows / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, part: str, parts: int) -> DataFrame:
         once = rows.groupBy(F.col(id_column).alias("id")).agg(F.min(vector).alias("vector"))
-        placed = once.withColumn(own, F.pmod(F.xxhash64("id"), parts[own]).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)))).groupBy(*parts)
+        return checkpointed(once.withColumn(part, F.pmod(F.xxhash64("id"), parts).cast("int")))
+
+    def sent_to(rows: DataFrame, part: str, parts: range):
+        each = F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
+        return rows.withColumn(part, each).groupBy("shard", "block")
 
     hashes = Projections(width + 1, projections, miss_rate, seed)
-    schema = StructType().add("query_id", queries.schema[id_column].dataType)
-    schema = schema.add("id", corpus.schema[id_column].dataType).add("score", "double")
-    tiles = dealt(queries, "block", "shard").cogroup(dealt(corpus, "shard", "block"))
-    found = tiles.applyInArrow(lambda block, shard: _search_shard(block, shard, hashes, k), schema)
+    queries, corpus = dealt(queries, "block", blocks), dealt(corpus, "shard", shards)
+    queries = queries.withColumnRenamed("id", "query_id")
+    schema = StructType([queries.schema["query_id"], corpus.schema["id"]]).add("score", "double").toNullable()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    best = local_table(corpus.sparkSession, [], schema).withColumn("rank", F.lit(0))
+    for wave in _waves(shards):
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        asked = sent_to(queries.join(floors, "query_id", "left"), "shard", wave)
+        searched = sent_to(corpus.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+        found = asked.cogroup(searched).applyInArrow(lambda block, shard: _search(block, shard, hashes, k), schema)
+        best = checkpointed(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, 1
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * WAVE_GROWTH
 
 
 class Projections:
@@ -99,73 +131,105 @@ class CollisionIndex:
     """The sorted arrays of one shard.
 
     An extra coordinate lifts all vectors onto a sphere, where the largest inner product is the least distance.
+    Each page of an array keeps a bitmap of the vectors sorted before it, so a window of any width costs two
+    binary searches and the difference of two bitmaps.
     """
 
     def __init__(self, vectors: np.ndarray, hashes: Projections):
         self.vectors, self.hashes = vectors, hashes
+        self.longest = np.hypot.reduce(vectors, axis=1).max()
         scaled = rescaled(vectors, axis=None)
         squares = np.vecdot(scaled, scaled)
         self.lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
         self.centre = self.lifted.mean(axis=0)
 
         projected = hashes.directions @ self.lifted.T
-        order = np.argsort(projected, axis=1, kind="stable")
+        order = np.argsort(projected, axis=1)
         page_rows = math.ceil(len(vectors) / PAGES)
-        self.page_starts = np.take_along_axis(projected, order[:, page_rows::page_rows], axis=1).T.copy()
-        self.pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self.pages, order, np.arange(len(vectors)) // page_rows, axis=1)
-
-    def search(self, query: np.ndarray, k: int, excluded: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The places and scores of the best ``k`` found; the lower place wins a tie."""
-        point = np.append(unit(query), 0.0)
-        projected = self.hashes.directions @ point
-        is_unseen = np.ones(len(self.vectors), bool)
-        if excluded is not None:
-            is_unseen[excluded] = False
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        radius = FIRST_RADIUS * math.sqrt(max(2 - 2 * point @ self.centre, 1e-12))
-        while is_unseen.any():
-            fresh = np.flatnonzero(is_unseen & (self._collisions(projected, radius) >= self.hashes.threshold))
-            is_unseen[fresh] = False
-            places = np.append(places, fresh)
-            # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-            scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query))
-            places, scores = _best(places, scores, k)
-            needed = np.linalg.norm(self.lifted[places[-1]] - point) if len(places) == k else math.inf
-            if needed <= radius:
-                break
-            radius = min(radius * RADIUS_GROWTH, needed)
-        return places, scores
-
-    def _collisions(self, projected: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the query's windows each vector lies."""
-        reach = radius * self.hashes.reach
-        first = _count_rows(self.page_starts < projected - reach)
-        last = _count_rows(self.page_starts <= projected + reach)
-        # Bytes wrap around, so one comparison tests both ends of a window.
-        return _count_rows(self.pages - first[:, None] <= (last - first)[:, None])
-
-
-def _best(places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        self.page_starts = np.take_along_axis(projected, order[:, page_rows::page_rows], axis=1)
+        words, next_pages = math.ceil(len(vectors) / 64), np.arange(len(vectors)) // page_rows + 1
+        self.before = np.zeros((len(order), PAGES + 1, words), "<i8")
+        for bitmaps, places in zip(self.before, order):
+            np.add.at(bitmaps.ravel(), next_pages * words + places // 64, 1 << places % 64)
+            np.bitwise_or.accumulate(bitmaps, out=bitmaps)
+
+    def search(self, queries: np.ndarray, floors: np.ndarray, own_places: np.ndarray, k: int) -> list[Found]:
+        """Each query's best ``k`` found, without its own place or scores below its floor; lower places win ties."""
+        points = np.column_stack([unit(queries), np.zeros(len(queries))])
+        needed = self._distances_at(floors, queries)
+        radii = np.where(np.isinf(needed), FIRST_RADIUS * _chord(points @ self.centre), needed)
+        is_unseen = np.arange(len(self.vectors)) != own_places[:, None]
+        found = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        unsettled = np.arange(len(queries))
+        while len(unsettled):
+            for at, is_candidate in zip(unsettled, self.candidates(points[unsettled], radii[unsettled])):
+                fresh = np.flatnonzero(is_candidate & is_unseen[at])
+                is_unseen[at, fresh] = False
+                # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+                scores = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), queries[at])
+                is_high = scores >= floors[at]
+                places, _ = found[at] = _best(*map(np.append, found[at], (fresh[is_high], scores[is_high])), k)
+                if len(places) == k:
+                    needed[at] = np.linalg.norm(self.lifted[places[-1]] - points[at])
+            unsettled = np.flatnonzero((radii < needed) & is_unseen.any(axis=1))
+            radii = np.minimum(radii * RADIUS_GROWTH, needed)
+        return found
+
+    def candidates(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each lifted query and each vector, whether the vector lies in enough of the query's windows."""
+        reach, windows = radii * self.hashes.reach, []
+        for starts, before, centres in zip(self.page_starts, self.before, self.hashes.directions @ points.T):
+            first, last = starts.searchsorted(centres - reach), starts.searchsorted(centres + reach, "right")
+            windows.append(before.take(last + 1, axis=0) ^ before.take(first, axis=0))
+        bitmaps = set_in_at_least(windows, self.hashes.threshold).view(np.uint8)
+        return np.unpackbits(bitmaps, axis=1, count=len(self.vectors), bitorder="little").view(bool)
+
+    def _distances_at(self, scores: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """How far from its query a lifted vector with each score lies; infinitely far if that can't be told."""
+        with np.errstate(all="ignore"):
+            cosines = scores / np.hypot.reduce(queries, axis=1) / self.longest
+            return np.where(np.isfinite(cosines), _chord(cosines), np.inf)
+
+
+def set_in_at_least(bitmaps: list[np.ndarray], threshold: int) -> np.ndarray:
+    """The bits that are set in at least ``threshold`` of the bitmaps, which must be that many.
+
+    Full adders count at all bits at once. Each binary digit of the counts is compared as it appears.
+    """
+    reached = ~np.zeros_like(bitmaps[0])
+    while bitmaps:
+        digit, carries = bitmaps[0], []
+        for first, second in zip_longest(bitmaps[1::2], bitmaps[2::2], fillvalue=0):
+            either = first ^ second
+            carries.append(first & second | digit & either)
+            digit = digit ^ either
+        reached = reached & digit if threshold % 2 else reached | digit
+        bitmaps, threshold = carries, threshold // 2
+    return reached
+
+
+def _chord(cosines: np.ndarray) -> np.ndarray:
+    """The distance between unit vectors with these cosines, kept above zero so that a radius can grow."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 1e-12))
+
+
+def _best(places: np.ndarray, scores: np.ndarray, k: int) -> Found:
     """Only the scores that reach the k-th highest are sorted."""
     leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
     best = leading[np.lexsort((places[leading], -scores[leading]))[:k]]
     return places[best], scores[best]
 
 
-def _count_rows(flags: np.ndarray) -> np.ndarray:
-    """The number of true values in each column, in the narrowest type that holds it."""
-    return flags.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(flags)))
-
-
-def _search_shard(queries: pa.Table, shard: pa.Table, hashes: Projections, k: int) -> pa.Table:
+def _search(queries: pa.Table, shard: pa.Table, hashes: Projections, k: int) -> pa.Table:
     if not (len(queries) and len(shard)):
-        return pa.table({"query_id": queries["id"][:0], "id": shard["id"][:0], "score": np.empty(0)})
+        return pa.table({"query_id": queries["query_id"][:0], "id": shard["id"][:0], "score": np.empty(0)})
     shard = shard.sort_by("id")
     index = CollisionIndex(to_matrix([shard["vector"].combine_chunks()]), hashes)
-    own_places = pc.index_in(queries["id"], shard["id"]).to_pylist()
-    asked = zip(to_matrix([queries["vector"].combine_chunks()]), own_places)
-    places, scores = zip(*[index.search(query, k, own) for query, own in asked])
-    query_ids = queries["id"].take(np.repeat(np.arange(len(queries)), list(map(len, places))))
+    vectors, floors = to_matrix([queries["vector"].combine_chunks()]), queries["floor"].fill_null(-np.inf).to_numpy()
+    own_places = pc.index_in(queries["query_id"], shard["id"]).fill_null(-1).to_numpy()
+    batches = (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(queries), QUERIES_AT_ONCE))
+    found = [best for some in batches for best in index.search(vectors[some], floors[some], own_places[some], k)]
+    places, scores = zip(*found)
+    query_ids = queries["query_id"].take(np.repeat(np.arange(len(queries)), list(map(len, places))))
     ids = shard["id"].take(np.concatenate(places))
     return pa.table({"query_id": query_ids, "id": ids, "score": np.concatenate(scores)})
