@@ -12,7 +12,7 @@ from fitloom.llm.byte_bpe import ByteBpe
 from fitloom.llm.embedding_dedup import embedding_duplicates
 from fitloom.llm.language_id import fit_language_filters
 from fitloom.llm.language_model import fit_language_model
-from fitloom.llm.licences import scan_licences
+from fitloom.llm.licences import default_catalogue, read_catalogue, scan_licences
 from fitloom.llm.mixing import mix_rates
 from fitloom.llm.nearest import nearest_neighbours
 from fitloom.llm.quality import MIN_SCORE, fit_quality_classifier
@@ -89,9 +89,15 @@ def simhash_dedup(spark: SparkSession, data_dir: Location, shingle_words: int =
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def licence_scan(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Name the licence that each document is, if any, and those whose text or notice it holds, joined by commas."""
-    scanned = scan_licences(spread(read_documents(spark, data_dir).select("doc_id", "text")))
+def licence_scan(spark: SparkSession, data_dir: Location, more_licences: Location | None = None) -> DataFrame:
+    """Name the licence that each document is, if any, and those whose text or notice it holds, joined by commas.
+
+    ``more_licences`` is a folder of licence texts to look for besides the built-in ones.
+    """
+    catalogue = default_catalogue(spark)
+    if more_licences is not None:
+        catalogue = catalogue.union(read_catalogue(spark, more_licences))
+    scanned = scan_licences(spread(read_documents(spark, data_dir).select("doc_id", "text")), catalogue)
     return scanned.withColumns({"licences": F.array_join("licences", ","), "n_licences": F.size("licences")})
 
 

@@ -66,6 +66,56 @@ GNU_HEADER = """This program is free software: you can redistribute it and/or mo
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
+# What ``licences.make_catalogue`` gives for the published texts of long licences: whole and, where there is a second
+# digest, without the advice after "END OF TERMS AND CONDITIONS". A change to the canonical form changes them.
+LONG_LICENCE_DIGESTS = {
+    "Apache-2.0": [
+        "c249941b06054cde03559b466f11d549bab249a0c87a2b346207d124c777e3e2",
+        "03dd97feab9da84cd7bb5872f84e9d336808ca8381ed45d1a4824c50321799fa",
+    ],
+    "CC0-1.0": ["bece49e130b8f4a0c3994964953d7498c04549c40880d84061ec1910fe285b66"],
+    "GFDL-1.2": ["750c4408d65469ecee6614dfb47daa4c50df1d631d9d5c848a147aecf46ab283"],
+    "GFDL-1.3": ["6dd2ab1bdef87d811c5bcc3845844519ab3f34b99acbeefa8dfac12ce59b59e7"],
+    "GPL-1.0": [
+        "a748d83aecf643276d4e60aeae8902ea15c2bcca5d3aa3715af3bf280b8f20e9",
+        "84bdd29a175820f7ed11eef1f482debd3d755c8bc4c0d24d076f71202d9f55c6",
+    ],
+    "GPL-2.0": [
+        "98ba9abbea9ca9b7c20a5dcbc4778f4e4e15c69b0938d56344fd760fccd9e79d",
+        "93ce6019deafa9cdc65541d18269aa9bb0f056167ab94661d1615a44175f349a",
+    ],
+    "GPL-3.0": [
+        "a5cdf980e34f70eb74caf457459d35adf5ea75252a552d89f92236257a8b922f",
+        "c1d067b53d69eaa30ccf9deeedb3c125ab553b89e75fef038c50f8c8161f25f5",
+    ],
+    "LGPL-2.0": [
+        "8e52fd635d8af047eda69575c171fb92d831deef8b164886fc4002131d72b466",
+        "6ec5456c4f62bb82f4c7d93d7db0c35c9d91b2c9918e50b60b5295bd049ad841",
+    ],
+    "LGPL-2.1": [
+        "bfc1d4ef4afa2d8284bd230452de71a91be5712772b3f905f855927f8575e4ef",
+        "f1e07a52972a98ff8fa8948bb90aff69b0c673f244111c60bce2607d72576c91",
+    ],
+    "LGPL-3.0": ["4e82ee30a3c1ee514f6ba8c8623c30128dfec70d25057cf3dfdfc6fe295a777f"],
+    "MPL-1.1": ["e0402a5c1fa0fbd0b3840542852e80097d08dc61a699bcad49d43cacf5b304a5"],
+    "MPL-2.0": ["87aca660cce9416ef0eed2e9fde6a278e26375b72d1577b3e48ec64c9c21fcd8"],
+}
+
 # The GNU licences by abbreviation, with their names and versions.
 GNU_LICENCES = {
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
@@ -96,6 +146,7 @@ def known_licences() -> list[tuple[str, str]]:
 
 def _texts() -> list[tuple[str, str]]:
     bodies = [("MIT", MIT), ("ISC", ISC.format(condition=ISC_CONDITION)), ("0BSD", ISC.format(condition=""))]
+    bodies.append(("Zlib", ZLIB))
     for first, second, third in ("123", "***"):
         bodies.append(("BSD-2-Clause", BSD.format(first, second, "")))
         bodies.append(("BSD-3-Clause", BSD.format(first, second, f"{third} {BSD_THIRD_CLAUSE}")))

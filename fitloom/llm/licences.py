@@ -7,14 +7,13 @@ never of a phrase inside one: a licence with a clause added, or a sentence about
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.licence_texts import known_licences
+from fitloom.llm.licence_texts import LONG_LICENCE_DIGESTS, known_licences
 from fitloom.llm.texts import whole_text
-from fitloom.operators.partitioning import lookup
+from fitloom.operators.partitioning import checkpointed, lookup
+from fitloom.sources.folders import Location
 from fitloom.sources.tables import local_table
 
 # Spellings and signs that mean the same in a licence, with the form that stands for them.
@@ -59,22 +58,43 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit(LINE_BREAK), F.lit("")), 256)
 
 
+def make_catalogue(texts: DataFrame) -> DataFrame:
+    """From rows of a licence's ``name`` and one ``text`` or notice of it, to rows of ``name`` and ``digest``.
+
+    A text that is null, or of which nothing is left in canonical form, is left out.
+    """
+    forms = texts.select("name", canonical_lines("text").alias("form")).where(F.col("form").rlike(r"[^\n]"))
+    return forms.select("name", _digest(F.col("form")).alias("digest"))
+
+
+def default_catalogue(spark: SparkSession) -> DataFrame:
+    """The common licences in full, their standard headers, and one-line notices."""
+    short = make_catalogue(local_table(spark, known_licences(), "name string, text string"))
+    long = [(name, digest) for name, digests in LONG_LICENCE_DIGESTS.items() for digest in digests]
+    return short.union(local_table(spark, long, "name string, digest string"))
+
+
+def read_catalogue(spark: SparkSession, folder: Location) -> DataFrame:
+    """The licences in a folder with one text per file, named as its file is, less any ``.txt`` or ``.md``."""
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(file_name, r"\.(txt|md)$", "")
+    return make_catalogue(spark.read.text(str(folder), wholetext=True).select(name, "value").toDF("name", "text"))
+
+
 def scan_licences(
-    docs: DataFrame, catalogue: Iterable[tuple[str, str]] | None = None, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame, catalogue: DataFrame | None = None, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Look up each whole document, and each of its whole paragraphs and lines, among known licence texts.
 
-    ``catalogue`` holds pairs of a licence's name and one of its texts or notices; the default is
-    ``known_licences()``. Returns per document its id, its canonical ``digest``, ``licence`` (the one that the
-    entire document is, else null; the first name on a tie) and ``licences`` (all found in it, sorted).
+    ``catalogue`` holds any number of rows of ``name`` and ``digest``; without one, ``default_catalogue`` serves.
+    Returns per document its id, its canonical ``digest``, ``licence`` (the one that the entire document is, else
+    null; the first name on a tie) and ``licences`` (all found in it, sorted).
 
     Null and empty texts have the digest of nothing and match nothing. Rows with the same id, null included, and
     the same canonical form give one row. Other columns are ignored, and an empty table gives no rows.
     """
-    entries = known_licences() if catalogue is None else catalogue
-    known = local_table(docs.sparkSession, entries, "name string, text string")
-    known = known.select("name", canonical_lines("text").alias("form")).where(F.col("form").rlike(r"[^\n]"))
-    known = known.groupBy(_digest(F.col("form")).alias("part_digest")).agg(F.min("name").alias("name"))
+    known = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
+    known = checkpointed(known.groupBy(F.col("digest").alias("part_digest")).agg(F.min("name").alias("name")))
 
     forms = docs.select(F.col(id_column).alias("id"), canonical_lines(text).alias("form"))
     paragraphs, lines = (F.split("form", LINE_BREAK * breaks) for breaks in (2, 1))

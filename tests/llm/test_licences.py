@@ -2,14 +2,20 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from fitloom.llm import jobs
-from fitloom.llm.licence_texts import APACHE_HEADER, BSD, BSD_THIRD_CLAUSE, MIT
-from fitloom.llm.licences import scan_licences
+from fitloom.llm.licence_texts import APACHE_HEADER, BSD, BSD_THIRD_CLAUSE, LONG_LICENCE_DIGESTS, MIT
+from fitloom.llm.licences import make_catalogue, scan_licences
 from tests.llm.corpus import physical_plan, read, table
 
 SCHEMA = "doc_id bigint, text string"
 
+# Debian and its derivatives keep the published texts here.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def test_only_entire_texts_match_however_they_are_written(spark):
     commented = textwrap.indent(textwrap.fill(MIT, 9, break_long_words=False), " * ").replace("\n", "\r\n")
@@ -36,12 +42,34 @@ def test_only_entire_texts_match_however_they_are_written(spark):
 
 def test_an_own_catalogue_with_ties_and_empty_entries(spark):
     catalogue = [("Second", "Do as you like."), ("First", "DO AS YOU LIKE"), ("Void", "..."), ("Null", None)]
+    catalogue = make_catalogue(table(spark, catalogue, "name string, text string"))
     docs = table(spark, [(None, "do as\nyou like"), (None, "")], SCHEMA)
     expected = [(None, hashlib.sha256(b"doasyoulike").hexdigest(), "First", ["First"])]
     expected.append((None, hashlib.sha256().hexdigest(), None, []))
     assert sorted(scan_licences(docs, catalogue).collect(), key=lambda row: not row.licence) == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the published texts")
+def test_long_licences_match_rewrapped_or_without_their_appendix_but_not_altered(spark):
+    cases = []
+    for name in LONG_LICENCE_DIGESTS:
+        text = (SYSTEM_LICENCES / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        head, body = text[:1000], text[1000:].replace(" the ", "\n   THE\t").replace("License", "Licence")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(text, name), (head + body, name), (terms, name), (text.replace(" not ", " ", 1), None)]
+    found = scan_licences(table(spark, [(at, text) for at, (text, _) in enumerate(cases)], SCHEMA))
+    assert [row.licence for row in sorted(found.collect())] == [name for _, name in cases]
+
+
+def test_job_also_looks_for_the_licences_of_a_folder(spark, tmp_path):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "Quill 1.0+.txt").write_text("Do as you like,\n\nbut be kind.\n")
+    rows = [(1, "DO AS YOU LIKE - but be kind"), (2, MIT), (3, "Do as you like.")]
+    table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.licence_scan(spark, tmp_path, tmp_path / "own").collect()
+    assert [row.licence for row in sorted(found)] == ["Quill 1.0+", "MIT", None]
+
+
 def test_job_leaves_clean_documents_alone(spark, corpus):
     found = jobs.licence_scan(spark, corpus).drop("digest").collect()
     assert sorted(found) == [(row["doc_id"], None, "", 0) for row in read(corpus, "documents")]
