@@ -7,6 +7,9 @@ and by bounding boxes inside them, and the union of the candidates is verified o
 
 The first block in which a pair is a candidate verifies and counts it. To make all tasks agree on which
 block that is, the joins use coordinates rounded to integers, with a budget widened to cover the rounding.
+
+The members of a large crowd of near copies are known to link with each other. They take part in the joins only
+as visitors, which meet everything but other visitors, so a crowd costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.components import Forest, label_components
+from fitloom.llm.crowds import NO_CROWD, Crowds, find_crowds, links_in_crowds
 from fitloom.llm.joins import TILE, into_tiles, salted_join
 from fitloom.llm.vectors import commonest_width, is_comparable, random_rotation, rescaled, unit
 from fitloom.operators.arrow import map_sorted_groups, to_arrow, to_matrix
@@ -34,7 +38,8 @@ CODE_LENGTH = 1024
 BOX_ROWS = 128
 NEARBY_ROWS = 8192
 
-PLACEMENT = "struct<code: array<smallint>, cells: array<struct<block: int, cell: bigint, is_visitor: boolean>>>"
+CELLS = "array<struct<block: int, cell: bigint, is_visitor: boolean>>"
+PLACEMENT = f"struct<code: array<smallint>, crowd: int, cells: {CELLS}>"
 
 
 def embedding_duplicates(
@@ -52,8 +57,8 @@ def embedding_duplicates(
     smallest id reachable, its own included) and ``kept`` (whether that is its own). The result depends on
     neither ``seed``, ``block_width`` nor ``cell_numbers``, which sizes a grid cell as rows times vector length.
 
-    Equal vectors are joined once and crowded cells are split into tiles. Tiles report counts and spanning
-    edges, never pairs.
+    Equal vectors are joined once, large crowds of near copies aren't joined with themselves, and crowded cells
+    are split into tiles. Tiles report counts and spanning edges, never pairs.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or hasn't the table's commonest
     length links with nothing. Repeated rows are copies of each other. A null id links like any other, but never
@@ -64,10 +69,12 @@ def embedding_duplicates(
     rows = rows.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"))
     width, count = commonest_width(rows, "vector")
     cell_rows = max(1, cell_numbers // width)
-    join = SubspaceJoin(width, min(block_width, width), min_cosine, math.ceil(count / cell_rows), seed)
-
     rows = rows.withColumn("vector", F.when(is_comparable("vector", width), F.col("vector")))
-    distinct = rows.dropna(subset="vector").groupBy("vector").agg(F.min("id"), F.count("*"))
+    comparable = rows.dropna(subset="vector")
+    crowds = find_crowds(comparable, width, count, min_cosine)
+    join = SubspaceJoin(width, min(block_width, width), min_cosine, math.ceil(count / cell_rows), crowds, seed)
+
+    distinct = comparable.groupBy("vector").agg(F.min("id"), F.count("*"))
     placement = F.arrow_udf(lambda vectors: join.place(vectors), PLACEMENT)("vector")
     numbered = distinct.toDF("vector", "first_id", "copies").withColumn("node", F.monotonically_increasing_id())
     nodes = checkpointed(numbered.withColumn("placement", placement))
@@ -75,7 +82,8 @@ def embedding_duplicates(
     members = nodes.select("node", "copies", "vector", "placement.code", F.inline("placement.cells"))
     tiles = into_tiles(members, ["block", "cell"], cell_rows)
     schema = "node bigint, other bigint, links bigint"
-    found = checkpointed(map_sorted_groups(tiles, ["block", "cell", *TILE], ["part", "is_visitor"], join.link, schema))
+    joined = map_sorted_groups(tiles, ["block", "cell", *TILE], ["part", "is_visitor"], join.link, schema)
+    found = checkpointed(joined.union(links_in_crowds(nodes.select("node", "copies", "placement.crowd"))))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = label_components(nodes.select("node", "first_id"), found).join(links, "node", "left")
@@ -93,9 +101,9 @@ def embedding_duplicates(
 class SubspaceJoin:
     """The rotation, the blocks, their budget and their grid, which all tasks share."""
 
-    def __init__(self, width: int, block_width: int, min_cosine: float, cells: int, seed: int):
+    def __init__(self, width: int, block_width: int, min_cosine: float, cells: int, crowds: Crowds, seed: int):
         self.blocks = math.ceil(width / block_width)
-        self.min_cosine = min_cosine
+        self.min_cosine, self.crowds = min_cosine, crowds
         padded = self.blocks * block_width
         self.rotation = random_rotation(padded, np.random.default_rng(seed))[:width]
         radius = CODE_LENGTH * math.sqrt(2 - 2 * min_cosine) + math.sqrt(padded)
@@ -107,18 +115,19 @@ class SubspaceJoin:
         self.slab_edges = [np.rint([-np.inf, *(quantile(at / n) for at in range(1, n)), np.inf]) for n in slabs]
 
     def place(self, vectors: pa.Array) -> pa.Array:
-        """Give each vector its rounded coordinates, and in each block its own cell and those that it visits."""
-        codes = np.rint(CODE_LENGTH * unit(to_matrix([vectors])) @ self.rotation).astype(np.int16)
-        by_block = [self._cells_in_reach(points) for points in np.hsplit(codes, self.blocks)]
+        """Give each vector its rounded coordinates, its crowd, and in each block the cells that it goes to."""
+        units = unit(to_matrix([vectors]))
+        codes, crowds = np.rint(CODE_LENGTH * units @ self.rotation).astype(np.int16), self.crowds.of(units)
+        by_block = [self._cells_in_reach(points, crowds != NO_CROWD) for points in np.hsplit(codes, self.blocks)]
         rows, cells, is_visitor = map(np.concatenate, zip(*by_block))
         blocks = np.repeat(np.arange(self.blocks, dtype=np.int32), [len(found) for found, _, _ in by_block])
         order = np.argsort(rows, kind="stable")
         entries = to_arrow({"block": blocks[order], "cell": cells[order], "is_visitor": is_visitor[order]})
         bounds = np.searchsorted(rows[order], np.arange(len(codes) + 1)).astype(np.int32)
-        fields = {"code": to_arrow(codes), "cells": pa.ListArray.from_arrays(bounds, entries)}
+        fields = {"code": to_arrow(codes), "crowd": crowds, "cells": pa.ListArray.from_arrays(bounds, entries)}
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def _cells_in_reach(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _cells_in_reach(self, points: np.ndarray, is_in_crowd: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = np.arange(len(points))
         homes = cells = spent = np.zeros(len(points), np.int64)
         for values, edges in zip(points.T, self.slab_edges):
@@ -128,9 +137,10 @@ class SubspaceJoin:
             kept, slab = np.nonzero(totals <= self.budget)
             rows, cells, spent = rows[kept], cells[kept] * slabs + slab, totals[kept, slab]
         # Of any two cells only one visits the other. Choosing it by parity gives all cells equally many visitors.
-        homes = homes[rows]
-        is_needed = (cells > homes) == ((cells + homes) % 2 == 1)
-        return rows[is_needed], cells[is_needed], (cells != homes)[is_needed]
+        # A crowd's member is at home nowhere, so it has to visit every cell in its reach.
+        homes, is_in_crowd = homes[rows], is_in_crowd[rows]
+        is_needed = is_in_crowd | ((cells > homes) == ((cells + homes) % 2 == 1))
+        return rows[is_needed], cells[is_needed], (is_in_crowd | (cells != homes))[is_needed]
 
     def link(self, tiles: pa.Table, starts: np.ndarray) -> pa.Table:
         """Per tile and linked node: how many rows it links with, and a node that stands for its group there."""
