@@ -13,11 +13,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.tables import boxed
 from fitloom.llm.texts import Pieces, code_points, map_texts, run_sums, stretches, whole_text
+from fitloom.operators.partitioning import checkpointed, lookup
 from fitloom.sources.tables import local_table
 
 UNDETERMINED = "und"
@@ -113,20 +115,25 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn each language's n-grams from at most ``texts_per_language`` distinct whole texts, chosen by hash.
 
+    The choice is made on digests, and the chosen texts are counted in all tasks, whatever their language.
+
     Rows with a null language or a null or empty text teach nothing, and repeated texts count once. An empty
     table gives filters without languages. More than ``MAX_LANGUAGES`` are refused.
     """
     labelled = docs.select(F.col(language).cast("string").alias("language"), whole_text(text).alias("text"))
     labelled = labelled.where(F.col("language").isNotNull() & (F.col("text") != ""))
-    digests = labelled.select("language", F.xxhash64("text").alias("digest")).distinct()
+    labelled = labelled.withColumn("digest", F.xxhash64("text"))
+    digests = checkpointed(labelled.select("language", "digest").distinct())
     sizes = digests.groupBy("language").count().orderBy(F.desc("count"), "language").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"column {language} holds more than {MAX_LANGUAGES} languages")
 
-    sample = _sample(labelled, local_table(docs.sparkSession, sizes, "language string, n bigint"), texts_per_language)
-    counts = sample.groupBy("language").applyInArrow(_count_grams, "language string, gram bigint, n double")
-    counts = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("language")))
+    chosen = _choose(digests, local_table(docs.sparkSession, sizes, "language string, n bigint"), texts_per_language)
+    sample = lookup(labelled, checkpointed(chosen), ["language", "digest"]).select("language", "text").distinct()
+    counts = sample.mapInArrow(_count_grams, "language string, gram bigint, n double")
+    counts = checkpointed(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
+    shares = counts.join(totals, "language").withColumn("share", F.col("n") / F.col("total"))
     shares = shares.where(F.col("share") >= MIN_SHARE)
     typical = shares.withColumn("lead", F.max("share").over(Window.partitionBy("gram")) / F.col("share"))
     typical = typical.where(F.col("lead") <= MAX_LEAD).select("language", "gram")
@@ -142,25 +149,28 @@ def fit_language_filters(
     return LanguageFilters(languages, slices, loads**PROBES)
 
 
-def _sample(labelled: DataFrame, sizes: DataFrame, texts_per_language: int) -> DataFrame:
-    """The scan thins each language to about twice the sample, so that no large group is ever shuffled."""
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
-    thinned = labelled.join(F.broadcast(sizes), "language").where(draw * F.col("n") <= 2 * texts_per_language)
-    place = F.row_number().over(Window.partitionBy("language").orderBy(draw))
-    numbered = thinned.drop("n").distinct().withColumn("place", place)
-    return numbered.where(F.col("place") <= texts_per_language).drop("place")
+def _choose(digests: DataFrame, sizes: DataFrame, texts_per_language: int) -> DataFrame:
+    """Each language's lowest digests. They are thinned to about twice the sample first, so no group is large."""
+    draw = F.col("digest") / 2.0**64 + 0.5
+    thinned = digests.join(F.broadcast(sizes), "language").where(draw * F.col("n") <= 2 * texts_per_language)
+    place = F.row_number().over(Window.partitionBy("language").orderBy("digest"))
+    return thinned.withColumn("place", place).where(F.col("place") <= texts_per_language).select("language", "digest")
 
 
-def _count_grams(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in map(Pieces.words, stretches(batch["text"])):
-            grams = Grams(words.distinct)
-            times = np.repeat(np.bincount(words.codes), np.diff(grams.word_bounds))
-            for hashes, is_gram in grams:
-                found = pa.array(hashes[is_gram].view(np.int64)).dictionary_encode()
-                counts = np.bincount(found.indices.to_numpy(), times[is_gram]).astype(np.float64)
-                names = pa.repeat(key[0], len(counts))
-                yield pa.record_batch({"language": names, "gram": found.dictionary, "n": counts})
+        for language in batch["language"].unique():
+            for texts in stretches(batch["text"].filter(pc.equal(batch["language"], language))):
+                yield from _count_in_words(Pieces.words(texts), language)
+
+
+def _count_in_words(words: Pieces, language: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    grams = Grams(words.distinct)
+    times = np.repeat(np.bincount(words.codes), np.diff(grams.word_bounds))
+    for hashes, is_gram in grams:
+        found = pa.array(hashes[is_gram].view(np.int64)).dictionary_encode()
+        counts = np.bincount(found.indices.to_numpy(), times[is_gram]).astype(np.float64)
+        yield pa.record_batch({"language": pa.repeat(language, len(counts)), "gram": found.dictionary, "n": counts})
 
 
 def _bloom_filter(grams: pa.Table) -> pa.Table:
