@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.operators.partitioning import lookup, shuffle_width
 from fitloom.sources.folders import Folder
 from fitloom.sources.tables import local_table
 
@@ -29,8 +30,8 @@ class StoredTable:
     """A table in a folder.
 
     With ``keys``, rows that are added replace all stored rows with the same key values; a key may
-    name one row or a whole group, such as a run. Without keys, added rows are appended.
-    ``notes`` are small JSON values that are committed together with the rows.
+    name one row or a whole group, such as a run, and null is a value like any other. Without keys,
+    added rows are appended. ``notes`` are small JSON values that are committed together with the rows.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
@@ -114,9 +115,9 @@ class StoredTable:
         ]
         rows = reduce(DataFrame.unionByName, frames)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         if keys and len(parts) > 1:
-            rows = rows.join(rows.groupBy(*keys).agg(F.max("_part").alias("_part")), [*keys, "_part"], "left_semi")
+            rows = _of_last_part(rows, keys)
         return rows.select(*schema.names)
 
     def _commit(self, parts: list[dict[str, Any]], schema: StructType, notes: dict[str, Any]) -> StoredTable:
@@ -126,5 +127,14 @@ class StoredTable:
         return self
 
 
+def _of_last_part(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's rows in the last part that has any. Rows are salted, since one key may name a large group."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows.sparkSession)))
+    last = salted.groupBy(*keys, "_salt").agg(F.max("_part").alias("_part"))
+    last = last.withColumn("_part", F.max("_part").over(Window.partitionBy(*keys)))
+    is_same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"last.{name}")) for name in last.columns]
+    return salted.alias("stored").join(last.alias("last"), is_same, "left_semi")
+
+
 def _record_name(version: int) -> str:
     return f"{version:010d}.json"

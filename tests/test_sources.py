@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fitloom.model import ModelError
+from fitloom.operators import partitioning
 from fitloom.operators.linear import LinearModel
 from fitloom.sources import stored
 from fitloom.sources.arrow_dataset import read_dataset, write_dataset
@@ -36,6 +37,19 @@ def test_upserts_survive_merging_and_reopening(spark, tmp_path, monkeypatch):
     assert (len(table.paths), table.notes) == (3, {"version": 6})
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_large_groups_and_null_keys_are_replaced_whole(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(partitioning, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 50)
+    first = [(key, place) for key in (1, 2) for place in range(300)] + [(None, 0)]
+    table = StoredTable(Folder(spark, tmp_path), keys=["key"])
+    for rows in (first, [(1, -1), (None, -1)], [(3, 0)]):
+        table.add(local_table(spark, rows, "key int, place int"))
+    matched = [(1, -1), *first[300:600]]
+    assert_rows(table.read(), [*matched, (3, 0), (None, -1)])
+    assert_rows(table.read(matching=local_table(spark, [(1,), (2,)], "key int")), matched)
+
+
 def test_a_failed_write_is_invisible(spark, tmp_path):
     table = StoredTable(Folder(spark, tmp_path)).replace(spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
