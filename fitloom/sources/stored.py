@@ -109,8 +109,9 @@ class StoredTable:
     def _merged(self, parts: list[dict[str, Any]], schema: StructType, matching: DataFrame | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)
         keys = self._record["keys"]
+        salt = F.col("_metadata.row_index") % shuffle_width(self.folder.spark)
         frames = [
-            reader.parquet((self.folder / part["name"]).path).withColumn("_part", F.lit(number))
+            reader.parquet((self.folder / part["name"]).path).withColumns({"_part": F.lit(number), "_slot": salt})
             for number, part in enumerate(parts)
         ]
         rows = reduce(DataFrame.unionByName, frames)
@@ -127,10 +128,9 @@ class StoredTable:
         return self
 
 
-def _of_last_part(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _of_last_part(salted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's rows in the last part that has any. Rows are salted, since one key may name a large group."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows.sparkSession)))
-    last = salted.groupBy(*keys, "_salt").agg(F.max("_part").alias("_part"))
+    last = salted.groupBy(*keys, "_slot").agg(F.max("_part").alias("_part"))
     last = last.withColumn("_part", F.max("_part").over(Window.partitionBy(*keys)))
     is_same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"last.{name}")) for name in last.columns]
     return salted.alias("stored").join(last.alias("last"), is_same, "left_semi")
