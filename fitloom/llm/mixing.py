@@ -51,7 +51,8 @@ def mix_rates(
     miss its target by at most half of one document. They depend on ``seed`` and the rows' values alone.
 
     A null size is 0, and documents of size 0 are taken once. Rows equal in id, source and size, null ids
-    included, all count and are rounded together as one document. An empty table gives no rows.
+    included, each count as a document: they are rounded alike unless their source's target falls among them, and
+    then only as many are rounded up as it needs. An empty table gives no rows.
     """
     if min(weights, default=0) <= 0 or budget <= 0 or max_copies < 1:
         raise ValueError("the weights and the budget must be positive, and at least one copy must be allowed")
@@ -65,12 +66,15 @@ def mix_rates(
     tasks = histogram.count() // ROWS_PER_TASK + 1
     histogram = histogram.coalesce(tasks)
     sources = _with_targets(checkpointed(_weighted_sources(histogram, weights).coalesce(tasks)), budget, max_copies)
-    sources = _with_cutoffs(_with_tilts(sources, histogram, max_copies, tasks), measured, max_copies)
+    sources = checkpointed(_with_cutoffs(_with_tilts(sources, histogram, max_copies, tasks), measured, max_copies))
 
-    rated = _with_rates(lookup(rows, checkpointed(sources), ["source"]), max_copies)
-    is_rounded_up = F.coalesce(F.col("priority") <= F.col("cutoff"), F.lit(False))
-    copies = F.floor("rate").cast("int") + is_rounded_up.cast("int")
-    return rated.withColumn("copies", copies).select("row", *MIX_COLUMNS)
+    rated = _with_rates(lookup(rows, sources, ["source"]), max_copies)
+    is_within_cutoff = F.coalesce(F.col("priority") <= F.col("cutoff"), F.lit(False))
+    if sources.dropna(subset="quota").isEmpty():
+        return _rounded(rated, is_within_cutoff)
+    is_tied = F.col("quota").isNotNull() & F.col("priority").eqNullSafe(F.col("cutoff"))
+    tied = _rounded(_with_places(rated.where(is_tied)), F.col("place") <= F.col("quota"))
+    return _rounded(rated.where(~is_tied), is_within_cutoff).union(tied)
 
 
 def take_copies(rates: DataFrame) -> DataFrame:
@@ -146,15 +150,32 @@ def _with_cutoffs(sources: DataFrame, measured: DataFrame, max_copies: int) -> D
     """Find the priority up to which rounding up brings each source closest to its target.
 
     A document is then rounded up about as often as its rate's fraction says, but the total isn't left to chance.
+    If only some of the rows that tie at the ``cutoff`` are wanted, ``quota`` says how many. Otherwise it is null.
     """
     rated = _with_rates(lookup(measured, sources, ["source"]), max_copies)
     certain = rated.groupBy("source").agg(F.sum(F.floor("rate") * F.col("size")).alias("certain"))
     sources = checkpointed(sources.join(certain, "source"))
 
-    queue = rated.dropna(subset="priority").groupBy("source", "priority").agg(F.sum("size").alias("words"))
+    ties = rated.dropna(subset="priority").groupBy("source", "priority")
+    queue = ties.agg(F.sum("size").alias("words"), F.count("*").alias("tied"))
     # Priorities have a density of at most 1/4, so these ranges split even the largest source finely.
     ranges = [[F.floor(F.col("priority") * 2**bits)] for bits in (5, 20)]
     queue = running_total(queue.withColumn("reached", F.col("words")), ["source"], ["priority"], "reached", ranges)
-    is_wanted = F.col("certain") + F.col("reached") - F.col("words") / 2 < F.col("target")
-    wanted = lookup(queue, sources, ["source"]).where(is_wanted)
-    return sources.join(wanted.groupBy("source").agg(F.max("priority").alias("cutoff")), "source", "left")
+    missing = F.col("target") - F.col("certain") - F.col("reached") + F.col("words")
+    needed = F.rint(missing * F.col("tied") / F.col("words"))
+    quota = F.max_by(F.when(needed < F.col("tied"), needed), "priority").alias("quota")
+    wanted = lookup(queue, sources, ["source"]).where(needed > 0)
+    return sources.join(wanted.groupBy("source").agg(F.max("priority").alias("cutoff"), quota), "source", "left")
+
+
+def _with_places(tied: DataFrame) -> DataFrame:
+    """Number each source's rows by a hash of their values. Equal rows get a ``copy`` number to split them by."""
+    order = {"digest": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
+    ranged = checkpointed(tied.withColumns(order)).repartitionByRange("source", *order)
+    ranged = checkpointed(ranged.withColumn("range", F.spark_partition_id()))
+    return number_rows(ranged, ["source"], list(order), "place", [[F.col("range")]])
+
+
+def _rounded(rated: DataFrame, is_rounded_up: Column) -> DataFrame:
+    copies = F.floor("rate").cast("int") + is_rounded_up.cast("int")
+    return rated.withColumn("copies", copies).select("row", *MIX_COLUMNS)
