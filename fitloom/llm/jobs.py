@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.byte_bpe import ByteBpe
+from fitloom.llm.collocations import mine_collocations
 from fitloom.llm.embedding_dedup import embedding_duplicates
+from fitloom.llm.exact_dedup import exact_duplicates
 from fitloom.llm.language_id import fit_language_filters
 from fitloom.llm.language_model import fit_language_model
+from fitloom.llm.lexical_index import build_index
 from fitloom.llm.licences import default_catalogue, read_catalogue, scan_licences
 from fitloom.llm.mixing import mix_rates
 from fitloom.llm.nearest import nearest_neighbours
 from fitloom.llm.quality import MIN_SCORE, fit_quality_classifier
 from fitloom.llm.simhash import simhash_duplicates
-from fitloom.llm.tables import in_fold, read_documents, read_embeddings, read_labels
+from fitloom.llm.tables import in_fold, read_benchmark, read_documents, read_embeddings, read_labels
 from fitloom.llm.texts import count_words
 from fitloom.llm.token_counts import TokenCounter
 from fitloom.llm.vocabularies import vocabulary_path
@@ -27,10 +30,13 @@ from fitloom.sources.folders import Location
 __all__ = [
     "bpe_round_trip",
     "embedding_dedup",
+    "exact_dedup",
     "language_model_scores",
     "language_predictions",
+    "lexical_search",
     "licence_scan",
     "neighbour_search",
+    "phrase_collocations",
     "quality_scores",
     "simhash_dedup",
     "source_mix",
@@ -133,3 +139,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: Location, ranks: str = BYTE_RA
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: Location, min_count: int = 10, top: int = 2000) -> DataFrame:
+    """List each language's phrases of two or three words whose parts most rarely occur without each other."""
+    return mine_collocations(spread(read_documents(spark, data_dir).select("text", "lang")), min_count, top)
+
+
+def lexical_search(spark: SparkSession, data_dir: Location, k: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, to find those that may have leaked it."""
+    index = build_index(spread(read_documents(spark, data_dir).select("doc_id", "text")))
+    return index.search(read_benchmark(spark, data_dir), k, id_column="item_id")
+
+
+def exact_dedup(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Give every document the size of its group of identical texts, and the one to keep, which has the largest id."""
+    return exact_duplicates(read_documents(spark, data_dir))

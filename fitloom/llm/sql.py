@@ -17,3 +17,67 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
     min(other) AS component_id, vec_id = min(other) AS kept
 FROM reached GROUP BY vec_id
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_extract_all({_LOWERED}, '[^.,;:!?\x0A-\x0D]+')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, count(*) AS f FROM (
+        SELECT lang, unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) phrase
+        FROM pieces, range(1, 4) sizes(size)
+    ) GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10), range(1, 3) ks(k)
+    WHERE k < len(words)
+), weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, h.f AS l, t.f AS r, (1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f)) AS score
+    FROM cuts
+    JOIN counts h ON h.lang = cuts.lang AND h.phrase = head
+    JOIN counts t ON t.lang = cuts.lang AND t.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, unnest([head, rest]) AS phrase, a AS longer FROM cuts
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score::BIGINT AS score
+FROM weakest JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM inside WHERE inside.lang = weakest.lang AND inside.phrase = weakest.phrase AND 100 * longer >= 50 * weakest.a
+)
+QUALIFY rank <= 2000
+"""
+
+BEST_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id
+), totals AS (
+    SELECT count(*) AS docs, sum(n) AS terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term, docs
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * docs // terms)))) AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+IDENTICAL_TEXT_GROUPS = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""

@@ -24,6 +24,11 @@ def read_embeddings(spark: SparkSession, data_dir: Location) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
 
 
+def read_benchmark(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The item_id and text of the passages that models are evaluated on."""
+    return spark.read.parquet(table_path(data_dir, "benchmark")).select("item_id", "text")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of doc_id, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -5,6 +5,7 @@ A text is never split between stretches, so working memory follows the stretch s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,10 +33,10 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("bigint")
 
 
-def stretches(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of whole texts that hold about ``STRETCH_BYTES`` each."""
+def stretches(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """Slices of whole texts that hold about ``size`` bytes each, by default ``STRETCH_BYTES``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // STRETCH_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(ends // (size or STRETCH_BYTES), prepend=-1))
     for start, end in pairwise([*starts, len(texts)]):
         # A copy starts at offset zero, which Arrow's case conversion takes for granted.
         yield pa.concat_arrays([texts[start:end]]).cast(pa.large_string())
@@ -76,6 +77,24 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def byte_class(pattern: str) -> np.ndarray:
+    """For each byte, whether it matches a pattern that names ASCII characters only."""
+    return np.array([re.fullmatch(pattern, chr(byte)) is not None for byte in range(256)])
+
+
+def run_openings(is_inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks the first byte of each run of marked bytes. No run reaches from one text into the next."""
+    continues = np.concatenate([[False], is_inside])
+    continues[bounds] = False
+    return is_inside & ~continues[:-1]
+
+
+def cut_runs(data: np.ndarray, is_inside: np.ndarray, is_opening: np.ndarray) -> pa.Array:
+    """The runs of marked bytes, as a large string array."""
+    kept = data[is_inside]
+    return cut_bytes(kept, np.append(np.flatnonzero(is_opening[is_inside]), len(kept))).view(pa.large_string())
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
