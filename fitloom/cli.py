@@ -7,12 +7,14 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from fitloom import streaming
 from fitloom.plans import agents, digits, flowers, timings
 from fitloom.session import build_session
+from fitloom.sources.scratch import cleaning_up
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -32,6 +34,7 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argpars
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--clean-up", action="store_true", help="remove the job's intermediate tables afterwards")
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter, hints[parameter.name])
@@ -60,10 +63,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[...
     job = jobs[options.pop("job")]
     output = options.pop("output")
     master = options.pop("master")
+    scope = cleaning_up if options.pop("clean_up") else nullcontext
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    with scope():
+        result = job(build_session(master), **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.sources.folders import shared_folder
+from fitloom.sources.scratch import scratch_folder
 
 # A lookup table of a few fixed-width columns is broadcast up to this many rows (tens of MB).
 BROADCAST_ROWS = 500_000
@@ -39,9 +40,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: smaller, and later reads skip what they don't need."""
-    path = (shared_folder(rows.sparkSession) / "staged").dated().path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scratch_folder(rows.sparkSession).store(rows)
 
 
 @contextmanager

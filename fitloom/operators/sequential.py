@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fitloom.operators.arrow import extend_schema, group_starts
 from fitloom.operators.ordered import number_rows
 from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width, staged
-from fitloom.sources.folders import shared_folder
+from fitloom.sources.scratch import scratch_folder
 from fitloom.sources.stored import StoredTable
 
 # About two seconds of learning, and 100 MB.
@@ -49,7 +49,7 @@ def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], adva
     long_rows = staged(long_rows.distinct())
     totals = checkpointed(long_rows.groupBy(key).agg(F.count("*").alias("_total")))
     numbered = lookup(number_rows(long_rows, [key], order, "_place"), totals, [key])
-    results = StoredTable((shared_folder(rows.sparkSession) / "folded").dated())
+    results = StoredTable(scratch_folder(rows.sparkSession))
     for segments, live_keys in split_waves(numbered, key, F.expr(f"(_place - 1) div {SEGMENT_ROWS}")):
         segments = segments.select(*rows.columns, F.expr("_place = _total AS _is_last"))
         outcome = checkpointed(_wave(segments, carried, key, order, advance, live_keys))
@@ -61,7 +61,7 @@ def fold(rows: DataFrame, state: DataFrame, key: str, order: Sequence[str], adva
 def split_waves(rows: DataFrame, key: str, wave: Column) -> Iterator[tuple[DataFrame, int]]:
     """Yield the rows of each wave in order, from a folder of their own, and the number of keys among them."""
     spark = rows.sparkSession
-    folder = (shared_folder(spark) / "waves").dated()
+    folder = scratch_folder(spark)
     marked = rows.withColumn("wave", wave)
     marked.write.partitionBy("wave").parquet(folder.path)
     live_keys = spark.read.schema(marked.schema).parquet(folder.path).groupBy("wave").agg(F.count_distinct(key))

@@ -49,7 +49,7 @@ class Folder:
 
     def dated(self) -> Folder:
         """A new subfolder named for the current time; runs in the same second don't collide."""
-        return self / f"{datetime.now(UTC):%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
+        return self / unique_name()
 
     def read_json(self, name: str) -> Any:
         file_system, path = (self / name)._resolve()
@@ -78,6 +78,10 @@ class Folder:
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
 
+def unique_name() -> str:
+    return f"{datetime.now(UTC):%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 

@@ -1,13 +1,12 @@
 """Parquet result tables that can be replaced, appended to and upserted atomically.
 
 Every write goes to a new subfolder and becomes visible only when a numbered JSON record lists it.
-A stopped job therefore never leaves a half-written table, and no earlier file is ever removed.
-One job at a time may write to a table.
+A stopped job therefore never leaves a half-written table. Superseded subfolders stay, unless the job
+that wrote them runs inside ``scratch.cleaning_up``. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
@@ -19,12 +18,17 @@ from pyspark.sql.types import StructType
 
 from fitloom.operators.partitioning import lookup, shuffle_width
 from fitloom.sources.folders import Folder
+from fitloom.sources.key_ranges import files_holding, record_ranges
+from fitloom.sources.scratch import OwnFolder
 from fitloom.sources.tables import local_table
 
 # This many parts of one generation are rewritten as one part of the next, so a table that takes n
 # small writes is read from O(log n) parts and each row is rewritten O(log n) times.
 PARTS_PER_MERGE = 8
 
+# The files of a ranged table hold at most this many rows, which is what reading one key may cost per part.
+RANGED_FILE_ROWS = 1_000_000
+
 
 class StoredTable:
     """A table in a folder.
@@ -32,10 +36,18 @@ class StoredTable:
     With ``keys``, rows that are added replace all stored rows with the same key values; a key may
     name one row or a whole group, such as a run, and null is a value like any other. Without keys,
     added rows are appended. ``notes`` are small JSON values that are committed together with the rows.
+
+    A ``ranged`` table lays its files out by key, so that reading some values of its first key opens only the
+    files that can hold them. It computes the rows that it is given twice.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
-        self.folder = folder
+    def __init__(
+        self, folder: Folder, keys: Sequence[str] = (), partition_by: Sequence[str] = (), ranged: bool = False
+    ):
+        if ranged and (partition_by or not keys):
+            raise ValueError("a ranged table needs keys and can't be partitioned")
+        self.folder, self._is_ranged = folder, ranged
+        self._own_parts: dict[str, OwnFolder] = {}
         self._version = self._latest_version()
         self._record = {"keys": list(keys), "partition_by": list(partition_by), "parts": [], "notes": {}}
         if self._version:
@@ -97,27 +109,45 @@ class StoredTable:
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _write(self, rows: DataFrame, generation: int) -> dict[str, Any]:
-        name = f"v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = OwnFolder(self.folder, f"v{self._version + 1:06d}-")
+        self._own_parts[folder.name] = folder
         keys = self._record["keys"]
         partition_by = self._record["partition_by"]
+        if self._is_ranged:
+            rows = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
         if keys:
             # Sorted files let Parquet statistics skip most of the table when one key is read.
             rows = rows.sortWithinPartitions(*partition_by, *keys)
-        rows.write.partitionBy(*partition_by).parquet((self.folder / name).path)
-        return {"name": name, "generation": generation}
+        options = {"maxRecordsPerFile": RANGED_FILE_ROWS} if self._is_ranged else {}
+        rows.write.partitionBy(*partition_by).options(**options).parquet(folder.path)
+        if self._is_ranged:
+            record_ranges(folder, rows.schema[keys[0]])
+        return {"name": folder.name, "generation": generation, "is_ranged": self._is_ranged}
+
+    def _sources(self, parts: list[dict[str, Any]], matching: DataFrame | None) -> list[list[str]]:
+        """What has to be read of each part: its folder, or those of its files that can hold a matching row."""
+        folders = {part["name"]: self.folder / part["name"] for part in parts}
+        sources = {name: [folder.path] for name, folder in folders.items()}
+        ranged = [part["name"] for part in parts if part.get("is_ranged")]
+        if ranged and matching is not None and (key := self._record["keys"][0]) in matching.columns:
+            sources.update(zip(ranged, files_holding([folders[name] for name in ranged], matching.select(key))))
+        return list(sources.values())
 
     def _merged(self, parts: list[dict[str, Any]], schema: StructType, matching: DataFrame | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)
         keys = self._record["keys"]
         salt = F.col("_metadata.row_index") % shuffle_width(self.folder.spark)
         frames = [
-            reader.parquet((self.folder / part["name"]).path).withColumns({"_part": F.lit(number), "_slot": salt})
-            for number, part in enumerate(parts)
+            reader.parquet(*paths).withColumns({"_part": F.lit(number), "_slot": salt})
+            for number, paths in enumerate(self._sources(parts, matching))
+            if paths
         ]
+        if not frames:
+            return local_table(self.folder.spark, [], schema)
         rows = reduce(DataFrame.unionByName, frames)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        if keys and len(parts) > 1:
+        if keys and len(frames) > 1:
             rows = _of_last_part(rows, keys)
         return rows.select(*schema.names)
 
@@ -125,6 +155,8 @@ class StoredTable:
         record = {**self._record, "parts": parts, "schema": schema.jsonValue(), "notes": notes}
         (self.folder / "_commits").publish_json(_record_name(self._version + 1), record)
         self._version, self._record = self._version + 1, record
+        for name in self._own_parts.keys() - {part["name"] for part in parts}:
+            self._own_parts.pop(name).remove_at_clean_up()
         return self
 
 

@@ -28,7 +28,7 @@ def stream_waiting_runs(
     Each step sets one bit of a word, so repeats count once and the words of a long run spread over all tasks.
     """
     results = results_folder(spark, results_dir, "stream_waiting_runs")
-    arrived = StoredTable(results / "arrived_steps", keys=["run_id", "word_start"])
+    arrived = StoredTable(results / "arrived_steps", keys=["run_id", "word_start"], ranged=True)
     waiting = StoredTable(results / "waiting_runs")
 
     def refresh(changed: DataFrame) -> DataFrame:

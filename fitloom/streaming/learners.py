@@ -61,11 +61,12 @@ def stream_policy_refresh(
     """Plan a run's stored policy again when it passes a multiple of ``refresh_every`` steps.
 
     A policy uses exactly the steps up to that multiple, so a late step before it causes a new plan too.
+    Of the stored counts and policies, a batch opens only the files of the runs that it touches.
     """
     results = results_folder(spark, results_dir, "stream_policy_refresh")
     period, plan = ["run_id", "due_seq"], ["run_id", "as_of_seq"]
-    stored_counts = StoredTable(results / "period_counts", keys=edge_columns(period, STATE))
-    policies = StoredTable(results / "policies", keys=["run_id"])
+    stored_counts = StoredTable(results / "period_counts", keys=edge_columns(period, STATE), ranged=True)
+    policies = StoredTable(results / "policies", keys=["run_id"], ranged=True)
 
     def replan(changed: DataFrame) -> DataFrame:
         changed = checkpointed(changed)
@@ -75,7 +76,7 @@ def stream_policy_refresh(
         used = lookup(counts, checkpointed(due), ["run_id"]).where("due_seq <= as_of_seq")
         sums = [F.sum(name).alias(name) for name in ("n", "reward_total")]
         planned = plan_policies(used.groupBy(*edge_columns(plan, STATE)).agg(*sums), plan, discount)
-        return planned.select("run_id", *STATE, "as_of_seq", "action", "value")
+        return checkpointed(planned.select("run_id", *STATE, "as_of_seq", "action", "value"))
 
     due_seq = F.col("seq") + F.pmod(-F.col("seq"), F.lit(refresh_every))
     steps = _learnable_stream(spark, data_dir, files_per_batch).withColumn("due_seq", due_seq)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.sources.scratch import cleaning_up, is_cleaning_up
 from fitloom.sources.stored import StoredTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -26,10 +27,12 @@ def run_into(
     what has arrived and returns. Progress is kept in the table's folder, and the batch number is
     committed with the rows, so a batch that Spark delivers again after a stop is recognised.
     """
+    batch_scope = cleaning_up if is_cleaning_up() else nullcontext
 
     def write(batch: DataFrame, number: int) -> None:
         if number > table.notes.get("batch", -1):
-            table.add(prepare(batch), batch=number)
+            with batch_scope():
+                table.add(prepare(batch), batch=number)
         else:
             # Spark saves a stream's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
