@@ -2,7 +2,7 @@
 
 A discount near 1 takes thousands of sweeps, so each process goes the way that its edge count calls
 for. Processes that fit a task are swept in memory, many at a time. Larger ones stay spread over
-the cluster and are swept by joins. Both ways give the same results.
+the cluster and are swept by joins (see ``frontier``). Both ways give the same results.
 """
 
 from __future__ import annotations
@@ -10,27 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import first_true, is_finite
-from fitloom.functions.tensors import numbered
 from fitloom.operators.arrow import dense_codes, extend_schema, group_starts, map_sorted_groups
-from fitloom.operators.partitioning import Salting, cached, checkpointed, lookup, shuffle_width, staged
+from fitloom.operators.frontier import settle
+from fitloom.operators.partitioning import Salting, cached, checkpointed, lookup, shuffle_width
 from fitloom.operators.transitions import edge_columns, next_of
-from fitloom.sources.folders import shared_folder
-from fitloom.sources.stored import StoredTable
 
 # A process with more edges than this (about 100 MB of working memory) is swept by joins.
 MAX_TASK_EDGES = 1_000_000
 
-# This many sweeps by joins make one query, with one checkpoint and one test for their end.
-SWEEPS_PER_CHECKPOINT = 8
-
 
 def value_iteration(
     edges: DataFrame,
@@ -46,6 +39,8 @@ def value_iteration(
     changes no value by ``tolerance`` or more is discarded and ends it. If none of ``max_sweeps``
     does, its three results are null.
     """
+    if max_sweeps < 1:
+        raise ValueError("value iteration needs at least one sweep")
 
     def in_task(graph: _Graph) -> dict[str, pa.Array]:
         values, sweeps = _settle(graph, tolerance, max_sweeps)
@@ -58,7 +53,7 @@ def value_iteration(
         return {name: pa.array(result, mask=unsettled) for name, result in results.items()}
 
     def by_joins(large: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return _settle_by_joins(large, keys, state, discount, tolerance, max_sweeps)
+        return settle(large, keys, state, discount, tolerance, max_sweeps)
 
     return _solve(edges, keys, state, discount, in_task, by_joins, "q double, value double, sweeps int")
 
@@ -217,11 +212,10 @@ def _settle(graph: _Graph, tolerance: float, max_sweeps: int) -> tuple[np.ndarra
 def _join_backup(
     edges: DataFrame, keys: Sequence[str], state: Sequence[str], discount: float
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from states, with their value in the last column, to ``q`` per state and action.
+    """A function from every state's ``value`` to ``q`` per state and action.
 
     Edges are salted and placed by next state once, so a sweep moves only values and partial sums. Each action
-    also has a link to its own state, which brings its expected reward and hands that state's columns on. So a
-    sweep reads its input once, and sweeps can be chained.
+    also has a link to its own state, which brings its expected reward.
     """
     pair, ahead = [*keys, *state, "action"], dict(zip(state, next_of(state)))
     rewards = edges.groupBy(*pair).agg(F.sum(F.col("prob") * F.col("reward")).alias("reward"))
@@ -232,11 +226,9 @@ def _join_backup(
     placed = salting.scatter(links).repartition(shuffle_width(edges.sparkSession), *salting.join_keys)
 
     def backup(values: DataFrame) -> DataFrame:
-        columns = values.drop(*keys, *state).columns
-        q = F.sum(F.coalesce("reward", discount * F.col("prob") * F.col(columns[-1]))).alias("q")
-        handed_on = [F.max(F.when(F.col("prob").isNull(), F.col(name))).alias(name) for name in columns]
+        q = F.sum(F.coalesce("reward", discount * F.col("prob") * F.col("value"))).alias("q")
         spread = salting.replicate(values.withColumnsRenamed(ahead)).hint("shuffle_hash")
-        return placed.join(spread, salting.join_keys).groupBy(*pair).agg(q, *handed_on)
+        return placed.join(spread, salting.join_keys).groupBy(*pair).agg(q)
 
     with cached(placed):
         yield backup
@@ -250,36 +242,3 @@ def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     """
     both = old.unionByName(new, allowMissingColumns=True)
     return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns if name not in keys])
-
-
-def _settle_by_joins(
-    edges: DataFrame, keys: Sequence[str], state: Sequence[str], discount: float, tolerance: float, max_sweeps: int
-) -> DataFrame:
-    own = [*keys, *state]
-    finished = StoredTable((shared_folder(edges.sparkSession) / "settled").dated())
-    values = edges.select(*own).distinct().withColumn("value0", F.lit(0.0))
-    with _join_backup(edges, keys, state, discount) as backup:
-        for done in range(0, max_sweeps, SWEEPS_PER_CHECKPOINT):
-            names = numbered("value", min(SWEEPS_PER_CHECKPOINT, max_sweeps - done) + 1)
-            for count in range(1, len(names)):
-                highest = [F.max(name) for name in [*names[:count], "q"]]
-                values = backup(values).groupBy(*own).agg(*highest).toDF(*own, *names[: count + 1])
-            # Unlike a checkpoint, a table forgets the size estimate that the joins have multiplied up.
-            history = staged(values)
-
-            changes = [F.max(F.abs(F.col(new) - F.col(old))) for old, new in pairwise(names)]
-            last = first_true([(change < tolerance) | ~is_finite(change) for change in changes])
-            is_settled = F.get(F.array(*changes), last) < tolerance
-            endings = history.groupBy(*keys).agg(last.alias("last"), is_settled.alias("is_settled"))
-            ends = F.col("last").isNotNull() | F.lit(done + SWEEPS_PER_CHECKPOINT >= max_sweeps)
-            running, ending = endings.agg(F.count("*"), F.count_if(ends)).first()
-            if ending:
-                history = lookup(history, checkpointed(endings), keys)
-                kept = F.when(F.col("is_settled"), F.col("last"))
-                results = (done + kept).alias("sweeps"), F.get(F.array(*names), kept).alias("value")
-                finished.add(history.where(ends).select(*own, *results))
-                history = history.where(~ends)
-            if ending == running:
-                break
-            values = history.select(*own, F.col(names[-1]).alias(names[0]))
-        return checkpointed(backup(finished.read()).withColumn("q", F.when(F.col("sweeps").isNotNull(), F.col("q"))))
