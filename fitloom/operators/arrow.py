@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,14 @@ def group_starts(table: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nd
     return np.flatnonzero(begins)
 
 
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal keys, as its key values and its slices of the batches. No group is held whole."""
+    slices = (batch[a:b] for batch in batches for a, b in pairwise([*group_starts(batch, keys), len(batch)]))
+    return groupby(slices, lambda rows: tuple(rows[key][0].as_py() for key in keys))
+
+
 def map_sorted_groups(
     rows: DataFrame,
     keys: Sequence[str],

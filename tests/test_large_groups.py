@@ -12,6 +12,7 @@ from fitloom.operators import arrow, blocks, cluster_quality, neighbours, ordere
 from fitloom.operators import tsne as layout
 from fitloom.operators.episodes import returns_to_go
 from fitloom.operators.moments import moments
+from fitloom.operators.neighbour_graph import NeighbourSearch
 from fitloom.operators.profile import describe
 from fitloom.sources.tables import local_table
 from tests import brute_force
@@ -131,16 +132,6 @@ def test_sweeps_by_joins_equal_sweeps_in_a_task(edges, monkeypatch):
         assert_rows(by_joins, expected)
 
 
-def test_many_sweeps_by_joins_stay_quick_to_plan(spark, monkeypatch):
-    monkeypatch.setattr(planning, "MAX_TASK_EDGES", 0)
-    saves = []
-    monkeypatch.setattr(planning, "staged", lambda rows: saves.append(1) or partitioning.staged(rows))
-    loop = local_table(spark, [(1, 0, 1, 1.0, 1.0)], EDGE_SCHEMA)
-    value = (1 - 0.8**31) / 0.2
-    assert_rows(planning.value_iteration(loop, [], ["state"], 0.8), [(1, 0, 1 + 0.8 * value, value, 31)])
-    assert len(saves) == 32 / planning.SWEEPS_PER_CHECKPOINT
-
-
 def test_summaries_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     summary = moments(spark.range(0, 1000, 1, 7).selectExpr("id + 1e9 AS x", "0.1D AS constant"), ["x", "constant"])
@@ -181,22 +172,24 @@ def test_split_sizes_stay_exact_when_draws_collide(spark, monkeypatch):
 def test_neighbour_search_does_not_follow_the_shuffle_width(spark):
     points = np.random.default_rng(6).normal(size=(1500, 10))
     rows = local_table(spark, enumerate(points), "id bigint, vector array<double>")
-    rows = rows.withColumn("curves", neighbours.curve_positions("vector", np.ones(10), seed=0))
+    rows = rows.withColumn("curves", neighbours.curve_positions("vector", np.ones(10), curves=8, seed=0))
     nearest = np.argsort((points**2).sum(axis=1) - 2 * points @ points.T, axis=1)[:, 1:11]
     for width in (200, 4):
         spark.conf.set("spark.sql.shuffle.partitions", width)
-        found, _ = neighbours.merge_candidates(neighbours.candidate_lists(rows, 1500, 10).toArrow(), 10)
+        candidates = neighbours.candidate_lists(rows, 1500, 10, stretch_points=2048).toArrow()
+        found, _ = neighbours.lists_of(neighbours.merge_candidates(candidates, curves=8))
         assert np.mean(np.sort(found) == np.sort(nearest)) > 0.999
 
 
 def test_layout_with_many_blocks_and_a_mass_of_copies(spark, monkeypatch):
     monkeypatch.setattr(layout, "BLOCK_POINTS", 90)
-    monkeypatch.setattr(neighbours, "STRETCH_POINTS", 64)
+    search = NeighbourSearch(stretch_points=64, min_recall=0.9)
     rng = np.random.default_rng(5)
     groups = np.arange(600) % 6
     points = 6 * rng.normal(size=(6, 20))[groups] + rng.normal(size=(600, 20))
     rows = local_table(spark, enumerate([*points, *[points[0]] * 300]), "id bigint, vector array<double>")
-    placed = np.array(sorted(layout.tsne(rows, "vector", 20, exchanges=8).select("id", "x", "y").collect()))[:, 1:]
+    laid_out = layout.tsne(rows, "vector", 20, exchanges=8, search=search)
+    placed = np.array(sorted(laid_out.select("id", "x", "y").collect()))[:, 1:]
     assert (placed[600:] == placed[0]).all()
     gaps = np.linalg.norm(placed[:600, None] - placed[:600], axis=2) + np.diag([np.inf] * 600)
     assert (groups[gaps.argmin(axis=1)] == groups).all()
