@@ -1,22 +1,31 @@
-"""Batch inference with a saved convolutional image encoder."""
+"""Batch inference with a saved convolutional image encoder.
+
+The weights may run to hundreds of megabytes. They are broadcast once, and a Python worker keeps them from task to task.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from types import SimpleNamespace
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 
 from fitloom.model import Model, ModelError
 from fitloom.operators.arrow import map_vectors
 
 NORM_EPSILON = 1e-5
 
-# Feature maps are far larger than images, so only this many images are in flight at a time.
+# Convolving takes far more memory than an image, so only this many images are in flight at a time.
 IMAGES_IN_FLIGHT = 16
 
+# The first dense layer is read from memory once for this many images.
+IMAGES_PER_PRODUCT = 64
+
 
 @dataclass(frozen=True, eq=False)
 class ConvEncoder(Model):
@@ -71,18 +80,36 @@ class ConvEncoder(Model):
         return {**super().sizes, "inputs": self.side**2}
 
     def encode(self, pixels: np.ndarray) -> np.ndarray:
-        codes = []
-        for start in range(0, len(pixels), IMAGES_IN_FLIGHT):
-            maps = pixels[start : start + IMAGES_IN_FLIGHT].reshape(-1, 1, self.side, self.side)
-            maps = (maps - self.norm_mean) / np.sqrt(self.norm_var + NORM_EPSILON) * self.norm_weight
-            maps = _convolve(maps + self.norm_bias, self.conv1_weight, self.conv1_bias)
-            maps = _convolve(maps, self.conv2_weight, self.conv2_bias)
-            codes.append(np.maximum(maps.reshape(len(maps), -1) @ self.w1 + self.b1, 0.0) @ self.w2 + self.b2)
-        return np.concatenate(codes)
+        return _encode(SimpleNamespace(**self.tensors), pixels)
 
     def code(self, pixels: Column | str) -> Column:
         """The code of a flat pixel array; null unless the image is complete."""
-        return map_vectors(pixels, self.side**2, self.encode, "array<double>")
+        weights = self._broadcast
+        return map_vectors(pixels, self.side**2, lambda images: _encode(weights.value, images), "array<double>")
+
+    @cached_property
+    def _broadcast(self) -> Broadcast[SimpleNamespace]:
+        """The model store bounds the tensors' sizes. Workers can unpickle them without this library."""
+        return SparkSession.active().sparkContext.broadcast(SimpleNamespace(**self.tensors))
+
+
+def _encode(model: SimpleNamespace, pixels: np.ndarray) -> np.ndarray:
+    codes = []
+    for images in _portions(pixels, IMAGES_PER_PRODUCT):
+        features = np.concatenate([_features(model, few) for few in _portions(images, IMAGES_IN_FLIGHT)])
+        codes.append(np.maximum(features @ model.w1 + model.b1, 0.0) @ model.w2 + model.b2)
+    return np.concatenate(codes)
+
+
+def _portions(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
+def _features(model: SimpleNamespace, pixels: np.ndarray) -> np.ndarray:
+    side = math.isqrt(pixels.shape[1])
+    maps = (pixels.reshape(-1, 1, side, side) - model.norm_mean) / np.sqrt(model.norm_var + NORM_EPSILON)
+    maps = _convolve(maps * model.norm_weight + model.norm_bias, model.conv1_weight, model.conv1_bias)
+    return _convolve(maps, model.conv2_weight, model.conv2_bias).reshape(len(pixels), -1)
 
 
 def _convolve(maps: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:

@@ -1,32 +1,43 @@
-"""Models stored as Parquet tables, one row per tensor. Loading never executes stored content."""
+"""Models stored as Parquet tables. Loading never executes stored content.
+
+A tensor takes one row, or one per ``piece`` if it is large, so that tasks write and read it side by side and no
+row is unwieldy. Its numbers pass between Spark and NumPy as Arrow buffers.
+"""
 
 from __future__ import annotations
 
 import json
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any, TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fitloom.model import Model, ModelError
 from fitloom.sources.folders import Folder, Location
 from fitloom.sources.stored import StoredTable
-from fitloom.sources.tables import local_table, table_path
+from fitloom.sources.tables import table_path
 
 M = TypeVar("M", bound=Model)
 
 TENSOR_SCHEMA = (
     "tensor_key string, model_name string, tensor_name string, shape array<int>, numbers array<double>, "
-    "config map<string,string>"
+    "config map<string,string>, piece int"
 )
 
 # Models travel to every task, so a tensor may hold at most 256 MB.
 MAX_TENSOR_NUMBERS = 2**25
 
+# A piece takes 2 MB, and a task writes a file of this many of them.
+PIECE_NUMBERS = 2**18
+PIECES_PER_FILE = 8
+
 
 class ModelStore:
     """Named models in one tensor table: a folder that ``save`` wrote, or plain Parquet from elsewhere."""
@@ -47,15 +58,13 @@ class ModelStore:
 
     def save(self, models: Mapping[str, Model], config: Mapping[str, Any] | None = None) -> ModelStore:
         """Store models with their sizes and configuration in one commit, replacing their earlier saves."""
-        rows = []
-        for name, model in models.items():
-            settings = {**model.sizes, **(config or {})}
-            encoded = [(key, json.dumps(value, default=os.fspath)) for key, value in settings.items()]
-            rows += [
-                (f"{name}/{part}", name, part, list(tensor.shape), tensor.ravel(), encoded)
-                for part, tensor in model.tensors.items()
-            ]
-        self._table.add(local_table(self.folder.spark, rows, TENSOR_SCHEMA).coalesce(1))
+        schema = StructType.fromDDL(TENSOR_SCHEMA)
+        rows = [row for name, model in models.items() for row in _piece_rows(name, model, config or {})]
+        pieces = pa.Table.from_batches([pa.record_batch(row, to_arrow_schema(schema)) for row in rows])
+        files = math.ceil(pieces["numbers"].nbytes / (8 * PIECE_NUMBERS * PIECES_PER_FILE))
+        if self._table.exists and "piece" not in self._table.read().columns:
+            self._table.replace(self.tensors())
+        self._table.add(self.folder.spark.createDataFrame(pieces, schema).coalesce(files))
         return self
 
     def load(self, name: str, kind: type[M], **sizes: int) -> M:
@@ -71,22 +80,23 @@ class ModelStore:
     ) -> tuple[M, dict[str, Any]]:
         """Like ``load``, with the saved configuration. Refuses a model saved for another ``task``."""
         is_needed = F.col("tensor_name").isin(*kind.SHAPES) & (F.size("numbers") <= MAX_TENSOR_NUMBERS)
-        stored = (
-            self.tensors()
-            .where(F.col("model_name") == name)
-            .select("tensor_name", "shape", "config", F.when(is_needed, F.col("numbers")).alias("numbers"))
-            .take(len(kind.SHAPES) + 1)
+        pieces = self.tensors().where(F.col("model_name") == name)
+        firsts = (
+            pieces.where(F.coalesce("piece", F.lit(0)) == 0)
+            .select("tensor_name", "shape", "config", "piece", F.when(is_needed, F.col("numbers")).alias("numbers"))
+            .limit(len(kind.SHAPES) + 1)
+            .toArrow()
         )
-        if not stored:
+        if not (stored := firsts.drop_columns("numbers").to_pylist()):
             raise ModelError(f"no model '{name}' is saved in {self.folder.path}")
-        config = {key: json.loads(value) for key, value in (stored[0].config or {}).items()}
+        config = {key: json.loads(value) for key, value in stored[0]["config"] or ()}
         if task and config.get("task", task) != task:
             raise ModelError(f"model '{name}' was saved for the task '{config['task']}', not for '{task}'")
-        found = sorted(row.tensor_name for row in stored)
+        found = sorted(row["tensor_name"] for row in stored)
         if found != sorted(kind.SHAPES):
             raise ModelError(f"model '{name}' has tensors {found}, but a {kind.__name__} has {[*kind.SHAPES]}")
         try:
-            tensors = {row.tensor_name: _tensor(row.tensor_name, row.shape, row.numbers) for row in stored}
+            tensors = {row["tensor_name"]: _tensor(row, first, pieces) for row, first in zip(stored, firsts["numbers"])}
             return kind(**tensors).require(**sizes), config
         except ModelError as error:
             raise ModelError(f"model '{name}' is misshapen: {error}") from None
@@ -94,15 +104,37 @@ class ModelStore:
     def tensors(self) -> DataFrame:
         """The whole tensor table."""
         if self._table.exists:
-            return self._table.read()
+            rows = self._table.read()
+            return rows if "piece" in rows.columns else rows.withColumn("piece", F.lit(None).cast("int"))
         if not self.folder.exists():
             raise ModelError(f"no models are saved in {self.folder.path}")
         return self.folder.spark.read.schema(TENSOR_SCHEMA).parquet(self.folder.path)
 
 
-def _tensor(name: str, shape: list[int] | None, numbers: list[float] | None) -> np.ndarray:
-    if numbers is None:
+def _piece_rows(name: str, model: Model, config: Mapping[str, Any]) -> Iterator[list]:
+    """The columns of one row of ``TENSOR_SCHEMA`` at a time. The numbers are not copied."""
+    encoded = [(key, json.dumps(value, default=os.fspath)) for key, value in {**model.sizes, **config}.items()]
+    for part, tensor in model.tensors.items():
+        for piece, values in enumerate(np.split(tensor.ravel(), range(PIECE_NUMBERS, tensor.size, PIECE_NUMBERS))):
+            numbers = pa.ListArray.from_arrays([0, len(values)], values)
+            yield [[f"{name}/{part}"], [name], [part], [list(tensor.shape)], numbers, [encoded], [piece]]
+
+
+def _tensor(row: dict[str, Any], first: pa.ListScalar, pieces: DataFrame) -> np.ndarray:
+    """A tensor from its first row. No more further pieces are fetched than its shape has room for."""
+    name, shape = row["tensor_name"], row["shape"]
+    is_shaped = bool(shape) and all(length and length > 0 for length in shape)
+    if not first.is_valid or (is_shaped and math.prod(shape) > MAX_TENSOR_NUMBERS):
         raise ModelError(f"tensor '{name}' has no numbers or more than {MAX_TENSOR_NUMBERS}")
-    if not shape or not all(length and length > 0 for length in shape) or math.prod(shape) != len(numbers):
-        raise ModelError(f"tensor '{name}' has {len(numbers)} numbers for shape {shape}")
-    return np.array(numbers, dtype=np.float64).reshape(shape)
+    parts = [first.values]
+    if is_shaped and row["piece"] is not None and 0 < len(first) < math.prod(shape):
+        count = math.ceil(math.prod(shape) / len(first))
+        is_later = (F.col("tensor_name") == name) & (F.col("piece") != 0) & (F.size("numbers") <= len(first))
+        numbers = pieces.where(is_later).select("piece").limit(count).toArrow()["piece"]
+        if sorted(numbers.to_pylist()) != list(range(1, count)):
+            raise ModelError(f"tensor '{name}' doesn't have each of its {count} pieces once")
+        later = pieces.where(is_later).select("piece", "numbers").toArrow()
+        parts += [later["numbers"][at].values for at in np.argsort(later["piece"].to_numpy())]
+    if not is_shaped or math.prod(shape) != sum(map(len, parts)):
+        raise ModelError(f"tensor '{name}' has {sum(map(len, parts))} numbers for shape {shape}")
+    return np.concatenate([part.to_numpy(zero_copy_only=False) for part in parts]).reshape(shape)
