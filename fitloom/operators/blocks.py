@@ -3,7 +3,7 @@
 Rows stay on the executors. Each task reduces its blocks to one summary, and summaries are merged
 in a tree, so no process receives many more than ``FAN_IN`` of them.
 
-This is the library's only use of RDDs. An iterative fit makes hundreds of identical passes that
+Such blocks are the library's only use of RDDs. An iterative fit makes hundreds of identical passes that
 leave Catalyst nothing to optimise, and planning each of them as a query takes longer than the pass.
 """
 
@@ -41,7 +41,7 @@ def summarize(
     merge: Callable[[T, T], T] = operator.add,
 ) -> T | None:
     """Merge ``summary(block)`` over all blocks in a single pass. Gives None without rows."""
-    return merge_all(_map_blocks(rows, columns, _partition_summary(summary, merge)), merge)
+    return merge_all(map_blocks(rows, columns, _partition_summary(summary, merge)), merge)
 
 
 class Blocks:
@@ -51,7 +51,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[Column | str]):
-        self._blocks = _map_blocks(rows, columns, _for_repeated_passes)
+        self._blocks = map_blocks(rows, columns, _for_repeated_passes)
         self.count = 0
         shared_folder(rows.sparkSession)
 
@@ -114,7 +114,7 @@ def _partition_summary(summary: Callable[[np.ndarray], T], merge: Callable[[T, T
     return summarize_partition
 
 
-def _map_blocks(
+def map_blocks(
     rows: DataFrame, columns: Sequence[Column | str], function: Callable[[Iterator[np.ndarray]], Iterator[T]]
 ) -> RDD[T]:
     """Rows reach Python through Arrow; only whole blocks or summaries are pickled."""

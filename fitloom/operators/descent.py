@@ -9,22 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from fitloom.operators.blocks import Blocks, add_each, summarize
+from fitloom.operators.optimisers import Optimiser, Plateau, Position
 
 # From (parameters, features, targets) of a block of rows to its summed loss and summed gradient.
 Objective = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float | np.ndarray, np.ndarray]]
 
-
-@dataclass(frozen=True)
-class Schedule:
-    """A learning rate that shrinks by ``decay`` after each ``every`` steps, down to a hundredth."""
-
-    rate: float | np.ndarray
-    decay: float = 1.0
-    every: int = 1
-
-    def at(self, step: int | np.ndarray) -> float | np.ndarray:
-        """The rate of a zero-based step."""
-        return np.maximum(self.rate / 100, self.rate * self.decay ** (step // self.every))
+# From the parameters to what they add to the summed loss and to its gradient.
+Penalty = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -42,29 +33,32 @@ def descend(
     target: Column | str,
     objective: Objective,
     start: np.ndarray,
-    schedule: Schedule,
+    optimiser: Optimiser,
     steps: int,
     stop_below: float = 0.0,
     average: bool = True,
+    penalty: Penalty | None = None,
+    plateau: Plateau | None = None,
 ) -> Descent:
     """Take ``steps`` steps down the mean gradient, or down the summed one if not ``average``.
 
-    A mean loss smaller than ``stop_below`` ends the descent after that step's update.
+    A mean loss that is smaller than ``stop_below`` or has reached ``plateau`` ends the descent after that step.
     """
     if steps < 1:
         raise ValueError("a descent needs at least one step")
-    parameters, losses = np.asarray(start, dtype=np.float64), []
+    position, losses = Position(np.asarray(start, dtype=np.float64)), []
     with Blocks(rows, [*features, target]) as cached:
-        blocks = cached.sized_for(2 * parameters.size)
-        for step in range(steps):
-            n, loss, gradient = blocks.summarize(_evaluator(objective, parameters), add_each)
-            parameters = parameters - schedule.at(step) * (gradient / n if average else gradient)
-            if not np.isfinite(parameters).all():
-                raise ArithmeticError(f"step {step} diverged; lower the rate or scale the features")
+        blocks = cached.sized_for(2 * position.parameters.size)
+        for _ in range(steps):
+            n, loss, gradient = blocks.summarize(evaluator(objective, position.parameters), add_each)
+            if penalty:
+                loss, gradient = add_each((loss, gradient), penalty(position.parameters))
+            position = optimiser.step(position, gradient / n if average else gradient)
+            position.require_finite()
             losses.append(loss / n)
-            if np.all(np.abs(losses[-1]) < stop_below):
+            if np.all(np.abs(losses[-1]) < stop_below) or (plateau and plateau.is_reached(losses)):
                 break
-    return Descent(parameters, np.array(losses), blocks.count)
+    return Descent(position.parameters, np.array(losses), blocks.count)
 
 
 def total_gradient(
@@ -75,11 +69,11 @@ def total_gradient(
     parameters: np.ndarray,
 ) -> tuple[int, float, np.ndarray]:
     """The row count, the summed loss and the summed gradient at one point, in one pass."""
-    totals = summarize(rows, [*features, target], _evaluator(objective, parameters), add_each)
+    totals = summarize(rows, [*features, target], evaluator(objective, parameters), add_each)
     return tuple(totals or (0, 0.0, np.zeros_like(parameters)))
 
 
-def _evaluator(objective: Objective, parameters: np.ndarray):
+def evaluator(objective: Objective, parameters: np.ndarray):
     """From a block to its row count, its summed loss and its summed gradient."""
 
     def evaluate(block: np.ndarray):

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import hex_prefix, md5_key
 from fitloom.functions.tensors import numbered
 from fitloom.operators.arrow import group_starts, map_sorted_groups, to_arrow, to_matrix
-from fitloom.operators.descent import Schedule
 from fitloom.operators.linear import LinearModel, MultiLinearModel
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.ordered import running_total
 from fitloom.operators.partitioning import checkpointed, staged
 

@@ -20,6 +20,7 @@ from fitloom.functions.tensors import elements, numbered
 from fitloom.model import split_parameters
 from fitloom.operators.arrow import to_matrix
 from fitloom.operators.networks import PolicyNetwork
+from fitloom.operators.optimisers import Adam, Position
 from fitloom.operators.ordered import integer_ranges, number_rows, running_total
 from fitloom.operators.partitioning import checkpointed, lookup
 from fitloom.operators.sequential import fold, split_waves
@@ -32,16 +33,6 @@ RECORD_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Adam:
-    """The settings of the Adam optimiser."""
-
-    rate: float = 0.02
-    first_decay: float = 0.9
-    second_decay: float = 0.999
-    epsilon: float = 1e-8
-
-
 def score_observations(steps: DataFrame, policy: PolicyNetwork) -> DataFrame:
     """Add the columns of ``PolicyNetwork.forward`` for the ``obs`` array."""
     inputs = numbered("_obs", policy.sizes["inputs"])
@@ -141,12 +132,8 @@ class _Progress:
 
     def update(self, adam: Adam, checkpoint_every: int) -> None:
         """Close the open batch with one bias-corrected Adam step."""
-        self.update_no += 1
-        self.first_moment = adam.first_decay * self.first_moment + (1 - adam.first_decay) * self.gradient
-        self.second_moment = adam.second_decay * self.second_moment + (1 - adam.second_decay) * self.gradient**2
-        direction = self.first_moment / (1 - adam.first_decay**self.update_no)
-        scale = np.sqrt(self.second_moment / (1 - adam.second_decay**self.update_no)) + adam.epsilon
-        self.parameters = self.parameters - adam.rate * direction / scale
+        before = Position(self.parameters, self.update_no, self.first_moment, self.second_moment)
+        self.parameters, self.update_no, self.first_moment, self.second_moment = adam.step(before, self.gradient)
         closed = {name: getattr(self, name) for name in ("run_id", "update_no", "n_episodes", "loss")}
         self.records.append(closed | {"kind": "update"})
         self.gradient = np.zeros_like(self.gradient)

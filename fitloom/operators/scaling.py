@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite
 from fitloom.model import Model
+from fitloom.operators.arrow import map_vectors
+from fitloom.operators.blocks import summarize
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +36,14 @@ class Scaler(Model):
             for name, offset, spread in zip(columns, self.offset.tolist(), self.spread.tolist(), strict=True)
         ]
 
+    def scaled_vector(self, vector: Column | str) -> Column:
+        """The scaled entries of an array column; null unless the vector is complete."""
+
+        def scale(vectors: np.ndarray) -> np.ndarray:
+            return np.divide(vectors - self.offset, self.spread, out=np.zeros_like(vectors), where=self.spread != 0)
+
+        return map_vectors(vector, len(self.offset), scale, "array<double>")
+
     def transform(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the columns with their scaled values."""
         return rows.withColumns(dict(zip(columns, self.scaled(columns))))
@@ -50,6 +60,25 @@ def fit_standard(rows: DataFrame, columns: Sequence[str], sample: bool = False)
     return _fit(rows, columns, F.avg, lambda name: F.when(F.max(name) > F.min(name), deviation(name)))
 
 
+def fit_standard_vector(rows: DataFrame, vector: Column | str) -> Scaler | None:
+    """Like ``fit_standard`` for the entries of a wide array column, or None without rows."""
+
+    def spread_of(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        # Measuring from the first row makes the spread of a constant entry exactly zero.
+        shifted = block - block[0]
+        return len(block), block[0] + shifted.mean(axis=0), len(block) * shifted.var(axis=0)
+
+    def pooled(left: tuple, right: tuple) -> tuple[int, np.ndarray, np.ndarray]:
+        (n, mean, squares), (more, other_mean, other_squares) = left, right
+        gap, share = other_mean - mean, more / (n + more)
+        return n + more, mean + gap * share, squares + other_squares + gap**2 * n * share
+
+    if summary := summarize(rows, [vector], spread_of, pooled):
+        n, mean, squares = summary
+        return Scaler(mean, np.sqrt(squares / n))
+    return None
+
+
 def _fit(
     rows: DataFrame, columns: Sequence[str], offset: Callable[[str], Column], spread: Callable[[str], Column]
 ) -> Scaler:

@@ -14,11 +14,11 @@ from fitloom.functions.tensors import is_finite_vector
 from fitloom.model import ModelError, split_parameters
 from fitloom.operators.episodes import returns_to_go
 from fitloom.operators.networks import PolicyNetwork
+from fitloom.operators.optimisers import Adam
 from fitloom.operators.ordered import integer_ranges
 from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.policy_gradient import (
     RECORD_SCHEMA,
-    Adam,
     episode_losses,
     score_observations,
     train_policies,

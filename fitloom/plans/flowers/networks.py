@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import argmax
 from fitloom.functions.tensors import assemble, mean_squared_difference, one_hot
-from fitloom.operators.descent import Schedule, descend, total_gradient
+from fitloom.operators.descent import descend, total_gradient
 from fitloom.operators.metrics import accuracy
-from fitloom.operators.networks import STALLED_IMPROVEMENT, SigmoidNetwork, SoftmaxClassifier
+from fitloom.operators.networks import SigmoidNetwork, SoftmaxClassifier
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.partitioning import spread
+from fitloom.operators.relu_network import NetworkTraining
 from fitloom.operators.scaling import Scaler, fit_standard
 from fitloom.plans.flowers.preparation import CLASSES, MEASUREMENTS, SEED, is_usable, usable_samples
 from fitloom.sources.folders import Folder, Location, results_folder
@@ -87,19 +90,33 @@ def flower_classifier_train_evaluate(
     results_dir: Location | None = None,
     *,
     hidden: Sequence[int] = (10, 10),
+    solver: str = "adam",
     max_iterations: int = 1000,
-    tolerance: float = STALLED_IMPROVEMENT,
+    rate: float = 0.03,
+    tolerance: float | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train a softmax network with two hidden layers, report on its training, and predict the test samples."""
+    """Train a softmax network with two hidden layers, report on its training, and predict the test samples.
+
+    The solver 'adam' trains ReLU layers and saves them. 'lbfgs' trains MLlib's sigmoid layers and takes no rate.
+    """
+    if solver not in ("adam", "lbfgs"):
+        raise ValueError(f"unknown solver '{solver}'")
     results = results_folder(spark, results_dir, "flower_classifier_train_evaluate")
     report_left_out(results, read_table(spark, data_dir, "flower_samples"), is_usable())
-    samples, _ = usable_samples(spark, data_dir, seed)
-    training = spread(samples.where(~F.col("is_test")))
-    settings = {"hidden": hidden, "max_iterations": max_iterations, "tolerance": tolerance, "seed": seed}
-    classifier = SoftmaxClassifier.fit(training, MEASUREMENTS, "target", classes=CLASSES, **settings)
-    results.write_json("training.json", classifier.report())
-    scored = classifier.predict(samples.where("is_test"))
+    samples, scaler = usable_samples(spark, data_dir, seed)
+    training, test = spread(samples.where(~F.col("is_test"))), samples.where("is_test")
+    settings = {"hidden": hidden, "seed": seed, **({} if tolerance is None else {"tolerance": tolerance})}
+    if solver == "lbfgs":
+        settings.update(classes=CLASSES, max_iterations=max_iterations)
+        fit = SoftmaxClassifier.fit(training, MEASUREMENTS, "target", **settings)
+        scored = fit.predict(test)
+    else:
+        plan, vector = NetworkTraining(max_epochs=max_iterations, rate=rate, **settings), assemble(MEASUREMENTS)
+        fit = plan.fit(training, vector, "target", len(MEASUREMENTS), CLASSES)
+        ModelStore.in_results(results).save({"flower_classifier": fit.network, "flower_scaler": scaler}, asdict(plan))
+        scored = test.withColumn("predicted", fit.network.prediction(vector)["predicted"])
+    results.write_json("training.json", fit.report())
     return _with_accuracy(results, scored.select("sample_id", "target", "predicted"))
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_of, is_finite
-from fitloom.operators.descent import Schedule
 from fitloom.operators.linear import MultiLinearModel
 from fitloom.operators.minibatch import fit_minibatch
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.partitioning import checkpointed
 from fitloom.operators.scaling import Scaler, fit_standard
 from fitloom.operators.splitting import hold_out

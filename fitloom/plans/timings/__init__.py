@@ -13,7 +13,7 @@ from fitloom.plans.timings.classifier import (
     slow_kernel_classifier_train,
     threshold_label,
 )
-from fitloom.plans.timings.custom import fit_custom, score_custom
+from fitloom.plans.timings.custom import custom_loss_train_evaluate, fit_custom, score_custom
 from fitloom.plans.timings.folders import timing_folder_train_evaluate
 from fitloom.plans.timings.preparation import (
     assemble_features,
@@ -49,6 +49,7 @@ __all__ = [
     "classifier_accuracy_by_class",
     "classifier_loss_by_fold",
     "classifier_loss_curve",
+    "custom_loss_train_evaluate",
     "describe_columns",
     "feature_elimination",
     "final_model_publish",

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import cross_entropy, exceeds
-from fitloom.operators.descent import Schedule, descend, total_gradient
+from fitloom.operators.descent import descend, total_gradient
 from fitloom.operators.linear import measure_fit, solve_ridge
 from fitloom.operators.logistic import LogisticModel, cross_entropy_objective, fit_optimum
 from fitloom.operators.metrics import accuracy, binary_metrics
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.partitioning import spread
 from fitloom.plans.timings import regression
 from fitloom.plans.timings.data import (

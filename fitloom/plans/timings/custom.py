@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.operators.custom import BatchPredictor, custom_prediction
-from fitloom.operators.descent import Schedule, descend
-from fitloom.operators.linear import RowFunction, linear_objective
+from fitloom.operators.descent import descend
+from fitloom.operators.linear import LinearModel, RowFunction, linear_objective
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.partitioning import spread
-from fitloom.plans.timings.data import SETTINGS, usable_timings
-from fitloom.plans.timings.regression import PARAMETERS
+from fitloom.operators.relay import descend_in_batches
+from fitloom.plans.timings.data import SEED, SETTINGS, saved_scaler, timings_for_training, usable_timings
+from fitloom.plans.timings.regression import MODEL, PARAMETERS, TASK, load_regression
 from fitloom.sources.folders import Location, results_folder
-from fitloom.sources.reports import write_losses
+from fitloom.sources.models import ModelStore
+from fitloom.sources.reports import write_losses, write_measures
+from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table, read_table
 
+# The share of kernels that are to stay within the example's run-time bound.
+COVERAGE = 0.9
+
 
 def work_per_thread_estimate(batch: np.ndarray) -> np.ndarray:
     """A rule of thumb for the log run time from the tile sizes and the work-group sizes."""
@@ -34,6 +43,15 @@ def huber_gradient(predictions: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.clip(predictions - targets, -1.0, 1.0)
 
 
+def quantile_loss(predictions: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Linear in the error, and so much steeper below the target that the best prediction covers most targets."""
+    return quantile_gradient(predictions, targets) * (predictions - targets)
+
+
+def quantile_gradient(predictions: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return (predictions >= targets) - COVERAGE
+
+
 def score_custom(
     spark: SparkSession,
     data_dir: Location,
@@ -66,3 +84,52 @@ def fit_custom(
     write_losses(results_folder(spark, results_dir, "fit_custom"), fit.losses)
     rows = [(name, value, fit.losses[-1]) for name, value in zip(PARAMETERS, fit.parameters)]
     return local_table(spark, rows, "name string, value double, last_loss double")
+
+
+def custom_loss_train_evaluate(
+    spark: SparkSession,
+    data_dir: Location,
+    results_dir: Location | None = None,
+    *,
+    loss: RowFunction = quantile_loss,
+    gradient: RowFunction = quantile_gradient,
+    models: Location | None = None,
+    start: str = MODEL,
+    seed: int = SEED,
+    epochs: int = 100,
+    batch_size: int = 4096,
+    rate: float = 0.01,
+    decay: float = 0.99,
+    decay_every: int = 10,
+) -> DataFrame:
+    """Train a linear model of log run time by mini-batches under any loss, save it, and test the saved copy.
+
+    The default loss gives a bound that nine in ten kernels keep. ``start`` names the saved model to begin from; if it
+    is empty, weights are drawn from the seed. Returns each test timing's ``log_bound``, with the mean test loss and
+    the ``coverage``: the share of test timings that lie within their bound.
+    """
+    initial = load_regression(spark, data_dir, models, start) if start else LinearModel.random(len(SETTINGS), seed)
+    results = results_folder(spark, results_dir, "custom_loss_train_evaluate")
+    schedule = Schedule(rate, decay, decay_every)
+    settings = {"epochs": epochs, "batch_size": batch_size, "seed": seed}
+    config = {"task": TASK, "data_dir": data_dir, "start": start, "loss": getattr(loss, "__name__", repr(loss))}
+    config |= settings | asdict(schedule)
+    results.write_json("config.json", config)
+
+    timings = timings_for_training(results, data_dir, seed)
+    training = spread(timings.training.select("timing_id", *SETTINGS, "log_run_time"))
+    problem = linear_objective(loss, gradient), initial.flatten(), schedule
+    fit = descend_in_batches(training, "timing_id", SETTINGS, "log_run_time", *problem, **settings)
+    StoredTable(results / "losses").replace(fit.losses)
+    fitted = {MODEL: initial.with_parameters(fit.parameters), "settings_scaler": timings.scaler}
+    saved = ModelStore.in_results(results).save(fitted, config).folder
+
+    test = usable_timings(spark, data_dir, seed, saved_scaler(spark, data_dir, saved)).test
+    scored = test.withColumn("log_bound", load_regression(spark, data_dir, saved).prediction(SETTINGS))
+    row_loss = custom_prediction(["log_bound", "log_run_time"], lambda pairs: loss(*pairs.T))
+    is_covered = (F.col("log_bound") >= F.col("log_run_time")).cast("double")
+    summary = scored.select(row_loss.alias("loss"), is_covered.alias("covered"))
+    summary = summary.agg(F.avg("loss").alias("test_loss"), F.avg("covered").alias("coverage"))
+    measures = write_measures(results, summary).first().asDict()
+    constants = {name: F.lit(value).cast("double") for name, value in measures.items()}
+    return scored.select("timing_id", "log_bound").withColumns(constants)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators import metrics
-from fitloom.operators.descent import Schedule
 from fitloom.operators.linear import LinearModel, ridge_gradient
 from fitloom.operators.minibatch import fit_minibatch
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.partitioning import spread
 from fitloom.plans.timings.data import (
     SEED,

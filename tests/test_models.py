@@ -9,7 +9,7 @@ from fitloom.functions.numeric import argmax
 from fitloom.model import ModelError
 from fitloom.operators.blocks import Blocks
 from fitloom.operators.cluster_quality import cluster_separation, davies_bouldin
-from fitloom.operators.descent import Schedule, descend
+from fitloom.operators.descent import descend
 from fitloom.operators.diffusion import Denoiser, cosine_betas
 from fitloom.operators.kmeans import fit_kmeans, point_blocks
 from fitloom.operators.linear import LinearModel, linear_objective, solve_ridge
@@ -19,6 +19,7 @@ from fitloom.operators.minibatch import fit_minibatch
 from fitloom.operators.mixture import Mixture, refine
 from fitloom.operators.moments import moments
 from fitloom.operators.networks import SigmoidNetwork
+from fitloom.operators.optimisers import Schedule
 from fitloom.operators.pca import fit_pca
 from fitloom.operators.scaling import fit_minmax, fit_standard
 from fitloom.operators.tracking import moving_average
