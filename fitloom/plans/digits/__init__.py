@@ -1,18 +1,27 @@
 """Jobs on images of digits: ingesting, reducing, clustering, scoring and generating them."""
 
-from fitloom.plans.digits.datasets import decode_images, digit_ingest, reshape_images, scan_dataset, write_splits
+from fitloom.plans.digits.datasets import (
+    decode_images,
+    digit_folder_ingest,
+    digit_ingest,
+    reshape_images,
+    scan_dataset,
+    write_splits,
+)
 from fitloom.plans.digits.evaluation import (
     compare_clusterings,
     davies_bouldin_by_space,
     digit_cluster_evaluate,
     separation_by_cluster,
 )
-from fitloom.plans.digits.folders import digit_folder_train_grade
+from fitloom.plans.digits.folders import digit_folder_train_grade, digit_folder_visualize
 from fitloom.plans.digits.generation import digit_generate, digit_generate_diffusion, synthetic_test_set
+from fitloom.plans.digits.recognition import digit_classifier_train_evaluate, table_classifier_train_evaluate
 from fitloom.plans.digits.reduction import (
     digit_projection_table,
     encode_images,
     encoder_projection_table,
+    neighbour_preservation,
     pca_fit,
     pca_inverse,
     pca_reconstruct,
@@ -46,10 +55,13 @@ __all__ = [
     "component_densities",
     "davies_bouldin_by_space",
     "decode_images",
+    "digit_classifier_train_evaluate",
     "digit_cluster_evaluate",
     "digit_cluster_train_encoder",
     "digit_cluster_train_pca",
+    "digit_folder_ingest",
     "digit_folder_train_grade",
+    "digit_folder_visualize",
     "digit_generate",
     "digit_generate_diffusion",
     "digit_ingest",
@@ -63,6 +75,7 @@ __all__ = [
     "kmeans_fit",
     "mixture_on_saved_projection",
     "mixture_update",
+    "neighbour_preservation",
     "pca_fit",
     "pca_inverse",
     "pca_reconstruct",
@@ -74,6 +87,7 @@ __all__ = [
     "smooth_images",
     "soft_assignments",
     "synthetic_test_set",
+    "table_classifier_train_evaluate",
     "tsne_embed",
     "write_splits",
 ]

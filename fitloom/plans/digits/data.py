@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fitloom.functions.tensors import is_complete, quantize, reshape
 from fitloom.operators.encoder import ConvEncoder
 from fitloom.operators.mixture import Mixture
 from fitloom.operators.partitioning import spread
 from fitloom.operators.pca import Projection
-from fitloom.operators.splitting import merge_splits
-from fitloom.sources.arrow_dataset import SPLITS_FILE, read_dataset
+from fitloom.sources.arrow_dataset import Dataset, is_dataset
 from fitloom.sources.folders import Folder, Location
+from fitloom.sources.images import decode_grey_png
 from fitloom.sources.models import ModelStore
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table
@@ -25,6 +27,9 @@ SIDE = 28
 PIXELS = SIDE * SIDE
 SEED = 123
 
+# The columns in which dataset folders usually hold their images, the cheapest to read first.
+IMAGE_COLUMNS = ("pixels", "image1D", "image2D", "image")
+
 # Per route from pixels to clusters: the saved reducer's name and kind, and the saved mixture's name.
 ROUTES = {
     "pca": ("digit_pca", Projection, "digit_gmm"),
@@ -67,23 +72,42 @@ def load_clusterer(spark: SparkSession, data_dir: Location, models: Location | N
 def read_images(spark: SparkSession, data_dir: Location, split: str | None = None) -> DataFrame:
     """All images, or those of one split.
 
-    ``data_dir`` may be a data folder, the results of ``digit_ingest``, or an Arrow dataset folder.
+    ``data_dir`` may be a data folder, the results of ``digit_ingest``, or an Arrow dataset folder from any tool.
     """
-    folder = Folder(spark, data_dir)
-    if (ingested := StoredTable(folder / "images")).exists:
+    if is_dataset(spark, data_dir):
+        return _dataset_images(Dataset(spark, data_dir), split)
+    if (ingested := StoredTable(Folder(spark, data_dir) / "images")).exists:
         images = ingested.read().select(F.col("scan_id").alias("image_id"), "split", "label", "pixels")
-    elif (folder / SPLITS_FILE).exists():
-        images = merge_splits(
-            *[
-                read_dataset(spark, folder, name, ["image_id", "label", "pixels"]).withColumn("split", F.lit(name))
-                for name in folder.read_json(SPLITS_FILE)["splits"]
-            ]
-        )
     else:
         images = read_table(spark, data_dir, "digit_images")
     return images.where(F.col("split") == split) if split else images
 
 
+def _dataset_images(dataset: Dataset, split: str | None) -> DataFrame:
+    """Images without an id are numbered through the splits in their listed order. Labels may be absent."""
+    if split and split not in dataset.splits:
+        return _dataset_images(dataset, None).limit(0)
+    stored = dataset.features(split)
+    if not (image := next((name for name in IMAGE_COLUMNS if name in stored), None)):
+        raise ValueError(f"the dataset has none of the columns {IMAGE_COLUMNS}")
+    columns = [name for name in ("image_id", "label", image) if name in stored]
+    rows = dataset.read(split, columns, "place", split_column="split")
+    if "image_id" not in stored:
+        sizes = dataset.sizes()
+        starts = F.map_from_arrays(F.lit(list(sizes)), F.lit([0, *accumulate(sizes.values())][:-1]))
+        rows = rows.withColumn("image_id", starts[F.col("split")] + F.col("place"))
+    label = (F.col("label") if "label" in stored else F.lit(None)).cast("int").alias("label")
+    pixels = flat_pixels(rows[image], rows.schema[image].dataType).alias("pixels")
+    return rows.select("image_id", "split", label, pixels)
+
+
+def flat_pixels(image: Column, kind: DataType) -> Column:
+    """The pixels of a flat or nested array, of a PNG file, or of a struct that holds one as ``bytes``."""
+    if isinstance(kind, ArrayType):
+        return flat_pixels(F.flatten(image), kind.elementType) if isinstance(kind.elementType, ArrayType) else image
+    return decode_grey_png(image["bytes"] if isinstance(kind, StructType) else image, SIDE)["pixels"]
+
+
 def is_usable() -> Column:
     return is_complete("pixels", PIXELS)
 

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.functions.tensors import reshape
 from fitloom.operators.partitioning import checkpointed
-from fitloom.plans.digits.data import SIDE, is_usable, read_images
-from fitloom.sources.arrow_dataset import read_dataset, write_dataset
+from fitloom.plans.digits.data import SIDE, flat_pixels, is_usable, read_images
+from fitloom.sources.arrow_dataset import Dataset, is_dataset, read_dataset, write_dataset
+from fitloom.sources.arrow_dataset.features import feature_of
 from fitloom.sources.folders import Location, results_folder
 from fitloom.sources.images import decode_grey_png, read_image_folder
+from fitloom.sources.parquet_splits import read_parquet_splits
+from fitloom.sources.reports import log
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table, read_table
 
+GREY_VALUES = pa.list_(pa.uint8())
+PIXEL_FEATURES = {"image1D": feature_of(GREY_VALUES), "image2D": feature_of(pa.list_(pa.list_(GREY_VALUES)))}
+
 
 def decode_scans(scans: DataFrame) -> DataFrame:
     """Replace the ``png`` of each scan with its ``status`` and ``pixels``."""
@@ -76,6 +84,49 @@ def scan_dataset(
     *,
     split: str = "test",
     columns: Sequence[str] = ("image_id", "label", "pixels"),
+    where: str | None = None,
+) -> DataFrame:
+    """Read some columns of one split of an Arrow dataset folder, or only the rows that meet a SQL condition."""
+    return read_dataset(spark, data_dir, split, columns, where=where)
+
+
+def digit_folder_ingest(
+    spark: SparkSession, data_dir: Location, results_dir: Location | None = None, *, image_column: str = "image"
 ) -> DataFrame:
-    """Read some columns of one split of an Arrow dataset folder."""
-    return read_dataset(spark, data_dir, split, columns)
+    """Turn a downloaded dataset of encoded images into the dataset folder ``results_dir``, with pixel arrays.
+
+    ``data_dir`` holds numbered Parquet files per split, or is a dataset folder itself. All rows, their order and
+    their columns stay. The flat ``image1D`` and the nested ``image2D`` are added as unsigned bytes, and are null
+    for a file that isn't a whole 28 by 28 greyscale PNG. An earlier dataset is replaced in one commit.
+
+    Returns every stored row's place, label, path, file digest and pixels, to check the folder against its source.
+    """
+    if is_dataset(spark, data_dir):
+        source = Dataset(spark, data_dir)
+        rows, splits, features = source.read(place="_place", split_column="_split"), source.splits, source.features()
+    else:
+        (rows, splits), features = read_parquet_splits(spark, data_dir, "_split", "_place"), {}
+    if image_column not in rows.columns:
+        raise ValueError(f"the source has no column '{image_column}'")
+    kind = rows.schema[image_column].dataType
+    rows = rows.withColumn("image1D", flat_pixels(rows[image_column], kind))
+    rows = rows.withColumn("image2D", reshape("image1D", (1, SIDE, SIDE)))
+
+    results = results_folder(spark, results_dir, "digit_folder_ingest")
+    counts = write_dataset(rows, results, "_split", place="_place", features=features | PIXEL_FEATURES, splits=splits)
+    stored, total = Dataset(spark, results), sum(counts.values())
+    failed = stored.count_nulls("image1D")
+    results.write_json("ingest_report.json", {"splits": counts, "images": total, "without_pixels": failed})
+    log.info("%d of %d images got no pixels; the dataset is in %s", failed, total, results.path)
+
+    is_struct = isinstance(kind, StructType)
+    image, label = F.col(image_column), F.col("label") if "label" in rows.columns else F.lit(None)
+    return stored.read(place="_place", split_column="_split").select(
+        F.col("_split").alias("split"),
+        F.col("_place").alias("place"),
+        label.try_cast("int").alias("label"),
+        (image["path"] if is_struct and "path" in kind.names else F.lit(None).cast("string")).alias("path"),
+        F.md5(image["bytes"] if is_struct else image).alias("bytes_md5"),
+        F.col("image1D").alias("pixels"),
+        F.col("image2D").alias("grid"),
+    )

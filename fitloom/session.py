@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.periodicGC.interval": "2min",
     # Over TCP, the small messages between the JVM and Python workers stall each task by 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Lets scans of dataset folders skip what a filter excludes.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,16 +1,21 @@
 """The jobs on dataset folders that another tool wrote: several files, other names and types, and no ids."""
 
+import hashlib
 import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.operators.logistic import LogisticModel
 from fitloom.plans import digits, timings
+from fitloom.plans.digits.data import read_images
 from fitloom.sources.models import ModelStore
-from tests.brute_force import davies_bouldin, ridge, with_ones
-from tests.helpers import assert_rows, document, sigmoid
+from fitloom.sources.parquet_splits import read_parquet_splits
+from tests.brute_force import davies_bouldin, encode, neighbours_kept, posterior, principal_axes, ridge, with_ones
+from tests.helpers import assert_rows, document, sigmoid, stored
+from tests.made_up import png_file
 
 
 def write_folder(folder, splits: dict[str, pa.Table]):
@@ -76,3 +81,82 @@ def test_nested_unsigned_images_train_and_grade_by_both_routes(spark, made_up, t
     saved = list((tmp_path / "out").iterdir())
     assert {document(dated / "config.json")["route"] for dated in saved} == {"pca", "encoder"}
     assert document(saved[0] / "input_rows.json")["left_out"] == 1
+
+
+def test_downloaded_files_follow_their_numbers_in_any_layout(spark, tmp_path):
+    folder, numbers = tmp_path / "my download", pa.table({"n": range(4000)})
+    files = {"train/9": numbers[:3000], "train/10": numbers[3000:], "split=a%2Fb/0": numbers[:1], "none/0": numbers[:0]}
+    files |= {"dev-set-00001-of-00002": numbers[2:5], "dev-set-00000-of-00002": numbers[:2]}
+    for name, table in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
+    (folder / "README.md").write_text("not a table")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        rows, splits = read_parquet_splits(spark, folder, "split", "place")
+        sizes = {"a/b": 1, "dev-set": 5, "none": 0, "train": 4000}
+        assert_rows(rows, [(n, split, n) for split, size in sizes.items() for n in range(size)])
+        assert splits == list(sizes) and rows.rdd.getNumPartitions() > len(files)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_download_becomes_a_dataset_with_pixels_that_all_jobs_can_read(spark, tmp_path):
+    pictures = np.random.default_rng(3).integers(256, size=(3, 28, 28))
+    good = [(png_file(picture), picture.ravel().tolist(), [picture.tolist()]) for picture in pictures]
+    # Files that are absent, cut short or of another size, made up for this test.
+    bad = [(content, None, None) for content in (None, good[0][0][:50], png_file(np.zeros((32, 32), int)))]
+    splits = {"train": [*good, *bad, good[0]], "test": good[:1]}
+    (tmp_path / "download").mkdir()
+    for split, files in splits.items():
+        images = [{"bytes": content, "path": f"{at}.png"} for at, (content, _, _) in enumerate(files)]
+        columns = {"scan": images, "label": [None, *range(1, len(files))], "place": ["kept"] * len(files)}
+        table = pa.table(columns | {"label": pa.array(columns["label"], pa.int64())})
+        pq.write_table(table, tmp_path / f"download/{split}-00000-of-00001.parquet")
+    expected = [
+        (split, at, at or None, f"{at}.png", content and hashlib.md5(content).hexdigest(), flat, grid)
+        for split, files in splits.items()
+        for at, (content, flat, grid) in enumerate(files)
+    ]
+
+    folder = write_folder(tmp_path / "dataset", {"earlier": pa.table({"n": [1]})})
+    for source in (tmp_path / "download", folder):
+        assert_rows(digits.digit_folder_ingest(spark, source, folder, image_column="scan"), expected)
+    assert document(folder / "ingest_report.json") == {"splits": {"test": 1, "train": 7}, "images": 8, "without_pixels": 3}
+    assert document(folder / "train/dataset_info.json")["splits"]["train"]["num_examples"] == 7
+    written = pa.ipc.open_stream(folder / "test" / document(folder / "test/state.json")["_data_files"][0]["filename"])
+    assert written.schema.names == ["scan", "label", "place", "image1D", "image2D"]
+    assert written.schema.types[3:] == [pa.list_(pa.uint8()), pa.list_(pa.list_(pa.list_(pa.uint8())))]
+    numbered = [(at + (split == "train"), split, label, flat) for split, at, label, _, _, flat, _ in expected]
+    assert_rows(read_images(spark, folder), numbered)
+    assert read_images(spark, folder, "validation").collect() == []
+    with pytest.raises(ValueError, match="no column 'image'"):
+        digits.digit_folder_ingest(spark, folder)
+
+
+def test_plot_coordinates_and_clusters_of_a_foreign_folder(spark, made_up, tmp_path):
+    rows = [row for row in made_up.rows("digit_images") if len(row.pixels or ()) == 784 and None not in row.pixels]
+    pixels, labels = np.array([row.pixels for row in rows]), [row.label for row in rows]
+    grids = pa.array([None, *pixels.reshape(-1, 28, 28).tolist()], pa.list_(pa.list_(pa.uint8())))
+    folder = write_folder(tmp_path / "data", {"train": pa.table({"image2D": grids, "digit": [1, *labels]})})
+    options = {"models": made_up.path / "model_tensors.parquet", "pixel_column": "image2D", "label_column": "digit"}
+    found = sorted(digits.digit_folder_visualize(spark, folder, tmp_path, exchanges=8, **options).collect())
+
+    def clusters(codes, mixture):
+        return posterior(codes, mixture.pi, mixture.means, mixture.covs)[0].argmax(axis=1)
+
+    pca, codes = made_up.model("digit_pca"), encode(made_up.model("digit_encoder"), pixels)
+    plane = (pixels - pixels.mean(axis=0)) @ principal_axes(pixels, 2)[0].T
+    by_route = [((pixels - pca.mean) @ pca.components.T, "digit_gmm"), (codes, "encoder_gmm")]
+    expected = zip(range(1, len(rows) + 1), labels, *codes.T, *plane.T, *[clusters(z, made_up.model(m)) for z, m in by_route])
+    assert_rows([row[:6] + row[8:] for row in found], expected, rel=1e-7)
+    assert neighbours_kept(pixels, np.array([row[6:8] for row in found])) > neighbours_kept(pixels, plane)
+    assert stored(spark, tmp_path / "coordinates").count() == len(rows)
+    assert document(tmp_path / "input_rows.json")["left_out"] == 1
+
+    digits.digit_cluster_train_pca(spark, folder, tmp_path / "trained", clusters=3, iterations=2)
+    (trained,) = (tmp_path / "trained").iterdir()
+    again = digits.digit_folder_visualize(spark, folder, trained=trained, exchanges=0, **options)
+    predicted = digits.gmm_predict(spark, folder, models=trained / "models").select("image_id", "cluster").dropna()
+    assert again.columns[-2:] == ["tsne_y", "pca_cluster"]
+    assert_rows(again.select("place", "pca_cluster"), predicted.collect())
