@@ -13,7 +13,7 @@ from fitloom.llm.collocations import mine_collocations
 from fitloom.llm.embedding_dedup import embedding_duplicates
 from fitloom.llm.exact_dedup import exact_duplicates
 from fitloom.llm.language_id import fit_language_filters
-from fitloom.llm.language_model import fit_language_model
+from fitloom.llm.language_model import CONTEXT_WORDS, MODEL_WORDS, fit_language_model
 from fitloom.llm.lexical_index import build_index
 from fitloom.llm.licences import default_catalogue, read_catalogue, scan_licences
 from fitloom.llm.mixing import mix_rates
@@ -79,10 +79,16 @@ def token_counts(spark: SparkSession, data_dir: Location, model: str = PIECE_MOD
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def language_model_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Train a language model on six sevenths of the documents, and give every document its log10 probability."""
+def language_model_scores(
+    spark: SparkSession, data_dir: Location, model_words: int = MODEL_WORDS, context_words: int = CONTEXT_WORDS
+) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and give every document its log10 probability.
+
+    The ``model_words`` commonest words are predicted by features of their own, and ``context_words`` of them have
+    their own as context. Any other word shares those of its ending, and keeps its exact count.
+    """
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs.where(~held_out), model_words=model_words, context_words=context_words)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     scored = model.score(spread(docs)).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -4,6 +4,10 @@ Tokens are the words of a text and then one end. The commonest words are symbols
 word belongs to a class, named by its ending, and takes a share of that symbol's probability in proportion to
 its count plus one. Each class keeps a count of one for all unseen words, so probabilities add up to 1.
 
+Training depends on the texts alone, never on where they lie. They are cut into passages, which a hash deals to as
+many trainers as their tokens call for. The trainers work in rounds of doubling size. Each round starts from the
+average of the one before, so even the widest round only refines a model that has learned step by step.
+
 The counts of all words stay in a table. Only a bounded number of frequent ones travel with the tasks, which
 also takes every hot key out of the join that looks up the others.
 """
@@ -14,18 +18,19 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.bilinear import Bilinear, ContrastiveTrainer
-from fitloom.llm.texts import Pieces, bounds_of, map_texts, run_sums, stretches, whole_text
+from fitloom.llm.texts import Pieces, bounds_of, cut_bytes, map_texts, raw_bytes, run_sums, stretches, whole_text
 from fitloom.operators.blocks import add_each, merge_all
 from fitloom.operators.partitioning import staged
+from fitloom.operators.sequential import split_waves
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -33,8 +38,20 @@ END = ""
 CLASSES = 1024
 ENDING_CHARACTERS = 3
 
-# So many of the commonest words are told apart as context; the others act through their class there.
-CONTEXT_WORDS = 512
+# So many of the commonest words are symbols, and so many of them are told apart as context too, unless the caller
+# asks for more. Every task holds a normaliser for each pair of contexts: 16 MB of them here, 100 MB for 4,096 words.
+MODEL_WORDS = 4096
+CONTEXT_WORDS = 1024
+
+# A passage holds at most this many tokens, and a trainer gets about this many.
+PASSAGE_TOKENS = 1024
+TRAINER_TOKENS = 2**20
+
+# The first trainers work one after the other. Even the smallest corpus has that many.
+LONE_TRAINERS = 4
+
+# A trainer's weights are added up as integers with this many fractional bits, so that the order can't matter.
+FRACTION_BITS = 30
 
 # Longer words never travel with the tasks, which bounds the bytes of those that do.
 LONGEST_CARRIED_WORD = 64
@@ -52,22 +69,26 @@ class Lexicon:
     words: pa.Array
     counts: np.ndarray
     model_words: int
+    context_words: int
 
     def places(self, words: pa.Array) -> np.ndarray:
         """The place of each word, or the lexicon's length if it isn't there."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
     def examples(self, tokens: Pieces, places: np.ndarray) -> np.ndarray:
-        """For every token, the symbols of the two before it and its own. Ends precede each text."""
-        classes = _classes(tokens.distinct)
-        symbols, contexts = (
-            np.where(places < known, CLASSES + places, classes).take(tokens.codes)
-            for known in (self.model_words, min(self.model_words, CONTEXT_WORDS))
-        )
+        """For every token, the contexts of the two before it and its own symbol. Ends precede each text."""
+        symbols = np.where(places < self.model_words, CLASSES + places, _classes(tokens.distinct)).take(tokens.codes)
+        contexts = self.contexts.take(symbols)
         far = np.roll(contexts, 2)
         far[tokens.bounds[:-1]] = CLASSES
         return np.stack([far, np.roll(contexts, 1), symbols])
 
+    @cached_property
+    def contexts(self) -> np.ndarray:
+        """What each symbol is as context: itself, or beyond ``context_words`` its word's class."""
+        rarer = self.words[self.context_words : self.model_words]
+        return np.append(np.arange(CLASSES + self.context_words, dtype=np.int32), _classes(rarer))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -132,26 +153,29 @@ class _PartialScorer:
 def fit_language_model(
     docs: DataFrame,
     text: str = "text",
-    model_words: int = 4096,
+    model_words: int = MODEL_WORDS,
+    context_words: int = CONTEXT_WORDS,
     carried_words: int = 2**18,
     width: int = 16,
-    averagings: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count every token of the corpus, and train on every token once.
+    """Count every token of the corpus, and train on every token once. No result depends on the partitioning.
 
-    The texts are hashed into ``averagings`` portions. For each portion, every task trains a copy of the weights
-    on its rows, and the copies are averaged. The weights therefore depend on how the rows are partitioned; the
-    counts don't. ``model_words`` words are symbols with ``width`` features, and the counts of at most
-    ``carried_words`` travel with the tasks.
+    The ``model_words`` commonest words are symbols with ``width`` features, and the first ``context_words`` of them
+    also have features as context. Other words act through their class. The counts of at most ``carried_words``
+    travel with the tasks, and all others are joined.
 
     A null or empty text teaches its end token, and repeated rows count again. An empty table gives a model that
     finds all classes and the end equally likely.
     """
+    if min(model_words, context_words) < 1 or CLASSES + model_words > 2**16:
+        raise ValueError(f"a model has from 1 to {2**16 - CLASSES} words, and at least one of them as context")
     texts = docs.select(whole_text(text).alias("text"))
     counts = staged(texts.mapInArrow(_count_tokens, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = _frequent_words(counts, model_words, carried_words)
-    named = replace(lexicon, words=pa.concat_arrays([lexicon.words[:model_words]]), counts=lexicon.counts[:model_words])
+    frequent, times = _frequent_words(counts, carried_words)
+    model_words = min(model_words, len(frequent))
+    lexicon = Lexicon(frequent, times, model_words, min(context_words, model_words))
+    named = replace(lexicon, words=pa.concat_arrays([frequent[:model_words]]), counts=times[:model_words])
 
     word_class = F.crc32(F.right("word", F.lit(ENDING_CHARACTERS))) % CLASSES
     tokens, words = np.zeros((2, CLASSES), np.int64)
@@ -160,10 +184,12 @@ def fit_language_model(
     named_masses = np.bincount(_classes(named.words), named.counts + (named.counts > 0), CLASSES)
     masses = np.concatenate([tokens + words - named_masses + 1, named.counts + 1])
 
-    network = Bilinear.untrained(masses / masses.sum(), CLASSES + min(named.model_words, CONTEXT_WORDS), width, seed)
-    for portion in range(averagings):
-        is_in_portion = F.pmod(F.xxhash64("text"), averagings) == portion
-        network = _train(texts.where(is_in_portion), network, named, [seed, portion])
+    network = Bilinear.untrained(masses / masses.sum(), CLASSES + lexicon.context_words, width, seed)
+    trainers = max(LONE_TRAINERS, math.ceil(tokens.sum() / TRAINER_TOKENS))
+    round_number = F.when(F.col("trainer") < LONE_TRAINERS, F.col("trainer") - LONE_TRAINERS)
+    round_number = round_number.otherwise(F.length(F.bin("trainer")))
+    for passages, at_once in split_waves(_dealt_passages(texts, named, trainers), "trainer", round_number):
+        network = _train(passages.repartitionById(at_once, "trainer"), network, named, tokens.sum() / trainers, seed)
     return LanguageModel(network, lexicon, masses, counts, int(tokens.sum()), int(words.sum()))
 
 
@@ -189,7 +215,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": tokens.distinct.cast(pa.string()), "n": np.bincount(tokens.codes)})
 
 
-def _frequent_words(counts: DataFrame, model_words: int, carried_words: int) -> Lexicon:
+def _frequent_words(counts: DataFrame, carried_words: int) -> tuple[pa.Array, np.ndarray]:
     """A histogram finds the count from which the words fit, so that no more than those are ever fetched."""
     band = F.floor(8 * F.log2("n"))
     short = counts.where(F.octet_length("word") <= LONGEST_CARRIED_WORD)
@@ -202,24 +228,53 @@ def _frequent_words(counts: DataFrame, model_words: int, carried_words: int) ->
     ends = sum(frequent.filter(is_end)["n"].to_pylist())
     others = frequent.filter(~is_end).sort_by([("n", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([END], others["word"].type), *others["word"].chunks]).cast(pa.large_string())
-    return Lexicon(words, np.append(ends, others["n"].to_numpy()), min(model_words, len(words)))
+    return words, np.append(ends, others["n"].to_numpy())
 
 
-def _train(texts: DataFrame, network: Bilinear, lexicon: Lexicon, seed: list[int]) -> Bilinear:
-    """Average the tasks' copies by their numbers of tokens. A repeated task draws the same noise again."""
+def _dealt_passages(texts: DataFrame, lexicon: Lexicon, trainers: int) -> DataFrame:
+    """Each ``trainer`` with its ``copies`` of a ``passage``: two contexts and then symbols, of 16 bits each.
+
+    The copies of a repeated passage go round the trainers, so a flood of them burdens none.
+    """
 
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = ContrastiveTrainer(network, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
-        seen = 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokenised(batches):
-            trainer.learn(lexicon.examples(tokens, lexicon.places(tokens.distinct)))
-            seen += len(tokens.codes)
-        if seen:
-            yield pa.record_batch({"tokens": [seen], "weighted": [(seen * trainer.weights.astype(float)).tobytes()]})
-
-    copies = texts.mapInArrow(train_copy, "tokens bigint, weighted binary")
-    sums = copies.rdd.map(lambda row: [row.tokens, np.frombuffer(row.weighted)])
-    if totals := merge_all(sums, add_each, COPIES_PER_MERGE):
-        seen, weighted = totals
-        return replace(network, weights=(weighted / seen).astype(np.float32).reshape(network.weights.shape))
-    return network
+            examples = lexicon.examples(tokens, lexicon.places(tokens.distinct))
+            places = np.arange(len(tokens.codes)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+            starts = np.flatnonzero(places % PASSAGE_TOKENS == 0)
+            numbers = np.insert(examples[2], np.repeat(starts, 2), examples[:2, starts].T.ravel()).astype("<u2")
+            bounds = np.append(starts + 2 * np.arange(len(starts)), len(numbers))
+            yield pa.record_batch({"passage": cut_bytes(numbers, 2 * bounds).cast(pa.binary())})
+
+    distinct = texts.mapInArrow(cut, "passage binary").groupBy("passage").agg(F.count("*").alias("n"))
+    lots = distinct.withColumn("lot", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(trainers)) - 1)))
+    trainer = (F.pmod(F.xxhash64("passage"), trainers) + F.col("lot")) % trainers
+    copies = F.expr(f"(n - lot + {trainers - 1}) div {trainers}")
+    return lots.select(trainer.cast("int").alias("trainer"), "passage", copies.alias("copies"))
+
+
+def _passage_examples(passages: pa.Table, lexicon: Lexicon) -> np.ndarray:
+    """The examples of all copies of some passages, in an order that the passages alone decide."""
+    passages = passages.sort_by("passage")
+    copies = passages["passage"].take(np.repeat(np.arange(len(passages)), passages["copies"].to_numpy()))
+    data, bounds = raw_bytes(copies.combine_chunks().cast(pa.large_binary()))
+    numbers, is_symbol = data.view("<u2"), np.ones(len(data) // 2, bool)
+    is_symbol[bounds[:-1, None] // 2 + [0, 1]] = False
+    places, contexts = np.flatnonzero(is_symbol), lexicon.contexts.take(numbers)
+    return np.stack([contexts[places - 2], contexts[places - 1], numbers[places]])
+
+
+def _train(passages: DataFrame, network: Bilinear, lexicon: Lexicon, usual_tokens: float, seed: int) -> Bilinear:
+    """Let every trainer improve a copy of the weights, and average the copies by their numbers of tokens."""
+
+    def train_copy(own: pa.Table) -> pa.Table:
+        trainer = ContrastiveTrainer(network, np.random.default_rng([seed, own["trainer"][0].as_py()]))
+        trainer.learn(examples := _passage_examples(own, lexicon))
+        share = round(2**FRACTION_BITS * examples.shape[1] / usual_tokens)
+        weighted = np.rint(share * trainer.weights.astype(np.float64)).astype(np.int64)
+        return pa.table({"share": [share], "weighted": [weighted.tobytes()]})
+
+    copies = passages.groupBy("trainer").applyInArrow(train_copy, "share bigint, weighted binary")
+    sums = copies.rdd.map(lambda row: [row.share, np.frombuffer(row.weighted, np.int64)])
+    shares, weighted = merge_all(sums, add_each, COPIES_PER_MERGE)
+    return replace(network, weights=(weighted / shares).astype(np.float32).reshape(network.weights.shape))
