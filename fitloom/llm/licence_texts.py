@@ -82,38 +82,38 @@ software.
 3. This notice may not be removed or altered from any source distribution."""
 
 # What ``licences.make_catalogue`` gives for the published texts of long licences: whole and, where there is a second
-# digest, without the advice after "END OF TERMS AND CONDITIONS". A change to the canonical form changes them.
+# entry, without the advice after "END OF TERMS AND CONDITIONS". A change to the canonical form changes them.
 LONG_LICENCE_DIGESTS = {
     "Apache-2.0": [
-        "c249941b06054cde03559b466f11d549bab249a0c87a2b346207d124c777e3e2",
-        "03dd97feab9da84cd7bb5872f84e9d336808ca8381ed45d1a4824c50321799fa",
+        ("apacheli", 8259, "c249941b06054cde03559b466f11d549bab249a0c87a2b346207d124c777e3e2"),
+        ("apacheli", 7422, "03dd97feab9da84cd7bb5872f84e9d336808ca8381ed45d1a4824c50321799fa"),
     ],
-    "CC0-1.0": ["bece49e130b8f4a0c3994964953d7498c04549c40880d84061ec1910fe285b66"],
-    "GFDL-1.2": ["750c4408d65469ecee6614dfb47daa4c50df1d631d9d5c848a147aecf46ab283"],
-    "GFDL-1.3": ["6dd2ab1bdef87d811c5bcc3845844519ab3f34b99acbeefa8dfac12ce59b59e7"],
+    "CC0-1.0": [("creative", 5598, "bece49e130b8f4a0c3994964953d7498c04549c40880d84061ec1910fe285b66")],
+    "GFDL-1.2": [("gnufreed", 16006, "750c4408d65469ecee6614dfb47daa4c50df1d631d9d5c848a147aecf46ab283")],
+    "GFDL-1.3": [("gnufreed", 17999, "6dd2ab1bdef87d811c5bcc3845844519ab3f34b99acbeefa8dfac12ce59b59e7")],
     "GPL-1.0": [
-        "a748d83aecf643276d4e60aeae8902ea15c2bcca5d3aa3715af3bf280b8f20e9",
-        "84bdd29a175820f7ed11eef1f482debd3d755c8bc4c0d24d076f71202d9f55c6",
+        ("gnugener", 9581, "8933aa783b7ad0b23487c9155385cd023a1b37430694cf2f72007e55178e7c3c"),
+        ("gnugener", 7703, "84bdd29a175820f7ed11eef1f482debd3d755c8bc4c0d24d076f71202d9f55c6"),
     ],
     "GPL-2.0": [
-        "98ba9abbea9ca9b7c20a5dcbc4778f4e4e15c69b0938d56344fd760fccd9e79d",
-        "93ce6019deafa9cdc65541d18269aa9bb0f056167ab94661d1615a44175f349a",
+        ("gnugener", 14025, "73496f675aa25ccdd4bd7fc9d994ad7230f8589b64251c66c20f535aea3ca771"),
+        ("gnugener", 11908, "93ce6019deafa9cdc65541d18269aa9bb0f056167ab94661d1615a44175f349a"),
     ],
     "GPL-3.0": [
-        "a5cdf980e34f70eb74caf457459d35adf5ea75252a552d89f92236257a8b922f",
-        "c1d067b53d69eaa30ccf9deeedb3c125ab553b89e75fef038c50f8c8161f25f5",
+        ("gnugener", 27461, "f9c61ad91dfd5f9de0bea599987cff4532d3249303aaafd52e18ec9f5ade7e55"),
+        ("gnugener", 25506, "c1d067b53d69eaa30ccf9deeedb3c125ab553b89e75fef038c50f8c8161f25f5"),
     ],
     "LGPL-2.0": [
-        "8e52fd635d8af047eda69575c171fb92d831deef8b164886fc4002131d72b466",
-        "6ec5456c4f62bb82f4c7d93d7db0c35c9d91b2c9918e50b60b5295bd049ad841",
+        ("gnulibra", 19803, "8e52fd635d8af047eda69575c171fb92d831deef8b164886fc4002131d72b466"),
+        ("gnulibra", 18299, "6ec5456c4f62bb82f4c7d93d7db0c35c9d91b2c9918e50b60b5295bd049ad841"),
     ],
     "LGPL-2.1": [
-        "bfc1d4ef4afa2d8284bd230452de71a91be5712772b3f905f855927f8575e4ef",
-        "f1e07a52972a98ff8fa8948bb90aff69b0c673f244111c60bce2607d72576c91",
+        ("gnulesse", 20653, "bfc1d4ef4afa2d8284bd230452de71a91be5712772b3f905f855927f8575e4ef"),
+        ("gnulesse", 19151, "f1e07a52972a98ff8fa8948bb90aff69b0c673f244111c60bce2607d72576c91"),
     ],
-    "LGPL-3.0": ["4e82ee30a3c1ee514f6ba8c8623c30128dfec70d25057cf3dfdfc6fe295a777f"],
-    "MPL-1.1": ["e0402a5c1fa0fbd0b3840542852e80097d08dc61a699bcad49d43cacf5b304a5"],
-    "MPL-2.0": ["87aca660cce9416ef0eed2e9fde6a278e26375b72d1577b3e48ec64c9c21fcd8"],
+    "LGPL-3.0": [("gnulesse", 5682, "4e82ee30a3c1ee514f6ba8c8623c30128dfec70d25057cf3dfdfc6fe295a777f")],
+    "MPL-1.1": [("mozillap", 18404, "a0c989bc3bccb450bbd96fe160819eb542c9bce0943ff98c00c7b3aa5fe3bc2b")],
+    "MPL-2.0": [("mozillap", 11773, "87aca660cce9416ef0eed2e9fde6a278e26375b72d1577b3e48ec64c9c21fcd8")],
 }
 
 # The GNU licences by abbreviation, with their names and versions.
@@ -164,8 +164,9 @@ def _notices() -> list[tuple[str, str]]:
     names["Apache-2.0"] = ["Apache License 2.0", "Apache License, Version 2.0"]
     names["MPL-2.0"] = ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"]
     for short, (name, versions) in GNU_LICENCES.items():
-        for version in versions:
-            names[f"{short}-{version}"] = [f"{called} v{version}" for called in (name, short, f"GNU {short}")]
+        for version, scope in product(versions, ["", "-only", "-or-later"]):
+            spelled = [f"{called} v{version}{scope}" for called in (name, short, f"GNU {short}")]
+            names[f"{short}-{version}{scope}"] = spelled
     for (short, name), (version, scope) in product(COMMONS_LICENCES.items(), COMMONS_VERSIONS.items()):
         names[f"CC-{short}-{version}"] = [f"Creative Commons {name} {version} {ending}" for ending in ("", scope)]
 

@@ -1,77 +1,50 @@
 """Licence scanning by canonical digests, in built-in functions only.
 
-Texts that differ only in case, punctuation, layout, copyright lines or equivalent spellings have the same
-canonical form. Its digest is joined to those of known licences, so a match is always of an entire text and
-never of a phrase inside one: a licence with a clause added, or a sentence about a licence, doesn't match.
+Texts that differ only in case, punctuation, layout, copyright statements, holders' names or equivalent spellings
+have the same canonical form. Its digest is joined to those of known licences, so a match is always of an entire
+text and never of a phrase: a licence with a clause changed, or a sentence about a licence, doesn't match.
+
+A licence inside a document is a run of whole lines. Where a line opens like a known licence, the run that is as
+long as that licence is digested, so other lines cost no hashing at all.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.licence_forms import canonical_lines
 from fitloom.llm.licence_texts import LONG_LICENCE_DIGESTS, known_licences
-from fitloom.llm.texts import whole_text
 from fitloom.operators.partitioning import checkpointed, lookup
 from fitloom.sources.folders import Location
 from fitloom.sources.tables import local_table
 
-# Spellings and signs that mean the same in a licence, with the form that stands for them.
-EQUIVALENT_SPELLINGS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "authoris": "authoriz",
-    "copyright owner": "copyright holder",
-    "favour": "favor",
-    "https:": "http:",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "organis": "organiz",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "version": "v",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-# A copyright line has a sign, a year or a placeholder, unlike a wrapped line that merely begins with the word.
-# A reservation of rights on the next line belongs to it.
-COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)[ \t]*\d{4}|©).*"
-    r"(?:\n[^\p{L}\p{N}\n]*all rights reserved)?"
-)
-
-LINE_BREAK = "\n"
-
-
-def canonical_lines(text: Column | str) -> Column:
-    """The canonical form of a text, with its line breaks still in it. Null gives the empty text."""
-    form = F.regexp_replace(F.lower(whole_text(text)), COPYRIGHT_LINE, "")
-    for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        form = F.replace(form, F.lit(spelling), F.lit(standard))
-    # A version is the same with or without a closing ".0".
-    return F.regexp_replace(form, r"\.(?<=\d\.)0(?!\d)|[^\p{L}\p{N}\n]+", "")
-
-
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit(LINE_BREAK), F.lit("")), 256)
+# So many characters open a text. A shorter licence is found only as a whole document.
+OPENING_LENGTH = 8
+
+# The openings and lengths of known texts travel with the tasks, so a catalogue may have at most this many.
+MAX_KNOWN_TEXTS = 200_000
+
+CATALOGUE_SCHEMA = "name string, opening string, length int, digest string"
 
 
 def make_catalogue(texts: DataFrame) -> DataFrame:
-    """From rows of a licence's ``name`` and one ``text`` or notice of it, to rows of ``name`` and ``digest``.
+    """From rows of a licence's ``name`` and one ``text`` or notice of it, to rows of ``CATALOGUE_SCHEMA``.
 
     A text that is null, or of which nothing is left in canonical form, is left out.
     """
-    forms = texts.select("name", canonical_lines("text").alias("form")).where(F.col("form").rlike(r"[^\n]"))
-    return forms.select("name", _digest(F.col("form")).alias("digest"))
+    forms = texts.select("name", F.array_join(canonical_lines("text"), "").alias("form")).where("form != ''")
+    opening = F.substring("form", 1, OPENING_LENGTH).alias("opening")
+    return forms.select("name", opening, F.length("form").alias("length"), F.sha2("form", 256).alias("digest"))
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """The common licences in full, their standard headers, and one-line notices."""
     short = make_catalogue(local_table(spark, known_licences(), "name string, text string"))
-    long = [(name, digest) for name, digests in LONG_LICENCE_DIGESTS.items() for digest in digests]
-    return short.union(local_table(spark, long, "name string, digest string"))
+    long = [(name, *entry) for name, entries in LONG_LICENCE_DIGESTS.items() for entry in entries]
+    return short.union(local_table(spark, long, CATALOGUE_SCHEMA))
 
 
 def read_catalogue(spark: SparkSession, folder: Location) -> DataFrame:
@@ -84,26 +57,74 @@ def read_catalogue(spark: SparkSession, folder: Location) -> DataFrame:
 def scan_licences(
     docs: DataFrame, catalogue: DataFrame | None = None, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Look up each whole document, and each of its whole paragraphs and lines, among known licence texts.
+    """Look up each whole document, and each run of its whole lines, among known licence texts.
 
-    ``catalogue`` holds any number of rows of ``name`` and ``digest``; without one, ``default_catalogue`` serves.
+    ``catalogue`` holds rows from ``make_catalogue``; without one, ``default_catalogue`` serves.
     Returns per document its id, its canonical ``digest``, ``licence`` (the one that the entire document is, else
     null; the first name on a tie) and ``licences`` (all found in it, sorted).
 
     Null and empty texts have the digest of nothing and match nothing. Rows with the same id, null included, and
     the same canonical form give one row. Other columns are ignored, and an empty table gives no rows.
     """
-    known = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = checkpointed(known.groupBy(F.col("digest").alias("part_digest")).agg(F.min("name").alias("name")))
+    catalogue = checkpointed(default_catalogue(docs.sparkSession) if catalogue is None else catalogue)
+    names = checkpointed(catalogue.groupBy(F.col("digest").alias("run_digest")).agg(F.min("name").alias("name")))
 
-    forms = docs.select(F.col(id_column).alias("id"), canonical_lines(text).alias("form"))
-    paragraphs, lines = (F.split("form", LINE_BREAK * breaks) for breaks in (2, 1))
-    parts = F.array_distinct(F.concat(F.array("form"), paragraphs, lines))
-    digests = forms.select("id", F.transform(parts, _digest).alias("digests"))
-    digests = digests.select("id", F.col("digests")[0].alias("digest"), F.explode_outer("digests").alias("part_digest"))
+    forms = docs.select(F.col(id_column).alias("id"), canonical_lines(text).alias("lines"))
+    whole = F.sha2(F.array_join("lines", ""), 256)
+    digests = forms.select("id", F.array_distinct(F.array_prepend(_run_digests(catalogue), whole)).alias("digests"))
+    digests = digests.select("id", F.col("digests")[0].alias("digest"), F.explode_outer("digests").alias("run_digest"))
 
-    is_whole = F.col("part_digest") == F.col("digest")
-    matches = lookup(digests, known, ["part_digest"], "left").where(is_whole | F.col("name").isNotNull())
+    is_whole = F.col("run_digest") == F.col("digest")
+    matches = lookup(digests, names, ["run_digest"], "left").where(is_whole | F.col("name").isNotNull())
     return matches.groupBy(F.col("id").alias(id_column), "digest").agg(
         F.min(F.when(is_whole, F.col("name"))).alias("licence"), F.sort_array(F.collect_set("name")).alias("licences")
     )
+
+
+def _run_digests(catalogue: DataFrame) -> Column:
+    """The digests of all runs of ``lines`` that have the opening and the length of a known text."""
+    known = _lengths_by_opening(catalogue)
+    lengths_of = F.from_json(F.lit(json.dumps(known)), "map<string, array<int>>")
+
+    def digests_from(start: Column) -> Column:
+        lengths = lengths_of[_opening(start)]
+        run = F.struct(lengths.alias("lengths"), _lines_from(start, F.array_max(lengths)).alias("lines"))
+        return F.flatten(F.transform(F.array(run), _digests_at_line_ends))
+
+    starts = F.transform("lines", lambda _, place: place)
+    return F.flatten(F.transform(F.filter(starts, lambda start: _opening(start).isin(*known)), digests_from))
+
+
+def _lengths_by_opening(catalogue: DataFrame) -> dict[str, list[int]]:
+    shapes = catalogue.where(F.col("length") >= OPENING_LENGTH).select("opening", "length").distinct()
+    if shapes.count() > MAX_KNOWN_TEXTS:
+        raise ValueError(f"a catalogue may hold at most {MAX_KNOWN_TEXTS} texts of different openings and lengths")
+    return dict(shapes.groupBy("opening").agg(F.collect_list("length")).collect())
+
+
+def _lines_from(start: Column, count: Column | int) -> Column:
+    """Unlike ``slice``, this doesn't copy all lines first."""
+    return F.transform(F.sequence(start, F.least(start + count, F.size("lines")) - 1), lambda at: F.get("lines", at))
+
+
+def _opening(start: Column) -> Column:
+    """The opening of the text from a line on, which a short line shares with those after it."""
+
+    def cut(form: Column) -> Column:
+        return F.substring(form, 1, OPENING_LENGTH)
+
+    own, joined = cut(F.get("lines", start)), F.array_join(F.transform(_lines_from(start, OPENING_LENGTH), cut), "")
+    return F.when(F.length(own) == OPENING_LENGTH, own).otherwise(cut(joined))
+
+
+def _digests_at_line_ends(run: Column) -> Column:
+    """From a struct of ``lines`` and ``lengths``, the digest up to each of those lengths at which a line ends."""
+
+    def including(so_far: Column, line: Column) -> Column:
+        length = so_far["length"] + F.length(line)
+        ends = F.when(F.array_contains(run["lengths"], length), F.array_append(so_far["ends"], length))
+        return F.struct(length.alias("length"), ends.otherwise(so_far["ends"]).alias("ends"))
+
+    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<int>").alias("ends"))
+    ends = F.aggregate(run["lines"], nothing, including)["ends"]
+    return F.transform(ends, lambda length: F.sha2(F.substring(F.array_join(run["lines"], ""), F.lit(1), length), 256))

@@ -1,4 +1,4 @@
-"""Licence scans on worked cases. The copyright holders are made up for the tests."""
+"""Licence scans on worked cases and against a plain scanner. The copyright holders are made up for the tests."""
 
 import hashlib
 import textwrap
@@ -9,13 +9,36 @@ import pytest
 from fitloom.llm import jobs
 from fitloom.llm.licence_texts import APACHE_HEADER, BSD, BSD_THIRD_CLAUSE, LONG_LICENCE_DIGESTS, MIT
 from fitloom.llm.licences import make_catalogue, scan_licences
-from tests.llm.corpus import physical_plan, read, table
+from tests.llm import plain_licences
+from tests.llm.corpus import documents, given, physical_plan, read, table, write_corpus
 
 SCHEMA = "doc_id bigint, text string"
 
 # Debian and its derivatives keep the published texts here.
 SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
+THREE_CLAUSES = BSD.format("1.", "2.", f"3. {BSD_THIRD_CLAUSE}")
+NAMED_BSD = THREE_CLAUSES.replace("the copyright holder", "Quill\nInc.").replace("THE COPYRIGHT HOLDER", "QUILL")
+
+# A document as source files have it, the licence that it is, and those that it holds.
+SOURCE_FILES = [
+    (f"{textwrap.indent(MIT, '# ')}\nimport this", None, ["MIT"]),
+    (f"#!/bin/sh\n/*\n{THREE_CLAUSES}\n*/\nint main;\n{MIT}", None, ["BSD-3-Clause", "MIT"]),
+    (f"Copyright (c) 2031 Quill\n\nAll rights reserved.\n\n{THREE_CLAUSES}", "BSD-3-Clause", ["BSD-3-Clause"]),
+    (f"Quill\n\nAll rights reserved.\n\n{THREE_CLAUSES}", None, ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+    ("Copyright 2020 A. Licensed under the MIT License.", "MIT", ["MIT"]),
+    (f"MIT License Copyright (c) 2031 Quill {' '.join(MIT.split())}", "MIT", ["MIT"]),
+    (f"Copyright (c) 2020 A. Commercial use is forbidden.\n\n{MIT}", None, ["MIT"]),
+    (f"Copyright (c) 2020 Quill. Be kind.\n\n{MIT}", None, ["MIT"]),
+    (f"© 2029 J. R. Quill Jr. <jrq@example.org>\n(c) 2031 Quill, Inc. and its affiliates.\n{MIT}", "MIT", ["MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0-only\ncode()", None, ["GPL-2.0-only"]),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later\ncode()", None, ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: GPL-2.0+\nLicensed under LGPLv3+", None, ["GPL-2.0-or-later", "LGPL-3.0-or-later"]),
+    (NAMED_BSD, "BSD-3-Clause", ["BSD-3-Clause"]),
+    (f"code()\n{MIT.replace('without restriction', 'with restriction')}\nmore()", None, []),
+    (f"code()\n{MIT.rpartition(chr(10) * 2)[0]}", None, []),
+]
+
 
 def test_only_entire_texts_match_however_they_are_written(spark):
     commented = textwrap.indent(textwrap.fill(MIT, 9, break_long_words=False), " * ").replace("\n", "\r\n")
@@ -73,3 +96,28 @@ def test_job_also_looks_for_the_licences_of_a_folder(spark, tmp_path):
 def test_job_leaves_clean_documents_alone(spark, corpus):
     found = jobs.licence_scan(spark, corpus).drop("digest").collect()
     assert sorted(found) == [(row["doc_id"], None, "", 0) for row in read(corpus, "documents")]
+
+
+def test_licences_are_found_as_source_files_carry_them(spark):
+    found = scan_licences(table(spark, [(at, text) for at, (text, _, _) in enumerate(SOURCE_FILES)], SCHEMA))
+    assert [row[2:] for row in sorted(found.collect())] == [case[1:] for case in SOURCE_FILES]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the published texts")
+def test_the_system_copy_of_bsd_and_a_bundle_of_long_licences(spark):
+    texts = [(SYSTEM_LICENCES / name).read_text() for name in ("BSD", "LGPL-3", "Apache-2.0")]
+    found = scan_licences(table(spark, [(1, texts[0]), (2, "\nAnd for the next part:\n".join(texts))], SCHEMA))
+    expected = [("BSD-3-Clause", ["BSD-3-Clause"]), (None, ["Apache-2.0", "BSD-3-Clause", "LGPL-3.0"])]
+    assert [row[2:] for row in sorted(found.collect())] == expected
+
+
+def test_job_equals_a_plain_scanner_on_made_up_and_given_documents(spark, tmp_path):
+    rows = documents(20) + [(100 + at, text, None, None) for at, (text, _, _) in enumerate(SOURCE_FILES)]
+    for folder in (write_corpus(tmp_path, rows), given("sf0.01")):
+        expected = sorted((row["doc_id"], *plain_licences.scan(row["text"])) for row in read(folder, "documents"))
+        assert sorted(jobs.licence_scan(spark, folder).collect()) == expected and any(row[-1] for row in expected)
+
+
+def test_a_very_long_text_full_of_notices(spark):
+    text = "Released under the MIT License.\nsome wörds between\n" * 50_000
+    assert scan_licences(table(spark, [(1, text)], SCHEMA)).first().licences == ["MIT"]
