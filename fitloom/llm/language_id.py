@@ -7,7 +7,7 @@ that hold it. A text goes to the language with the most set bits, less those tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,16 +74,30 @@ class LanguageFilters:
         names = pa.array([*self.languages, UNDETERMINED]).take(chosen)
         return pa.StructArray.from_arrays([names, shares.max(axis=0)], ["language", "score"])
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.1, text: str = "text") -> DataFrame:
-        """Drop the rows without a letter, and those that resemble no learned language. All columns stay.
-
-        If no language was learned, nothing can be judged and every row with a letter stays.
+    def keep_identified(
+        self,
+        docs: DataFrame,
+        min_score: float = 0.1,
+        text: str = "text",
+        wanted: Sequence[str] = (),
+        fill: str | None = None,
+    ) -> DataFrame:
+        """Drop the rows without a letter, and those that resemble no learned language, or none of those ``wanted``.
+
+        All columns stay. Where the one that ``fill`` names is null, it gets the language that was found. If no
+        language was learned, nothing can be judged and every row with a letter stays.
         """
+        if unknown := sorted(set(wanted) - set(self.languages)):
+            raise ValueError(f"the languages {unknown} weren't learned, only {self.languages}")
         if not self.languages:
             return docs.where(whole_text(text).rlike(r"\p{L}"))
-        judged = boxed(docs, found=self.identify(text))
-        is_known = (F.col("found.language") != UNDETERMINED) & (F.col("found.score") >= min_score)
-        return judged.where(is_known).select("row.*")
+        found = F.col("found.language")
+        is_wanted = found.isin(*wanted) if wanted else found != UNDETERMINED
+        kept = boxed(docs, found=self.identify(text)).where(is_wanted & (F.col("found.score") >= min_score))
+        values = {name: F.col("row")[name] for name in docs.columns}
+        if fill:
+            values[fill] = F.coalesce(values[fill], found.cast(docs.schema[fill].dataType))
+        return kept.select(*[value.alias(name) for name, value in values.items()])
 
 
 class Grams:

@@ -72,7 +72,7 @@ class QualityClassifier:
         return _once(text_statistics(text), self.rules.probability)
 
     def keep_good(self, docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text") -> DataFrame:
-        """Drop the rows that score below ``min_score``. All columns stay."""
+        """Drop the rows that score below ``min_score``; a tie stays. So do all columns, whatever they are called."""
         return docs.where(self.score(text) >= min_score)
 
 
@@ -88,6 +88,7 @@ def fit_quality_classifier(
 
     Null ids and labels other than 0 and 1 teach nothing. Repeated rows count once, and a document labelled both
     ways counts as 0. With examples of only one label every text gets the same score, and with none 0.5.
+    Ids whose hashes tie are chosen in rising order, and a statistic that ties with a rule's threshold counts as below.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     judged = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_column).alias("id"))

@@ -120,6 +120,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group that ``simhash_duplicates`` finds.
 
     It is the one with the smallest id, null last. Among rows that share it, a hash of their values decides.
+    Null and empty texts form one group. Other columns may have any names, and an empty table gives no rows.
     """
     identity = F.struct(F.isnull(id_column).alias("is_unnamed"), F.col(id_column).alias("id"), F.xxhash64(text))
     rows = boxed(docs, identity=identity, text=F.col(text))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.folders import Location
-from fitloom.sources.tables import table_path
+from fitloom.sources.folders import Folder, Location
+from fitloom.sources.tables import local_table, table_path
 
 
 def read_documents(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -15,7 +15,9 @@ def read_documents(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The doc_id and quality, 0 or 1, of the documents that someone has judged."""
+    """The doc_id and quality, 0 or 1, of the documents that someone has judged; none if the table is absent."""
+    if not Folder(spark, table_path(data_dir, "labels")).exists():
+        return local_table(spark, [], "doc_id bigint, quality int")
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
 
 

@@ -1,11 +1,17 @@
-"""Language identification and the quality classifier, by held-out accuracy and on odd rows."""
+"""Language identification and the quality classifier, by held-out accuracy, against plain Python and on odd rows."""
+
+import math
+import re
+import unicodedata
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fitloom.llm import jobs
-from fitloom.llm.language_id import PROBES, SLOT_BITS, Grams, LanguageFilters, fit_language_filters
+from fitloom.llm.language_id import MAX_LEAD, MIN_SHARE, PROBES, SLOT_BITS, Grams, LanguageFilters, fit_language_filters
 from fitloom.llm.quality import fit_quality_classifier, text_statistics
 from fitloom.llm.rules import _lasso_logistic, fit_rule_ensemble
 from fitloom.sources.tables import local_table
@@ -104,3 +110,67 @@ def test_lasso_weights_meet_the_optimality_conditions():
     gradient = (1 / (1 + np.exp(-(design @ weights))) - labels) @ design / 3000
     assert np.flatnonzero(weights).tolist() == [0, 1, 2] and np.abs(gradient[3:]).max() <= 0.01
     assert gradient[:3] == pytest.approx([0, -0.01, 0.01], abs=1e-6)
+
+
+def plain_grams(text: str | None) -> list[str]:
+    runs = "".join(character if character.isalpha() else " " for character in (text or "").lower()).split()
+    grams = [f" {run} "[at : at + n] for run in runs for n in range(1, 6) for at in range(len(run) + 3 - n)]
+    return [gram for gram in grams if gram != " "]
+
+
+def test_language_scores_equal_those_of_exact_sets_of_grams(spark, tmp_path):
+    rows, counts = documents(), defaultdict(Counter)
+    rows += [(500 + at, f"{rows[at][1]} {rows[at + 1][1]} never seen", None, None) for at in range(30)]
+    for doc_id, text, language, _ in rows:
+        if language and remainder(doc_id, 4) != 2:
+            counts[language].update(plain_grams(text))
+    shares = {name: dict(zip(own, np.divide([*own.values()], own.total()))) for name, own in counts.items()}
+
+    def is_typical(gram: str, language: str) -> bool:
+        highest = max(own.get(gram, 0) for own in shares.values())
+        return shares[language].get(gram, 0) >= max(MIN_SHARE, highest / MAX_LEAD)
+
+    found = sorted(jobs.language_predictions(spark, write_corpus(tmp_path, rows)).collect())
+    for (_, text, _, _), row in zip(rows, found, strict=True):
+        if grams := plain_grams(text):
+            scores = {name: np.mean([is_typical(gram, name) for gram in grams]) for name in shares}
+            assert row.score == pytest.approx(max(scores.values()), abs=1e-3) == scores[row.lang_pred]
+
+
+def plain_statistics(text: str | None) -> dict[str, float]:
+    text = text or ""
+    words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if line]
+    kinds = [unicodedata.category(character) for character in "".join(words) if character not in ".,"]
+    ratios = {
+        "words": (len(words), 1),
+        "characters_per_word": (len(text), len(words)),
+        "words_per_line": (len(words), len(lines)),
+        "distinct_words": (len(set(words)), len(words)),
+        "doubled_words": (sum(first == second for first, second in pairwise(words)), len(words)),
+        "distinct_lines": (len(set(lines)), len(lines)),
+        "capitals": (kinds.count("Lu"), len(text)),
+        "digits": (sum(kind[0] == "N" for kind in kinds), len(text)),
+        "stops_per_word": (sum(map(text.count, ".,")), len(words)),
+        "exclamations_per_word": (sum(map(text.count, "!?")), len(words)),
+        "markup_per_word": (sum(map(text.count, "|#*<>{}~_")), len(words)),
+        "symbols_per_word": (sum(kind[0] not in "LMN" for kind in kinds), len(words)),
+    }
+    return {name: count / total if total else 0.0 for name, (count, total) in ratios.items()}
+
+
+def test_quality_scores_equal_the_rules_evaluated_in_plain_python(spark, corpus, monkeypatch):
+    fitted = []
+
+    def fit_and_note(*tables):
+        fitted.append(fit_quality_classifier(*tables))
+        return fitted[-1]
+
+    monkeypatch.setattr(jobs, "fit_quality_classifier", fit_and_note)
+    found, rules = sorted(jobs.quality_scores(spark, corpus).collect()), fitted[0].rules
+    for document, row in zip(read(corpus, "documents"), found, strict=True):
+        statistics, log_odds = plain_statistics(document["text"]), rules.intercept
+        for rule, weight in rules.weights.items():
+            log_odds += weight * all((statistics[rules.features[at]] > cut) == above for at, above, cut in rule)
+        score = 1 / (1 + math.exp(-log_odds))
+        assert (row.doc_id, row.score, row.predicted) == (document["doc_id"], pytest.approx(score), score >= 0.3)
+    assert {row.predicted for row in found} == {0, 1}
