@@ -6,6 +6,8 @@ return the columns that they were given, whatever those are called. An empty tab
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,31 @@ from fitloom.operators.partitioning import spread
 from fitloom.sources.folders import Location, results_folder
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are null, have no letter or resemble none."""
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: Location, languages: Sequence[str] = ()
+) -> DataFrame:
+    """Learn the languages that ``lang`` names, keep the texts in one of ``languages``, and fill in a null ``lang``.
+
+    By default every learned language is kept. Texts go if they are null, have no letter or resemble none.
+    """
     docs = spread(docs)
-    return fit_language_filters(docs).keep_identified(docs)
+    return fit_language_filters(docs).keep_identified(docs, wanted=languages, fill="lang")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
-    """Learn quality from the data folder's labels, and drop what the classifier rejects. Without labels all stay."""
+    """Learn quality from the data folder's labels, and drop what the classifier rejects.
+
+    Null and empty texts are scored like any other, by statistics of 0. If the labels are empty or absent, all stay.
+    """
     docs = spread(docs)
     return fit_quality_classifier(docs, read_labels(spark, sf_dir)).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, the one with the smallest id, of each group of repeated rows, copies and near copies.
+
+    All null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
@@ -62,15 +75,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: Location, results_dir: Location | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: Location, results_dir: Location | None = None, languages: Sequence[str] = ()
+) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet table that the one before it wrote.
 
     The tables go to a new dated subfolder of ``results_dir``, by default of the cluster's shared folder.
+    ``languages`` restricts the corpus to the texts that are identified as one of them.
     """
     folder = results_folder(spark, results_dir, "corpus_pipeline").dated()
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        options = {"languages": languages} if stage is identify_languages else {}
+        result = stage(spark, docs, sf_dir, **options)
         result.write.parquet((folder / name).path)
         docs = spark.read.schema(result.schema).parquet((folder / name).path)
     return docs
