@@ -44,8 +44,29 @@ def test_without_labels_only_texts_without_letters_go(spark, empty_corpus):
     assert corpus_pipeline.filter_quality(spark, docs, empty_corpus).count() == 3
 
 
+def test_a_folder_without_a_labels_table_keeps_all_documents(spark, tmp_path):
+    assert corpus_pipeline.filter_quality(spark, table(spark, documents(7)), tmp_path).count() == len(documents(7))
+
+
+def test_a_trained_classifier_judges_null_and_empty_texts_alike(spark, tmp_path):
+    blank = [(7 * number, text, "aa", None) for number, text in enumerate([None, ""] * 6, 100)]
+    rows = [*documents()[:240], *blank, (1001, None, None, None), (1002, "", None, None)]
+    kept = corpus_pipeline.filter_quality(spark, table(spark, rows), write_corpus(tmp_path, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [at for at in range(240) if at % 7]
+
+
+def test_languages_are_chosen_by_prediction_and_filled_in_where_null(spark, empty_corpus):
+    rows = [*documents(80), (901, prose("bb", 90, 901), None, None), (902, prose("cc", 90, 902), None, None)]
+    docs = table(spark, rows)
+    kept = corpus_pipeline.identify_languages(spark, docs.where("doc_id NOT BETWEEN 80 AND 900"), empty_corpus, ["bb"])
+    assert sorted(kept.select("doc_id", "lang").collect()) == [(at, "bb") for at in [*range(1, 80, 4), 901]]
+    with pytest.raises(ValueError, match="weren't learned"):
+        corpus_pipeline.run(spark, empty_corpus, languages=["bb"])
+
+
 def test_later_stages_take_null_texts_too(spark, empty_corpus):
     docs = table(spark, [(1, None, None, None), (None, "", None, None)])
+    assert [row.doc_id for row in corpus_pipeline.deduplicate(spark, docs, empty_corpus).collect()] == [1]
     assert corpus_pipeline.mix_sources(spark, docs, empty_corpus).count() == 2
     assert [row[1:] for row in corpus_pipeline.encode(spark, docs, empty_corpus).collect()] == [(0, [], True)] * 2
 
