@@ -62,7 +62,7 @@ class ReluNetwork(Model):
         return {"predicted": logs.argmax(axis=1), "probability": np.exp(logs.max(axis=1))}
 
     def prediction(self, vector: Column | str) -> Column:
-        """A struct of the most probable class, the lowest on a tie, and its probability; null for an unusable vector."""
+        """A struct of the most probable class, the lowest on a tie, and its probability; null for a flawed vector."""
         return map_vectors(vector, self.sizes["inputs"], self.classify, "predicted int, probability double")
 
     def objective(self) -> Objective:

@@ -122,7 +122,8 @@ def test_a_download_becomes_a_dataset_with_pixels_that_all_jobs_can_read(spark,
     folder = write_folder(tmp_path / "dataset", {"earlier": pa.table({"n": [1]})})
     for source in (tmp_path / "download", folder):
         assert_rows(digits.digit_folder_ingest(spark, source, folder, image_column="scan"), expected)
-    assert document(folder / "ingest_report.json") == {"splits": {"test": 1, "train": 7}, "images": 8, "without_pixels": 3}
+    report = document(folder / "ingest_report.json")
+    assert report == {"splits": {"test": 1, "train": 7}, "images": 8, "without_pixels": 3}
     assert document(folder / "train/dataset_info.json")["splits"]["train"]["num_examples"] == 7
     written = pa.ipc.open_stream(folder / "test" / document(folder / "test/state.json")["_data_files"][0]["filename"])
     assert written.schema.names == ["scan", "label", "place", "image1D", "image2D"]
@@ -148,7 +149,8 @@ def test_plot_coordinates_and_clusters_of_a_foreign_folder(spark, made_up, tmp_p
     pca, codes = made_up.model("digit_pca"), encode(made_up.model("digit_encoder"), pixels)
     plane = (pixels - pixels.mean(axis=0)) @ principal_axes(pixels, 2)[0].T
     by_route = [((pixels - pca.mean) @ pca.components.T, "digit_gmm"), (codes, "encoder_gmm")]
-    expected = zip(range(1, len(rows) + 1), labels, *codes.T, *plane.T, *[clusters(z, made_up.model(m)) for z, m in by_route])
+    assigned = [clusters(points, made_up.model(name)) for points, name in by_route]
+    expected = zip(range(1, len(rows) + 1), labels, *codes.T, *plane.T, *assigned)
     assert_rows([row[:6] + row[8:] for row in found], expected, rel=1e-7)
     assert neighbours_kept(pixels, np.array([row[6:8] for row in found])) > neighbours_kept(pixels, plane)
     assert stored(spark, tmp_path / "coordinates").count() == len(rows)

@@ -123,7 +123,7 @@ def test_a_failed_rewrite_leaves_the_old_dataset_and_none_of_its_own_files(spark
     write_dataset(rows, tmp_path)
     before, files = as_another_tool_reads(tmp_path), set(tmp_path.rglob("*"))
     with pytest.raises(PySparkException, match="not in range"):
-        write_dataset(rows.withColumn("n", F.col("n") * 9).coalesce(1), tmp_path, features={"n": feature_of(pa.uint8())})
+        write_dataset(rows.withColumn("n", rows.n * 9).coalesce(1), tmp_path, features={"n": feature_of(pa.uint8())})
     assert as_another_tool_reads(tmp_path) == before and set(tmp_path.rglob("*")) == files
 
     opened = Dataset(spark, tmp_path)
