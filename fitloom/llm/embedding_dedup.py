@@ -8,6 +8,10 @@ and by bounding boxes inside them, and the union of the candidates is verified o
 The first block in which a pair is a candidate verifies and counts it. To make all tasks agree on which
 block that is, the joins use coordinates rounded to integers, with a budget widened to cover the rounding.
 
+A task holds the residents of a cell and streams the visitors from other cells past them. Separate grids copy a
+vector for every block, which pays only when they are fine. So where that takes fewer copies, all blocks share
+one grid under the whole budget, and a vector travels once to a task that joins them all.
+
 The members of a large crowd of near copies are known to link with each other. They take part in the joins only
 as visitors, which meet everything but other visitors, so a crowd costs in proportion to its size.
 """
@@ -15,8 +19,9 @@ as visitors, which meet everything but other visitors, so a crowd costs in propo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
@@ -28,8 +33,8 @@ from fitloom.llm.components import Forest, label_components
 from fitloom.llm.crowds import NO_CROWD, Crowds, find_crowds, links_in_crowds
 from fitloom.llm.joins import TILE, into_tiles, salted_join
 from fitloom.llm.vectors import commonest_width, is_comparable, random_rotation, rescaled, unit
-from fitloom.operators.arrow import map_sorted_groups, to_arrow, to_matrix
-from fitloom.operators.partitioning import checkpointed
+from fitloom.operators.arrow import streamed_groups, to_arrow, to_matrix
+from fitloom.operators.partitioning import checkpointed, shuffle_width
 
 # Rounded vectors have this length, at which their squared distances are exact in single precision.
 CODE_LENGTH = 1024
@@ -38,8 +43,13 @@ CODE_LENGTH = 1024
 BOX_ROWS = 128
 NEARBY_ROWS = 8192
 
-CELLS = "array<struct<block: int, cell: bigint, is_visitor: boolean>>"
-PLACEMENT = f"struct<code: array<smallint>, crowd: int, cells: {CELLS}>"
+# Even a small table is cut into this many cells, and a tile takes this many cells' worth of visitors.
+MIN_CELLS = 8
+VISITING_CELLS = 16
+
+CELLS = "array<struct<grid: int, cell: bigint, is_visitor: boolean>>"
+PLACEMENT = f"struct<crowd: int, cells: {CELLS}>"
+TILE_KEY = ["grid", "cell", *TILE]
 
 
 def embedding_duplicates(
@@ -48,7 +58,7 @@ def embedding_duplicates(
     id_column: str = "vec_id",
     vector: str = "embedding",
     block_width: int = 8,
-    cell_numbers: int = 2**20,
+    cell_numbers: int = 2**22,
     seed: int = 0,
 ) -> DataFrame:
     """Link all vectors whose cosine is at least ``min_cosine``, and keep one of each connected group.
@@ -70,27 +80,30 @@ def embedding_duplicates(
     width, count = commonest_width(rows, "vector")
     cell_rows = max(1, cell_numbers // width)
     rows = rows.withColumn("vector", F.when(is_comparable("vector", width), F.col("vector")))
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
     comparable = rows.dropna(subset="vector")
     crowds = find_crowds(comparable, width, count, min_cosine)
     join = SubspaceJoin(width, min(block_width, width), min_cosine, math.ceil(count / cell_rows), crowds, seed)
 
-    distinct = comparable.groupBy("vector").agg(F.min("id"), F.count("*"))
+    distinct = comparable.groupBy("digest").agg(F.first("vector"), F.min("id"), F.count("*"))
     placement = F.arrow_udf(lambda vectors: join.place(vectors), PLACEMENT)("vector")
-    numbered = distinct.toDF("vector", "first_id", "copies").withColumn("node", F.monotonically_increasing_id())
-    nodes = checkpointed(numbered.withColumn("placement", placement))
-
-    members = nodes.select("node", "copies", "vector", "placement.code", F.inline("placement.cells"))
-    tiles = into_tiles(members, ["block", "cell"], cell_rows)
-    schema = "node bigint, other bigint, links bigint"
-    joined = map_sorted_groups(tiles, ["block", "cell", *TILE], ["part", "is_visitor"], join.link, schema)
+    nodes = distinct.toDF("digest", "vector", "first_id", "copies").withColumn("node", F.monotonically_increasing_id())
+    nodes = checkpointed(nodes.withColumn("placement", placement))
+
+    members = nodes.select("node", "copies", "vector", F.inline("placement.cells"))
+    tiles = into_tiles(members, ["grid", "cell"], cell_rows, VISITING_CELLS * cell_rows)
+    tasks = max(shuffle_width(rows.sparkSession), join.cells * len(join.grids))
+    task = (F.col("grid") * join.cells + F.col("cell") + F.pmod(F.xxhash64(*TILE), tasks)).cast("int")
+    tiles = tiles.repartitionById(tasks, task).sortWithinPartitions(*TILE_KEY, "part", "is_visitor")
+    joined = tiles.mapInArrow(lambda batches: join.link(batches), "node bigint, other bigint, links bigint")
     found = checkpointed(joined.union(links_in_crowds(nodes.select("node", "copies", "placement.crowd"))))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = label_components(nodes.select("node", "first_id"), found).join(links, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    results = nodes.join(labelled, "node").select("vector", n_links.alias("n_links"), "component_id")
+    results = nodes.join(labelled, "node").select("digest", n_links.alias("n_links"), "component_id")
     component = F.coalesce("component_id", "id")
-    return salted_join(rows, results, "vector", "id").select(
+    return salted_join(checkpointed(rows.drop("vector")), results, "digest", "id").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -99,42 +112,59 @@ def embedding_duplicates(
 
 
 class SubspaceJoin:
-    """The rotation, the blocks, their budget and their grid, which all tasks share."""
+    """The rotation, the blocks, their budget and their grids, which all tasks share.
+
+    Each of ``grids`` is the range of blocks that it serves, and cuts the coordinates of the first into ``cells``.
+    """
 
     def __init__(self, width: int, block_width: int, min_cosine: float, cells: int, crowds: Crowds, seed: int):
         self.blocks = math.ceil(width / block_width)
         self.min_cosine, self.crowds = min_cosine, crowds
-        padded = self.blocks * block_width
-        self.rotation = random_rotation(padded, np.random.default_rng(seed))[:width]
+        padded, random = self.blocks * block_width, np.random.default_rng(seed)
+        self.rotation = random_rotation(padded, random)[:width]
         radius = CODE_LENGTH * math.sqrt(2 - 2 * min_cosine) + math.sqrt(padded)
         self.budget = math.ceil(radius**2 / self.blocks)
         # A rotated coordinate is about normal, so its quantiles cut an axis into slabs of about equal shares.
         quantile = NormalDist(0, CODE_LENGTH / math.sqrt(padded)).inv_cdf
-        halvings = math.ceil(math.log2(max(cells, 4)))
+        halvings = math.ceil(math.log2(max(cells, MIN_CELLS)))
         slabs = [2 ** len(range(axis, halvings, block_width)) for axis in range(min(block_width, halvings))]
         self.slab_edges = [np.rint([-np.inf, *(quantile(at / n) for at in range(1, n)), np.inf]) for n in slabs]
+        self.cells = 2**halvings
+
+        scattered = self.codes(random.standard_normal((64, width)))[0]
+        own, shared = (len(self._cells_in_reach(scattered, np.zeros(64, bool), n)[0]) for n in (1, self.blocks))
+        together = self.blocks if shared <= self.blocks * own else 1
+        self.grids = [range(first, first + together) for first in range(0, self.blocks, together)]
+
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The rounded coordinates, as [blocks, vectors, block width].
+
+        Unlike a matrix product, this adds up every row in the same order, so all tasks round a vector alike.
+        """
+        rotated = np.einsum("ij,jk->ik", unit(vectors), CODE_LENGTH * self.rotation)
+        return np.rint(rotated).reshape(len(vectors), self.blocks, -1).swapaxes(0, 1).astype(np.float32, order="C")
 
     def place(self, vectors: pa.Array) -> pa.Array:
-        """Give each vector its rounded coordinates, its crowd, and in each block the cells that it goes to."""
-        units = unit(to_matrix([vectors]))
-        codes, crowds = np.rint(CODE_LENGTH * units @ self.rotation).astype(np.int16), self.crowds.of(units)
-        by_block = [self._cells_in_reach(points, crowds != NO_CROWD) for points in np.hsplit(codes, self.blocks)]
-        rows, cells, is_visitor = map(np.concatenate, zip(*by_block))
-        blocks = np.repeat(np.arange(self.blocks, dtype=np.int32), [len(found) for found, _, _ in by_block])
+        """Give each vector its crowd, and in each grid the cells that it goes to."""
+        vectors = to_matrix([vectors])
+        codes, crowds = self.codes(vectors), self.crowds.of(unit(vectors))
+        by_grid = [self._cells_in_reach(codes[blocks[0]], crowds != NO_CROWD, len(blocks)) for blocks in self.grids]
+        rows, cells, is_visitor = map(np.concatenate, zip(*by_grid))
+        grids = np.repeat(np.arange(len(by_grid), dtype=np.int32), [len(found) for found, _, _ in by_grid])
         order = np.argsort(rows, kind="stable")
-        entries = to_arrow({"block": blocks[order], "cell": cells[order], "is_visitor": is_visitor[order]})
-        bounds = np.searchsorted(rows[order], np.arange(len(codes) + 1)).astype(np.int32)
-        fields = {"code": to_arrow(codes), "crowd": crowds, "cells": pa.ListArray.from_arrays(bounds, entries)}
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
+        entries = to_arrow({"grid": grids[order], "cell": cells[order], "is_visitor": is_visitor[order]})
+        bounds = np.searchsorted(rows[order], np.arange(len(vectors) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([crowds, pa.ListArray.from_arrays(bounds, entries)], ["crowd", "cells"])
 
-    def _cells_in_reach(self, points: np.ndarray, is_in_crowd: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _cells_in_reach(self, points: np.ndarray, is_in_crowd: np.ndarray, blocks: int) -> tuple[np.ndarray, ...]:
+        """Rows, cells and whether they visit, under the budget of this many blocks."""
         rows = np.arange(len(points))
         homes = cells = spent = np.zeros(len(points), np.int64)
         for values, edges in zip(points.T, self.slab_edges):
             slabs = len(edges) - 1
             homes = homes * slabs + np.searchsorted(edges, values, "right") - 1
             totals = spent[:, None] + _gap(values[rows, None], edges[:-1], edges[1:]) ** 2
-            kept, slab = np.nonzero(totals <= self.budget)
+            kept, slab = np.nonzero(totals <= blocks * self.budget)
             rows, cells, spent = rows[kept], cells[kept] * slabs + slab, totals[kept, slab]
         # Of any two cells only one visits the other. Choosing it by parity gives all cells equally many visitors.
         # A crowd's member is at home nowhere, so it has to visit every cell in its reach.
@@ -142,58 +172,89 @@ class SubspaceJoin:
         is_needed = is_in_crowd | ((cells > homes) == ((cells + homes) % 2 == 1))
         return rows[is_needed], cells[is_needed], (is_in_crowd | (cells != homes))[is_needed]
 
-    def link(self, tiles: pa.Table, starts: np.ndarray) -> pa.Table:
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per tile and linked node: how many rows it links with, and a node that stands for its group there."""
-        return pa.concat_tables(self._link_tile(tiles[start:end]) for start, end in pairwise([*starts, len(tiles)]))
-
-    def _link_tile(self, tile: pa.Table) -> pa.Table:
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        vectors = rescaled(to_matrix([tile["vector"].combine_chunks()]))
-        squares = np.vecdot(vectors, vectors)
-        links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
-        for left, right, rows, columns in self._candidates(tile):
-            dots = _pair_dots(vectors, vectors, left, right, rows, columns)
-            first, second = left[rows], right[columns]
-            is_link = dots / np.sqrt(squares[first] * squares[second]) >= self.min_cosine
-            first, second = first[is_link], second[is_link]
-            np.add.at(links, first, copies[second])
-            np.add.at(links, second, copies[first])
-            forest.link(first, second)
-        return pa.table({"node": nodes, "other": nodes[forest.roots], "links": links}).filter(links > 0)
-
-    def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        for (grid, _, low_part, high_part), tile in streamed_groups(batches, TILE_KEY):
+            roles = streamed_groups(tile, ["part", "is_visitor"])
+            role, rows = next(roles)
+            if role == (low_part, False):
+                residents = _Members(pa.concat_batches(list(rows)), self)
+                visitors = (_Members(batch, self) for _, rows in roles for batch in rows)
+                guests = chain([residents], visitors) if low_part == high_part else visitors
+                yield from self._link_tile(residents, guests, self.grids[grid])
+
+    def _link_tile(self, residents: _Members, guests: Iterable[_Members], blocks: range) -> Iterator[pa.RecordBatch]:
+        places = np.arange(len(residents.nodes))
+        roots = places
+        for others in guests:
+            shift = 0 if others is residents else len(places)
+            forest = Forest(shift + len(others.nodes))
+            forest.link(places, roots)
+            candidates = (self._candidates(residents, others, block) for block in blocks)
+            for left, right, rows, columns in chain.from_iterable(candidates):
+                dots = _pair_dots(residents.vectors, others.vectors, left, right, rows, columns)
+                first, second = left[rows], right[columns]
+                is_link = dots / np.sqrt(residents.squares[first] * others.squares[second]) >= self.min_cosine
+                first, second = first[is_link], second[is_link]
+                np.add.at(residents.links, first, others.copies[second])
+                np.add.at(others.links, second, residents.copies[first])
+                forest.link(first, shift + second)
+            roots = forest.roots[: len(places)]
+            if others is not residents:
+                yield others.report(residents.nodes.take(forest.roots[shift:], mode="clip"))
+        yield residents.report(residents.nodes[roots])
+
+    def _candidates(self, residents: _Members, others: _Members, block: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield pairs ``(left[rows], right[columns])`` within the budget of this block but of no earlier one."""
-        block, low_part, high_part = (tile[name][0].as_py() for name in ("block", *TILE))
-        parts, is_visitor = tile["part"].to_numpy(), tile["is_visitor"].to_numpy()
-        codes = tile["code"].combine_chunks().flatten().to_numpy().reshape(len(tile), self.blocks, -1)
-        points = codes.swapaxes(0, 1)[: block + 1].astype(np.float32, order="C")
-        # In each block, the inner product of these two forms of two points is their squared distance.
-        squares = np.vecdot(points, points)[..., None]
-        as_left = np.concatenate([-2 * points, squares, np.ones_like(squares)], axis=2)
-        as_right = np.concatenate([points, np.ones_like(squares), squares], axis=2)
-
-        residents, partners = np.flatnonzero((parts == low_part) & ~is_visitor), np.flatnonzero(parts == high_part)
-        for left, right in self._boxes(points[block], residents, partners):
+        as_left, as_right = residents.as_left, others.as_right
+        everyone = np.arange(len(residents.nodes)), np.arange(len(others.nodes))
+        for left, right in self._boxes(residents.codes[block], others.codes[block], *everyone):
             distances = as_left[block][left] @ as_right[block].take(right, axis=0).T
             rows, columns = np.divmod(np.flatnonzero(distances <= self.budget), len(right))
-            is_new = left[rows] < right[columns]
+            is_new = left[rows] < right[columns] if others is residents else slice(None)
             for earlier in range(block):
                 rows, columns = rows[is_new], columns[is_new]
                 is_new = _pair_dots(as_left[earlier], as_right[earlier], left, right, rows, columns) > self.budget
             yield left, right, rows[is_new], columns[is_new]
 
-    def _boxes(self, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Halve the left points into small boxes, each with the right points that are within budget of it."""
-        if not len(left):
-            return
+    def _boxes(
+        self, points: np.ndarray, others: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Halve the left points into small boxes, each with the right others that are within budget of it."""
         low, high = points[left].min(axis=0), points[left].max(axis=0)
-        gaps = _gap(points.take(right, axis=0), low, high)
+        gaps = _gap(others.take(right, axis=0), low, high)
         right = right[np.einsum("ij,ij->i", gaps, gaps) <= self.budget]
-        if len(left) <= BOX_ROWS:
+        if len(left) <= BOX_ROWS or not len(right):
             yield from ((left, right[start : start + NEARBY_ROWS]) for start in range(0, len(right), NEARBY_ROWS))
             return
         for half in np.array_split(left[np.argsort(points[left, np.argmax(high - low)])], 2):
-            yield from self._boxes(points, half, right)
+            yield from self._boxes(points, others, half, right)
+
+
+class _Members:
+    """Some rows of a tile, and the links that have been counted for each.
+
+    In every block, the inner product of ``as_left`` of one and ``as_right`` of another is their squared distance.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, join: SubspaceJoin):
+        self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        self.vectors = rescaled(to_matrix([rows["vector"]]))
+        self.squares, self.codes = np.vecdot(self.vectors, self.vectors), join.codes(self.vectors)
+        self.links = np.zeros(len(rows), np.int64)
+
+    @cached_property
+    def as_left(self) -> np.ndarray:
+        squares = np.vecdot(self.codes, self.codes)[..., None]
+        return np.concatenate([-2 * self.codes, squares, np.ones_like(squares)], axis=2)
+
+    @cached_property
+    def as_right(self) -> np.ndarray:
+        squares = np.vecdot(self.codes, self.codes)[..., None]
+        return np.concatenate([self.codes, np.ones_like(squares), squares], axis=2)
+
+    def report(self, others: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"node": self.nodes, "other": others, "links": self.links}).filter(self.links > 0)
 
 
 def _gap(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -22,18 +22,19 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     return salted.join(needed, [key, "salt"], "left").drop("salt")
 
 
-def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
+def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int, visitor_rows: int = 0) -> DataFrame:
     """Deal the members of buckets into tiles of at most about ``2 * part_rows`` rows, to be compared there.
 
     A member has a ``node``, unique in its bucket, and ``is_visitor``. Residents must meet all members of
     their bucket, whereas visitors need not meet each other. A crowded bucket is hashed into parts, those of
     residents first, and gets a tile for every two parts that must meet. Any other bucket is one tile.
+    A caller that streams visitors past the residents can allow larger parts of them, of ``visitor_rows``.
     Adds the member's ``part`` and the ``TILE`` columns, which name a tile within its bucket.
     """
     is_visitor, own_parts, visiting_parts = map(F.col, ("is_visitor", "own_parts", "visiting_parts"))
     sizes = members.groupBy(*bucket).agg(
         F.greatest(F.ceil(F.count_if(~is_visitor) / part_rows), F.lit(1)).cast("int").alias("own_parts"),
-        F.ceil(F.count_if(is_visitor) / part_rows).cast("int").alias("visiting_parts"),
+        F.ceil(F.count_if(is_visitor) / (visitor_rows or part_rows)).cast("int").alias("visiting_parts"),
     )
     crowded = checkpointed(sizes.where(own_parts + visiting_parts > 2))
     sized = lookup(members, crowded, bucket, "left").fillna({"own_parts": 1, "visiting_parts": 0})
