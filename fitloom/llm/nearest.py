@@ -5,24 +5,27 @@ projection, kept as a sorted array. A vector collides with a query where it fall
 query. Widening the windows rehashes virtually, at a larger radius, without touching the arrays. Vectors that
 collide in enough arrays are verified exactly.
 
-The arrays are sharded, and the shards are searched in growing waves. A query carries its k-th best score from
-wave to wave. That score fixes the radius for later shards, which report only what reaches it, so the rows that
-are shuffled back per query grow with the logarithm of the corpus.
+The arrays are sharded by the vectors' norms, which keeps the windows of a shard narrow, and the longest vectors are
+searched first, in growing waves. A query carries its k-th best score along. That score fixes the radius for later
+shards, which report only what reaches it, and it spares the query all shards whose vectors are too short for it.
+A task takes a rack of several shards, so a query travels once for all of them.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.llm.texts import bounds_of
 from fitloom.llm.vectors import commonest_width, is_comparable, random_rotation, rescaled, unit
 from fitloom.operators.arrow import to_matrix
 from fitloom.operators.partitioning import checkpointed
@@ -37,6 +40,16 @@ QUERIES_AT_ONCE = 32
 # Each wave multiplies the number of shards searched so far by this.
 WAVE_GROWTH = 16
 
+# A wave has about as many racks as a rack has shards, until that is this many.
+RACK_SHARDS = 16
+
+# Racks are filled from bands of norms, this many to a doubling. In a shard, no norm is below this share of another.
+BANDS_PER_DOUBLING = 8
+NORM_RATIO = 0.8
+
+# Far above the rounding error of a norm, so that no vector is skipped whose score would tie.
+SLACK = 1 + 1e-9
+
 # A window reaches this many standard deviations of a difference as long as the radius, to either side.
 WINDOW_REACH = 1.5
 
@@ -57,7 +70,7 @@ def nearest_neighbours(
     projections: int = 128,
     miss_rate: float = 0.05,
     shard_rows: int = 8192,
-    block_rows: int = 32768,
+    block_rows: int = 65536,
     seed: int = 0,
 ) -> DataFrame:
     """Find each query's ``k`` corpus rows of largest inner product, other than the row with its own id.
@@ -66,8 +79,8 @@ def nearest_neighbours(
     precision. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. A true
     neighbour is missed with a probability of about ``miss_rate`` at most.
 
-    Every corpus row is indexed, in hashed shards of about ``shard_rows``. A task searches one shard for one
-    block of about ``block_rows`` queries, so neither memory nor balance depends on how the vectors cluster.
+    Every corpus row is indexed, in shards of about ``shard_rows``. A task searches one rack for one block of about
+    ``block_rows`` queries. Equal norms are dealt by a hash, so no task's size depends on how the vectors cluster.
 
     Rows take no part if their id is null, or if their vector is null, empty or zero, holds a null or non-finite
     component, or hasn't the corpus's commonest length. Rows that share an id count once, with the least of
@@ -75,40 +88,77 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("ask for at least one neighbour")
-    width, corpus_rows = commonest_width(corpus, vector)
-    queries, corpus = (
-        rows.where(F.col(id_column).isNotNull() & is_comparable(vector, width)) for rows in (queries, corpus)
-    )
-    shards, blocks = math.ceil(corpus_rows / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
+    width, _ = commonest_width(corpus, vector)
 
-    def dealt(rows: DataFrame, part: str, parts: int) -> DataFrame:
-        once = rows.groupBy(F.col(id_column).alias("id")).agg(F.min(vector).alias("vector"))
-        return checkpointed(once.withColumn(part, F.pmod(F.xxhash64("id"), parts).cast("int")))
-
-    def sent_to(rows: DataFrame, part: str, parts: range):
-        each = F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
-        return rows.withColumn(part, each).groupBy("shard", "block")
+    def prepared(rows: DataFrame) -> DataFrame:
+        usable = rows.where(F.col(id_column).isNotNull() & is_comparable(vector, width))
+        once = usable.groupBy(F.col(id_column).alias("id")).agg(F.min(vector).alias("vector"))
+        norm = F.aggregate("vector", F.lit(0.0), lambda length, component: F.hypot(length, component))
+        return checkpointed(once.withColumn("norm", F.least(norm, F.lit(sys.float_info.max))))
 
+    queries, corpus = prepared(queries).withColumnRenamed("id", "query_id"), prepared(corpus)
+    line, blocks = NormLine(corpus), math.ceil(queries.count() / block_rows) or 1
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks).cast("int"))
     hashes = Projections(width + 1, projections, miss_rate, seed)
-    queries, corpus = dealt(queries, "block", blocks), dealt(corpus, "shard", shards)
-    queries = queries.withColumnRenamed("id", "query_id")
+
+    def search(block: pa.Table, rack: pa.Table) -> pa.Table:
+        return _search(block, rack, hashes, k, shard_rows)
+
     schema = StructType([queries.schema["query_id"], corpus.schema["id"]]).add("score", "double").toNullable()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     best = local_table(corpus.sparkSession, [], schema).withColumn("rank", F.lit(0))
-    for wave in _waves(shards):
+    for wave in _waves(line.length, shard_rows):
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        asked = sent_to(queries.join(floors, "query_id", "left"), "shard", wave)
-        searched = sent_to(corpus.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
-        found = asked.cogroup(searched).applyInArrow(lambda block, shard: _search(block, shard, hashes, k), schema)
+        asked = line.asked(queries.join(floors, "query_id", "left"), wave)
+        racks = line.racks(corpus, wave).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        asked, racks = (
+            rows.withColumn("task", (F.col("rack") * blocks + F.col("block")).cast("int"))
+            .drop("rack", "block", "norm")
+            .repartitionById(len(wave) * blocks, "task")
+            .groupBy("task")
+            for rows in (asked, racks)
+        )
+        found = asked.cogroup(racks).applyInArrow(search, schema)
         best = checkpointed(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _waves(shards: int) -> Iterator[range]:
-    start, end = 0, 1
-    while start < shards:
-        yield range(start, min(end, shards))
-        start, end = end, end * WAVE_GROWTH
+def _waves(rows: int, shard_rows: int) -> Iterator[range]:
+    """Per wave, the places at which its racks begin."""
+    start, end = 0, min(shard_rows, rows)
+    while start < rows:
+        shards = math.ceil((end - start) / shard_rows)
+        yield range(start, end, shard_rows * min(math.isqrt(shards), RACK_SHARDS))
+        start, end = end, min(end * WAVE_GROWTH, rows)
+
+
+class NormLine:
+    """Rows with a ``norm`` lined up from the longest band to the shortest. Doubles span a bounded number of bands."""
+
+    def __init__(self, corpus: DataFrame):
+        self._band = F.round(BANDS_PER_DOUBLING * F.log2("norm")).cast("int")
+        sizes = sorted(corpus.groupBy(self._band).count().collect(), reverse=True)
+        bands, counts = np.array(sizes, np.int64).reshape(-1, 2).T
+        self._bands, self._starts, self.length = F.lit(bands.copy()), F.lit(bounds_of(counts)), int(counts.sum())
+
+    def racks(self, corpus: DataFrame, wave: range) -> DataFrame:
+        """The rows of a wave, each with its ``rack``."""
+        start, end = self._rows_from(self._band + 1), self._rows_from(self._band)
+        placed = corpus.withColumn("place", start + F.pmod(F.xxhash64("id"), end - start) - wave.start)
+        inside = placed.where(F.col("place").between(0, wave.stop - wave.start - 1))
+        return inside.withColumn("rack", F.expr(f"place div {wave.step}")).drop("place")
+
+    def asked(self, queries: DataFrame, wave: range) -> DataFrame:
+        """Each query once for every ``rack`` of a wave that may hold a vector long enough to reach its ``floor``."""
+        is_bounded = (F.col("floor") > 0) & (F.col("floor") < math.inf)
+        shortest = BANDS_PER_DOUBLING * (F.log2("floor") - F.log2("norm") - math.log2(SLACK)) - 0.5
+        reach = F.least(F.when(is_bounded, self._rows_from(shortest)), F.lit(wave.stop)) - wave.start
+        racks = F.sequence(F.lit(0), F.expr(f"(reach - 1) div {wave.step}"))
+        return queries.withColumn("reach", reach).where("reach > 0").withColumn("rack", F.explode(racks)).drop("reach")
+
+    def _rows_from(self, band: Column) -> Column:
+        """The number of rows in this band and all longer ones."""
+        return F.get(self._starts, F.size(F.filter(self._bands, lambda other: other >= band)))
 
 
 class Projections:
@@ -136,8 +186,8 @@ class CollisionIndex:
     """
 
     def __init__(self, vectors: np.ndarray, hashes: Projections):
-        self.vectors, self.hashes = vectors, hashes
-        self.longest = np.hypot.reduce(vectors, axis=1).max()
+        self.vectors, self.hashes, self.verified = vectors, hashes, 0
+        self.longest = np.hypot.reduce(vectors, axis=1, initial=0).max()
         scaled = rescaled(vectors, axis=None)
         squares = np.vecdot(scaled, scaled)
         self.lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
@@ -165,6 +215,7 @@ class CollisionIndex:
             for at, is_candidate in zip(unsettled, self.candidates(points[unsettled], radii[unsettled])):
                 fresh = np.flatnonzero(is_candidate & is_unseen[at])
                 is_unseen[at, fresh] = False
+                self.verified += len(fresh)
                 # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
                 scores = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), queries[at])
                 is_high = scores >= floors[at]
@@ -220,16 +271,50 @@ def _best(places: np.ndarray, scores: np.ndarray, k: int) -> Found:
     return places[best], scores[best]
 
 
-def _search(queries: pa.Table, shard: pa.Table, hashes: Projections, k: int) -> pa.Table:
-    if not (len(queries) and len(shard)):
-        return pa.table({"query_id": queries["query_id"][:0], "id": shard["id"][:0], "score": np.empty(0)})
-    shard = shard.sort_by("id")
-    index = CollisionIndex(to_matrix([shard["vector"].combine_chunks()]), hashes)
-    vectors, floors = to_matrix([queries["vector"].combine_chunks()]), queries["floor"].fill_null(-np.inf).to_numpy()
-    own_places = pc.index_in(queries["query_id"], shard["id"]).fill_null(-1).to_numpy()
-    batches = (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(queries), QUERIES_AT_ONCE))
-    found = [best for some in batches for best in index.search(vectors[some], floors[some], own_places[some], k)]
-    places, scores = zip(*found)
+def search_rack(
+    vectors: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    own_places: np.ndarray,
+    hashes: Projections,
+    k: int,
+    shard_rows: int,
+) -> tuple[list[Found], int]:
+    """Like ``CollisionIndex.search``, shard after shard. Also tells how many inner products were verified."""
+    found, floors, verified = [(np.empty(0, np.int64), np.empty(0))] * len(queries), floors.copy(), 0
+    query_norms = np.hypot.reduce(queries, axis=1, initial=0)
+    for members in _shards(np.hypot.reduce(vectors, axis=1, initial=0), shard_rows):
+        index = CollisionIndex(vectors[members], hashes)
+        own = np.where(np.isin(own_places, members), members.searchsorted(own_places), -1)
+        with np.errstate(over="ignore"):
+            asked = np.flatnonzero(query_norms * index.longest * SLACK >= floors)
+        for start in range(0, len(asked), QUERIES_AT_ONCE):
+            some = asked[start : start + QUERIES_AT_ONCE]
+            for at, (places, scores) in zip(some, index.search(queries[some], floors[some], own[some], k)):
+                if len(places):
+                    _, scores = found[at] = _best(*map(np.append, found[at], (members[places], scores)), k)
+                    floors[at] = scores[-1] if len(scores) == k else floors[at]
+        verified += index.verified
+    return found, verified
+
+
+def _shards(norms: np.ndarray, shard_rows: int) -> Iterator[np.ndarray]:
+    """The rising places of each shard's vectors, the longest shard first."""
+    order, cuts = np.argsort(-norms, kind="stable"), [0]
+    while cuts[-1] < len(order):
+        cuts.append(np.count_nonzero(norms >= NORM_RATIO * norms[order[cuts[-1]]]))
+    for start, end in pairwise(cuts):
+        yield from map(np.sort, np.array_split(order[start:end], max(1, round((end - start) / shard_rows))))
+
+
+def _search(queries: pa.Table, rack: pa.Table, hashes: Projections, k: int, shard_rows: int) -> pa.Table:
+    if not (len(queries) and len(rack)):
+        return pa.table({"query_id": queries["query_id"][:0], "id": rack["id"][:0], "score": np.empty(0)})
+    rack = rack.sort_by("id")
+    vectors, asked = (to_matrix([rows["vector"].combine_chunks()]) for rows in (rack, queries))
+    floors = queries["floor"].fill_null(-np.inf).to_numpy()
+    own_places = pc.index_in(queries["query_id"], rack["id"]).fill_null(-1).to_numpy()
+    places, scores = zip(*search_rack(vectors, asked, floors, own_places, hashes, k, shard_rows)[0])
     query_ids = queries["query_id"].take(np.repeat(np.arange(len(queries)), list(map(len, places))))
-    ids = shard["id"].take(np.concatenate(places))
+    ids = rack["id"].take(np.concatenate(places))
     return pa.table({"query_id": query_ids, "id": ids, "score": np.concatenate(scores)})
