@@ -168,7 +168,8 @@ def _relay(blocks: RDD[np.ndarray], baton: _Baton) -> Iterator[tuple[_Baton, lis
     inner, inner_rows = [], 0
     for number, size in enumerate(blocks.mapPartitions(lambda held: [sum(map(len, held))]).collect()):
         if inner_rows + size < baton.missing:
-            inner, inner_rows = inner + [number] * (size > 0), inner_rows + size
+            inner += [number] if size else []
+            inner_rows += size
             continue
         baton, inner, inner_rows = with_inner(baton, inner), [], 0
         ((baton, losses),) = context.runJob(blocks, lambda held, given=baton: map(given.through, held), [number])
