@@ -26,10 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.tensors import numbered
 from fitloom.llm.bilinear import Bilinear, ContrastiveTrainer
 from fitloom.llm.texts import Pieces, bounds_of, cut_bytes, map_texts, raw_bytes, run_sums, stretches, whole_text
-from fitloom.operators.blocks import add_each, merge_all
-from fitloom.operators.partitioning import staged
+from fitloom.operators.partitioning import shuffle_width, staged
 from fitloom.operators.sequential import split_waves
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -56,9 +56,6 @@ FRACTION_BITS = 30
 # Longer words never travel with the tasks, which bounds the bytes of those that do.
 LONGEST_CARRIED_WORD = 64
 
-# Copies of the weights take a megabyte each, so only a few are merged in one place.
-COPIES_PER_MERGE = 4
-
 PARTIAL_SCORES = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_rest: double, rare: array<string>>"
 
 
@@ -189,7 +186,8 @@ def fit_language_model(
     round_number = F.when(F.col("trainer") < LONE_TRAINERS, F.col("trainer") - LONE_TRAINERS)
     round_number = round_number.otherwise(F.length(F.bin("trainer")))
     for passages, at_once in split_waves(_dealt_passages(texts, named, trainers), "trainer", round_number):
-        network = _train(passages.repartitionById(at_once, "trainer"), network, named, tokens.sum() / trainers, seed)
+        placed = passages.repartitionById(min(at_once, shuffle_width(docs.sparkSession)), "trainer")
+        network = _train(placed, network, named, tokens.sum() / trainers, seed)
     return LanguageModel(network, lexicon, masses, counts, int(tokens.sum()), int(words.sum()))
 
 
@@ -266,15 +264,17 @@ def _passage_examples(passages: pa.Table, lexicon: Lexicon) -> np.ndarray:
 
 def _train(passages: DataFrame, network: Bilinear, lexicon: Lexicon, usual_tokens: float, seed: int) -> Bilinear:
     """Let every trainer improve a copy of the weights, and average the copies by their numbers of tokens."""
+    features = numbered("feature", network.weights.shape[1])
 
     def train_copy(own: pa.Table) -> pa.Table:
         trainer = ContrastiveTrainer(network, np.random.default_rng([seed, own["trainer"][0].as_py()]))
         trainer.learn(examples := _passage_examples(own, lexicon))
         share = round(2**FRACTION_BITS * examples.shape[1] / usual_tokens)
         weighted = np.rint(share * trainer.weights.astype(np.float64)).astype(np.int64)
-        return pa.table({"share": [share], "weighted": [weighted.tobytes()]})
+        rows = {"row": np.arange(len(weighted)), "share": np.full(len(weighted), share)}
+        return pa.table(rows | dict(zip(features, weighted.T)))
 
-    copies = passages.groupBy("trainer").applyInArrow(train_copy, "share bigint, weighted binary")
-    sums = copies.rdd.map(lambda row: [row.share, np.frombuffer(row.weighted, np.int64)])
-    shares, weighted = merge_all(sums, add_each, COPIES_PER_MERGE)
-    return replace(network, weights=(weighted / shares).astype(np.float32).reshape(network.weights.shape))
+    schema = ", ".join(f"{name} bigint" for name in ("row", "share", *features))
+    copies = passages.groupBy("trainer").applyInArrow(train_copy, schema)
+    _, shares, *sums = copies.groupBy("row").sum("share", *features).toArrow().sort_by("row").columns
+    return replace(network, weights=(np.column_stack(sums) / shares[0].as_py()).astype(np.float32))
