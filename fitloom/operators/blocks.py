@@ -84,13 +84,13 @@ class Blocks:
         return self._blocks.getNumPartitions()
 
 
-def merge_all(summaries: RDD[T], merge: Callable[[T, T], T] = operator.add, fan_in: int | None = None) -> T | None:
-    """Spark's tree aggregation, so deep that a process merges about ``fan_in`` summaries. Gives None without any."""
+def merge_all(summaries: RDD[T], merge: Callable[[T, T], T] = operator.add) -> T | None:
+    """Spark's tree aggregation, so deep that a process merges about ``FAN_IN`` summaries. Gives None without any."""
 
     def merge_present(left: T | None, right: T | None) -> T | None:
         return right if left is None else left if right is None else merge(left, right)
 
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), fan_in or FAN_IN))
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), FAN_IN))
     return summaries.treeAggregate(None, merge_present, merge_present, depth)
 
 
