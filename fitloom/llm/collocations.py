@@ -14,7 +14,7 @@ from fitloom.llm.hat_trie import DEPTH
 from fitloom.llm.joins import salted_join
 from fitloom.llm.phrase_counts import count_phrases
 from fitloom.llm.texts import whole_text
-from fitloom.operators.partitioning import shuffle_width
+from fitloom.operators.partitioning import shuffle_width, staged
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -49,7 +49,7 @@ def mine_collocations(
     totals = counts.where("length = 0").groupBy("lang").agg(F.sum("count").alias("n"))
     scored = score_phrases(counts.where("length > 0"), inside_percent)
     listed, rank = (scored, []) if top is None else (_leading(scored, top), ["rank"])
-    listed = salted_join(listed, totals, "lang", "phrase")
+    listed = salted_join(staged(listed), totals, "lang", "phrase")
     return listed.select(F.col("lang").alias(language), *rank, "phrase", "a", "l", "r", "n", "score")
 
 
@@ -59,7 +59,7 @@ def score_phrases(counts: DataFrame, inside_percent: int) -> DataFrame:
     holders = _parts(candidates.where("length > 2")).where(F.col("part").contains(" "))
     holders = holders.groupBy("lang", F.col("part").alias("phrase")).agg(F.max("a").alias("longer"))
     is_own = F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True))
-    candidates = candidates.join(holders, ["lang", "phrase"], "left").where(is_own)
+    candidates = staged(candidates.join(holders, ["lang", "phrase"], "left").where(is_own).drop("longer"))
 
     parts = _parts(candidates).withColumn("part", _in_language("part"))
     parts = salted_join(parts, counts.select(_in_language("phrase").alias("part"), "count"), "part", "phrase")

@@ -127,6 +127,14 @@ def _extended(prefixes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return prefixes * GOLDEN + word_hashes
 
 
+def _prefix_hashes(word_hashes: np.ndarray, common_prefixes: pa.Array) -> np.ndarray:
+    """What deals each phrase to its partition: its first two words, and the third too if those are common."""
+    prefixes = _extended(*word_hashes[:2])
+    crowded = np.flatnonzero(pc.is_in(prefixes, common_prefixes))
+    prefixes[crowded] = _extended(prefixes[crowded], word_hashes[2, crowded])
+    return prefixes
+
+
 def _common_prefixes(texts: DataFrame, total_bytes: int) -> pa.Array:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, paths in (found for batch in batches for found in _longest_phrases(batch["text"])):
@@ -175,21 +183,17 @@ class _Counter:
         """Empty the trie into rows of ``RUN_SCHEMA``."""
         (keys, counts), self.trie = self.trie.entries(), Node()
         words, places = _alphabetical(self.words)
-        partitions = self._partitions_of(unpacked(keys), common_prefixes)
-        keys = packed(places[unpacked(keys)])
+        hashes, partitions = _word_hashes(self.words), np.empty(len(keys), np.min_scalar_type(self.partitions))
+        portions = [slice(start, start + RUN_ENTRIES) for start in range(0, len(keys), RUN_ENTRIES)]
+        for portion in portions:
+            paths = unpacked(keys[portion])
+            partitions[portion] = _prefix_hashes(hashes[paths], common_prefixes) % self.partitions
+            keys[portion] = packed(places[paths])
         order = keys.argsort()
         order = order[partitions[order].argsort(kind="stable")]
-        for start in range(0, len(order), RUN_ENTRIES):
-            some = order[start : start + RUN_ENTRIES]
+        for some in (order[portion] for portion in portions):
             yield _Phrases(words, unpacked(keys[some]), counts[some]).as_runs(self.lang, partitions[some])
 
-    def _partitions_of(self, paths: np.ndarray, common_prefixes: pa.Array) -> np.ndarray:
-        hashes = _word_hashes(self.words)
-        prefixes = _extended(hashes[paths[0]], hashes[paths[1]])
-        crowded = np.flatnonzero(pc.is_in(prefixes, common_prefixes))
-        prefixes[crowded] = _extended(prefixes[crowded], hashes[paths[2, crowded]])
-        return (prefixes % self.partitions).astype(np.min_scalar_type(self.partitions))
-
 
 @dataclass(frozen=True)
 class _Phrases:
