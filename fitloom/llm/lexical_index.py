@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,7 +25,10 @@ from fitloom.llm.joins import salted_join
 from fitloom.llm.sorted_access import ImpactLists
 from fitloom.llm.texts import bounds_of, byte_class, cut_runs, map_texts, raw_bytes, run_openings, stretches, whole_text
 from fitloom.operators.arrow import group_starts
+from fitloom.operators.ordered import number_rows
 from fitloom.operators.partitioning import checkpointed, lookup, shuffle_width, staged
+from fitloom.sources.folders import Folder, Location
+from fitloom.sources.stored import StoredTable
 
 # A term is a run of ASCII letters, digits and any characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -70,12 +73,22 @@ class Bm25:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """``lists`` is a table with a row per shard and term, which can be stored and searched any number of times."""
+    """``lists`` is a table with a row per shard and term. It can be searched any number of times."""
 
     lists: DataFrame
     scoring: Bm25
     id_column: str
 
+    def save(self, path: Location) -> None:
+        """Store the index in a folder, replacing an earlier one in one commit."""
+        table = StoredTable(Folder(self.lists.sparkSession, path))
+        table.replace(self.lists, scoring=asdict(self.scoring), id_column=self.id_column)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: Location) -> LexicalIndex:
+        table = StoredTable(Folder(spark, path))
+        return cls(table.read(), Bm25(**table.notes["scoring"]), table.notes["id_column"])
+
     def search(self, queries: DataFrame, k: int = 10, id_column: str = "query_id", text: str = "text") -> DataFrame:
         """Find each query's ``k`` documents of highest score above 0, or all of those if there are fewer.
 
@@ -90,27 +103,11 @@ class LexicalIndex:
         lowered = F.translate(whole_text(text), ascii_uppercase, ascii_lowercase)
         term = F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0))
         terms = checkpointed(queries.select(F.col(id_column).alias("query_id"), term.alias("term")).distinct())
-        blocks = math.ceil(terms.count() / BLOCK_TERMS) or 1
-        terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
-
         holders = self._lists_of(terms.select("term")).groupBy("term").agg(F.sum("length").alias("holders"))
         terms = salted_join(terms, holders, "term", "query_id")
         terms = checkpointed(terms.withColumn("weight", self.scoring.weight(F.col("holders"))).where("weight > 0"))
-        postings = terms.dropDuplicates(["block", "term"]).groupBy("block").agg(F.sum("holders").alias("n"))
-        most_postings = (postings.agg(F.max("n")).first()[0] or 0) + self.scoring.documents
-        width = shuffle_width(queries.sparkSession)
-        shares = max(math.ceil(most_postings / TASK_POSTINGS), math.ceil(width / blocks))
-
-        task = (F.col("block") * shares + F.col("share")).cast("int")
-        wanted = terms.select("block", F.explode(F.array("term", F.lit(ROSTER))).alias("term"))
-        lists = self._lists_of(wanted).withColumn("share", F.pmod(F.xxhash64("shard"), shares))
-        asked = terms.groupBy("block", "query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
-        asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        asked, lists = (
-            rows.withColumn("task", task).drop("block", "share").repartitionById(width, "task")
-            for rows in (asked, lists)
-        )
 
+        asked, lists = self._by_task(terms)
         id_type = self.lists.schema["ids"].dataType.elementType
         schema = StructType([terms.schema["query_id"]]).add("id", id_type).add("score", "long").toNullable()
         together = asked.groupBy("task").cogroup(lists.groupBy("task"))
@@ -119,6 +116,24 @@ class LexicalIndex:
         best = found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
         return best.toDF(id_column, "rank", self.id_column, "score")
 
+    def _by_task(self, terms: DataFrame) -> list[DataFrame]:
+        """The queries with their weighted terms, and the lists they need. A task has a block and a share of shards."""
+        blocks, width = math.ceil(terms.count() / BLOCK_TERMS) or 1, shuffle_width(terms.sparkSession)
+        terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
+        postings = terms.dropDuplicates(["block", "term"]).groupBy("block").agg(F.sum("holders").alias("n"))
+        most_postings = (postings.agg(F.max("n")).first()[0] or 0) + self.scoring.documents
+        shards = checkpointed(self.lists.where(F.col("term") == ROSTER).select("shard"))
+        shares = min(max(math.ceil(most_postings / TASK_POSTINGS), math.ceil(width / blocks)), shards.count() or 1)
+        shards = number_rows(shards, [], ["shard"], "share").withColumn("share", F.col("share") % shares)
+
+        asked = terms.groupBy("block", "query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
+        asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        wanted = terms.select("block", F.explode(F.array("term", F.lit(ROSTER))).alias("term"))
+        lists = lookup(self._lists_of(wanted), checkpointed(shards), ["shard"])
+        task = (F.col("block") * shares + F.col("share")).cast("int")
+        placed = [rows.withColumn("task", task).drop("block", "share") for rows in (asked, lists)]
+        return [rows.repartitionById(min(width, blocks * shares), "task") for rows in placed]
+
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         """The lists of these terms, with the terms' other columns. Hashes keep the join narrow; strays do no harm."""
         digest = F.xxhash64("term")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fitloom.llm import jobs, lexical_index, sorted_access, sql
-from fitloom.llm.lexical_index import build_index
+from fitloom.llm.lexical_index import LexicalIndex, build_index
 from fitloom.llm.sorted_access import ImpactLists
 from fitloom.operators import partitioning
 from tests.helpers import Data, assert_rows
@@ -89,6 +89,14 @@ def test_a_term_of_all_documents_of_a_large_corpus_scores_nothing(spark):
     assert [row[:3] for row in found] == [(2, 1, 3)]
 
 
+def test_a_saved_index_with_names_for_ids_can_be_searched_again(spark, tmp_path):
+    rows, queries = [(f"page {at}", text) for at, text, _, _ in documents(9)], [(1, "ta ri sch"), (2, "words")]
+    build_index(table(spark, rows, "url string, text string"), id_column="url").save(tmp_path)
+    found = LexicalIndex.load(spark, tmp_path).search(table(spark, queries, QUERIES), k=3)
+    assert found.columns == ["query_id", "rank", "url", "score"]
+    assert_rows(found, brute_force(rows, queries, 3))
+
+
 @pytest.mark.parametrize("rows, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "...")], [(1, "a")])])
 def test_empty_tables_give_no_rows(spark, rows, queries):
     assert build_index(table(spark, rows, TEXTS)).search(table(spark, queries, QUERIES)).collect() == []
