@@ -85,7 +85,10 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
         yield _merged(held).frequent(key[0], min_count)
 
     sized = lookup(texts.withColumn("code", F.xxhash64("lang")), widths, ["code"]).drop("code")
-    runs = sized.mapInArrow(spill_runs, RUN_SCHEMA).repartition(shuffle_width(texts.sparkSession), "lang", "partition")
+    # Partitions are of even size, so they go round the tasks in turn; a hash would give some tasks many more.
+    width = shuffle_width(texts.sparkSession)
+    in_turn = (F.pmod(F.xxhash64("lang"), width) + F.col("partition")).cast("int")
+    runs = sized.mapInArrow(spill_runs, RUN_SCHEMA).withColumn("partition", in_turn).repartitionById(width, "partition")
     schema = "lang string, phrase string, length int, count bigint"
     return staged(runs.groupBy("lang", "partition").applyInArrow(merge_runs, schema))
 
