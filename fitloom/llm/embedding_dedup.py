@@ -41,7 +41,10 @@ CODE_LENGTH = 1024
 
 # One matrix product compares the residents of a box with at most so many rows near that box.
 BOX_ROWS = 128
-NEARBY_ROWS = 8192
+NEARBY_ROWS = 2048
+
+# The candidates of many boxes are verified together, about this many at a time.
+LOT_PAIRS = 2048
 
 # Even a small table is cut into this many cells, and a tile takes this many cells' worth of visitors.
 MIN_CELLS = 8
@@ -207,28 +210,55 @@ class SubspaceJoin:
     def _candidates(self, residents: _Members, others: _Members, block: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield pairs ``(left[rows], right[columns])`` within the budget of this block but of no earlier one."""
         as_left, as_right = residents.as_left, others.as_right
-        everyone = np.arange(len(residents.nodes)), np.arange(len(others.nodes))
-        for left, right in self._boxes(residents.codes[block], others.codes[block], *everyone):
-            distances = as_left[block][left] @ as_right[block].take(right, axis=0).T
-            rows, columns = np.divmod(np.flatnonzero(distances <= self.budget), len(right))
+        for left, right, rows, columns in self._range_join(residents, others, block):
             is_new = left[rows] < right[columns] if others is residents else slice(None)
             for earlier in range(block):
                 rows, columns = rows[is_new], columns[is_new]
                 is_new = _pair_dots(as_left[earlier], as_right[earlier], left, right, rows, columns) > self.budget
             yield left, right, rows[is_new], columns[is_new]
 
+    def _range_join(self, residents: _Members, others: _Members, block: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the pairs within a block's budget: those of a crowded box on their own, and the others in lots."""
+        everyone = np.arange(len(residents.nodes)), np.arange(len(others.nodes))
+        axes = residents.codes[block].T.copy(), others.codes[block].T.copy()
+        lot, size = [], 0
+        for left, right in self._boxes(*axes, *everyone, np.zeros(len(others.nodes), np.float32), {}):
+            distances = residents.as_left[block][left] @ others.as_right[block].take(right, axis=0).T
+            rows, columns = np.divmod(np.flatnonzero(distances <= self.budget), len(right))
+            if _is_dense(len(rows), left, right):
+                yield left, right, rows, columns
+                continue
+            lot.append((left[rows], right[columns]))
+            if (size := size + len(rows)) >= LOT_PAIRS:
+                yield *everyone, *np.hstack(lot)
+                lot, size = [], 0
+        if lot:
+            yield *everyone, *np.hstack(lot)
+
     def _boxes(
-        self, points: np.ndarray, others: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Halve the left points into small boxes, each with the right others that are within budget of it."""
-        low, high = points[left].min(axis=0), points[left].max(axis=0)
-        gaps = _gap(others.take(right, axis=0), low, high)
-        right = right[np.einsum("ij,ij->i", gaps, gaps) <= self.budget]
+        self,
+        points: np.ndarray,
+        others: np.ndarray,
+        left: np.ndarray,
+        right: np.ndarray,
+        spent: np.ndarray,
+        sides: dict[int, tuple],
+        axis: int = 0,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Halve the left points axis by axis into small boxes, each with the right others within budget of it.
+
+        Both are [axes, rows]. ``spent`` is each one's squared distance from the box, whose ``sides`` are set so far.
+        """
         if len(left) <= BOX_ROWS or not len(right):
             yield from ((left, right[start : start + NEARBY_ROWS]) for start in range(0, len(right), NEARBY_ROWS))
             return
-        for half in np.array_split(left[np.argsort(points[left, np.argmax(high - low)])], 2):
-            yield from self._boxes(points, others, half, right)
+        values = others[axis, right]
+        spent = spent - _gap(values, *sides[axis]) ** 2 if axis in sides else spent
+        for half in np.array_split(left[points[axis, left].argsort()], 2):
+            side = tuple(points[axis, half[[0, -1]]])
+            total = spent + _gap(values, *side) ** 2
+            near, narrowed = np.flatnonzero(total <= self.budget), {**sides, axis: side}
+            yield from self._boxes(points, others, half, right[near], total[near], narrowed, (axis - 1) % len(points))
 
 
 class _Members:
@@ -262,10 +292,14 @@ def _gap(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.maximum(np.maximum(low - values, values - high), 0)
 
 
+def _is_dense(pairs: int, left: np.ndarray, right: np.ndarray) -> bool:
+    return 32 * pairs > len(left) * len(right)
+
+
 def _pair_dots(
     first: np.ndarray, second: np.ndarray, left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
     """The inner products of ``first[left[rows]]`` and ``second[right[columns]]``, by one matrix product if dense."""
-    if 32 * len(rows) > len(left) * len(right):
+    if _is_dense(len(rows), left, right):
         return (first[left] @ second[right].T)[rows, columns]
-    return np.einsum("ij,ij->i", first[left[rows]], second[right[columns]])
+    return np.einsum("ij,ij->i", first.take(left[rows], axis=0), second.take(right[columns], axis=0))
