@@ -1,17 +1,20 @@
 """Exact mini-batch descent under any loss and optimiser, in which a step reads only its own batch.
 
 All tasks share the heavy part: hashing every epoch's rows into that epoch's order, and caching them as sorted
-blocks of a few megabytes. The blocks' sizes then tell where each batch lies. The steps depend on each other, so the
+blocks of bounded size. The blocks' sizes then tell where each batch lies. The steps depend on each other, so the
 parameters are relayed from block to block, and each block's task takes all the steps that end in it. The blocks
 inside a batch that spans many of them are summed side by side. Rows never leave the executors.
 
+A long epoch fills many blocks and short epochs share one, so the number of jobs follows the rows that are read and
+not the number of epochs or steps. A task streams its block as matrices of one Arrow batch each.
+
 For squared error, ``minibatch`` takes the steps themselves in parallel.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -33,10 +36,10 @@ from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table
 
 # A block holds about this many numbers.
-BLOCK_NUMBERS = 2**19
+BLOCK_NUMBERS = 2**22
 
 # One shuffle prepares an epoch, but no fewer and no more blocks than these.
-MIN_SHUFFLE_BLOCKS = 64
+MIN_SHUFFLE_BLOCKS = 16
 MAX_SHUFFLE_BLOCKS = 2**16
 
 # Losses are written out whenever this many have gathered.
@@ -73,8 +76,7 @@ def descend_in_batches(
     rows = checkpointed(rows.select(key, *features, target).toDF("key", *numbered("value", len(features) + 1)))
     if not (n := rows.count()):
         raise ValueError("there are no training rows")
-    per_epoch = math.ceil(n * sum(map(np.size, rows.first()[1:])) / BLOCK_NUMBERS)
-    together = min(max(per_epoch, MIN_SHUFFLE_BLOCKS), MAX_SHUFFLE_BLOCKS)
+    layout = _Layout.of(epochs, n * sum(map(np.size, rows.first()[1:])))
 
     baton = _Baton(objective, optimiser, n, batch_size, Position(np.asarray(start, dtype=np.float64)))
     stored, losses = StoredTable(scratch_folder(spark)), []
@@ -84,8 +86,8 @@ def descend_in_batches(
         stored.add(local_table(spark, numbered_losses, "step bigint, loss double").coalesce(1))
         losses.clear()
 
-    for first in range(0, epochs * per_epoch, together):
-        with _sorted_blocks(rows, range(first, epochs * per_epoch)[:together], per_epoch, seed) as blocks:
+    for numbers in layout.shuffles():
+        with _sorted_blocks(rows, layout, numbers, seed) as blocks:
             for baton, batch_losses in _relay(blocks, baton):
                 baton.position.require_finite()
                 losses += batch_losses
@@ -95,32 +97,53 @@ def descend_in_batches(
     return BatchDescent(baton.position.parameters, stored.read(), n, baton.position.steps)
 
 
-@contextmanager
-def _sorted_blocks(rows: DataFrame, numbers: range, per_epoch: int, seed: int) -> Iterator[RDD[np.ndarray]]:
-    """A partition for each of these blocks, which are numbered through the epochs.
+@dataclass(frozen=True)
+class _Layout:
+    """Blocks are numbered through the epochs. Every ``span`` epochs fill ``pieces`` blocks; one of the two is 1."""
+
+    epochs: int
+    span: int
+    pieces: int
+
+    @classmethod
+    def of(cls, epochs: int, epoch_numbers: int) -> _Layout:
+        return cls(epochs, max(BLOCK_NUMBERS // epoch_numbers, 1), math.ceil(epoch_numbers / BLOCK_NUMBERS))
+
+    def shuffles(self) -> Iterator[range]:
+        """The numbers of the blocks that each shuffle prepares."""
+        numbers = range(math.ceil(self.epochs / self.span) * self.pieces)
+        together = min(max(self.pieces, MIN_SHUFFLE_BLOCKS), MAX_SHUFFLE_BLOCKS)
+        return (numbers[first : first + together] for first in numbers[::together])
 
-    Digests are uniform, so equal ranges of them cut an epoch evenly. A lost block is computed again as it was.
-    """
+    def epochs_in(self, numbers: range) -> Column:
+        end = min((numbers[-1] // self.pieces + 1) * self.span, self.epochs)
+        return F.sequence(F.lit(numbers[0] // self.pieces * self.span), F.lit(end - 1))
+
+    def block_of(self, epoch: str, digest: str) -> Column:
+        """Digests are uniform, so equal ranges of them cut an epoch evenly."""
+        return F.floor(F.col(epoch) / self.span) * self.pieces + F.shiftright(hex_prefix(digest, 8) * self.pieces, 32)
+
+
+@contextmanager
+def _sorted_blocks(rows: DataFrame, layout: _Layout, numbers: range, seed: int) -> Iterator[RDD[np.ndarray]]:
+    """A partition for each of these blocks. A lost block is computed again as it was."""
     values = rows.columns[1:]
-    epoch = F.explode(F.sequence(F.lit(numbers[0] // per_epoch), F.lit(numbers[-1] // per_epoch)))
-    shuffled = rows.withColumn("epoch", epoch).withColumn("digest", md5_key(seed, ["epoch", "key"]))
-    block = F.col("epoch").cast("bigint") * per_epoch + F.shiftright(hex_prefix("digest", 8) * per_epoch, 32)
-    wanted = shuffled.select((block - numbers[0]).alias("block"), F.unhex("digest").alias("digest"), *values)
-    if numbers.start % per_epoch or numbers.stop % per_epoch:
+    shuffled = rows.withColumn("epoch", F.explode(layout.epochs_in(numbers)))
+    shuffled = shuffled.withColumn("digest", md5_key(seed, ["epoch", "key"]))
+    block = layout.block_of("epoch", "digest") - numbers[0]
+    # A leading number that nearly decides the order spares the sort from comparing whole rows.
+    lead = F.shiftleft(F.col("epoch").cast("bigint"), 32) + hex_prefix("digest", 8)
+    wanted = shuffled.select(block.alias("block"), lead.alias("lead"), F.unhex("digest").alias("digest"), *values)
+    if numbers.start % layout.pieces or numbers.stop % layout.pieces:
         wanted = wanted.where(F.col("block").between(0, len(numbers) - 1))
-    ordered = wanted.repartitionById(len(numbers), F.col("block").cast("int")).sortWithinPartitions("digest", *values)
-    blocks = map_blocks(ordered, values, _as_one_block)
+    placed = wanted.repartitionById(len(numbers), F.col("block").cast("int"))
+    blocks = map_blocks(placed.sortWithinPartitions("lead", "digest", *values), values, iter)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
         blocks.unpersist()
 
 
-def _as_one_block(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    if parts := list(parts):
-        yield np.concatenate(parts)
-
-
 @dataclass(frozen=True)
 class _Baton:
     """All that passes from block to block: ``place`` rows of the epoch are taken, and ``sums`` are the open batch's."""
@@ -138,21 +161,24 @@ class _Baton:
         """How many more rows the open batch takes."""
         return min(self.batch_size - self.place % self.batch_size, self.rows - self.place)
 
-    def sums_of(self, block: np.ndarray) -> Sequence:
-        return evaluator(self.objective, self.position.parameters)(block)
+    def sums_of(self, matrices: Iterable[np.ndarray]) -> Sequence:
+        return reduce(add_each, map(evaluator(self.objective, self.position.parameters), matrices))
 
     def including(self, sums: Sequence) -> _Baton:
         return replace(self, place=(self.place + sums[0]) % self.rows, sums=add_each(self.sums, sums))
 
-    def through(self, block: np.ndarray) -> tuple[_Baton, list[float]]:
+    def through(self, block: Iterable[np.ndarray]) -> tuple[_Baton, list[float]]:
         """Take a block's rows. Also gives the losses of the batches that end among them."""
         baton, losses = self, []
-        while len(block) >= (missing := baton.missing):
-            baton, block = baton.including(baton.sums_of(block[:missing])), block[missing:]
-            n, loss, gradient = baton.sums
-            losses.append(float(loss / n))
-            baton = replace(baton, position=self.optimiser.step(baton.position, gradient / n), sums=(0, 0.0, 0.0))
-        return (baton.including(baton.sums_of(block)) if len(block) else baton), losses
+        for matrix in block:
+            while len(matrix) >= (missing := baton.missing):
+                baton, matrix = baton.including(baton.sums_of([matrix[:missing]])), matrix[missing:]
+                n, loss, gradient = baton.sums
+                losses.append(float(loss / n))
+                baton = replace(baton, position=self.optimiser.step(baton.position, gradient / n), sums=(0, 0.0, 0.0))
+            if len(matrix):
+                baton = baton.including(baton.sums_of([matrix]))
+        return baton, losses
 
 
 def _relay(blocks: RDD[np.ndarray], baton: _Baton) -> Iterator[tuple[_Baton, list[float]]]:
@@ -161,7 +187,7 @@ def _relay(blocks: RDD[np.ndarray], baton: _Baton) -> Iterator[tuple[_Baton, lis
 
     def with_inner(baton: _Baton, inner: list[int]) -> _Baton:
         for some in batched(inner, FAN_IN**2):
-            sums = context.runJob(blocks, lambda held: map(baton.sums_of, held), list(some))
+            sums = context.runJob(blocks, lambda held: [baton.sums_of(held)], list(some))
             baton = baton.including(reduce(add_each, sums))
         return baton
 
@@ -172,6 +198,6 @@ def _relay(blocks: RDD[np.ndarray], baton: _Baton) -> Iterator[tuple[_Baton, lis
             inner_rows += size
             continue
         baton, inner, inner_rows = with_inner(baton, inner), [], 0
-        ((baton, losses),) = context.runJob(blocks, lambda held, given=baton: map(given.through, held), [number])
+        ((baton, losses),) = context.runJob(blocks, lambda held, given=baton: [given.through(held)], [number])
         yield baton, losses
     yield with_inner(baton, inner), []

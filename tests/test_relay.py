@@ -58,6 +58,22 @@ def test_huber_steps_equal_a_plain_loop_and_read_only_their_batch(rows, monkeypa
     assert (max(map(len, read)) > 1) == (size > 100)
 
 
+def test_short_epochs_share_a_block_and_its_job(rows, monkeypatch):
+    """Three epochs fill a block. Those of 190 rows end inside the matrices that a task is handed, and so do batches."""
+    monkeypatch.setattr(relay, "BLOCK_NUMBERS", 1800)
+    monkeypatch.setattr(relay, "MAX_SHUFFLE_BLOCKS", 2)
+    parameters = np.zeros(3)
+    for batch in batches(range(190), 5, 7, 64):
+        parameters -= 0.5 * (with_ones(X[batch]) @ parameters - Y[batch]).clip(-1, 1) @ with_ones(X[batch]) / len(batch)
+
+    read, run = [], SparkContext.runJob
+    monkeypatch.setattr(SparkContext, "runJob", lambda *arguments: read.append(arguments[-1]) or run(*arguments))
+    problem = HUBER, np.zeros(3), Schedule(0.5, 1.0, 1)
+    fit = descend_in_batches(rows.where("key < 190"), "key", ["x"], "y", *problem, epochs=7, batch_size=64, seed=5)
+    assert fit.parameters == pytest.approx(parameters, rel=1e-12) and fit.steps == 21
+    assert read == [[0], [1], [0]]
+
+
 def test_a_network_learns_by_adam_in_mini_batches(rows):
     network, classes = ReluNetwork.untrained([2, 4, 2]), (Y > 0).astype(float)
     position = Position(network.parameters)
