@@ -1,4 +1,4 @@
-"""Parquet result tables that can be replaced, appended to and upserted atomically.
+"""Parquet result tables that can be replaced, appended to, upserted and deleted from atomically.
 
 Every write goes to a new subfolder and becomes visible only when a numbered JSON record lists it.
 A stopped job therefore never leaves a half-written table. Superseded subfolders stay, unless the job
@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fitloom.operators.partitioning import lookup, shuffle_width
 from fitloom.sources.folders import Folder
@@ -29,6 +29,9 @@ PARTS_PER_MERGE = 8
 # The files of a ranged table hold at most this many rows, which is what reading one key may cost per part.
 RANGED_FILE_ROWS = 1_000_000
 
+# Marks a row that only hides its key's rows in older parts. It goes once it is merged with the oldest part.
+TOMBSTONE = "_is_tombstone"
+
 
 class StoredTable:
     """A table in a folder.
@@ -52,6 +55,9 @@ class StoredTable:
         self._record = {"keys": list(keys), "partition_by": list(partition_by), "parts": [], "notes": {}}
         if self._version:
             self._record = (folder / "_commits").read_json(_record_name(self._version))
+            # Keys can't hide a row of a single part, so a table that was only ever replaced may gain them.
+            if len(self._record["parts"]) == 1:
+                self._record["keys"] = self._record["keys"] or list(keys)
 
     @property
     def exists(self) -> bool:
@@ -72,7 +78,7 @@ class StoredTable:
         A table that was never written is empty if given a schema, else an error.
         """
         if self.exists:
-            return self._merged(self._record["parts"], self._schema, matching)
+            return _without_tombstones(self._merged(self._record["parts"], self._schema, matching))
         if schema_if_new is None:
             raise FileNotFoundError(f"no table has been committed in {self.folder.path}")
         return local_table(self.folder.spark, [], schema_if_new)
@@ -83,13 +89,30 @@ class StoredTable:
 
     def add(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Upsert or append ``rows``. The cost follows their size, not the table's."""
-        if self.exists and rows.schema.simpleString() != self._schema.simpleString():
-            raise ValueError(f"rows of {rows.schema.simpleString()} don't fit {self._schema.simpleString()}")
+        return self._add_part(rows, rows.schema, notes)
+
+    def replace_matching(self, matching: DataFrame, rows: DataFrame, **notes: Any) -> StoredTable:
+        """Delete the rows that ``read`` gives for ``matching`` and upsert ``rows``, in one commit.
+
+        The other rows aren't rewritten, and a key that was never stored leaves no trace.
+        """
+        keys = self._record["keys"]
+        if not keys or not set(matching.columns) <= set(keys):
+            raise ValueError(f"rows are deleted by key, and {matching.columns} are not among the keys {keys}")
+        deleted = self.read(rows.schema, matching).select(*keys).distinct().withColumn(TOMBSTONE, F.lit(True))
+        upserted = rows.withColumn(TOMBSTONE, F.lit(None).cast("boolean"))
+        return self._add_part(upserted.unionByName(deleted, allowMissingColumns=True), rows.schema, notes)
+
+    def _add_part(self, rows: DataFrame, schema: StructType, notes: dict[str, Any]) -> StoredTable:
+        if self.exists and schema.simpleString() != self._schema.simpleString():
+            raise ValueError(f"rows of {schema.simpleString()} don't fit {self._schema.simpleString()}")
         parts = [*self._record["parts"], self._write(rows, generation=0)]
         while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE]["generation"] == parts[-1]["generation"]:
-            merged = self._merged(parts[-PARTS_PER_MERGE:], rows.schema)
+            merged = self._merged(parts[-PARTS_PER_MERGE:], schema)
+            if len(parts) == PARTS_PER_MERGE:
+                merged = _without_tombstones(merged)
             parts[-PARTS_PER_MERGE:] = [self._write(merged, parts[-1]["generation"] + 1)]
-        return self._commit(parts, rows.schema, {**self.notes, **notes})
+        return self._commit(parts, schema, {**self.notes, **notes})
 
     @property
     def _schema(self) -> StructType:
@@ -122,7 +145,8 @@ class StoredTable:
         rows.write.partitionBy(*partition_by).options(**options).parquet(folder.path)
         if self._is_ranged:
             record_ranges(folder, rows.schema[keys[0]])
-        return {"name": folder.name, "generation": generation, "is_ranged": self._is_ranged}
+        layout = {"is_ranged": self._is_ranged, "has_tombstones": TOMBSTONE in rows.columns}
+        return {"name": folder.name, "generation": generation, **layout}
 
     def _sources(self, parts: list[dict[str, Any]], matching: DataFrame | None) -> list[list[str]]:
         """What has to be read of each part: its folder, or those of its files that can hold a matching row."""
@@ -134,6 +158,8 @@ class StoredTable:
         return list(sources.values())
 
     def _merged(self, parts: list[dict[str, Any]], schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+        if any(part.get("has_tombstones") for part in parts):
+            schema = StructType([*schema, StructField(TOMBSTONE, BooleanType())])
         reader = self.folder.spark.read.schema(schema)
         keys = self._record["keys"]
         salt = F.col("_metadata.row_index") % shuffle_width(self.folder.spark)
@@ -168,5 +194,9 @@ def _of_last_part(salted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.alias("stored").join(last.alias("last"), is_same, "left_semi")
 
 
+def _without_tombstones(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(TOMBSTONE).isNull()).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
+
+
 def _record_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -26,17 +26,18 @@ def stream_waiting_runs(
     """Keep in ``waiting_runs`` the runs that lack a step, with the step awaited and the number of steps behind it.
 
     Each step sets one bit of a word, so repeats count once and the words of a long run spread over all tasks.
+    A batch reads and writes the stored words and results of just the runs that it touches.
     """
     results = results_folder(spark, results_dir, "stream_waiting_runs")
     arrived = StoredTable(results / "arrived_steps", keys=["run_id", "word_start"], ranged=True)
-    waiting = StoredTable(results / "waiting_runs")
+    waiting = StoredTable(results / "waiting_runs", keys=["run_id"], ranged=True)
 
     def refresh(changed: DataFrame) -> DataFrame:
         changed = checkpointed(changed)
         touched = checkpointed(changed.select("run_id").distinct())
         runs = read_table(spark, data_dir, "agent_runs").select("run_id", "first_seq").join(touched, "run_id")
         words = lookup(changed.union(arrived.read(changed.schema, touched)), checkpointed(runs), ["run_id"])
-        waiting.replace(waiting.read(WAITING_SCHEMA).join(touched, "run_id", "left_anti").union(_held_up(words)))
+        waiting.replace_matching(touched, checkpointed(_held_up(words)))
         return changed
 
     place = f"int(pmod(seq, {WORD_BITS}))"

@@ -106,12 +106,13 @@ class OnlineQLearning:
     Steps beyond a missing one may wait for ever and in any number, so they are kept in a table and
     not in stream state. ``progress`` is committed last, and the two writes before it can be repeated.
     A batch opens only the buckets of runs whose awaited step it brings, and reads them from that step on.
+    Of the Q table and the progress, it opens only the files of its own runs.
     """
 
     def __init__(self, results: Folder):
-        self.q_table = StoredTable(results / "q_table", keys=Q_ENTRY)
+        self.q_table = StoredTable(results / "q_table", keys=Q_ENTRY, ranged=True)
         self.waiting = StoredTable(results / "waiting_steps", partition_by=["bucket"])
-        self.progress = StoredTable(results / "progress", keys=["run_id"])
+        self.progress = StoredTable(results / "progress", keys=["run_id"], ranged=True)
 
     def waiting_runs(self) -> DataFrame:
         """The runs that have received steps beyond ``next_seq``, but not that one."""
@@ -119,9 +120,10 @@ class OnlineQLearning:
 
     def absorb(self, steps: DataFrame, learners: DataFrame) -> DataFrame:
         """Learn from what a batch makes ready, put the rest aside, and give the new ``progress`` rows."""
-        stored = self.progress.read(PROGRESS_SCHEMA).withColumnRenamed("highest_seq", "highest_before")
         arrived = steps.groupBy("run_id").agg(F.min("seq").alias("lowest_new"), F.max("seq").alias("highest_new"))
-        runs = arrived.join(learners.select("run_id", "first_seq"), "run_id").join(stored, "run_id", "left")
+        arrived = checkpointed(arrived.join(learners.select("run_id", "first_seq"), "run_id"))
+        stored = self.progress.read(PROGRESS_SCHEMA, arrived.select("run_id"))
+        runs = arrived.join(stored.withColumnRenamed("highest_seq", "highest_before"), "run_id", "left")
         runs = checkpointed(runs.withColumn("next_seq", F.coalesce("next_seq", "first_seq")))
 
         movable = runs.where("lowest_new <= next_seq")
@@ -133,7 +135,7 @@ class OnlineQLearning:
         ready = learnable(lookup(pending, moving, ["run_id"]).where("seq - next_seq < unbroken"))
         active = learners.join(moving, "run_id", "left_semi")
         entries = self.q_table.read(Q_SCHEMA, moving.select("run_id"))
-        self.q_table.add(continue_replay(ready, active, entries, STATE, ACTIONS))
+        self.q_table.add(checkpointed(continue_replay(ready, active, entries, STATE, ACTIONS)))
 
         progress = runs.selectExpr(
             "run_id", "next_seq + unbroken AS next_seq", "greatest(highest_before, highest_new) AS highest_seq"
