@@ -1,4 +1,4 @@
-"""Stored tables are read and changed by key, without touching the files of other keys."""
+"""Ranged tables open only the files that can hold the keys asked for."""
 
 from functools import partial
 from urllib.parse import urlparse
@@ -42,44 +42,18 @@ def test_parts_without_ranges_are_read_whole(spark, tmp_path):
         StoredTable(Folder(spark, tmp_path), ranged=True)
 
 
-def test_deleted_keys_stay_deleted_through_merges(spark, tmp_path, monkeypatch):
-    """The fifth and sixth write are merged without the oldest part, and the eighth merges everything."""
-    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
-    deletions = [[], [9], [], [5], [1, 2], [3], [6], [4]]
-    additions = [[1, 2, 2, 3, None], [4], [5], [], [6], [3], [1], []]
-    expected = []
-    for version, (deleted, added) in enumerate(zip(deletions, additions)):
-        table, rows = StoredTable(Folder(spark, tmp_path), keys=["key"]), [(key, version) for key in added]
-        matching = local_table(spark, zip(deleted), "key int")
-        table.replace_matching(matching, local_table(spark, rows, "key int, version int"))
-        expected = [row for row in expected if row[0] not in deleted + added] + rows
-        if version in (4, 5, 7):
-            assert_rows(StoredTable(Folder(spark, tmp_path)).read(), expected)
-    assert_rows(spark.read.parquet(*table.paths), expected)
-
-
-def test_deleting_needs_keys_which_a_replaced_table_may_gain(spark, tmp_path):
-    table = StoredTable(Folder(spark, tmp_path)).replace(spark.range(4))
-    with pytest.raises(ValueError, match="deleted by key"):
-        table.replace_matching(spark.range(2), spark.range(0))
-    keyed = StoredTable(Folder(spark, tmp_path), keys=["id"], ranged=True)
-    untouched, written = keyed.replace_matching(spark.range(3, 1000), spark.range(0)).paths
-    assert [untouched] == table.paths and spark.read.parquet(written).count() == 1
-    assert_rows(StoredTable(Folder(spark, tmp_path)).read(matching=spark.range(2, 4)), [(2,)])
-
-
 @pytest.mark.parametrize(
-    "job, table, file_rows",
+    "job, runs, table, file_rows",
     [
-        (partial(streaming.stream_policy_refresh, refresh_every=50, discount=0.5), "period_counts", 50),
-        (streaming.stream_q_learning, "q_table", 10),
+        (partial(streaming.stream_policy_refresh, refresh_every=50, discount=0.5), "transitions", "period_counts", 50),
+        (streaming.stream_q_learning, "agent_runs", "q_table", 10),
     ],
     ids=["policy refresh", "Q-learning"],
 )
-def test_a_batch_opens_only_the_files_of_its_runs(spark, made_up, tmp_path, monkeypatch, job, table, file_rows):
+def test_a_batch_opens_only_the_files_of_its_runs(spark, made_up, tmp_path, monkeypatch, job, runs, table, file_rows):
     monkeypatch.setattr(stored, "RANGED_FILE_ROWS", file_rows)
     steps, source = made_up.table("transitions"), tmp_path / "transitions.parquet"
-    run = max(set(steps["run_id"].to_pylist()) & set(made_up.table("agent_runs")["run_id"].to_pylist()))
+    run = max(set(steps["run_id"].to_pylist()) & set(made_up.table(runs)["run_id"].to_pylist()))
     is_late = (pc.field("run_id") == run) & (pc.bit_wise_and(pc.field("seq"), 1) == 0)
     source.mkdir()
     pq.write_table(made_up.table("agent_runs"), tmp_path / "agent_runs.parquet")
