@@ -6,7 +6,8 @@ parameters are relayed from block to block, and each block's task takes all the
 inside a batch that spans many of them are summed side by side. Rows never leave the executors.
 
 A long epoch fills many blocks and short epochs share one, so the number of jobs follows the rows that are read and
-not the number of epochs or steps. A task streams its block as matrices of one Arrow batch each.
+not the number of epochs or steps. Rows are shuffled as packed arrays, and a shuffle's files are dropped as soon as
+its steps are taken, so the disk in use doesn't grow with the epochs.
 
 For squared error, ``minibatch`` takes the steps themselves in parallel.
 """
@@ -15,28 +16,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from fitloom.functions.draws import hex_prefix, md5_key
-from fitloom.functions.tensors import numbered
-from fitloom.operators.blocks import FAN_IN, add_each, map_blocks
+from fitloom.operators.blocks import FAN_IN, add_each
 from fitloom.operators.descent import Objective, evaluator
+from fitloom.operators.digests import epoch_digests
+from fitloom.operators.epochs import Chunk, KeyedRows, held, joined, keyed_rows, taken
 from fitloom.operators.optimisers import Optimiser, Position
-from fitloom.operators.partitioning import checkpointed
+from fitloom.operators.packing import Levels, unpack
 from fitloom.sources.scratch import scratch_folder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import local_table
 
-# A block holds about this many numbers.
+# A packed block takes the room of about this many numbers, and is unpacked about this many at a time.
 BLOCK_NUMBERS = 2**22
+UNPACKED_NUMBERS = 2**18
+
+# However tightly a row is packed, its digest takes the room of this many numbers while it is sorted.
+MIN_ROW_NUMBERS = 2
 
 # One shuffle prepares an epoch, but no fewer and no more blocks than these.
 MIN_SHUFFLE_BLOCKS = 16
@@ -73,12 +76,6 @@ def descend_in_batches(
     if epochs < 1 or batch_size < 1:
         raise ValueError("training needs at least one epoch and one row per batch")
     spark = rows.sparkSession
-    rows = checkpointed(rows.select(key, *features, target).toDF("key", *numbered("value", len(features) + 1)))
-    if not (n := rows.count()):
-        raise ValueError("there are no training rows")
-    layout = _Layout.of(epochs, n * sum(map(np.size, rows.first()[1:])))
-
-    baton = _Baton(objective, optimiser, n, batch_size, Position(np.asarray(start, dtype=np.float64)))
     stored, losses = StoredTable(scratch_folder(spark)), []
 
     def write_losses() -> None:
@@ -86,15 +83,19 @@ def descend_in_batches(
         stored.add(local_table(spark, numbered_losses, "step bigint, loss double").coalesce(1))
         losses.clear()
 
-    for numbers in layout.shuffles():
-        with _sorted_blocks(rows, layout, numbers, seed) as blocks:
-            for baton, batch_losses in _relay(blocks, baton):
-                baton.position.require_finite()
-                losses += batch_losses
-                if len(losses) >= HELD_LOSSES:
-                    write_losses()
+    with keyed_rows(rows, key, [*features, target]) as keyed:
+        row_numbers = sum(1 if values is None else 1 / 8 for values in keyed.levels)
+        layout = _Layout.of(epochs, math.ceil(keyed.count * max(row_numbers, MIN_ROW_NUMBERS)))
+        baton = _Baton(objective, optimiser, keyed.count, batch_size, Position(np.asarray(start, dtype=np.float64)))
+        for numbers in layout.shuffles():
+            with held(_sorted_blocks(keyed, layout, numbers, seed)) as blocks:
+                for baton, batch_losses in _relay(blocks, keyed.levels, baton):
+                    baton.position.require_finite()
+                    losses += batch_losses
+                    if len(losses) >= HELD_LOSSES:
+                        write_losses()
     write_losses()
-    return BatchDescent(baton.position.parameters, stored.read(), n, baton.position.steps)
+    return BatchDescent(baton.position.parameters, stored.read(), keyed.count, baton.position.steps)
 
 
 @dataclass(frozen=True)
@@ -115,33 +116,47 @@ class _Layout:
         together = min(max(self.pieces, MIN_SHUFFLE_BLOCKS), MAX_SHUFFLE_BLOCKS)
         return (numbers[first : first + together] for first in numbers[::together])
 
-    def epochs_in(self, numbers: range) -> Column:
+    def epochs_in(self, numbers: range) -> range:
         end = min((numbers[-1] // self.pieces + 1) * self.span, self.epochs)
-        return F.sequence(F.lit(numbers[0] // self.pieces * self.span), F.lit(end - 1))
-
-    def block_of(self, epoch: str, digest: str) -> Column:
-        """Digests are uniform, so equal ranges of them cut an epoch evenly."""
-        return F.floor(F.col(epoch) / self.span) * self.pieces + F.shiftright(hex_prefix(digest, 8) * self.pieces, 32)
-
-
-@contextmanager
-def _sorted_blocks(rows: DataFrame, layout: _Layout, numbers: range, seed: int) -> Iterator[RDD[np.ndarray]]:
-    """A partition for each of these blocks. A lost block is computed again as it was."""
-    values = rows.columns[1:]
-    shuffled = rows.withColumn("epoch", F.explode(layout.epochs_in(numbers)))
-    shuffled = shuffled.withColumn("digest", md5_key(seed, ["epoch", "key"]))
-    block = layout.block_of("epoch", "digest") - numbers[0]
-    # A leading number that nearly decides the order spares the sort from comparing whole rows.
-    lead = F.shiftleft(F.col("epoch").cast("bigint"), 32) + hex_prefix("digest", 8)
-    wanted = shuffled.select(block.alias("block"), lead.alias("lead"), F.unhex("digest").alias("digest"), *values)
-    if numbers.start % layout.pieces or numbers.stop % layout.pieces:
-        wanted = wanted.where(F.col("block").between(0, len(numbers) - 1))
-    placed = wanted.repartitionById(len(numbers), F.col("block").cast("int"))
-    blocks = map_blocks(placed.sortWithinPartitions("lead", "digest", *values), values, iter)
-    try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        blocks.unpersist()
+        return range(numbers[0] // self.pieces * self.span, end)
+
+    def cut(self, epoch: int, digests: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each block of an epoch and the places of its rows. Digests are uniform, so equal ranges cut evenly."""
+        pieces = ((digests[0] >> 32) * self.pieces >> 32).astype(np.min_scalar_type(self.pieces))
+        order, ends = pieces.argsort(kind="stable"), np.bincount(pieces).cumsum()
+        return enumerate((order[a:b] for a, b in pairwise([0, *ends])), epoch // self.span * self.pieces)
+
+
+def _sorted_blocks(rows: KeyedRows, layout: _Layout, numbers: range, seed: int) -> RDD[Chunk]:
+    """A partition of packed rows for each of these blocks. A lost block is computed again as it was."""
+    levels, length = rows.levels, math.ceil(UNPACKED_NUMBERS / len(rows.levels))
+
+    def deal(chunk: Chunk) -> Iterator[tuple[int, tuple[int, Chunk]]]:
+        for epoch in layout.epochs_in(numbers):
+            for block, places in layout.cut(epoch, epoch_digests(seed, epoch, chunk[0])):
+                if block in numbers and len(places):
+                    yield block - numbers[0], (epoch, taken(chunk, places))
+
+    def sort(dealt: Iterable[tuple[int, tuple[int, Chunk]]]) -> Iterator[Chunk]:
+        parts: dict[int, list[Chunk]] = {}
+        for _, (epoch, part) in dealt:
+            parts.setdefault(epoch, []).append(part)
+        for epoch in sorted(parts):
+            keys, *packed = joined(parts.pop(epoch))
+            order = _order(epoch_digests(seed, epoch, keys), packed, levels)
+            yield from (taken(packed, order[first : first + length]) for first in range(0, len(order), length))
+
+    return rows.chunks.flatMap(deal).partitionBy(len(numbers), int).mapPartitions(sort)
+
+
+def _order(digests: np.ndarray, packed: Chunk, levels: Levels) -> np.ndarray:
+    """By digest and then by value. The high half of a digest settles all rows but those that share their key."""
+    high, low = digests
+    order = high.argsort()
+    if len(repeats := np.flatnonzero(np.diff(high[order]) == 0)):
+        tied = order[places := np.union1d(repeats, repeats + 1)]
+        order[places] = tied[np.lexsort([*unpack(*taken(packed, tied), levels).T[::-1], low[tied], high[tied]])]
+    return order
 
 
 @dataclass(frozen=True)
@@ -181,23 +196,24 @@ class _Baton:
         return baton, losses
 
 
-def _relay(blocks: RDD[np.ndarray], baton: _Baton) -> Iterator[tuple[_Baton, list[float]]]:
+def _relay(packed: RDD[Chunk], levels: Levels, baton: _Baton) -> Iterator[tuple[_Baton, list[float]]]:
     """Pass the baton through the blocks. Every job runs on the blocks that it needs, and on no others."""
-    context = blocks.context
+    context, blocks = packed.context, packed.map(lambda part: unpack(*part, levels))
+    sizes = packed.mapPartitions(lambda parts: [sum(len(codes) for codes, _ in parts)]).collect()
 
     def with_inner(baton: _Baton, inner: list[int]) -> _Baton:
         for some in batched(inner, FAN_IN**2):
-            sums = context.runJob(blocks, lambda held: [baton.sums_of(held)], list(some))
+            sums = context.runJob(blocks, lambda block: [baton.sums_of(block)], list(some))
             baton = baton.including(reduce(add_each, sums))
         return baton
 
     inner, inner_rows = [], 0
-    for number, size in enumerate(blocks.mapPartitions(lambda held: [sum(map(len, held))]).collect()):
+    for number, size in enumerate(sizes):
         if inner_rows + size < baton.missing:
             inner += [number] if size else []
             inner_rows += size
             continue
         baton, inner, inner_rows = with_inner(baton, inner), [], 0
-        ((baton, losses),) = context.runJob(blocks, lambda held, given=baton: [given.through(held)], [number])
+        ((baton, losses),) = context.runJob(blocks, lambda block, given=baton: [given.through(block)], [number])
         yield baton, losses
     yield with_inner(baton, inner), []
