@@ -17,6 +17,9 @@ Objective = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float | np.ndar
 # From the parameters to what they add to the summed loss and to its gradient.
 Penalty = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# From the parameters to those that the objective takes, and from its gradient back to theirs.
+Substitution = tuple[Callable[[np.ndarray], np.ndarray], Callable[[np.ndarray], np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -39,6 +42,7 @@ def descend(
     average: bool = True,
     penalty: Penalty | None = None,
     plateau: Plateau | None = None,
+    substitution: Substitution | None = None,
 ) -> Descent:
     """Take ``steps`` steps down the mean gradient, or down the summed one if not ``average``.
 
@@ -47,10 +51,12 @@ def descend(
     if steps < 1:
         raise ValueError("a descent needs at least one step")
     position, losses = Position(np.asarray(start, dtype=np.float64)), []
+    forth, back = substitution or (np.asarray, np.asarray)
     with Blocks(rows, [*features, target]) as cached:
         blocks = cached.sized_for(2 * position.parameters.size)
         for _ in range(steps):
-            n, loss, gradient = blocks.summarize(evaluator(objective, position.parameters), add_each)
+            n, loss, gradient = blocks.summarize(evaluator(objective, forth(position.parameters)), add_each)
+            gradient = back(gradient)
             if penalty:
                 loss, gradient = add_each((loss, gradient), penalty(position.parameters))
             position = optimiser.step(position, gradient / n if average else gradient)

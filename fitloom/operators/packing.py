@@ -5,10 +5,16 @@ A column with few distinct values takes one byte per row, the value's place amon
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 
 MAX_LEVELS = 256
 
+# In a wider block, looking up every column in every pass costs more than its bytes do.
+MAX_CODED_WIDTH = 64
+
 # Per column, its sorted distinct values, or None if it isn't coded.
 Levels = list[np.ndarray | None]
 
@@ -48,6 +54,27 @@ def unpack(codes: np.ndarray, plain: np.ndarray, levels: Levels) -> np.ndarray:
     return columns.T
 
 
+def compact(matrix: np.ndarray) -> np.ndarray | tuple:
+    """A matrix in a small form that stands alone: as bytes if it holds nothing else, or else packed if that pays."""
+    if matrix.min() >= 0 and matrix.max() <= 255 and ((as_bytes := matrix.astype(np.uint8)) == matrix).all():
+        return as_bytes
+    if matrix.shape[1] > MAX_CODED_WIDTH:
+        return matrix
+    levels = worth_coding(levels_of(matrix), len(matrix))
+    if all(values is None for values in levels):
+        return np.asfortranarray(matrix)
+    return *map(np.asfortranarray, pack(matrix, levels)), levels
+
+
+def expand(stored: np.ndarray | tuple, most_rows: int, most_numbers: int) -> Iterator[np.ndarray]:
+    """The rows of a ``compact`` matrix, in blocks. Narrow ones are in column order, for NumPy to run along them."""
+    matrix = unpack(*stored) if isinstance(stored, tuple) else stored
+    length = max(1, min(most_rows, most_numbers // matrix.shape[1]))
+    order = "C" if matrix.shape[1] > MAX_CODED_WIDTH else "F"
+    for block in np.array_split(matrix, math.ceil(len(matrix) / length)):
+        yield block if block.dtype == np.float64 else block.astype(np.float64, order=order)
+
+
 def _few(values: np.ndarray) -> np.ndarray | None:
     distinct = np.unique(values)
     return distinct if len(distinct) <= MAX_LEVELS else None

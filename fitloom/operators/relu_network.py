@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame
 
 from fitloom.model import Model, ModelError, split_parameters
 from fitloom.operators.arrow import map_vectors
-from fitloom.operators.descent import Objective, Penalty, descend
+from fitloom.operators.descent import Objective, Penalty, Substitution, descend
 from fitloom.operators.optimisers import Adam, Plateau
+from fitloom.operators.scaling import Scaler
+
+# Scaling moves into the first layer unless a feature's offset exceeds this many spreads, which would cost precision.
+MAX_FOLDED_OFFSET = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,6 +88,26 @@ class ReluNetwork(Model):
 
         return backpropagate
 
+    def folded_scaling(self, scaler: Scaler) -> Substitution:
+        """Lets ``objective`` take rows that have yet to be scaled, by scaling the first layer instead."""
+        shape, factor = self.matrix_shapes[0], scaler.factor[:, None]
+
+        def first_layer(numbers: np.ndarray) -> np.ndarray:
+            return numbers[: math.prod(shape)].reshape(shape)
+
+        def fold(parameters: np.ndarray) -> np.ndarray:
+            layer = first_layer(folded := parameters.copy())
+            layer[:-1] *= factor
+            layer[-1] -= scaler.offset @ layer[:-1]
+            return folded
+
+        def unfold(gradient: np.ndarray) -> np.ndarray:
+            slopes = first_layer(unfolded := gradient.copy())
+            slopes[:-1] = (slopes[:-1] - np.outer(scaler.offset, slopes[-1])) * factor
+            return unfolded
+
+        return fold, unfold
+
     def weight_penalty(self, l2: float) -> Penalty:
         """Half of ``l2`` times the sum of the squared weights, without the biases."""
         is_weight = np.concatenate([np.arange(rows * units) < (rows - 1) * units for rows, units in self.matrix_shapes])
@@ -117,12 +141,27 @@ class NetworkTraining:
     patience: int = Plateau.patience
     seed: int | None = None
 
-    def fit(self, rows: DataFrame, vector: Column | str, label: Column | str, inputs: int, classes: int) -> NetworkFit:
-        """Make one pass over all rows and one step per epoch, until the loss stalls or the epochs run out."""
+    def fit(
+        self,
+        rows: DataFrame,
+        vector: Column | str,
+        label: Column | str,
+        inputs: int,
+        classes: int,
+        scaler: Scaler | None = None,
+    ) -> NetworkFit:
+        """Make one pass over all rows and one step per epoch, until the loss stalls or the epochs run out.
+
+        With a ``scaler`` the network learns the scaled vectors. They are cached raw, so pixels stay single bytes.
+        """
         start = ReluNetwork.untrained([inputs, *self.hidden, classes], self.seed)
-        limits = {"penalty": start.weight_penalty(self.l2), "plateau": Plateau(self.tolerance, self.patience)}
+        options = {"penalty": start.weight_penalty(self.l2), "plateau": Plateau(self.tolerance, self.patience)}
+        if scaler and np.abs(scaler.offset * scaler.factor).max() > MAX_FOLDED_OFFSET:
+            vector = scaler.scaled_vector(vector)
+        elif scaler:
+            options["substitution"] = start.folded_scaling(scaler)
         adam = Adam(self.rate)
-        fit = descend(rows, [vector], label, start.objective(), start.parameters, adam, self.max_epochs, **limits)
+        fit = descend(rows, [vector], label, start.objective(), start.parameters, adam, self.max_epochs, **options)
         return NetworkFit(ReluNetwork(start.widths, fit.parameters), fit.losses)
 
 

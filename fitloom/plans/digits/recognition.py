@@ -88,7 +88,7 @@ def train_and_test(
     if (scaler := fit_standard_vector(rows, vector)) is None:
         raise ValueError("there are no training rows")
     examples = rows.where((F.col("split") == "train") & is_labelled)
-    fit = training.fit(examples, scaler.scaled_vector(vector), label, len(scaler.offset), classes)
+    fit = training.fit(examples, vector, label, len(scaler.offset), classes, scaler)
 
     results.write_json("config.json", asdict(training))
     results.write_json("training.json", fit.report())
