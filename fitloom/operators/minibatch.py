@@ -5,37 +5,46 @@ linear map of the vector ``(weight, bias, -1)``. So all Gram matrices are comput
 maps of consecutive steps are multiplied together in parallel spans, and only one matrix per span is
 applied in sequence. The result is that of taking the steps one by one. Several targets each have such a
 vector, and share the maps.
+
+An epoch's order is never built. Counting its digests in narrow bins tells in which bins the batches begin. A row in
+any other bin knows its batch, and is added to that batch's Gram matrix where it lies. Only these sums and the few
+rows of the cut bins are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import batched, pairwise
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.draws import hex_prefix, md5_key
-from fitloom.functions.tensors import numbered
-from fitloom.operators.arrow import group_starts, map_sorted_groups, to_arrow, to_matrix
+from fitloom.operators.digests import epoch_digests
+from fitloom.operators.epochs import Chunk, KeyedRows, held, joined, keyed_rows, taken
 from fitloom.operators.linear import LinearModel, MultiLinearModel
 from fitloom.operators.optimisers import Schedule
-from fitloom.operators.ordered import running_total
-from fitloom.operators.partitioning import checkpointed, staged
+from fitloom.operators.packing import Levels, unpack
+from fitloom.sources.scratch import scratch_folder
+from fitloom.sources.stored import StoredTable
+
+# Epochs share a shuffle until it stands for this many rows, or a task holds about this many counts and sums for it.
+ROWS_PER_SHUFFLE = 250_000_000
+HELD_NUMBERS = 2**23
 
-# Epochs share a shuffle until it holds this many rows; a larger table takes one epoch at a time.
-ROWS_PER_SHUFFLE = 50_000_000
+# A batch covers at least 2**BIN_BITS bins, and a bin holds at most about 2**BIN_ROW_BITS rows.
+BIN_BITS = 7
+BIN_ROW_BITS = 15
 
-# An epoch's order is cut into buckets of at most about 2**BUCKET_BITS rows, each sorted by one task.
-BUCKET_BITS = 15
+# Rows are unpacked, and the maps of steps are built, about this many numbers at a time.
+NUMBERS_AT_ONCE = 2**16
 
-# The most span matrices that are collected per shuffle, and the fewest steps worth a span.
-MAX_SPANS = 8192
-MIN_SPAN_STEPS = 64
+# Of a span: its first row's place in the epoch, its number of rows, and for each later batch that begins in it
+# that batch's first bin and the place of that bin's first row.
+Cuts = tuple[int, int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -66,49 +75,122 @@ def fit_minibatch(
         raise ValueError("training needs at least one epoch and one row per batch")
     start.require(features=len(features))
     targets = [targets] if isinstance(targets, str) else targets
-    rows = rows.select(key, *features, F.lit(1.0), *targets)
-    rows = checkpointed(rows.toDF("key", *numbered("value", len(rows.columns) - 1)))
-    if not (n := rows.count()):
-        raise ValueError("there are no training rows")
-    state, losses = np.vstack([start.flatten().reshape(len(features) + 1, -1), -np.eye(len(targets))]), []
-    rule = _StepRule(schedule, l2, len(features))
-    together = max(1, ROWS_PER_SHUFFLE // n)
-    per_epoch = math.ceil(n / batch_size)
-    span_steps = max(MIN_SPAN_STEPS, math.ceil(min(together, epochs) * per_epoch / MAX_SPANS))
-    for first in range(0, epochs, together):
-        grams = _partial_grams(rows, n, range(first, min(first + together, epochs)), batch_size, seed)
-        grams = checkpointed(grams.withColumn("span", F.expr(f"step div {span_steps}")))
-        entering = {}
-        for span, matrix in sorted(_span_maps(grams, rule).collect()):
-            entering[span], state = state, np.reshape(matrix, (len(state), -1)) @ state
-        losses.append(_step_losses(grams, entering, rule))
-    if not np.isfinite(state).all():
-        raise ArithmeticError("the descent diverged; lower the rate or scale the features")
+    state = np.vstack([start.flatten().reshape(len(features) + 1, -1), -np.eye(len(targets))])
+    spark, rule = rows.sparkSession, _StepRule(schedule, l2, len(features), len(state))
+    losses, place, open_gram = StoredTable(scratch_folder(spark)), 0, 0.0
+    with keyed_rows(rows, key, [*features, F.lit(1.0), *targets]) as keyed:
+        layout = _Layout.of(keyed.count, batch_size, seed, len(state))
+        for spans in batched(range(epochs * layout.pieces), layout.together):
+            cuts = _find_cuts(keyed, layout, spans, place)
+            place = (place + sum(count for _, count, _, _ in cuts.values())) % keyed.count
+            with held(_grams(keyed, layout, cuts, open_gram)) as grams:
+                entering = {}
+                for span, matrix, open_gram in sorted(grams.map(rule.compose).collect()):
+                    entering[span], state = state, matrix @ state
+                if not np.isfinite(state).all():
+                    raise ArithmeticError("the descent diverged; lower the rate or scale the features")
+                losses.add(spark.createDataFrame(grams.flatMap(rule.replay(entering)), "step bigint, loss double"))
     model = start.with_parameters(state[: -len(targets)].ravel())
-    return MiniBatchFit(model, reduce(DataFrame.union, losses), n, epochs * per_epoch)
+    return MiniBatchFit(model, losses.read(), keyed.count, epochs * layout.per_epoch)
 
 
-def _partial_grams(rows: DataFrame, n: int, epochs: range, batch_size: int, seed: int) -> DataFrame:
-    """One Gram matrix per step and bucket.
+@dataclass(frozen=True)
+class _Layout:
+    """Spans are numbered through the epochs. Each epoch has ``pieces`` of them, of ``bins`` equal ranges of digests.
 
-    Digests are uniform, so their leading bits cut an epoch's order into even buckets. A count of the keys
-    tells each bucket how many rows of its epoch lie up to its end.
+    ``together`` spans share a shuffle, and only whole epochs ever do.
     """
-    bits, per_epoch, values = max(2, n.bit_length() - BUCKET_BITS), math.ceil(n / batch_size), rows.columns[1:]
-    shuffled = rows.withColumn("epoch", F.explode(F.lit(list(epochs))))
-    shuffled = shuffled.withColumn("digest", md5_key(seed, ["epoch", "key"])).drop("key")
-    shuffled = shuffled.withColumn("bucket", F.shiftright(hex_prefix("digest", 8), 32 - bits))
-    ends = running_total(staged(shuffled.groupBy("epoch", "bucket").count()), ["epoch"], ["bucket"], "count")
-
-    def collapse(bucket, counted):
-        matrix = to_matrix(column.combine_chunks() for column in bucket.sort_by("digest").select(values).columns)
-        end = counted["count"][0].as_py()
-        batch_ids, starts = np.unique(np.arange(end - len(matrix), end) // batch_size, return_index=True)
-        grams = np.array([(part.T @ part).ravel() for part in np.split(matrix, starts[1:])])
-        return pa.table({"step": bucket["epoch"][0].as_py() * per_epoch + batch_ids, "gram": to_arrow(grams)})
 
-    buckets = shuffled.groupBy("epoch", "bucket").cogroup(ends.groupBy("epoch", "bucket"))
-    return buckets.applyInArrow(collapse, "step bigint, gram array<double>")
+    rows: int
+    batch_size: int
+    seed: int
+    per_epoch: int
+    pieces: int
+    bins: int
+    together: int
+
+    @classmethod
+    def of(cls, rows: int, batch_size: int, seed: int, width: int) -> _Layout:
+        per_epoch = math.ceil(rows / batch_size)
+        bins = max(per_epoch << BIN_BITS, rows >> BIN_ROW_BITS)
+        load = max(rows / ROWS_PER_SHUFFLE, (bins + per_epoch * math.comb(width + 1, 2)) / HELD_NUMBERS)
+        pieces = math.ceil(load)
+        return cls(rows, batch_size, seed, per_epoch, pieces, math.ceil(bins / pieces), max(1, int(1 / load)))
+
+    def locate(self, span: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these keys lie in a span, and in which of its bins."""
+        epoch, piece = divmod(span, self.pieces)
+        bin_width = 2**64 // (self.pieces * self.bins) + 1
+        bins = (epoch_digests(self.seed, epoch, keys)[0] // bin_width).astype(np.int64) - piece * self.bins
+        places = np.flatnonzero((bins >= 0) & (bins < self.bins))
+        return places, bins[places]
+
+
+def _find_cuts(rows: KeyedRows, layout: _Layout, spans: Sequence[int], place: int) -> dict[int, Cuts]:
+    """Where the batches begin, in spans whose first row has this ``place`` in its epoch."""
+
+    def count(chunks: Iterable[Chunk]) -> Iterator[tuple[int, np.ndarray]]:
+        counts = np.zeros((len(spans), layout.bins), np.int64)
+        for keys, *_ in chunks:
+            for span, total in zip(spans, counts):
+                np.add.at(total, layout.locate(span, keys)[1], 1)
+        return ((span, total.astype(np.min_scalar_type(-1 - total.max()))) for span, total in zip(spans, counts))
+
+    def cut(counts: np.ndarray) -> Cuts:
+        ends, size = place + counts.cumsum(dtype=np.int64), layout.batch_size
+        bins = np.searchsorted(ends, np.arange((place // size + 1) * size, ends[-1], size), "right")
+        return place, int(ends[-1]) - place, bins, ends[bins] - counts[bins]
+
+    tasks = min(len(spans), rows.chunks.context.defaultParallelism)
+    counts = rows.chunks.mapPartitions(count).reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), tasks, int)
+    with held(counts.mapValues(cut)) as cuts:
+        return cuts.collectAsMap()
+
+
+def _grams(rows: KeyedRows, layout: _Layout, cuts: dict[int, Cuts], open_gram: np.ndarray | float) -> RDD[tuple]:
+    """Each span with its first step, the Gram matrices of the batches that end in it, and that of the one left open.
+
+    The matrices are given by their upper triangles. ``open_gram`` is what the span before left open.
+    """
+    levels, triangle = rows.levels, math.comb(len(rows.levels) + 1, 2)
+
+    def sum_up(chunks: Iterable[Chunk]) -> Iterable[tuple[int, tuple[np.ndarray, list[Chunk]]]]:
+        found = {span: (np.zeros((len(bins) + 1, triangle)), []) for span, (_, _, bins, _) in cuts.items()}
+        for chunk in chunks:
+            for span, (sums, unplaced) in found.items():
+                (places, bins), cut_bins = layout.locate(span, chunk[0]), cuts[span][2]
+                bins, places = np.divmod(np.sort(bins * len(chunk[0]) + places), len(chunk[0]))
+                batches = np.searchsorted(cut_bins, bins)
+                is_cut = np.append(cut_bins, -1)[batches] == bins
+                _add_grams(sums, batches[~is_cut], taken(chunk[1:], places[~is_cut]), levels)
+                unplaced.append(taken(chunk, places[is_cut]))
+        return found.items()
+
+    def complete(summed: tuple[int, tuple[np.ndarray, list[Chunk]]]) -> tuple:
+        span, (sums, unplaced) = summed
+        (place, count, cut_bins, bin_places), epoch = cuts[span], span // layout.pieces
+        unplaced, sums, first = joined(unplaced), sums.copy(), place // layout.batch_size
+        keys, *packed = taken(unplaced, np.lexsort(epoch_digests(layout.seed, epoch, unplaced[0])[::-1]))
+        ranks, bins = layout.locate(span, keys)
+        places = bin_places[np.searchsorted(cut_bins, bins)] + ranks - np.searchsorted(bins, bins)
+        _add_grams(sums, places // layout.batch_size - first, packed, levels)
+        sums[0] += open_gram
+        ended = (layout.per_epoch if place + count == layout.rows else (place + count) // layout.batch_size) - first
+        return span, epoch * layout.per_epoch + first, sums[:ended], sums[ended:].sum(axis=0)
+
+    tasks = min(len(cuts), rows.chunks.context.defaultParallelism)
+    summed = rows.chunks.mapPartitions(sum_up).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), tasks, int)
+    return summed.map(complete)
+
+
+def _add_grams(sums: np.ndarray, batches: np.ndarray, packed: Chunk, levels: Levels) -> None:
+    """Add packed rows, which are sorted by batch, to their batches' sums."""
+    upper, length = np.triu_indices(len(levels)), math.ceil(NUMBERS_AT_ONCE / len(levels))
+    for first in range(0, len(batches), length):
+        numbers, *some = (array[first : first + length] for array in (batches, *packed))
+        matrix, starts = unpack(*some, levels), np.flatnonzero(np.diff(numbers, prepend=-1))
+        parts = (matrix[a:b] for a, b in pairwise([*starts.tolist(), len(matrix)]))
+        sums[numbers[starts]] += np.array([part.T @ part for part in parts])[:, *upper]
 
 
 @dataclass(frozen=True)
@@ -116,38 +198,38 @@ class _StepRule:
     schedule: Schedule
     l2: float
     features: int
-
-    def steps(self, table: pa.Table):
-        """Per step, in order: its span, its number, its batch's mean Gram matrix and its linear map."""
-        starts = group_starts(table, ["step"])
-        sums = np.add.reduceat(to_matrix([table["gram"].combine_chunks()]), starts)
-        width = math.isqrt(sums.shape[1])
-        sums = sums.reshape(-1, width, width)
-        # The product of the constant 1 with itself counts the batch's rows.
-        grams = sums / sums[:, self.features, self.features, None, None]
-        gradients = 2 * (grams + np.diag(self.l2 * (np.arange(width) < self.features)))
-        gradients[:, self.features + 1 :] = 0.0
-        numbers = table["step"].to_numpy()[starts]
-        maps = np.eye(width) - self.schedule.at(numbers)[:, None, None] * gradients
-        return zip(table["span"].to_numpy()[starts].tolist(), numbers.tolist(), grams, maps)
-
-
-def _span_maps(grams: DataFrame, rule: _StepRule) -> DataFrame:
-    def compose(table: pa.Table, _: np.ndarray) -> pa.Table:
-        products: dict[int, np.ndarray] = {}
-        for span, _, _, step_map in rule.steps(table):
-            products[span] = step_map @ products[span] if span in products else step_map
-        return pa.table({"span": list(products), "matrix": [product.ravel() for product in products.values()]})
-
-    return map_sorted_groups(grams, ["span"], ["step"], compose, "span bigint, matrix array<double>")
-
-
-def _step_losses(grams: DataFrame, entering: dict[int, np.ndarray], rule: _StepRule) -> DataFrame:
-    def replay(table: pa.Table, _: np.ndarray) -> pa.Table:
-        states, losses = dict(entering), {}
-        for span, step, gram, step_map in rule.steps(table):
-            losses[step] = (states[span].T @ gram @ states[span]).diagonal().mean()
-            states[span] = step_map @ states[span]
-        return pa.table({"step": list(losses), "loss": list(losses.values())})
-
-    return map_sorted_groups(grams, ["span"], ["step"], replay, "step bigint, loss double")
+    width: int
+
+    def steps(self, first: int, triangles: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per step, in order: its number, its batch's mean Gram matrix and its linear map."""
+        (i, j), length = np.triu_indices(self.width), math.ceil(NUMBERS_AT_ONCE / self.width**2)
+        for done in range(0, len(triangles), length):
+            some = triangles[done : done + length]
+            sums = np.empty((len(some), self.width, self.width))
+            sums[:, i, j] = sums[:, j, i] = some
+            # The product of the constant 1 with itself counts the batch's rows.
+            grams = sums / sums[:, self.features, self.features, None, None]
+            gradients = 2 * (grams + np.diag(self.l2 * (np.arange(self.width) < self.features)))
+            gradients[:, self.features + 1 :] = 0.0
+            numbers = first + done + np.arange(len(some))
+            maps = np.eye(self.width) - self.schedule.at(numbers)[:, None, None] * gradients
+            yield from zip(numbers.tolist(), grams, maps)
+
+    def compose(self, grams: tuple) -> tuple[int, np.ndarray, np.ndarray]:
+        """From an item of ``_grams`` to its span, the product of its steps' maps, and what it leaves open."""
+        (span, first, triangles, open_gram), product = grams, np.eye(self.width)
+        for _, _, step_map in self.steps(first, triangles):
+            product = step_map @ product
+        return span, product, open_gram
+
+    def replay(self, entering: dict[int, np.ndarray]):
+        """From an item of ``_grams`` to its steps and their losses, given the state that enters each span."""
+
+        def step_losses(grams: tuple) -> Iterator[tuple[int, float]]:
+            span, first, triangles, _ = grams
+            state = entering[span]
+            for step, gram, step_map in self.steps(first, triangles):
+                yield step, float(np.vdot(state, gram @ state)) / state.shape[1]
+                state = step_map @ state
+
+        return step_losses
