@@ -26,3 +26,17 @@ def bytes_per_row_and_epoch(spark, targets: list[str], start) -> float:
 
 def test_sums_are_shuffled_instead_of_rows(spark):
     assert 0 < bytes_per_row_and_epoch(spark, ["y"], LinearModel([0.0], [0.0])) < 2
+
+
+@pytest.mark.parametrize("size, rows_per_shuffle", [(1, 1000), (7, 1000), (7, 70), (1000, 70)])
+def test_batches_may_end_among_copies_and_reach_over_pieces_of_an_epoch(spark, monkeypatch, size, rows_per_shuffle):
+    monkeypatch.setattr(minibatch, "ROWS_PER_SHUFFLE", rows_per_shuffle)
+    monkeypatch.setattr(minibatch, "BIN_BITS", 1)
+    monkeypatch.setattr(epochs, "CHUNK_BYTES", 1)
+    rows = [(key or None, float(key % 3), np.sin(key)) for key in [*range(60)] * 2]
+    table, start = local_table(spark, rows, "key int, x double, y double"), LinearModel([0.0], [0.0])
+    settings = {"epochs": 2, "batch_size": size, "l2": 0, "seed": 1}
+    fit = minibatch.fit_minibatch(table, "key", ["x"], "y", start, Schedule(0.1), **settings)
+    parameters, losses = plain_descent(rows, 2, size)
+    assert fit.model.flatten() == pytest.approx(parameters, rel=1e-10)
+    assert_rows(fit.losses, enumerate(losses))
