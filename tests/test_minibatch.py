@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.operators import epochs, minibatch
-from fitloom.operators.linear import LinearModel
+from fitloom.operators.linear import LinearModel, MultiLinearModel
 from fitloom.operators.optimisers import Schedule
 from fitloom.sources.tables import local_table
 from tests.helpers import assert_rows
@@ -40,3 +40,7 @@ def test_batches_may_end_among_copies_and_reach_over_pieces_of_an_epoch(spark, m
     parameters, losses = plain_descent(rows, 2, size)
     assert fit.model.flatten() == pytest.approx(parameters, rel=1e-10)
     assert_rows(fit.losses, enumerate(losses))
+
+
+def test_several_targets_are_shuffled_as_sums_too(spark):
+    assert 0 < bytes_per_row_and_epoch(spark, ["y", "z"], MultiLinearModel(np.zeros((1, 2)), np.zeros(2))) < 2
