@@ -1,5 +1,7 @@
 """What one pass over a table's blocks costs."""
 
+import pickle
+
 from fitloom.operators.blocks import Blocks
 
 
@@ -8,3 +10,9 @@ def test_a_pass_takes_at_most_a_task_per_core(spark):
         assert blocks.partitions == spark.sparkContext.defaultParallelism
         assert blocks.sized_for(10**6) is blocks and blocks.sized_for(1).partitions == 2
         assert blocks.summarize(lambda block: block.sum()) == 499_500
+
+
+def test_columns_with_few_values_are_cached_in_about_a_byte_each(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr(*[f"id % {levels} / 7 AS x{levels}" for levels in range(2, 12)])
+    with Blocks(rows, rows.columns) as blocks:
+        assert blocks._blocks.map(lambda stored: len(pickle.dumps(stored))).sum() < 2 * 40_000
