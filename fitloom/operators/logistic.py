@@ -39,12 +39,16 @@ class Optimum:
 
 def cross_entropy_objective(beta: np.ndarray, x: np.ndarray, y: np.ndarray):
     """Summed cross-entropy and its gradient for labels 0 and 1. A matrix ``beta`` holds one model per row."""
+    # The log odds become the probability and then the loss within one array, which stays in the processor's cache.
+    values = -beta[..., :-1] @ x.T - beta[..., -1:].astype(np.float64)
     with np.errstate(over="ignore"):
-        probability = 1 / (1 + np.exp(-(beta[..., :-1] @ x.T + beta[..., -1:])))
-    kept = np.clip(probability, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-    error = probability - y
+        np.exp(values, out=values)
+    values += 1
+    error = np.divide(1, values, out=values) - y
     gradient = np.concatenate([error @ x, error.sum(axis=-1, keepdims=True)], axis=-1)
-    return -np.log(np.abs(1 - y - kept)).sum(axis=-1), gradient
+    values.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN, out=values)
+    values -= 1 - y
+    return -np.log(np.abs(values, out=values), out=values).sum(axis=-1), gradient
 
 
 def fit_optimum(
