@@ -2,7 +2,7 @@
 
 import pickle
 
-from fitloom.operators.blocks import Blocks
+from fitloom.operators.blocks import Blocks, summarize
 
 
 def test_a_pass_takes_at_most_a_task_per_core(spark):
@@ -16,3 +16,9 @@ def test_columns_with_few_values_are_cached_in_about_a_byte_each(spark):
     rows = spark.range(0, 4000, 1, 4).selectExpr(*[f"id % {levels} / 7 AS x{levels}" for levels in range(2, 12)])
     with Blocks(rows, rows.columns) as blocks:
         assert blocks._blocks.map(lambda stored: len(pickle.dumps(stored))).sum() < 2 * 40_000
+
+
+def test_wide_rows_are_summarised_in_matrices_of_bounded_size(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("array_repeat(int(id), 10000) AS vector")
+    sizes = summarize(rows, ["vector"], lambda block: [block.size])
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 2**19
