@@ -93,7 +93,9 @@ class LanguageFilters:
             return docs.where(whole_text(text).rlike(r"\p{L}"))
         found = F.col("found.language")
         is_wanted = found.isin(*wanted) if wanted else found != UNDETERMINED
-        kept = boxed(docs, found=self.identify(text)).where(is_wanted & (F.col("found.score") >= min_score))
+        # A filter can't pass below a generator. There it would identify every text again, in a second Python worker.
+        identified = boxed(docs, found=F.explode(F.array(self.identify(text))))
+        kept = identified.where(is_wanted & (F.col("found.score") >= min_score))
         values = {name: F.col("row")[name] for name in docs.columns}
         if fill:
             values[fill] = F.coalesce(values[fill], found.cast(docs.schema[fill].dataType))

@@ -20,6 +20,9 @@ from fitloom.functions.numeric import as_column
 
 STRETCH_BYTES = 4 * 2**20
 
+# Tokenising or hashing texts takes dozens of times their size, so functions are mapped over shorter stretches.
+MAPPED_BYTES = 2**20
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -47,7 +50,9 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, stretches(batch))
+            yield from map(function, stretches(batch, min(STRETCH_BYTES, MAPPED_BYTES)))
+            # A worker outlives its task, and would keep Arrow's freed memory while it idles.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(whole_text(text))
 

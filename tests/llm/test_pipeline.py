@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from fitloom.llm import jobs
-from tests.llm.corpus import documents, prose, table, write_corpus
+from fitloom.llm.texts import map_texts
+from tests.llm.corpus import documents, physical_plan, prose, table, write_corpus
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path_factory):
@@ -34,6 +36,18 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path_fa
     assert all(row.is_lossless and row.n_tokens == len(row.ids) > 0 for row in encoded)
 
 
+def test_filtering_and_filling_in_languages_share_one_python_worker(spark, tmp_path):
+    identified = corpus_pipeline.identify_languages(spark, table(spark, documents()), tmp_path)
+    assert physical_plan(identified).count("ArrowEvalPython") == 1
+
+
+def test_a_worker_maps_about_a_megabyte_of_text_at_a_time(spark):
+    texts = spark.range(0, 150, 1, 1).selectExpr("repeat(string(id % 10), 20000) AS text")
+    at_once = map_texts("text", lambda some: pa.repeat(20_000 * len(some), len(some)), "bigint")
+    sizes = [size for (size,) in texts.select(at_once).collect()]
+    assert len(sizes) == 150 and max(sizes) <= 2**20 + 20_000
+
+
 def test_an_empty_table_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
