@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from fitloom.operators.blocks import Blocks, add_each, summarize
+from fitloom.operators.blocks import Blocks, CodedBlocks, add_each, summarize
+from fitloom.operators.coded import CodedRows
 from fitloom.operators.optimisers import Optimiser, Plateau, Position
 
 # From (parameters, features, targets) of a block of rows to its summed loss and summed gradient.
@@ -43,16 +44,18 @@ def descend(
     penalty: Penalty | None = None,
     plateau: Plateau | None = None,
     substitution: Substitution | None = None,
+    linear: bool = False,
 ) -> Descent:
     """Take ``steps`` steps down the mean gradient, or down the summed one if not ``average``.
 
     A mean loss that is smaller than ``stop_below`` or has reached ``plateau`` ends the descent after that step.
+    A ``linear`` objective only multiplies by its features, and gets them as ``CodedRows``, which is cheaper.
     """
     if steps < 1:
         raise ValueError("a descent needs at least one step")
     position, losses = Position(np.asarray(start, dtype=np.float64)), []
     forth, back = substitution or (np.asarray, np.asarray)
-    with Blocks(rows, [*features, target]) as cached:
+    with (CodedBlocks if linear else Blocks)(rows, [*features, target]) as cached:
         blocks = cached.sized_for(2 * position.parameters.size)
         for _ in range(steps):
             n, loss, gradient = blocks.summarize(evaluator(objective, forth(position.parameters)), add_each)
@@ -82,8 +85,9 @@ def total_gradient(
 def evaluator(objective: Objective, parameters: np.ndarray):
     """From a block to its row count, its summed loss and its summed gradient."""
 
-    def evaluate(block: np.ndarray):
-        loss, gradient = objective(parameters, block[:, :-1], block[:, -1])
+    def evaluate(block: np.ndarray | CodedRows):
+        x, y = (block[:, :-1], block[:, -1]) if isinstance(block, np.ndarray) else (block, block.target)
+        loss, gradient = objective(parameters, x, y)
         if np.shape(gradient) != parameters.shape:
             raise ValueError(f"the gradient has shape {np.shape(gradient)}, expected {parameters.shape}")
         return len(block), loss, gradient

@@ -89,7 +89,8 @@ def slow_kernel_classifier_train(
     schedule = Schedule(rate, decay, decay_every)
     timings = timings_for_training(results, data_dir, seed)
     training = spread(labelled(timings.training, threshold))
-    fit = descend(training, SETTINGS, "label", cross_entropy_objective, initial.beta, schedule, steps, NEGLIGIBLE_LOSS)
+    options = {"stop_below": NEGLIGIBLE_LOSS, "linear": True}
+    fit = descend(training, SETTINGS, "label", cross_entropy_objective, initial.beta, schedule, steps, **options)
     config = {"task": TASK, "data_dir": data_dir, "start": start, "threshold": threshold, "seed": seed}
     config |= {"steps": steps, **asdict(schedule)}
     results.write_json("config.json", config)
@@ -206,7 +207,7 @@ def learning_rate_sweep(
     if not timings.where(is_training).isEmpty():
         schedule = Schedule(np.array(rates)[:, None], decay, decay_every)
         training = spread(timings.where(is_training))
-        fit = descend(training, SETTINGS, "label", cross_entropy_objective, start, schedule, steps)
+        fit = descend(training, SETTINGS, "label", cross_entropy_objective, start, schedule, steps, linear=True)
         losses = [(place + 1, step, loss) for (step, place), loss in np.ndenumerate(fit.losses)]
         StoredTable(results / "losses").replace(local_table(spark, losses, "candidate int, step bigint, loss double"))
         probabilities = {f"p{n}": LogisticModel(beta).probability(SETTINGS) for n, beta in enumerate(fit.parameters)}

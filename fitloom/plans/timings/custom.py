@@ -80,7 +80,7 @@ def fit_custom(
     timings = spread(usable_timings(spark, data_dir).rows)
     objective = linear_objective(loss, gradient)
     schedule = Schedule(rate, decay, decay_every)
-    fit = descend(timings, SETTINGS, "log_run_time", objective, np.zeros(len(PARAMETERS)), schedule, steps)
+    fit = descend(timings, SETTINGS, "log_run_time", objective, np.zeros(len(PARAMETERS)), schedule, steps, linear=True)
     write_losses(results_folder(spark, results_dir, "fit_custom"), fit.losses)
     rows = [(name, value, fit.losses[-1]) for name, value in zip(PARAMETERS, fit.parameters)]
     return local_table(spark, rows, "name string, value double, last_loss double")
