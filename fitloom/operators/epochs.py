@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from fitloom.functions.tensors import numbered
-from fitloom.operators.arrow import to_matrix
+from fitloom.operators.arrow import portions, to_matrix
 from fitloom.operators.blocks import summarize
 from fitloom.operators.digests import key_bytes
 from fitloom.operators.packing import Levels, levels_of, merge_levels, pack, worth_coding
@@ -21,6 +22,9 @@ from fitloom.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 2**24
 
+# Whole files give some cores twice the rows of others, and every epoch waits for those. More rows are dealt evenly.
+UNEVEN_ROWS = 2_000_000
+
 # Arrays that each have an entry for the same rows.
 Chunk = Sequence[np.ndarray]
 
@@ -50,9 +54,13 @@ def keyed_rows(rows: DataFrame, key: str, columns: Sequence[Column | str]) -> It
         if summary is None:
             raise ValueError("there are no training rows")
         count, levels = summary[0], worth_coding(summary[1], summary[0])
-        rows = rows.coalesce(spark.sparkContext.defaultParallelism).select(key_bytes("key").alias("key"), *values)
-        chunks = rows.mapInArrow(_packer(levels), "chunk binary").rdd.map(lambda row: pickle.loads(row.chunk))
-        with held(chunks.mapPartitions(_gathered)) as chunks:
+        rows, cores = rows.select(key_bytes("key").alias("key"), *values), spark.sparkContext.defaultParallelism
+        if count > UNEVEN_ROWS:
+            packed = rows.mapInArrow(_packer(levels), "chunk binary").repartition(cores)
+        else:
+            packed = rows.coalesce(cores).mapInArrow(_packer(levels), "chunk binary")
+        chunks = packed.rdd.map(lambda row: pickle.loads(row.chunk))
+        with held(chunks.mapPartitions(lambda some: gathered(some, CHUNK_BYTES))) as chunks:
             yield KeyedRows(chunks, levels, count)
     finally:
         folder.remove()
@@ -75,21 +83,30 @@ def taken(chunk: Chunk, places: np.ndarray) -> Chunk:
     return [array.take(places, axis=0) for array in chunk]
 
 
+def gathered(chunks: Iterable[Chunk], enough_bytes: int, enough_rows: float = math.inf) -> Iterator[Chunk]:
+    """Join consecutive chunks until they have this many bytes or rows."""
+    parts, size, rows = [], 0, 0
+    for chunk in chunks:
+        parts.append(chunk)
+        size, rows = size + sum(array.nbytes for array in chunk), rows + len(chunk[0])
+        if size >= enough_bytes or rows >= enough_rows:
+            yield _emptied(parts)
+            size, rows = 0, 0
+    if parts:
+        yield _emptied(parts)
+
+
+def _emptied(parts: list[Chunk]) -> Chunk:
+    """The parts as one chunk. The list lets go of them, so that the rows aren't held twice."""
+    chunk = parts[0] if len(parts) == 1 else joined(parts)
+    parts.clear()
+    return chunk
+
+
 def _packer(levels: Levels):
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, *values in (batch.columns for batch in batches if batch.num_rows):
+        for keys, *values in (part.columns for batch in batches for part in portions(batch, len(batch) * len(levels))):
             chunk = keys.to_numpy(zero_copy_only=False).astype("S"), *pack(to_matrix(values), levels)
             yield pa.record_batch({"chunk": [pickle.dumps(chunk)]})
 
     return pack_batches
-
-
-def _gathered(chunks: Iterable[Chunk]) -> Iterator[Chunk]:
-    parts, size = [], 0
-    for chunk in chunks:
-        parts.append(chunk)
-        if (size := size + sum(array.nbytes for array in chunk)) >= CHUNK_BYTES:
-            yield joined(parts)
-            parts, size = [], 0
-    if parts:
-        yield joined(parts)

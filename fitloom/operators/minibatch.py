@@ -8,7 +8,7 @@ vector, and share the maps.
 
 An epoch's order is never built. Counting its digests in narrow bins tells in which bins the batches begin. A row in
 any other bin knows its batch, and is added to that batch's Gram matrix where it lies. Only these sums and the few
-rows of the cut bins are shuffled.
+rows of the cut bins are shuffled. Hashing is the dearest part, so a row's bin is kept from counting to summing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.digests import epoch_digests
-from fitloom.operators.epochs import Chunk, KeyedRows, held, joined, keyed_rows, taken
+from fitloom.operators.epochs import Chunk, KeyedRows, gathered, held, joined, keyed_rows, taken
 from fitloom.operators.linear import LinearModel, MultiLinearModel
 from fitloom.operators.optimisers import Schedule
 from fitloom.operators.packing import Levels, unpack
@@ -39,6 +39,11 @@ HELD_NUMBERS = 2**23
 BIN_BITS = 7
 BIN_ROW_BITS = 15
 
+# A product takes a batch's rows from one pile of chunks. Piles grow with the number of batches until each batch has
+# this many rows in one, or until they have this many bytes.
+ROWS_PER_PRODUCT = 192
+PILE_BYTES = 2**27
+
 # Rows are unpacked, and the maps of steps are built, about this many numbers at a time.
 NUMBERS_AT_ONCE = 2**16
 
@@ -80,10 +85,10 @@ def fit_minibatch(
     losses, place, open_gram = StoredTable(scratch_folder(spark)), 0, 0.0
     with keyed_rows(rows, key, [*features, F.lit(1.0), *targets]) as keyed:
         layout = _Layout.of(keyed.count, batch_size, seed, len(state))
-        for spans in batched(range(epochs * layout.pieces), layout.together):
-            cuts = _find_cuts(keyed, layout, spans, place)
+        for spans, binned in _binned(keyed, layout, epochs):
+            cuts = _find_cuts(binned, layout, spans, place)
             place = (place + sum(count for _, count, _, _ in cuts.values())) % keyed.count
-            with held(_grams(keyed, layout, cuts, open_gram)) as grams:
+            with held(_grams(binned, keyed.levels, layout, cuts, open_gram)) as grams:
                 entering = {}
                 for span, matrix, open_gram in sorted(grams.map(rule.compose).collect()):
                     entering[span], state = state, matrix @ state
@@ -117,23 +122,42 @@ class _Layout:
         pieces = math.ceil(load)
         return cls(rows, batch_size, seed, per_epoch, pieces, math.ceil(bins / pieces), max(1, int(1 / load)))
 
-    def locate(self, span: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these keys lie in a span, and in which of its bins."""
+    def bins_of(self, digests: np.ndarray) -> np.ndarray:
+        """The bins of ``epoch_digests``, numbered through their epoch."""
+        bins = self.pieces * self.bins
+        return (digests[0] // (2**64 // bins + 1)).astype(np.min_scalar_type(bins))
+
+    def within(self, span: int, binned: Chunk) -> tuple[Chunk, np.ndarray]:
+        """The rows of a ``_binned`` chunk that lie in a span, and in which of its bins."""
         epoch, piece = divmod(span, self.pieces)
-        bin_width = 2**64 // (self.pieces * self.bins) + 1
-        bins = (epoch_digests(self.seed, epoch, keys)[0] // bin_width).astype(np.int64) - piece * self.bins
-        places = np.flatnonzero((bins >= 0) & (bins < self.bins))
-        return places, bins[places]
+        keys, codes, plain, *by_epoch = binned
+        bins = by_epoch[epoch % self.together]
+        if self.pieces == 1:
+            return (keys, codes, plain), bins
+        *rows, bins = taken((keys, codes, plain, bins), np.flatnonzero(bins // self.bins == piece))
+        return rows, bins - piece * self.bins
+
+
+def _binned(rows: KeyedRows, layout: _Layout, epochs: int) -> Iterator[tuple[Sequence[int], RDD[Chunk]]]:
+    """The spans of each shuffle, and cached chunks that also hold their rows' bins in each epoch of those spans."""
 
+    def with_bins(some: Sequence[int]):
+        return lambda chunk: [*chunk, *(layout.bins_of(epoch_digests(layout.seed, epoch, chunk[0])) for epoch in some)]
 
-def _find_cuts(rows: KeyedRows, layout: _Layout, spans: Sequence[int], place: int) -> dict[int, Cuts]:
+    for some in batched(range(epochs), layout.together):
+        with held(rows.chunks.map(with_bins(some))) as binned:
+            for spans in batched(range(some[0] * layout.pieces, (some[-1] + 1) * layout.pieces), layout.together):
+                yield spans, binned
+
+
+def _find_cuts(binned: RDD[Chunk], layout: _Layout, spans: Sequence[int], place: int) -> dict[int, Cuts]:
     """Where the batches begin, in spans whose first row has this ``place`` in its epoch."""
 
     def count(chunks: Iterable[Chunk]) -> Iterator[tuple[int, np.ndarray]]:
         counts = np.zeros((len(spans), layout.bins), np.int64)
-        for keys, *_ in chunks:
+        for chunk in chunks:
             for span, total in zip(spans, counts):
-                np.add.at(total, layout.locate(span, keys)[1], 1)
+                np.add.at(total, layout.within(span, chunk)[1], 1)
         return ((span, total.astype(np.min_scalar_type(-1 - total.max()))) for span, total in zip(spans, counts))
 
     def cut(counts: np.ndarray) -> Cuts:
@@ -141,56 +165,68 @@ def _find_cuts(rows: KeyedRows, layout: _Layout, spans: Sequence[int], place: in
         bins = np.searchsorted(ends, np.arange((place // size + 1) * size, ends[-1], size), "right")
         return place, int(ends[-1]) - place, bins, ends[bins] - counts[bins]
 
-    tasks = min(len(spans), rows.chunks.context.defaultParallelism)
-    counts = rows.chunks.mapPartitions(count).reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), tasks, int)
+    tasks = min(len(spans), binned.context.defaultParallelism)
+    counts = binned.mapPartitions(count).reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), tasks, int)
     with held(counts.mapValues(cut)) as cuts:
         return cuts.collectAsMap()
 
 
-def _grams(rows: KeyedRows, layout: _Layout, cuts: dict[int, Cuts], open_gram: np.ndarray | float) -> RDD[tuple]:
+def _grams(
+    binned: RDD[Chunk], levels: Levels, layout: _Layout, cuts: dict[int, Cuts], open_gram: np.ndarray | float
+) -> RDD[tuple]:
     """Each span with its first step, the Gram matrices of the batches that end in it, and that of the one left open.
 
     The matrices are given by their upper triangles. ``open_gram`` is what the span before left open.
     """
-    levels, triangle = rows.levels, math.comb(len(rows.levels) + 1, 2)
+    triangle = math.comb(len(levels) + 1, 2)
 
     def sum_up(chunks: Iterable[Chunk]) -> Iterable[tuple[int, tuple[np.ndarray, list[Chunk]]]]:
         found = {span: (np.zeros((len(bins) + 1, triangle)), []) for span, (_, _, bins, _) in cuts.items()}
-        for chunk in chunks:
+        for pile in gathered(chunks, PILE_BYTES, ROWS_PER_PRODUCT * layout.per_epoch):
             for span, (sums, unplaced) in found.items():
-                (places, bins), cut_bins = layout.locate(span, chunk[0]), cuts[span][2]
-                bins, places = np.divmod(np.sort(bins * len(chunk[0]) + places), len(chunk[0]))
-                batches = np.searchsorted(cut_bins, bins)
-                is_cut = np.append(cut_bins, -1)[batches] == bins
-                _add_grams(sums, batches[~is_cut], taken(chunk[1:], places[~is_cut]), levels)
-                unplaced.append(taken(chunk, places[is_cut]))
+                rows, bins = layout.within(span, pile)
+                batches = _batch_by_bin(cuts[span][2], layout.bins).take(bins)
+                places, sizes = batches.argsort(kind="stable"), np.bincount(batches, minlength=len(sums))[: len(sums)]
+                _add_grams(sums, sizes, places, rows[1:], levels)
+                unplaced.append(taken(rows, places[sizes.sum() :]))
         return found.items()
 
     def complete(summed: tuple[int, tuple[np.ndarray, list[Chunk]]]) -> tuple:
         span, (sums, unplaced) = summed
         (place, count, cut_bins, bin_places), epoch = cuts[span], span // layout.pieces
-        unplaced, sums, first = joined(unplaced), sums.copy(), place // layout.batch_size
-        keys, *packed = taken(unplaced, np.lexsort(epoch_digests(layout.seed, epoch, unplaced[0])[::-1]))
-        ranks, bins = layout.locate(span, keys)
-        places = bin_places[np.searchsorted(cut_bins, bins)] + ranks - np.searchsorted(bins, bins)
-        _add_grams(sums, places // layout.batch_size - first, packed, levels)
+        (keys, *packed), sums, first = joined(unplaced), sums.copy(), place // layout.batch_size
+        digests = epoch_digests(layout.seed, epoch, keys)
+        order = np.lexsort(digests[::-1])
+        bins = layout.bins_of(digests)[order] % layout.bins
+        places = bin_places[np.searchsorted(cut_bins, bins)] + np.arange(len(bins)) - np.searchsorted(bins, bins)
+        _add_grams(sums, np.bincount(places // layout.batch_size - first), order, packed, levels)
         sums[0] += open_gram
         ended = (layout.per_epoch if place + count == layout.rows else (place + count) // layout.batch_size) - first
         return span, epoch * layout.per_epoch + first, sums[:ended], sums[ended:].sum(axis=0)
 
-    tasks = min(len(cuts), rows.chunks.context.defaultParallelism)
-    summed = rows.chunks.mapPartitions(sum_up).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), tasks, int)
+    tasks = min(len(cuts), binned.context.defaultParallelism)
+    summed = binned.mapPartitions(sum_up).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), tasks, int)
     return summed.map(complete)
 
 
-def _add_grams(sums: np.ndarray, batches: np.ndarray, packed: Chunk, levels: Levels) -> None:
-    """Add packed rows, which are sorted by batch, to their batches' sums."""
-    upper, length = np.triu_indices(len(levels)), math.ceil(NUMBERS_AT_ONCE / len(levels))
-    for first in range(0, len(batches), length):
-        numbers, *some = (array[first : first + length] for array in (batches, *packed))
-        matrix, starts = unpack(*some, levels), np.flatnonzero(np.diff(numbers, prepend=-1))
-        parts = (matrix[a:b] for a, b in pairwise([*starts.tolist(), len(matrix)]))
-        sums[numbers[starts]] += np.array([part.T @ part for part in parts])[:, *upper]
+def _batch_by_bin(cut_bins: np.ndarray, bins: int) -> np.ndarray:
+    """Each bin's batch within its span, or one more than the last if it is cut. Narrow numbers sort in linear time."""
+    count = len(cut_bins) + 1
+    batches = np.arange(count, dtype=np.min_scalar_type(count)).repeat(np.diff(cut_bins, prepend=0, append=bins))
+    batches[cut_bins] = count
+    return batches
+
+
+def _add_grams(sums: np.ndarray, sizes: np.ndarray, places: np.ndarray, packed: Chunk, levels: Levels) -> None:
+    """Add packed rows to their batches' sums. ``places`` lists the rows batch by batch, ``sizes`` of each."""
+    upper, length = np.flatnonzero(np.tri(len(levels)).T), math.ceil(NUMBERS_AT_ONCE / len(levels))
+    batches = np.flatnonzero(sizes)
+    starts, places = sizes[batches].cumsum() - sizes[batches], places[: sizes.sum()]
+    for first in range(0, len(places), length):
+        matrix = unpack(*taken(packed, places[first : first + length]), levels)
+        low, high = starts.searchsorted([first + 1, first + length])
+        parts = (matrix[a:b] for a, b in pairwise([0, *(starts[low:high] - first).tolist(), len(matrix)]))
+        sums[batches[low - 1 : high]] += np.array([(part.T @ part).take(upper) for part in parts])
 
 
 @dataclass(frozen=True)

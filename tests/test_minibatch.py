@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fitloom.operators import epochs, minibatch
+from fitloom.operators import arrow, epochs, minibatch
 from fitloom.operators.linear import LinearModel, MultiLinearModel
 from fitloom.operators.optimisers import Schedule
 from fitloom.sources.tables import local_table
@@ -44,3 +44,36 @@ def test_batches_may_end_among_copies_and_reach_over_pieces_of_an_epoch(spark, m
 
 def test_several_targets_are_shuffled_as_sums_too(spark):
     assert 0 < bytes_per_row_and_epoch(spark, ["y", "z"], MultiLinearModel(np.zeros((1, 2)), np.zeros(2))) < 2
+
+
+def descend(rows, batch_size: int):
+    settings = {"epochs": 2, "batch_size": batch_size, "l2": 0, "seed": 1}
+    return minibatch.fit_minibatch(rows, "id", ["x"], "y", LinearModel([0.0], [0.0]), Schedule(0.1), **settings)
+
+
+@pytest.mark.parametrize("rows_per_shuffle", [100_000, 3000])
+def test_a_key_is_hashed_once_per_epoch_however_many_pieces_that_has(spark, monkeypatch, rows_per_shuffle):
+    hashed, digests = spark.sparkContext.accumulator(0), minibatch.epoch_digests
+    monkeypatch.setattr(minibatch, "epoch_digests", lambda *given: hashed.add(len(given[-1])) or digests(*given))
+    monkeypatch.setattr(minibatch, "ROWS_PER_SHUFFLE", rows_per_shuffle)
+    descend(spark.range(0, 8000, 1, 4).selectExpr("id", "sin(id) AS x", "cos(id) AS y"), 1000)
+    assert 1 <= hashed.value / 16_000 < 1.1
+
+
+def test_a_batch_takes_a_product_per_task_and_not_per_chunk(spark, monkeypatch):
+    products, add = spark.sparkContext.accumulator(0), minibatch._add_grams
+    monkeypatch.setattr(minibatch, "_add_grams", lambda *given: products.add(np.count_nonzero(given[1])) or add(*given))
+    monkeypatch.setattr(epochs, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(arrow, "MATRIX_NUMBERS", 300)
+    fit = descend(spark.range(0, 8000, 1, 4).selectExpr("id", "sin(id) AS x", "cos(id) AS y"), 400)
+    assert 0 < products.value <= 5 * fit.steps
+
+
+def test_the_rows_of_uneven_files_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(epochs, "UNEVEN_ROWS", 1000)
+    monkeypatch.setattr(arrow, "MATRIX_NUMBERS", 300)
+    rows = spark.range(0, 32_000, 1, 4).where("id < 8100").selectExpr("id", "sin(id) AS x", "cos(id) AS y")
+    with epochs.keyed_rows(rows, "id", ["x", "y"]) as keyed:
+        shares = keyed.chunks.mapPartitions(lambda chunks: [sum(len(chunk[0]) for chunk in chunks)]).collect()
+    assert sum(shares) == 8100 and max(shares) < 2500
+    assert descend(rows, 400).model.flatten() == pytest.approx(plain_descent(rows.collect(), 2, 400)[0], rel=1e-10)
